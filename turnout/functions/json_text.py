@@ -5,17 +5,19 @@ Left alone, ``from_json`` is too forgiving for a raw feed in two ways:
 * It stops after the first value, so it accepts two messages that were glued together. Here the
   text is *sealed*: put in a list before a closing object, which must come back as second element.
 * It fills a string field with the source of whatever stands there, so ``true`` and ``"true"`` look
-  alike. Where that matters, string values are *tagged* with a leading letter before parsing.
+  alike. Where that matters, strings are *tagged* with a leading space before parsing.
 """
 
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from turnout.schemas import BOOLEAN, STRING, struct_of
 
+STRING_TAG = " "
+
 _SEAL = "__turnout_seal__"
 _FAULT = "__turnout_fault__"
 _STRICT = {
@@ -24,13 +26,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
-# Each pattern resumes where its last match ended and steps over whole strings, so it never matches
-# inside one. Group 1 is what it stepped over.
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_CHARACTERS}"\s*+:)*+)"({_CHARACTERS})"'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)[\d-][\d.eE+-]*+'
-_TAG = "s"
-
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object. Never null; decodes no field."""
@@ -40,7 +35,10 @@ def is_json_object(text: Column) -> Column:
 
 def well_typed_object(text: Column, schema: StructType) -> Column:
     """The object in ``text``, or null if it is malformed or any field does not fit ``schema``."""
-    return evaluate_once(_parse_sealed(text, schema), _unseal)
+    return evaluate_once(
+        _parse_sealed(text, schema),
+        lambda sealed: F.when(_is_intact(sealed), _content(sealed).dropFields(_SEAL)),
+    )
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
@@ -52,46 +50,28 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     A clean text is parsed once. Only one with a fault, or with a string that could be the source
     of another JSON type, is read again field by field.
     """
-    quick = _unseal(F.col(name))
-    strings = F.concat_ws("\n", F.lit(""), *_string_fields(F.get(F.col(name)[_SEAL], 0), schema))
-    trusted = quick.isNotNull() & ~strings.rlike(r"\n(?:[{\[]|true|false)")
-    parsed = F.when(trusted, quick).when(is_json_object(text), _typed(_tag_strings(text), schema))
-    # Catalyst copies a projected expression into each filter on it, but never a generator's input.
-    return rows.withColumn(name, _parse_sealed(text, schema)).withColumn(
-        name, F.explode(F.array(parsed))
-    )
-
-
-def json_shape(text: Column) -> Column:
-    """A well-formed text with its strings and numbers blanked, so that like records are equal."""
-    blanked = F.regexp_replace(text, _NEXT_STRING_VALUE, f'$1"{_TAG}"')
-    return F.regexp_replace(blanked, _NEXT_NUMBER, r"$1\0")
-
+    sealed = F.col(name)
+    strings = F.concat_ws("\n", F.lit(""), *_string_fields(_content(sealed), schema))
+    clean = _is_intact(sealed) & ~strings.rlike(r"\n(?:[{\[]|true|false)")
+    field_by_field = _convert(_tag_strings(text), _with_seal(schema))
+    parsed = F.when(clean, _content(sealed)).when(is_json_object(text), field_by_field)
+    rows = pin_column(rows.withColumn(name, _parse_sealed(text, schema)), name, parsed)
+    return rows.withColumn(name, F.col(name).dropFields(_SEAL))
 
-def shape_entries(shape: Column) -> Column:
-    """The ``(key, value)`` entries of an object's shape; of a key given twice, the last."""
 
-    def last_of_each(entries: Column) -> Column:
-        backwards = F.reverse(entries["key"])
-        return F.filter(
-            entries,
-            lambda entry, at: at + F.array_position(backwards, entry["key"]) == F.size(entries),
-        )
+def only_delimiting_quotes(text: Column) -> Column:
+    """The same JSON, spelled so that every double quote opens or closes a string."""
+    for escape, numeric in ((r"\\", r"\"), (r"\"", r""")):
+        text = F.replace(text, F.lit(escape), F.lit(numeric))
+    return text
 
-    members = F.map_entries(F.from_json(shape, MapType(STRING, STRING)))
-    return F.when(shape.startswith("{"), evaluate_once(members, last_of_each))
 
+def pin_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however later steps filter on it.
 
-def shape_type(shape: Column) -> Column:
-    """The name of the JSON type of a value from ``shape_entries``."""
-    return (
-        F.when(shape.isNull(), "null")
-        .when(shape == _TAG, "string")
-        .when(shape.startswith("{"), "object")
-        .when(shape.startswith("["), "array")
-        .when(shape.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    Catalyst copies a projected expression into each filter on it, but never across a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,16 +79,23 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _with_seal(schema: StructType) -> StructType:
+    return struct_of(schema, **{_SEAL: BOOLEAN})
+
+
 def _parse_sealed(text: Column, schema: StructType) -> Column:
     sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    element = struct_of(schema, **{_SEAL: BOOLEAN})
-    return F.from_json(sealed, struct_of(**{_SEAL: ArrayType(element), _FAULT: STRING}), _STRICT)
+    wrapper = struct_of(**{_SEAL: ArrayType(_with_seal(schema)), _FAULT: STRING})
+    return F.from_json(sealed, wrapper, _STRICT)
+
+
+def _is_intact(sealed: Column) -> Column:
+    values = sealed[_SEAL]
+    return sealed[_FAULT].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
 
 
-def _unseal(parsed: Column) -> Column:
-    values = parsed[_SEAL]
-    intact = parsed[_FAULT].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
-    return F.when(intact, F.get(values, 0).dropFields(_SEAL))
+def _content(sealed: Column) -> Column:
+    return F.get(sealed[_SEAL], 0)
 
 
 def _string_fields(value: Column, kind: DataType) -> Iterator[Column]:
@@ -122,21 +109,25 @@ def _string_fields(value: Column, kind: DataType) -> Iterator[Column]:
 
 
 def _tag_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, f'$1"{_TAG}$2"')
+    # After a closing quote the tag is mere white space. Keys are tagged like any other string.
+    return F.replace(only_delimiting_quotes(text), F.lit('"'), F.lit(f'"{STRING_TAG}'))
 
 
-def _typed(source: Column, kind: DataType) -> Column:
+def _convert(source: Column, kind: DataType) -> Column:
     """Convert the source of one value, its strings tagged, to ``kind``, or else to null."""
     if isinstance(kind, StructType):
-        members = F.from_json(source, struct_of(**dict.fromkeys(kind.names, STRING)))
+        tagged = {STRING_TAG + field.name: field for field in kind}
 
-        def convert(found: Column) -> Column:
-            return F.struct(*(_typed(found[f.name], f.dataType).alias(f.name) for f in kind))
+        def fields(found: Column) -> Column:
+            converted = (_convert(found[key], f.dataType).alias(f.name) for key, f in tagged.items())
+            return F.struct(*converted)
 
-        return F.when(source.startswith("{"), evaluate_once(members, convert))
+        members = F.from_json(source, struct_of(**dict.fromkeys(tagged, STRING)))
+        return F.when(source.startswith("{"), evaluate_once(members, fields))
     if isinstance(kind, ArrayType):
-        elements = F.from_json(source, ArrayType(STRING))
-        return F.transform(elements, lambda element: _typed(element, kind.elementType))
+        elements = F.when(source.startswith("["), F.from_json(source, ArrayType(STRING)))
+        return F.transform(elements, lambda element: _convert(element, kind.elementType))
+    number = F.when(source.rlike(r"^[\d-]"), source).try_cast(kind)
     if kind == STRING:
-        return F.when(source.rlike(rf"^[{_TAG}\d-]"), F.regexp_replace(source, f"^{_TAG}", ""))
-    return source.try_cast(kind)
+        return F.when(source.startswith(STRING_TAG), F.substr(source, F.lit(2))).otherwise(number)
+    return number

@@ -2,12 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from turnout.functions.clock import ingest_ms
-from turnout.functions.json_text import is_json_object, json_shape, shape_entries, shape_type
+from turnout.functions.json_text import (
+    STRING_TAG,
+    evaluate_once,
+    is_json_object,
+    only_delimiting_quotes,
+)
+from turnout.schemas import STRING
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize
 
+# Resumes where the last match ended, steps over keys and punctuation (group 1), and takes the next
+# string or number. Group 2 is the quote of a string.
+_NEXT_VALUE = r'\G((?:[^"\d-]++|"[^"]*+"\s*+:)*+)(?:(")[^"]*+"|[\d.eE+-]++)'
+
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per path of up to two keys and JSON type: how many records have it, and since when.
@@ -16,7 +27,7 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     """
     shapes = materialize(
         messages.where(is_json_object(F.col("value")))
-        .groupBy(json_shape(F.col("value")).alias("shape"))
+        .groupBy(_shape(F.col("value")).alias("shape"))
         .agg(F.count("*").alias("records"), F.min(ingest_ms()).alias("first_seen_ms")),
         "record-shapes",
     )
@@ -33,17 +44,47 @@ def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(load(spark, data_dir, "rsvp_log"))
 
 
+def _shape(text: Column) -> Column:
+    """A well-formed text with every number turned into 0 and every string value into a tagged 0."""
+    return F.regexp_replace(only_delimiting_quotes(text), _NEXT_VALUE, f"$1$2{STRING_TAG}0$2")
+
+
 def _fields(shape: Column) -> Column:
     def field(path: Column, entry: Column) -> Column:
-        return F.struct(path.alias("path"), shape_type(entry["value"]).alias("json_type"))
+        return F.struct(path.alias("path"), _json_type(entry["value"]).alias("json_type"))
 
     def with_members(outer: Column) -> Column:
         members = F.transform(
-            shape_entries(outer["value"]),
+            _entries(outer["value"]),
             lambda inner: field(F.concat_ws(".", outer["key"], inner["key"]), inner),
         )
         itself = F.array(field(outer["key"], outer))
         return F.coalesce(F.concat(itself, members), itself)
 
     # A key with a dot in it can spell the same path as a nested key; a record still counts once.
-    return F.array_distinct(F.flatten(F.transform(shape_entries(shape), with_members)))
+    return F.array_distinct(F.flatten(F.transform(_entries(shape), with_members)))
+
+
+def _entries(shape: Column) -> Column:
+    """The ``(key, value)`` entries of an object; of a key given twice, the last."""
+
+    def last_of_each(entries: Column) -> Column:
+        backwards = F.reverse(entries["key"])
+        return F.filter(
+            entries,
+            lambda entry, at: at + F.array_position(backwards, entry["key"]) == F.size(entries),
+        )
+
+    members = F.map_entries(F.from_json(shape, MapType(STRING, STRING)))
+    return F.when(shape.startswith("{"), evaluate_once(members, last_of_each))
+
+
+def _json_type(shape: Column) -> Column:
+    return (
+        F.when(shape.isNull(), "null")
+        .when(shape.startswith(STRING_TAG), "string")
+        .when(shape.startswith("{"), "object")
+        .when(shape.startswith("["), "array")
+        .when(shape.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

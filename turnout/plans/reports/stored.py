@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from turnout.functions.json_text import evaluate_once, is_json_object, well_typed_object
+from turnout.functions.json_text import evaluate_once, is_json_object, pin_column, well_typed_object
 from turnout.functions.text import filled
 from turnout.operators.keyed import last_by_key
 from turnout.plans.reports.definitions import ALL_REPORTS, Report
@@ -23,7 +23,7 @@ def with_parsed_document(rows: DataFrame, folder: str, text: str) -> DataFrame:
         F.when(F.col(folder) == report.folder, _parse(report, F.col(text)))
         for report in ALL_REPORTS
     ]
-    return rows.withColumn("parsed", F.explode(F.array(F.coalesce(*parsed))))
+    return pin_column(rows, "parsed", F.coalesce(*parsed))
 
 
 def current_documents(lines: DataFrame) -> DataFrame:
