@@ -61,8 +61,8 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
 
 def only_delimiting_quotes(text: Column) -> Column:
     """The same JSON, spelled so that every double quote opens or closes a string."""
-    for escape, numeric in ((r"\\", r"\"), (r"\"", r""")):
-        text = F.replace(text, F.lit(escape), F.lit(numeric))
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
     return text
 
 
