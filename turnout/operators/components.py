@@ -1,35 +1,47 @@
 """Connected components of a graph of any diameter, by repeated contraction."""
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.skew import skew_safe_join
+from turnout.schemas import struct_of
 from turnout.sources.scratch import materialize
 
+# A task holds about this many edges in memory, whatever the size or the degrees of the graph.
+EDGES_PER_TASK = 250_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """For each ``node``: ``component``, the least node that it can reach, and that one's ``size``.
 
-    ``edges`` has the undirected ends ``a`` and ``b``. In each pass every node merges into one of
-    its neighbours, picked by a hash that changes from pass to pass. That removes a constant share
-    of the nodes even from a chain of rising ids, so the number of passes is logarithmic, and each
-    works on a smaller graph than the one before.
+    ``edges`` has the undirected ends ``a`` and ``b``. A pass deals the edges out evenly, and each
+    node merges into the best-ranked node that any one task can connect it to. Ranks are a hash
+    that changes from pass to pass, so even a chain of rising ids loses a constant share of its
+    nodes. The number of passes is therefore logarithmic, and each has a smaller graph to work on.
     """
     merges = []
     for step in count():
         edges = materialize(_simple(edges), "edges")
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / edges_per_task)
+        if not tasks:
             break
-        merges.append(materialize(_merge_targets(edges, step), "merges"))
+        targets = _merge_targets(edges.repartition(tasks, "a", "b"), step)
+        merges.append(materialize(targets, "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     roots = nodes.select("node", F.col("node").alias("target"))
     if merges:
         final = merges.pop()
         for earlier in reversed(merges):
-            final = _relabel(earlier, "target", final)
+            final = materialize(_relabel(earlier, "target", final), "merges")
         roots = _relabel(roots, "target", final)
     roots = materialize(roots, "roots")
     summary = roots.groupBy("target").agg(
@@ -44,15 +56,33 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """Per node the best-ranked one among itself and its neighbours, followed one step further."""
+    """Per ``node`` the best-ranked ``target`` that it reaches within one partition of edges."""
 
     def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(step))
 
-    better = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("target"))
-    targets = ends.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
-    return _relabel(targets, "target", targets)
+    # Nested, so that it is sent to the executors by value and they need not install this package.
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = list(batches)
+        if not batches:
+            return
+        dealt = pd.concat(batches)
+        ends = np.concatenate([dealt["a"], dealt["b"]])
+        ranks = np.concatenate([dealt["rank_a"], dealt["rank_b"]])
+        by_rank = pd.Index(ends[ranks.argsort()]).unique()
+        a, b = by_rank.get_indexer(ends).reshape(2, -1)
+        best = np.arange(len(by_rank))
+        while (a != b).any():
+            np.minimum.at(best, np.maximum(a, b), np.minimum(a, b))
+            while (best != best[best]).any():
+                best = best[best]
+            a, b = best[a], best[b]
+        yield pd.DataFrame({"node": by_rank, "target": by_rank[best]})
+
+    node_type = edges.schema["a"].dataType
+    ranked = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    reached = ranked.mapInPandas(connect, struct_of(node=node_type, target=node_type))
+    return reached.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -1,53 +1,35 @@
 """Frequent item sets up to a given size.
 
 MLlib's FP-growth has no size limit, so a few baskets that share a long list would make it list
-every subset of that list. This operator grows sets one item at a time and stops at the limit.
+every subset of that list. PrefixSpan has one, and a basket is a sequence of a single item set.
 """
 
-from functools import reduce
-
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.skew import skew_safe_join, spread
+from turnout.operators.skew import spread
 from turnout.sources.scratch import materialize
 
+# The baskets behind a prefix go to one task only once they hold no more items than this. Until
+# then the prefix is extended by counting across the cluster, which splits up a popular item.
+ITEMS_PER_TASK = 2_000_000
 
-def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """Every sorted list of ``items``, two to ``max_size`` long, that ``n >= min_count`` baskets hold.
 
-    ``baskets`` has ``items``, a sorted list without repeats, and ``n``, how many baskets are like it.
+def frequent_sets(baskets: DataFrame, total: int, min_count: int, max_size: int) -> DataFrame:
+    """Every sorted list of two to ``max_size`` ``items`` that ``n >= min_count`` baskets hold.
 
-    A basket is followed along each frequent prefix that it holds, together with its later items.
-    Items that do not extend the prefix to a frequent set are dropped before the next step, so a
-    long basket costs what its frequent part costs.
+    ``baskets`` has ``total`` rows of a unique ``id`` and ``items``, a list without repeats.
     """
-    growing = baskets.select(
-        F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("later"), "n"
-    )
-    found = []
-    for size in range(1, max_size + 1):
-        counts = (
-            growing.select("prefix", F.explode("later").alias("item"), "n")
-            .groupBy("prefix", "item")
-            .agg(F.sum("n").alias("n"))
-        )
-        found.append(materialize(counts.where(F.col("n") >= min_count), "frequent-sets"))
-        if size < max_size:
-            growing = _extend(growing, found[-1])
-    sets = reduce(DataFrame.unionByName, found[1:])
-    return sets.select(F.array_append("prefix", F.col("item")).alias("items"), "n")
-
-
-def _extend(growing: DataFrame, frequent: DataFrame) -> DataFrame:
-    # Each of these items needs min_count baskets, which bounds the list by the basket length.
-    extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-    pruned = skew_safe_join(growing, extensions, ["prefix"]).select(
-        "prefix", F.sort_array(F.array_intersect("frequent", "later")).alias("later"), "n"
-    )
-    branches = spread(pruned, "prefix", "later").select("*", F.posexplode("later").alias("at", "item"))
-    return branches.where(F.col("at") + 1 < F.size("later")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
-        "n",
+    if total < min_count:
+        return baskets.select("items", F.lit(0).cast("long").alias("n")).limit(0)
+    miner = PrefixSpan(
+        # The miner rounds up; half a basket keeps that clear of floating-point error.
+        minSupport=(min_count - 0.5) / total,
+        maxPatternLength=max_size,
+        maxLocalProjDBSize=ITEMS_PER_TASK,
     )
+    sequences = spread(baskets, "id").select(F.array("items").alias("sequence"))
+    patterns = materialize(miner.findFrequentSequentialPatterns(sequences), "frequent-sets")
+    found = patterns.select(F.sort_array(F.col("sequence")[0]), "freq").toDF("items", "n")
+    return found.where(F.size("items") >= 2)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.schemas import ARRIVAL_ORDER
+from turnout.session import is_small
 
 
 def first_by_key(
@@ -44,15 +45,16 @@ def null_safe_join(
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a cached or written batch.
+    """The rows of a table whose key occurs in a cached or written batch.
 
-    The batch's range of the leading key is pushed into the scan. Spark knows the true size of such
-    a batch and broadcasts a small one, in which case the table is not shuffled either.
+    For a large table, the batch's range of the leading key is pushed into the scan. Spark knows
+    the true size of such a batch and broadcasts a small one, so the table is not shuffled either.
     """
-    leading = F.col(keys[0])
-    least, greatest = batch.agg(F.min(leading), F.max(leading)).first()
-    in_range = stored.where(leading.between(F.lit(least), F.lit(greatest)) | leading.isNull())
-    return null_safe_join(in_range, batch.select(*keys), keys, "left_semi")
+    if not is_small(stored):
+        leading = F.col(keys[0])
+        least, greatest = batch.agg(F.min(leading), F.max(leading)).first()
+        stored = stored.where(leading.between(F.lit(least), F.lit(greatest)) | leading.isNull())
+    return null_safe_join(stored, batch.select(*keys), keys, "left_semi")
 
 
 def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

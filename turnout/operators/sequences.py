@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import null_safe_join
-from turnout.operators.skew import HotKeys, shuffle_partitions
+from turnout.operators.skew import HotKeys
+from turnout.session import shuffle_partitions
 from turnout.sources.scratch import materialize
 
 

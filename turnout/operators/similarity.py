@@ -1,4 +1,4 @@
-"""A few partners per set by Jaccard similarity, without comparing all sets that have much in common.
+"""A few partners per set by Jaccard similarity, without comparing all sets that share an item.
 
 Every set gets its full quota: the wanted number of partners, or all that exist.
 """
@@ -20,35 +20,34 @@ def similar_sets(sets: DataFrame, threshold: Fraction, partners: int) -> DataFra
     """For each ``id``, up to ``partners`` others whose ``similarity`` reaches ``threshold``.
 
     ``sets`` has ``id`` and ``items``, a non-empty sorted list without repeats, and should be cheap
-    to scan. Sets are filed under keys such that any two similar ones share a key:
+    to scan. Equal sets form one *kind*, which keeps a few of their ids. Kinds are filed under keys
+    such that any two similar ones share a key:
 
     * A short set is filed under each subset that could be its overlap with a partner. The shortest
       sets under such a key are partners if any are, so comparing with a few of them is exact.
     * A long set, and any set that could match one, is filed under its rarest items. It is first
       compared with a few sets per key, and with all the rest only if it still lacks partners.
-
-    Equal sets are filed once, under a few of their ids.
     """
-    heads = top_by_key(sets, ["items"], ["id"], partners + 1)
+    # Each kind finds itself as well, so one id more than the quota is needed.
+    needed = partners + 1
     kinds = materialize(
-        heads.groupBy("items")
+        top_by_key(sets, ["items"], ["id"], needed)
+        .groupBy("items")
         .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
         .withColumn("size", F.size("items")),
         "distinct-sets",
     )
     rare_keys = materialize(_rare_item_keys(kinds, threshold), "rare-item-keys")
     filed = _subset_keys(kinds, threshold).unionByName(rare_keys)
-    shortest = top_by_key(filed, ["key"], ["size", "kind"], partners + 1)
+    shortest = top_by_key(filed, ["key"], ["size", "kind"], needed)
     found = materialize(_matches(filed, shortest, kinds, threshold), "first-matches")
 
-    # Each kind finds itself as well, so one id more than the quota is needed.
-    served = found.groupBy("kind").count().where(F.col("count") > partners).select("kind")
+    served = found.groupBy("kind").count().where(F.col("count") >= needed).select("kind")
     lacking = rare_keys.join(served, "kind", "left_anti")
-    one_is_long = F.greatest("size", "other_size") > SHORT_SET
-    further = _matches(spread(lacking, "kind"), rare_keys, kinds, threshold, one_is_long)
+    further = _matches(*_with_a_long_side(lacking, rare_keys), kinds, threshold)
 
     best_first = [F.desc("similarity"), "partner"]
-    offers = top_by_key(found.unionByName(further).distinct(), ["kind"], best_first, partners + 1)
+    offers = top_by_key(found.unionByName(further).distinct(), ["kind"], best_first, needed)
     lists = offers.groupBy("kind").agg(
         F.sort_array(F.collect_list(F.struct("place", "partner", "similarity"))).alias("offers")
     )
@@ -65,6 +64,7 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 
 
 def _subset_keys(kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``key`` per large subset of each short set. ``overlap`` is the size of that subset."""
     short = kinds.where(F.col("size") <= SHORT_SET).select(
         "kind", "size", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
     )
@@ -74,36 +74,44 @@ def _subset_keys(kinds: DataFrame, threshold: Fraction) -> DataFrame:
     members = (
         F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)) for at in range(SHORT_SET)
     )
-    large = masks.where(_reaches(F.bit_count("mask"), F.col("size"), threshold))
-    return large.select(F.xxhash64(*members).alias("key"), "kind", "size")
+    overlap = F.bit_count("mask")
+    large = masks.where(_reaches(overlap, F.col("size"), threshold))
+    return large.select(F.xxhash64(*members).alias("key"), "kind", "size", overlap.alias("overlap"))
 
 
 def _rare_item_keys(kinds: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keys for the items that lead a set when ordered by rarity; a partner must hold one of them."""
+    """A ``key`` per item that leads a set when ordered by rarity. A partner must hold one of them.
+
+    ``overlap`` is the most that the set can share with one whose rarest shared item this is.
+    """
     eligible = kinds.where(_reaches(F.col("size"), F.lit(SHORT_SET + 1), threshold))
     held = eligible.select("kind", "size", F.explode("items").alias("item"))
     counted = skew_safe_join(held, held.groupBy("item").count(), ["item"])
     rarer = F.row_number().over(Window.partitionBy("kind").orderBy("count", "item")) - 1
-    leading = counted.withColumn("rest", F.col("size") - rarer).where(
-        _reaches(F.col("rest"), F.col("size"), threshold)
+    leading = counted.withColumn("overlap", F.col("size") - rarer).where(
+        _reaches(F.col("overlap"), F.col("size"), threshold)
     )
-    return leading.select(F.xxhash64("item").alias("key"), "kind", "size")
+    return leading.select(F.xxhash64("item").alias("key"), "kind", "size", "overlap")
+
+
+def _with_a_long_side(probes: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the keys so that two short sets, which their subsets have settled, never meet."""
+    is_long = F.col("size") > SHORT_SET
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), is_long)))
+    probes = probes.withColumn("long", sought).withColumn("key", F.xxhash64("key", "long"))
+    return spread(probes.drop("long"), "kind"), filed.withColumn("key", F.xxhash64("key", is_long))
 
 
 def _matches(
-    probes: DataFrame,
-    filed: DataFrame,
-    kinds: DataFrame,
-    threshold: Fraction,
-    wanted: Column | None = None,
+    probes: DataFrame, filed: DataFrame, kinds: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """The ids under each probing kind's keys that are similar to it."""
-    others = filed.select("key", F.col("kind").alias("other"), F.col("size").alias("other_size"))
-    sizes = "size", "other_size"
+    others = filed.select("key", F.struct("kind", "size", "overlap").alias("other"))
+    at_most = F.least("overlap", "other.overlap")
     met = skew_safe_join(probes, others, ["key"]).where(
-        _reaches(F.least(*sizes), F.greatest(*sizes), threshold)
+        _reaches(at_most, F.col("size") + F.col("other.size") - at_most, threshold)
     )
-    pairs = (met if wanted is None else met.where(wanted)).select("kind", "other").distinct()
+    pairs = met.select("kind", F.col("other.kind").alias("other")).distinct()
     theirs = kinds.select(F.col("kind").alias("other"), F.col("items").alias("theirs"), "ids")
     both = pairs.join(theirs, "other").join(kinds.select("kind", "items"), "kind")
     shared = F.size(F.array_intersect("items", "theirs"))

@@ -4,10 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+from turnout.session import is_small, shuffle_partitions
+
+_SALT = "_salt"
 
 # Splitting a key with fewer rows than this costs more than it saves.
 MIN_HOT_ROWS_SETTING = "spark.turnout.skew.minHotRows"
@@ -55,13 +57,14 @@ class HotKeys:
         pieces = F.coalesce("_pieces", F.lit(1))
         split = self._salted(rows, F.pmod(F.hash(*rows.columns), pieces))
         copied = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return split.join(copied, [*self.keys, SALT], how).drop(SALT)
+        return split.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        # ``of`` finds at most a few hot keys per shuffle partition, which bounds this broadcast.
         listed = ", ".join(f"({key}L, {pieces})" for key, pieces in self.pieces.items())
         hot = rows.sparkSession.sql(f"VALUES {listed} AS hot(_key, _pieces)")
         marked = rows.join(F.broadcast(hot), F.xxhash64(*self.keys) == F.col("_key"), "left")
-        return marked.select(*rows.columns, salt.alias(SALT))
+        return marked.select(*rows.columns, salt.alias(_SALT))
 
 
 def skew_safe_join(
@@ -78,17 +81,6 @@ def skew_safe_join(
     return HotKeys.of(rows, keys).join(rows, other, how)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session's shuffles start with."""
-    return spark._jconf.numShufflePartitions()
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition for rows that are about to multiply.
 

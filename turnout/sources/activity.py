@@ -43,10 +43,12 @@ def read_activity_csv(spark: SparkSession, path: str, header: bool = False) -> D
     return _typed(spark.read.schema(_CSV_FIELDS).options(header=header, **_READING).csv(path))
 
 
-def stream_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+def stream_activity_csv(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read headerless activity CSV as a stream."""
-    reader = spark.readStream.schema(_CSV_FIELDS).options(**_READING)
-    return _typed(reader.csv(files.streamable(spark, path)))
+    reader = spark.readStream.format("csv").schema(_CSV_FIELDS).options(**_READING)
+    return _typed(files.stream(spark, reader, path, files_per_batch))
 
 
 def write_activity_days(activity: DataFrame, path: str) -> None:

@@ -1,7 +1,6 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from turnout import schemas
 from turnout.sources import files
@@ -34,14 +33,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: the files it has now, then those that land later."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream Parquet files, oldest first. A batch takes all waiting files unless limited."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.streamable(spark, path)).select(*schema.names)
+    reader = spark.readStream.format("parquet").schema(TABLES[name])
+    return files.stream(spark, reader, table_path(data_dir, name))

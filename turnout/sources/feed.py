@@ -1,17 +1,20 @@
 """The raw feed, as a collector lands it in files.
 
 Both kinds of feed stream their lines in the shape of log messages. A line's position follows from
-the feed alone, so a retried batch gives it the same one and no global counter is needed.
+the feed alone, so no global counter is needed.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout import schemas
+from turnout.functions.text import filled
+from turnout.schemas import FEED_LINE, MESSAGE
 from turnout.sources import files
-from turnout.sources.dataset import stream_parquet
 
 
 @dataclass(frozen=True)
@@ -22,9 +25,10 @@ class NumberedFeed:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Every line, stamped with the time at which it was received."""
-        lines = stream_parquet(spark, self.path, schemas.FEED_LINE, self.files_per_batch)
-        return lines.select(
+        """Every non-empty line, stamped with the time at which it was received."""
+        reader = spark.readStream.format("parquet").schema(FEED_LINE)
+        lines = files.stream(spark, reader, self.path, self.files_per_batch)
+        return lines.where(filled("line_text")).select(
             F.lit(0).cast("long").alias("log_partition"),
             F.col("line_id").alias("log_offset"),
             F.col("received_ts").alias("ingest_ts"),
@@ -36,24 +40,38 @@ class NumberedFeed:
 class TextFeed:
     """UTF-8 files with one JSON text per line. Each file is a log partition of its own.
 
-    A task reads a file in one piece to number its lines, so the collector must rotate files.
+    A large file is read in blocks by many tasks. A line's offset is the byte at which its block
+    starts plus its number within the block, which is unique and rises through the file.
     """
 
     path: str
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Every line, stamped with the time at which its file landed."""
-        reader = spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        lines = reader.text(files.streamable(spark, self.path), wholetext=True).select(
+        """Every non-empty line, stamped with the time at which its file landed."""
+
+        # Spark's own row counters are not allowed on streams.
+        def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seen = Counter()
+            for batch in batches:
+                for block, lines in batch.groupby(["log_partition", "log_offset"]):
+                    numbers = range(seen[block], seen[block] + len(lines))
+                    seen[block] = numbers.stop
+                    yield lines.assign(log_offset=lines["log_offset"] + numbers)
+
+        reader = spark.readStream.format("text")
+        lines = files.stream(spark, reader, self.path, self.files_per_batch)
+        in_blocks = lines.where(filled("value")).select(
             F.xxhash64("_metadata.file_path").alias("log_partition"),
-            F.col("_metadata.file_modification_time").alias("ingest_ts"),
-            F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "value"),
+            F.col("_metadata.file_block_start").alias("log_offset"),
+            F.unix_micros("_metadata.file_modification_time").alias("landed_us"),
+            # As bytes, since a damaged line need not be valid UTF-8.
+            F.col("value").cast("binary").alias("line"),
         )
-        numbered = lines.withColumn("log_offset", F.col("line_no").cast("long"))
-        return numbered.select(*schemas.MESSAGE.names)
+        numbered = in_blocks.mapInPandas(number_lines, in_blocks.schema.toNullable())
+        return numbered.withColumns(
+            {"ingest_ts": F.timestamp_micros("landed_us"), "value": F.col("line").cast("string")}
+        ).select(*MESSAGE.names)
 
 
 Feed = NumberedFeed | TextFeed

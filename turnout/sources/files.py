@@ -1,6 +1,7 @@
 """Path helpers that work on every file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def join(root: str, *parts: str) -> str:
@@ -14,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def marking_success(writer: DataFrameWriter) -> DataFrameWriter:
+    """Have a write leave the marker that ``is_complete`` needs, whatever the cluster's default."""
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, join(folder, "_SUCCESS"))
@@ -26,13 +32,21 @@ def complete_folders(spark: SparkSession, root: str) -> list[str]:
     return [found[i].getPath().getParent().getName() for i in range(len(found))]
 
 
-def streamable(spark: SparkSession, path: str) -> str:
-    """``path`` as the file stream source needs it: it takes a single file only as a pattern."""
+def stream(
+    spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream a folder, or a single file, oldest file first.
+
+    A batch takes all waiting files unless ``files_per_batch`` limits it.
+    """
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = _resolve(spark, path)
     if not file_system.isFile(location):
-        return str(path)
+        return reader.load(str(path))
+    # The file source takes a single file only in the form of a pattern.
     folder, slash, name = str(path).rpartition("/")
-    return f"{folder}{slash}{{{name}}}"
+    return reader.load(f"{folder}{slash}{{{name}}}")
 
 
 def _resolve(spark: SparkSession, path: str):

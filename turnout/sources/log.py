@@ -1,25 +1,27 @@
 """The message log between the feed and its readers: Parquet files or a Kafka topic.
 
-A reader starts at ``"earliest"``, at ``"latest"``, or at the message that was the latest at a
-given moment. The choice only matters on its first start; after that its checkpoint decides.
+A reader starts at ``"earliest"``, at ``"latest"``, or where the log stood at a given moment. The
+choice only matters on its first start; after that its checkpoint decides.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.functions.clock import epoch_ms, instant
-from turnout.schemas import LONG, MESSAGE, POSITION, struct_of
+from turnout.schemas import LONG, MESSAGE, struct_of
 from turnout.sources import files
-from turnout.sources.dataset import stream_parquet
 
 Start = Literal["earliest", "latest"] | datetime
 
-_START_MARK = struct_of(ingest_us=LONG, log_partition=LONG, log_offset=LONG)
+# How far a reader has come in each partition of a log.
+OFFSETS = struct_of(log_partition=LONG, last_offset=LONG)
+
+_START_MOMENT = struct_of(start_ms=LONG)
 
 
 @dataclass(frozen=True)
@@ -39,22 +41,30 @@ class FileLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
+        reader = spark.readStream.format("parquet").schema(MESSAGE)
+        return files.stream(spark, reader, self.path, self.files_per_batch).select(*MESSAGE.names)
 
     def stream_from(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
-        """The messages after the position that the reader of ``checkpoint`` first started at."""
-        mark_path = files.join(checkpoint, "start_position")
-        started = files.exists(spark, files.join(checkpoint, "offsets"))
-        if not files.is_complete(spark, mark_path):
-            if started or start == "earliest":
-                return self.stream(spark)
-            self._latest_message(spark, start).write.mode("overwrite").json(mark_path)
-        mark = spark.read.schema(_START_MARK).json(mark_path).first()
-        if mark.ingest_us is None:
-            return self.stream(spark)
-        passed = F.struct(*(F.lit(mark[name]).cast(LONG).alias(name) for name in _START_MARK.names))
-        not_older = F.col("ingest_ts") >= F.timestamp_micros(F.lit(mark.ingest_us))
-        return self.stream(spark).where(not_older & (_arrival() > passed))
+        """The messages from the position at which the reader of ``checkpoint`` first started.
+
+        ``"latest"`` is remembered as each partition's last offset rather than as a time, so that
+        a message which is appended later with an older timestamp is still delivered.
+        """
+        offsets, moment = (files.join(checkpoint, f"start_{by}") for by in ("offsets", "moment"))
+        has_run = files.exists(spark, files.join(checkpoint, "metadata"))
+        if not (has_run or files.is_complete(spark, offsets) or files.is_complete(spark, moment)):
+            if start == "latest":
+                _remember(last_offsets(self.read(spark)), offsets)
+            elif start != "earliest":
+                _remember(spark.range(1).select(F.lit(epoch_ms(start)).alias("start_ms")), moment)
+
+        messages = self.stream(spark)
+        if files.is_complete(spark, offsets):
+            return beyond(messages, spark.read.schema(OFFSETS).json(offsets))
+        if files.is_complete(spark, moment):
+            start_ms = spark.read.schema(_START_MOMENT).json(moment).first().start_ms
+            return messages.where(F.col("ingest_ts") >= instant(start_ms))
+        return messages
 
     def publish(self, messages: DataFrame) -> None:
         """Write a batch of messages to a log that does not exist yet."""
@@ -65,12 +75,6 @@ class FileLog:
         writer = messages.select(*MESSAGE.names).writeStream
         return writer.format("parquet").option("path", self.path)
 
-    def _latest_message(self, spark: SparkSession, start: Start) -> DataFrame:
-        messages = self.read(spark)
-        if start != "latest":
-            messages = messages.where(F.col("ingest_ts") < instant(epoch_ms(start)))
-        return messages.agg(F.max(_arrival()).alias("latest")).select("latest.*")
-
 
 @dataclass(frozen=True)
 class KafkaLog:
@@ -84,7 +88,8 @@ class KafkaLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return from_kafka(spark.read.format("kafka").options(**self.read_options("earliest")).load())
+        reader = spark.read.format("kafka").options(**self.read_options("earliest"))
+        return from_kafka(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""
@@ -121,16 +126,28 @@ class KafkaLog:
 Log = FileLog | KafkaLog
 
 
-def open_log(location: str) -> Log:
+def open_log(location: str, files_per_batch: int | None = None) -> Log:
     """The log at a folder, or at ``kafka://host:port,host:port/topic``."""
     if not location.startswith("kafka://"):
-        return FileLog(location)
+        return FileLog(location, files_per_batch)
     servers, _, topic = location.removeprefix("kafka://").partition("/")
     if not servers or not topic:
         raise ValueError(f"expected kafka://host:port/topic, got {location!r}")
     return KafkaLog(servers, topic)
 
 
+def last_offsets(messages: DataFrame) -> DataFrame:
+    """The ``last_offset`` of each ``log_partition`` among ``messages``."""
+    return messages.groupBy("log_partition").agg(F.max("log_offset").alias("last_offset"))
+
+
+def beyond(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The messages after their partition's ``last_offset``, and all of unlisted partitions."""
+    last = F.col("last_offset")
+    compared = messages.join(offsets, "log_partition", "left")
+    return compared.where(last.isNull() | (F.col("log_offset") > last)).select(*messages.columns)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as log messages."""
     return records.select(
@@ -148,5 +165,5 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _arrival() -> Column:
-    return F.struct(F.unix_micros("ingest_ts").alias("ingest_us"), *POSITION)
+def _remember(position: DataFrame, path: str) -> None:
+    files.marking_success(position.hint("rebalance").write).mode("overwrite").json(path)

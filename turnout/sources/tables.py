@@ -1,18 +1,21 @@
 """Keyed Parquet tables whose writes take effect whole or not at all.
 
-Every write goes to a numbered folder of its own, which counts once Spark has marked it complete.
+Every write goes to a numbered folder of its own, which counts once Spark has marked it complete:
+``changes-<version>`` adds to what came before, and ``snapshot-<version>`` holds the whole table.
 A job that stops halfway therefore leaves the table as it was, and stored files never change under
 a reader. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.operators.keyed import absent_from, last_by_key, matching
+from turnout.operators.keyed import absent_from, last_by_key, matching, null_safe_join
+from turnout.session import is_small
 from turnout.sources import files
 from turnout.sources.scratch import cached
 
@@ -20,9 +23,14 @@ _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
 
+class _Write(NamedTuple):
+    version: int
+    kind: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """What both kinds of table share. Null equals null in keys."""
+    """A table with one row per key. Null equals null in keys."""
 
     spark: SparkSession
     path: str
@@ -31,57 +39,71 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest complete write, 0 for a table that has none."""
-        return max((version for version, _ in self._writes()), default=0)
+        return max((write.version for write in self._writes()), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at ``version``."""
         return self._resolve(self._live(version))
 
     def changes_since(self, version: int) -> DataFrame:
-        """The rows that were written after ``version``."""
-        later = [(number, kind) for number, kind in self._writes() if number > version]
-        return self._resolve([write for write in later if write[1] == _CHANGES])
+        """The rows that were committed after ``version``."""
+        later = [w for w in self._writes() if w.version > version and w.kind == _CHANGES]
+        return self._resolve(later)
+
+    def changes_pattern(self) -> str:
+        """A path pattern under which a stream finds every row as it is committed."""
+        return files.join(self.path, f"{_CHANGES}-*")
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows``, which hold each key once, as the next version or as the given one.
+        """Add ``rows``, which hold each key once, as the next version or as the given one.
 
         Tables that must move together share version numbers: the job takes the number from the
         table that it writes last, so a repeat redoes the other writes instead of adding to them.
         """
-        self._write(rows, self.version() + 1 if version is None else version, _CHANGES)
+        self._store(rows, _Write(self.version() + 1 if version is None else version, _CHANGES))
 
-    def compact(self) -> list[str]:
-        """Fold all writes into one, ordered by key; return the folders that are needed no more."""
-        live = self._live(None)
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table from ``version`` on."""
+        self._store(rows, _Write(version, _SNAPSHOT))
+
+    def compact(self, version: int | None = None) -> list[str]:
+        """Fold the writes up to ``version`` into one, in which a key lies in a single file.
+
+        Returns the folders that this makes superfluous. They are not removed, since a running
+        reader may still be using them.
+        """
+        live = self._live(version)
         if len(live) > 1:
-            ordered = self._resolve(live).repartitionByRange(*self.keys)
-            self._write(ordered, live[-1][0], _SNAPSHOT)
-            live = self._live(None)
-        return [self._folder(*write) for write in self._writes() if write not in live]
+            self.replace(self._resolve(live).repartitionByRange(*self.keys), live[-1].version)
+            live = self._live(version)
+        return [self._folder(write) for write in self._writes() if live and write < live[0]]
 
-    def _resolve(self, writes: list[tuple[int, str]]) -> DataFrame:
+    def _resolve(self, writes: list[_Write]) -> DataFrame:
         return self._scan(writes)
 
-    def _scan(self, writes: list[tuple[int, str]]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(*w) for w in writes))
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        if not writes:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*columns).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _store(self, rows: DataFrame, write: _Write) -> None:
         # Sorted files let Parquet skip row groups and pages when a lookup filters on the key.
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.keys)
-        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version, kind))
+        files.marking_success(ordered.write).mode("overwrite").parquet(self._folder(write))
 
-    def _writes(self) -> list[tuple[int, str]]:
+    def _writes(self) -> list[_Write]:
         names = (name.partition("-") for name in files.complete_folders(self.spark, self.path))
-        return sorted((int(n), kind) for kind, _, n in names if kind in (_CHANGES, _SNAPSHOT))
+        return sorted(_Write(int(n), kind) for kind, _, n in names if kind in (_CHANGES, _SNAPSHOT))
 
-    def _live(self, version: int | None) -> list[tuple[int, str]]:
-        writes = [write for write in self._writes() if version is None or write[0] <= version]
-        snapshots = [at for at, (_, kind) in enumerate(writes) if kind == _SNAPSHOT]
+    def _live(self, version: int | None) -> list[_Write]:
+        """The latest snapshot up to ``version``, if there is one, and the changes after it."""
+        writes = [write for write in self._writes() if version is None or write.version <= version]
+        snapshots = [at for at, write in enumerate(writes) if write.kind == _SNAPSHOT]
         return writes[max(snapshots, default=0) :]
 
-    def _folder(self, version: int, kind: str) -> str:
-        return files.join(self.path, f"{kind}-{version:010d}")
+    def _folder(self, write: _Write) -> str:
+        return files.join(self.path, f"{write.kind}-{write.version:010d}")
 
 
 class InsertOnlyTable(KeyedTable):
@@ -89,13 +111,17 @@ class InsertOnlyTable(KeyedTable):
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of ``rows``, which hold each key once, whose key is not stored yet."""
-        stored = self._live(None)
-        if not stored:
+        live = self._live(None)
+        if not live:
             self.commit(rows, 1)
             return
+        stored, version = self._scan(live).select(*self.keys), live[-1].version + 1
+        if is_small(stored):
+            self.commit(null_safe_join(rows, stored, self.keys, "left_anti"), version)
+            return
         with cached(rows):
-            fresh = absent_from(self._scan(stored), rows, self.keys)
-            self.commit(fresh.hint("rebalance", *self.keys), stored[-1][0] + 1)
+            fresh = absent_from(stored, rows, self.keys)
+            self.commit(fresh.hint("rebalance", *self.keys), version)
 
 
 class UpsertTable(KeyedTable):
@@ -105,7 +131,7 @@ class UpsertTable(KeyedTable):
         """The rows whose key occurs in ``batch``. No other stored row is compared or sorted."""
         return self._resolve(self._live(version), batch)
 
-    def _resolve(self, writes: list[tuple[int, str]], batch: DataFrame | None = None) -> DataFrame:
+    def _resolve(self, writes: list[_Write], batch: DataFrame | None = None) -> DataFrame:
         rows = self._scan(writes)
         if len(writes) > 1:
             version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1)
