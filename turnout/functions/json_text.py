@@ -119,8 +119,9 @@ def _convert(source: Column, kind: DataType) -> Column:
         tagged = {STRING_TAG + field.name: field for field in kind}
 
         def fields(found: Column) -> Column:
-            converted = (_convert(found[key], f.dataType).alias(f.name) for key, f in tagged.items())
-            return F.struct(*converted)
+            return F.struct(
+                *(_convert(found[key], one.dataType).alias(one.name) for key, one in tagged.items())
+            )
 
         members = F.from_json(source, struct_of(**dict.fromkeys(tagged, STRING)))
         return F.when(source.startswith("{"), evaluate_once(members, fields))

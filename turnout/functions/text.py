@@ -23,6 +23,11 @@ def without_quotes(text: Column | str) -> Column:
     return F.replace(text, F.lit('"'))
 
 
+def loose_spelling(text: Column | str) -> Column:
+    """The text in lower case without quotes and white space, null if nothing is left."""
+    return empty_to_null(F.lower(F.regexp_replace(text, "[\\s\"']", "")))
+
+
 def topic_text(names: Column | str) -> Column:
     """Topic names as an activity row holds them: unquoted and joined, null if nothing is left."""
     return empty_to_null(without_quotes(F.array_join(names, TOPIC_SEPARATOR)))

@@ -4,15 +4,17 @@ A logistic regression weighs three things: how often the member declines, how of
 declined, and how little time is left before the event.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.defaults import FORECAST_CUTOFF
 from turnout.functions.clock import HOUR_MS, epoch_ms, ingest_ms, instant
+from turnout.functions.numbers import clamp, linear
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.schemas import POSITION
@@ -24,6 +26,11 @@ PRIOR_ANSWERS = {"member_id": 4, "group_id": 15}
 # A training row sees the rates of the other folds only, or it would learn from its own answer.
 FOLDS = 5
 
+# The regression is fitted to counts on a grid this fine, so its iterations cost the same however
+# many answers there are.
+GRID_STEP = 0.125
+
+_FEATURES = ["member_id_odds", "group_id_odds", "log_lead", "no_start_time"]
 _LONGEST_LEAD_HOURS = 2_000.0
 _LEAST_PROBABILITY = 1e-4
 
@@ -31,29 +38,15 @@ _LEAST_PROBABILITY = 1e-4
 def decline_probabilities(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """``p_no`` for each yes or no from ``cutoff`` on, learned from the answers before it."""
     answers = materialize(_answers(facts, cutoff), "answers")
-    known, declines = answers.where("known").agg(F.count("*"), F.count_if("declined")).first()
-    overall = (declines + 1) / (known + 2)
-    if declines in (0, known):
-        asked = answers.where(~F.col("known"))
-        return asked.select(*POSITION, "declined", F.lit(overall).alias("p_no"))
-
-    rated = answers
-    for key in PRIOR_ANSWERS:
-        rated = _with_log_odds(rated, answers.where("known"), key, overall)
-    lead = F.col("log_lead")
-    features = F.array(
-        *(f"{key}_odds" for key in PRIOR_ANSWERS),
-        F.coalesce(lead, F.lit(0.0)),
-        lead.isNull().cast("double"),
-    )
-    rated = rated.withColumns(
-        {"features": array_to_vector(features), "label": F.col("declined").cast("double")}
-    )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25).fit(rated.where("known"))
-    p_no = vector_to_array(F.col("probability"))[1]
-    bounded = F.least(F.greatest(p_no, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    asked = model.transform(rated.where(~F.col("known")))
-    return asked.select(*POSITION, "declined", bounded.alias("p_no"))
+    known = answers.where("known")
+    total, declines = known.agg(F.count("*"), F.count_if("declined")).first()
+    overall = (declines + 1) / (total + 2)
+    p_no = F.lit(overall)
+    if 0 < declines < total:
+        for key in PRIOR_ANSWERS:
+            answers = _with_log_odds(answers, known, key, overall)
+        p_no = clamp(_fit(answers.where("known")), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    return answers.where(~F.col("known")).select(*POSITION, "declined", p_no.alias("p_no"))
 
 
 def predict_declines(
@@ -65,21 +58,21 @@ def predict_declines(
 
 def _answers(facts: DataFrame, cutoff: datetime) -> DataFrame:
     lead = (F.col("event_time_ms").cast("double") - F.coalesce("mtime", ingest_ms())) / HOUR_MS
-    bounded = F.least(F.greatest(lead, F.lit(0.0)), F.lit(_LONGEST_LEAD_HOURS))
     answers = facts.where(F.col("response").isin("yes", "no")).select(
         *POSITION,
         *PRIOR_ANSWERS,
         (F.col("response") == "no").alias("declined"),
         (F.col("ingest_ts") < instant(epoch_ms(cutoff))).alias("known"),
-        F.when(lead.isNotNull(), F.log1p(bounded)).alias("log_lead"),
+        F.log1p(clamp(lead, 0.0, _LONGEST_LEAD_HOURS)).alias("log_lead"),
+        lead.isNull().cast("double").alias("no_start_time"),
         # Resent and changed answers to one event fall into the same fold.
         F.pmod(F.xxhash64("member_id", "event_id"), F.lit(FOLDS)).cast("int").alias("fold"),
     )
-    return answers.distinct()
+    return answers.withColumn("log_lead", _on_grid("log_lead")).distinct()
 
 
 def _with_log_odds(rows: DataFrame, known: DataFrame, key: str, overall: float) -> DataFrame:
-    """Add ``<key>_odds``: the smoothed log odds of a no among the other known answers of the key."""
+    """Add ``<key>_odds``: the smoothed log odds of a no among the key's other known answers."""
     prior, declined = PRIOR_ANSWERS[key], F.col("declined")
     # One entry per fold left out, and a last one that leaves out none.
     odds = [
@@ -91,6 +84,20 @@ def _with_log_odds(rows: DataFrame, known: DataFrame, key: str, overall: float)
     ]
     table = materialize(known.groupBy(key).agg(F.array(*odds).alias("odds")), "decline-odds")
     own = F.get("odds", F.when(F.col("known"), F.col("fold")).otherwise(FOLDS))
-    unseen = F.log(F.lit(overall / (1 - overall)))
+    unseen = F.lit(math.log(overall / (1 - overall)))
     joined = skew_safe_join(rows, table, [key], "left")
     return joined.withColumn(f"{key}_odds", F.coalesce(own, unseen)).drop("odds")
+
+
+def _fit(training: DataFrame) -> Column:
+    """Fit the regression, and return its probability as a plain column expression."""
+    label = F.col("declined").cast("double").alias("label")
+    cells = training.groupBy(*(_on_grid(name).alias(name) for name in _FEATURES), label).count()
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, maxIter=25)
+    model = regression.fit(assembler.transform(materialize(cells, "decline-cells")))
+    return 1 / (1 + F.exp(-linear(map(F.col, _FEATURES), model.coefficients, model.intercept)))
+
+
+def _on_grid(name: str) -> Column:
+    return F.rint(F.col(name) / GRID_STEP) * GRID_STEP

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnout.defaults import FORECAST_CUTOFF
 from turnout.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_to, hour_of_day, ingest_ms
+from turnout.functions.numbers import clamp
 from turnout.functions.text import filled
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.volume import hourly_messages
@@ -18,6 +19,9 @@ from turnout.sources.scratch import materialize
 # The event model practises on this many earlier days, each seen from its own start.
 TRAINING_DAYS = 2
 
+# No forecast exceeds this multiple of the event's RSVPs so far, or an outlier could run away.
+MOST_GROWTH = 10.0
+
 # How much an hour borrows from its neighbours, by distance in hours.
 SMOOTHING = {-2: 0.25, -1: 0.6, 0: 1.0, 1: 0.6, 2: 0.25}
 
@@ -39,8 +43,7 @@ def event_forecast(facts: DataFrame, cutoff: datetime) -> DataFrame:
         asked = asked.withColumn("prediction", F.lit(lowest or 0.0))
     else:
         asked = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(asked)
-    # Growth is bounded by the event's own total, so that an outlier cannot run away on the log scale.
-    predicted = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), 10.0 * F.col("total"))
+    predicted = clamp(F.expm1("prediction"), 0.0, MOST_GROWTH * F.col("total"))
     return asked.select("event_id", "previous_day", "actual", predicted.alias("predicted"))
 
 
@@ -58,7 +61,10 @@ def hourly_forecast(facts: DataFrame, cutoff: datetime) -> DataFrame:
         hourly_messages(facts)
         .where(F.col("hour_ms") < cutoff_ms + DAY_MS)
         .groupBy("country", hour_of_day(F.col("hour_ms") - cutoff_ms).alias("slot"))
-        .agg(F.sum(F.when(past, F.col("n"))).alias("past"), F.sum(F.when(~past, F.col("n"))).alias("next"))
+        .agg(
+            F.sum(F.when(past, F.col("n"))).alias("past"),
+            F.sum(F.when(~past, F.col("n"))).alias("next"),
+        )
     )
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("past", "next"))))
     first_hour = facts.agg(floor_to(F.min(ingest_ms()), HOUR_MS)).scalar()
@@ -99,35 +105,35 @@ def forecast_hourly_activity(
 
 
 def _event_views(facts: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Each event as it looked ``days_back`` days before the cutoff, and its RSVPs in the next day."""
+    """Each event as it looked ``days_back`` days before the cutoff, and its next day's RSVPs."""
     rows = facts.where(filled("event_id")).select(
         *POSITION, "event_id", "event_time_ms", ingest_ms().alias("at")
     )
-    views = rows.distinct().withColumn(
-        "days_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_DAYS)))
-    )
-    now = cutoff_ms - F.col("days_back").cast("long") * DAY_MS
-    age = now - F.col("at")
-    known = age > 0
-    latest = F.when(known & F.col("event_time_ms").isNotNull(), F.struct("at", *POSITION))
-    start = F.max_by("event_time_ms", latest).cast("double")
-    return (
-        views.groupBy("event_id", "days_back")
-        .agg(
+
+    def view(days_back: int) -> Column:
+        now = cutoff_ms - days_back * DAY_MS
+        age = now - F.col("at")
+        known = age > 0
+        start = F.max(F.when(known, F.col("event_time_ms"))).cast("double")
+        return F.struct(
+            F.lit(days_back).alias("days_back"),
             F.count_if(known).alias("total"),
             F.count_if(known & (age <= DAY_MS)).alias("previous_day"),
             F.count_if((age > DAY_MS) & (age <= 2 * DAY_MS)).alias("day_before"),
             F.count_if(~known & (age > -DAY_MS)).alias("actual"),
-            (F.max(age) / DAY_MS).alias("age_days"),
+            ((now - F.min("at")) / DAY_MS).alias("age_days"),
             ((start - now) / HOUR_MS).alias("lead_hours"),
         )
-        .where(F.col("total") > 0)
-    )
+
+    views = F.array(*map(view, range(TRAINING_DAYS + 1)))
+    events = rows.distinct().groupBy("event_id").agg(views.alias("views"))
+    return events.select("event_id", F.inline("views")).where(F.col("total") > 0)
 
 
 def _event_features() -> Column:
+    """Measures of an event's pace, each weighted by how open and how imminent the event is."""
     lead = F.coalesce("lead_hours", F.lit(100.0))
-    still_open = F.least(F.greatest(lead / 18, F.lit(0.0)), F.lit(1.0))
+    still_open = clamp(lead / 18, 0.0, 1.0)
     imminent = still_open * F.exp(-F.greatest(lead - 24, F.lit(0.0)) / 24)
     recent = F.log1p("previous_day")
     pace = [

@@ -15,7 +15,7 @@ from turnout.functions.clock import epoch_ms, instant
 from turnout.functions.text import distinct_topics
 from turnout.operators.keyed import last_by_key, top_by_key
 from turnout.operators.sequences import look_back
-from turnout.operators.skew import skew_safe_join, spread
+from turnout.operators.skew import HotKeys, skew_safe_join, spread
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.networks import memberships
 from turnout.schemas import ARRIVAL_ORDER
@@ -28,28 +28,17 @@ NEIGHBOURS = 15
 # A group's topics together count this many times as much as its city alone.
 TOPIC_WEIGHT = 3.0
 
-# Overall popularity only orders the groups that no vote reaches.
-POPULARITY_WEIGHT = 1e-6
-
 
 def recommend(facts: DataFrame, places: int = PLACES) -> DataFrame:
-    """For each member, the ``places`` best groups that they have not joined, or all that exist."""
+    """For each member, the ``places`` best groups that they have not joined, or all that exist.
+
+    Where the votes name too few, the largest groups overall fill the list with a score of 0.
+    """
     pairs = materialize(memberships(facts), "memberships")
     groups = materialize(_profiles(facts, pairs), "group-profiles")
     neighbours = materialize(_neighbours(groups), "group-neighbours")
-
-    votes = skew_safe_join(spread(pairs, *pairs.columns), neighbours, ["group_id"])
-    scored = (
-        votes.select("member_id", F.col("neighbour").alias("group_id"), "score")
-        .unionByName(_popular_fill(pairs, groups, places))
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy("member_id", "group_id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("joined"))
-    )
-    best = top_by_key(
-        scored.where(~F.col("joined")), ["member_id"], [F.desc("score"), "group_id"], places
-    )
-    return best.select("member_id", "place", "group_id", "score")
+    voted = materialize(_vote(pairs, neighbours, places), "voted-groups")
+    return voted.unionByName(_fill_up(voted, pairs, groups, places))
 
 
 def recommend_groups(
@@ -61,9 +50,9 @@ def recommend_groups(
 
 
 def _profiles(facts: DataFrame, pairs: DataFrame) -> DataFrame:
-    last = last_by_key(facts.select("group_id", "city", "group_topics", *ARRIVAL_ORDER), ["group_id"])
+    described = facts.select("group_id", "city", "group_topics", *ARRIVAL_ORDER)
     sizes = pairs.groupBy("group_id").agg(F.count("*").alias("members"))
-    return sizes.join(last, "group_id").select(
+    return sizes.join(last_by_key(described, ["group_id"]), "group_id").select(
         "group_id", "members", "city", distinct_topics("group_topics").alias("topics")
     )
 
@@ -72,8 +61,11 @@ def _neighbours(groups: DataFrame) -> DataFrame:
     """Per group, the leaders of its niches, scored by their share of each niche's members."""
     topic = F.explode(F.array_append("topics", F.lit(None).cast("string")))
     weight = F.when(F.col("topic").isNull(), 1.0).otherwise(TOPIC_WEIGHT / F.size("topics"))
-    niches = groups.withColumn("topic", topic).select(
-        F.xxhash64("city", "topic").alias("niche"), "group_id", "members", weight.alias("weight")
+    niches = (
+        spread(groups, "group_id")
+        .withColumn("topic", topic)
+        .select(F.xxhash64("city", "topic"), "group_id", "members", weight)
+        .toDF("niche", "group_id", "members", "weight")
     )
     totals = niches.groupBy("niche").agg(F.sum("members").alias("total"))
     leaders = top_by_key(niches, ["niche"], [F.desc("members"), "group_id"], NICHE_LEADERS)
@@ -82,23 +74,64 @@ def _neighbours(groups: DataFrame) -> DataFrame:
         F.col("group_id").alias("neighbour"),
         (F.col("members") / F.col("total")).alias("share"),
     )
+    # Decimals add up to the same score in any order, so a retried task ranks groups as before.
+    vote = (F.col("weight") * F.col("share")).cast("decimal(8, 7)")
     scores = (
         skew_safe_join(niches, shares, ["niche"])
         .where(F.col("group_id") != F.col("neighbour"))
         .groupBy("group_id", "neighbour")
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("score"))
+        .agg(F.sum(vote).cast("decimal(8, 7)").alias("score"))
     )
-    return top_by_key(scores, ["group_id"], [F.desc("score"), "neighbour"], NEIGHBOURS).drop("place")
+    nearest = top_by_key(scores, ["group_id"], [F.desc("score"), "neighbour"], NEIGHBOURS)
+    votes = F.collect_list(F.struct("neighbour", "score"))
+    return nearest.groupBy("group_id").agg(votes.alias("votes"))
+
+
+def _vote(pairs: DataFrame, neighbours: DataFrame, places: int) -> DataFrame:
+    """Each member's best groups by the summed votes of their own groups.
+
+    A member's ballots are brought together while they are still one row per group, and counted on
+    the spot. Only a member with too many groups for one task has theirs counted by shuffling.
+    """
+    ballots = skew_safe_join(pairs, neighbours, ["group_id"], "left")
+    busy = HotKeys.of(pairs, ["member_id"])
+    best = _count_ballots(spread(ballots.where(~busy.holds_row()), "member_id"), places)
+    if busy:
+        best = best.unionByName(_count_ballots(ballots.where(busy.holds_row()), places))
+    return best
+
+
+def _count_ballots(ballots: DataFrame, places: int) -> DataFrame:
+    # A vote without a score marks a group that the member has joined already.
+    own = F.struct(F.col("group_id").alias("neighbour"), F.lit(None).alias("score"))
+    votes = F.concat(F.coalesce("votes", F.array()), F.array(own))
+    totals = (
+        ballots.select("member_id", F.inline(votes))
+        .groupBy("member_id", F.col("neighbour").alias("group_id"))
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("joined"))
+    )
+    order = [F.desc("score"), "group_id"]
+    best = top_by_key(totals.where(~F.col("joined")), ["member_id"], order, places)
+    return best.select("member_id", "place", "group_id", F.col("score").cast("double"))
+
 
+def _fill_up(voted: DataFrame, pairs: DataFrame, groups: DataFrame, places: int) -> DataFrame:
+    """The places that the votes left open, given to the largest groups that are still allowed."""
+    taken = pairs.unionByName(voted.drop("score"), allowMissingColumns=True)
+    members = taken.groupBy("member_id").agg(
+        F.count("*").alias("taken"), F.count("place").alias("filled")
+    )
+    short = materialize(members.where(F.col("filled") < places), "short-lists")
 
-def _popular_fill(pairs: DataFrame, groups: DataFrame, places: int) -> DataFrame:
-    """Enough of the largest groups per member that ``places`` remain once their own are removed."""
+    # So far down the ranking, enough groups remain even if all the taken ones lie on the way.
+    depth = F.col("taken") + places - F.col("filled")
+    wanted = short.withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
     by_size = groups.select("group_id", F.lit(0).alias("all"), (-F.col("members")).alias("fewer"))
     ranking = look_back(by_size, ["all"], ["fewer", "group_id"]).select("position", "group_id")
-    wanted = pairs.groupBy("member_id").count()
-    wanted = wanted.select(
-        "member_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("position")
-    )
-    return skew_safe_join(wanted, ranking, ["position"]).select(
-        "member_id", "group_id", (POPULARITY_WEIGHT / F.col("position")).alias("score")
-    )
+    offered = skew_safe_join(wanted, ranking, ["position"])
+    excluded = skew_safe_join(taken, short.select("member_id"), ["member_id"], "left_semi")
+    allowed = offered.join(excluded, ["member_id", "group_id"], "left_anti")
+
+    place = F.col("filled") + F.col("place")
+    extra = top_by_key(allowed, ["member_id"], ["position"], places).where(place <= places)
+    return extra.select("member_id", place.alias("place"), "group_id", F.lit(0.0).alias("score"))

@@ -1,15 +1,13 @@
-"""Structure in topic lists: segments of groups, and families of topics."""
+"""Segments of groups, learned from the topics that they list."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.components import connected_components
-from turnout.operators.keyed import last_by_key
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
-from turnout.plans.insights.topics import companions, groups_with_topics
+from turnout.plans.insights.topics import groups_with_topics
 from turnout.sources.scratch import materialize
 
 SEGMENTS = 20
@@ -19,11 +17,6 @@ SEED = 7
 # Distances are computed afterwards over all topics.
 FITTED_TOPICS = 2**16
 
-# A topic joins a more popular one that comes with it this often, and this far above chance.
-PARENT_MIN_SHARE = 0.25
-PARENT_MIN_LIFT = 2.0
-_COMPANIONS = 20
-
 
 def segment_groups(groups: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each group's k-means ``segment``, and its squared ``distance`` to that segment's mean.
@@ -35,50 +28,16 @@ def segment_groups(groups: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     counter = CountVectorizer(inputCol="topics", outputCol="listed", vocabSize=FITTED_TOPICS)
     listed = counter.fit(groups).transform(groups)
     vectors = Normalizer(inputCol="listed", outputCol="features").transform(listed)
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment").fit(vectors)
-    assigned = model.transform(vectors).select("group_id", "topics", "segment")
+    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment")
+    assigned = k_means.fit(vectors).transform(vectors).select("group_id", "topics", "segment")
     return _with_distance(materialize(assigned, "segments"))
 
 
-def gather_families(groups: DataFrame) -> DataFrame:
-    """One row per topic with its ``family``, named after the family's most listed topic.
-
-    Each topic picks as ``parent_topic`` the more popular topic whose co-listings exceed chance by
-    the most. Links only lead upwards and need a clear lift, so a topic that is listed everywhere
-    does not pull unrelated families together.
-    """
-    topics = groups.select(F.explode("topics").alias("topic")).groupBy("topic")
-    topics = materialize(topics.agg(F.count("*").alias("group_count")), "topics")
-    shared = F.col("shared_groups")
-    candidates = companions(groups, _COMPANIONS).join(topics, "topic")
-    candidates = candidates.where(
-        (F.col("lift") >= PARENT_MIN_LIFT) & (shared >= PARENT_MIN_SHARE * F.col("group_count"))
-    ).withColumn("excess", shared - shared / F.col("lift"))
-    upwards = candidates.join(topics.toDF("related_topic", "parent_count"), "related_topic").where(
-        F.struct("parent_count", "related_topic") > F.struct("group_count", "topic")
-    )
-    chosen = last_by_key(upwards, ["topic"], ["excess", "related_topic"])
-    parents = materialize(chosen.select("topic", F.col("related_topic").alias("parent_topic")), "parents")
-
-    trees = connected_components(topics.select(F.col("topic").alias("node")), parents.toDF("a", "b"))
-    members = trees.toDF("topic", "tree", "family_size").join(topics, "topic")
-    members = materialize(members.join(parents, "topic", "left"), "family-members")
-    heads = members.where(F.col("parent_topic").isNull()).select("tree", F.col("topic").alias("family"))
-    return skew_safe_join(members, heads, ["tree"]).select(
-        "topic", "family", "family_size", "parent_topic", "group_count"
-    )
-
-
 def cluster_groups_by_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty segments of the archive's groups, learned from the topics that they list."""
     return segment_groups(groups_with_topics(load_facts(spark, data_dir)))
 
 
-def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every topic with its named family, so that topic reports can be read by family."""
-    return gather_families(groups_with_topics(load_facts(spark, data_dir)))
-
-
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """Distances from sparse sums: for a unit vector, 1 - 2 (x . mean) + |mean|^2."""
     entries = assigned.select(

@@ -4,7 +4,7 @@ Groups without topics vanish from the reports. Names echo topics, so the model i
 often each word comes with each topic, learned and applied by joins.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import last_by_key, top_by_key
@@ -21,9 +21,9 @@ TOPICS_PER_WORD = 5
 
 def name_words(facts: DataFrame) -> DataFrame:
     """Each ``group_id`` with every distinct ``word`` of its own names and its events' names."""
-    names = facts.where(F.col("group_id").isNotNull()).select("group_id", "group_name", "event_name")
-    text = F.concat_ws(" ", "group_name", "event_name")
-    return names.distinct().select("group_id", F.explode(_words(text)).alias("word")).distinct()
+    both = F.explode(F.array("group_name", "event_name")).alias("name")
+    names = facts.where(F.col("group_id").isNotNull()).select("group_id", both).distinct()
+    return _with_words(names, "name").select("group_id", "word").distinct()
 
 
 def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
     examples = (
         skew_safe_join(words, training, ["group_id"])
         .select("word", "topics")
-        .union(own_names.select(F.explode(_words(F.col("topic"))), F.array("topic")))
+        .union(_with_words(own_names, "topic").select("word", F.array("topic")))
     )
     together = examples.select("word", F.explode("topics").alias("topic")).groupBy("word", "topic")
     likeliest = top_by_key(together.count(), ["word"], [F.desc("count"), "topic"], TOPICS_PER_WORD)
@@ -46,7 +46,7 @@ def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def suggest_topics(facts: DataFrame) -> DataFrame:
-    """A ``topic`` for each group without topics and each held-out group; ``hit`` scores the latter."""
+    """A ``topic`` for each group that has none or is held out; ``hit`` scores the latter."""
     groups = materialize(current_topics(facts), "group-topics")
     words = materialize(name_words(facts), "group-words")
     has_topics = F.size("topics") > 0
@@ -74,5 +74,6 @@ def suggest_missing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_topics(load_facts(spark, data_dir))
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+def _with_words(rows: DataFrame, text: str) -> DataFrame:
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return rows.withColumn("word", F.explode(words)).withColumn("word", F.lower("word"))

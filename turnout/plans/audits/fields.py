@@ -5,32 +5,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from turnout.functions.clock import ingest_ms
-from turnout.functions.json_text import (
-    STRING_TAG,
-    evaluate_once,
-    is_json_object,
-    only_delimiting_quotes,
-)
+from turnout.functions.json_text import STRING_TAG, evaluate_once, is_json_object
 from turnout.schemas import STRING
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize
 
+# A well-formed JSON string after its opening quote, and a well-formed JSON number.
+_PLAIN = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING_REST = f'(?>{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+)"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?![.eE])"
+
 # Resumes where the last match ended, steps over keys and punctuation (group 1), and takes the next
 # string or number. Group 2 is the quote of a string.
-_NEXT_VALUE = r'\G((?:[^"\d-]++|"[^"]*+"\s*+:)*+)(?:(")[^"]*+"|[\d.eE+-]++)'
+_NEXT_VALUE = rf'\G((?:[^"\d-]+|"{_STRING_REST}\s*+:)*+)(?:("){_STRING_REST}|{_NUMBER})'
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per path of up to two keys and JSON type: how many records have it, and since when.
 
-    Records are grouped by their shape first, so only the distinct shapes are taken apart.
+    Messages are grouped by their shape first, so only the distinct shapes are parsed.
     """
-    shapes = materialize(
-        messages.where(is_json_object(F.col("value")))
-        .groupBy(_shape(F.col("value")).alias("shape"))
-        .agg(F.count("*").alias("records"), F.min(ingest_ms()).alias("first_seen_ms")),
-        "record-shapes",
+    counted = messages.groupBy(_shape(F.col("value")).alias("shape")).agg(
+        F.count("*").alias("records"), F.min(ingest_ms()).alias("first_seen_ms")
     )
+    shapes = materialize(counted, "record-shapes").where(is_json_object(F.col("shape")))
     fields = shapes.select("*", F.explode(_fields(F.col("shape"))).alias("field"))
     profile = fields.groupBy("field.path", "field.json_type").agg(
         F.sum("records").alias("records"), F.min("first_seen_ms").alias("first_seen_ms")
@@ -45,8 +44,11 @@ def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape(text: Column) -> Column:
-    """A well-formed text with every number turned into 0 and every string value into a tagged 0."""
-    return F.regexp_replace(only_delimiting_quotes(text), _NEXT_VALUE, f"$1$2{STRING_TAG}0$2")
+    """The text with every number turned into 0 and every string value into a tagged 0.
+
+    A faulty token and all that follows it stay, so the shape is well-formed only if the text is.
+    """
+    return F.regexp_replace(text, _NEXT_VALUE, f"$1$2{STRING_TAG}0$2")
 
 
 def _fields(shape: Column) -> Column:
@@ -76,7 +78,7 @@ def _entries(shape: Column) -> Column:
         )
 
     members = F.map_entries(F.from_json(shape, MapType(STRING, STRING)))
-    return F.when(shape.startswith("{"), evaluate_once(members, last_of_each))
+    return F.when(shape.rlike(r"^\s*\{"), evaluate_once(members, last_of_each))
 
 
 def _json_type(shape: Column) -> Column:

@@ -30,7 +30,8 @@ def find_disagreements(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def unlisted(rows: DataFrame, listing: DataFrame, keys: list[str], problem: str) -> DataFrame:
         rows = rows.select(*dict.fromkeys(["event_id", "group_id", *keys]))
-        return finding(skew_safe_join(rows, listing.select(*keys), keys, "left_anti"), F.lit(problem))
+        missing = skew_safe_join(rows, listing.select(*keys), keys, "left_anti")
+        return finding(missing, F.lit(problem))
 
     by_id = events.select("event_id", details.alias("by_id"))
     compared = skew_safe_join(group_events, by_id, ["event_id"], "left")
@@ -70,7 +71,7 @@ def miss_rates(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     )
     day = utc_date(F.unix_millis("requested_ts"))
     calls = (
-        requests.where(F.col("route").isin(lookups.COUNTRIES_ROUTE, *lookups.LOOKUPS))
+        requests.where(F.col("route").isin(*lookups.ROUTES))
         .groupBy("route", argument.alias("argument"), day.alias("day"))
         .agg(F.count("*").alias("calls"))
     )

@@ -70,7 +70,7 @@ def readable_facts(messages: DataFrame, *names: str) -> DataFrame:
 
 
 def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event and group columns of every archived RSVP, from which tables and reports are built."""
+    """The event and group columns of every archived RSVP, the basis of tables and reports."""
     return load_facts(spark, data_dir).select(
         *POSITION,
         ingest_ms().alias("ingest_ms"),

@@ -51,7 +51,7 @@ def communities(facts: DataFrame) -> DataFrame:
 
 
 def influence(facts: DataFrame, steps: int = INFLUENCE_STEPS) -> DataFrame:
-    """PageRank of groups, where each member links the groups in the order of first answering them."""
+    """PageRank of groups. Each member links their groups in the order of first answering them."""
     pair = ["member_id", "group_id"]
     firsts = first_by_key(facts.select(*pair, *ARRIVAL_ORDER).dropna(subset=pair), pair)
     firsts = materialize(firsts, "first-answers")

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from turnout.defaults import AS_OF
 from turnout.functions.clock import ReportWindow
-from turnout.functions.text import distinct_topics
+from turnout.functions.text import distinct_topics, empty_to_null, filled, topic_pieces
 from turnout.operators.itemsets import frequent_sets
 from turnout.operators.keyed import last_by_key, null_safe_join, top_by_key
 from turnout.operators.overlap import overlapping_pairs
 from turnout.operators.similarity import similar_sets
-from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
-from turnout.plans.reports.definitions import TOP_TOPIC_REPORT, tally
+from turnout.plans.reports.definitions import TOP_TOPIC_REPORT
 from turnout.plans.reports.single import in_window
 from turnout.schemas import ARRIVAL_ORDER
 from turnout.sources.dataset import load
@@ -43,15 +42,15 @@ def groups_with_topics(facts: DataFrame) -> DataFrame:
 
 def topic_frequencies(activity: DataFrame) -> DataFrame:
     """How often each topic is mentioned per country, and its share of the country's mentions."""
-    untimed = activity.withColumn("ingest_ms", F.lit(0))
-    counts = tally(TOP_TOPIC_REPORT.mentions(untimed))
-    totals = counts.groupBy("entry_key").agg(F.sum("n").alias("total"))
-    return null_safe_join(counts, totals, ["entry_key"]).select(
-        F.col("entry_key").alias("country"),
-        F.col("item").alias("topic"),
-        "n",
-        (F.col("n") / F.col("total")).alias("share"),
+    counts = (
+        activity.where(filled("topics"))
+        .select(empty_to_null("country").alias("country"), F.explode(topic_pieces("topics")))
+        .groupBy("country", F.col("col").alias("topic"))
+        .agg(F.count("*").alias("n"))
     )
+    totals = counts.groupBy("country").agg(F.sum("n").alias("total"))
+    share = F.col("n") / F.col("total")
+    return null_safe_join(counts, totals, ["country"]).select(*counts.columns, share.alias("share"))
 
 
 def rising_topics(activity: DataFrame, window: ReportWindow, places: int = PLACES) -> DataFrame:
@@ -73,16 +72,19 @@ def rising_topics(activity: DataFrame, window: ReportWindow, places: int = PLACE
     return best.select("country", "place", "topic", "n", "n_before", "rise")
 
 
+def repeated_pairs(groups: DataFrame) -> DataFrame:
+    """Each ``topic`` and ``related_topic``, in both orders, that ``shared >= 2`` groups list."""
+    listings = groups.select(F.explode("topics").alias("owner"), F.col("group_id").alias("item"))
+    both_ways = "stack(2, a, b, b, a) AS (topic, related_topic)"
+    return overlapping_pairs(listings).selectExpr(both_ways, "shared")
+
+
 def companions(groups: DataFrame, places: int = PLACES) -> DataFrame:
     """Per topic, the topics that the most groups list with it, and how far that exceeds chance.
 
     Pairs that only one group lists rank by name alone, so of each list only the greatest few names
     can win a place that way. A long list thus never has to be paired with itself in full.
     """
-    listings = groups.select(F.explode("topics").alias("owner"), F.col("group_id").alias("item"))
-    repeated = overlapping_pairs(listings).selectExpr(
-        "stack(2, a, b, b, a) AS (topic, related_topic)", "shared"
-    )
     at_least_once = (
         groups.withColumn("greatest", F.slice(F.reverse("topics"), 1, places + 1))
         .select(F.explode("topics").alias("topic"), "greatest")
@@ -90,12 +92,13 @@ def companions(groups: DataFrame, places: int = PLACES) -> DataFrame:
         .where(F.col("topic") != F.col("related_topic"))
     )
     pairs = (
-        repeated.unionByName(at_least_once)
+        repeated_pairs(groups)
+        .unionByName(at_least_once)
         .groupBy("topic", "related_topic")
         .agg(F.max("shared").alias("shared_groups"))
     )
     best = top_by_key(pairs, ["topic"], [F.desc("shared_groups"), F.desc("related_topic")], places)
-    sizes = listings.groupBy("owner").count()
+    sizes = groups.select(F.explode("topics").alias("topic")).groupBy("topic").count()
     for side in ("topic", "related_topic"):
         best = best.join(sizes.toDF(side, f"{side}_groups"), side)
     by_chance = F.col("topic_groups") / groups.count() * F.col("related_topic_groups")
@@ -107,8 +110,7 @@ def common_combinations(groups: DataFrame) -> DataFrame:
     """The sets of two to four topics that enough groups list together."""
     total = groups.count()
     needed = max(FREQUENT_MIN_GROUPS, math.ceil(total * FREQUENT_MIN_SHARE))
-    baskets = groups.select(F.col("topics").alias("items"), F.lit(1).alias("n"))
-    return frequent_sets(baskets, needed, FREQUENT_MAX_TOPICS).select(
+    return frequent_sets(groups.toDF("id", "items"), total, needed, FREQUENT_MAX_TOPICS).select(
         *(F.get("items", at).alias(f"topic_{at + 1}") for at in range(FREQUENT_MAX_TOPICS)),
         F.col("n").alias("group_count"),
         (F.col("n") / total).alias("support"),

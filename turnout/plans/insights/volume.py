@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.defaults import AS_OF
-from turnout.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_to, ingest_ms, instant, utc_date
+from turnout.functions.clock import (
+    DAY_MS,
+    HOUR_MS,
+    epoch_ms,
+    floor_to,
+    ingest_ms,
+    instant,
+    utc_date,
+)
 from turnout.functions.text import empty_to_null, filled
 from turnout.operators.keyed import count_messages, last_by_key, top_by_key
 from turnout.plans.ingest.facts import load_facts
@@ -41,6 +49,9 @@ def totals_by_place(facts: DataFrame) -> DataFrame:
     in_area = in_city.groupingSets(levels, "kind", "id", *_PLACE).agg(
         area.alias("area"), F.sum("n").alias("n")
     )
+    # The grand total is there even without any rows.
+    nothing = facts.sparkSession.sql("SELECT 'all' AS area, 'group' AS kind, 0L AS n")
+    in_area = in_area.unionByName(nothing, allowMissingColumns=True)
     kind = F.col("kind")
     return in_area.groupBy("area", *_PLACE).agg(
         F.sum(F.when(kind == "group", F.col("n"))).alias("n"),

@@ -139,6 +139,7 @@ ACTIVITY_REPORT = ActivityByCountry()
 US_GROUPS_REPORT = UsGroupsByState()
 TOP_TOPIC_REPORT = TopTopicByCountry()
 ALL_REPORTS = (ACTIVITY_REPORT, US_GROUPS_REPORT, TOP_TOPIC_REPORT)
+REPORTS = {report.folder: report for report in ALL_REPORTS}
 
 
 def tally(mentions: DataFrame) -> DataFrame:

@@ -94,6 +94,11 @@ def backfill_report_documents(
 
 
 def _window_tallies(activity: DataFrame, ends_ms: range) -> DataFrame:
+    """Mentions per report, window, key and item.
+
+    A row counts in a run of consecutive windows. Mentions are tallied per such run first, so only
+    tallies are copied into the overlapping windows.
+    """
     longest_ms = max(report.hours for report in ALL_REPORTS) * HOUR_MS
     per_report = [
         F.struct(
@@ -124,6 +129,7 @@ def _window_tallies(activity: DataFrame, ends_ms: range) -> DataFrame:
 
 
 def _documents(report: Report, tallies: DataFrame, ends_ms: range) -> DataFrame:
+    """One document per window. It gathers one finished figure per key, never the rows behind it."""
     figures = report.figures(tallies.where(F.col("report") == report.folder), "window_end_ms")
     entries = figures.select("window_end_ms", F.struct("entry_key", "figure").alias("entry"))
     hours = tallies.sparkSession.range(ends_ms.start, ends_ms.stop, ends_ms.step, 1)
@@ -131,7 +137,7 @@ def _documents(report: Report, tallies: DataFrame, ends_ms: range) -> DataFrame:
         F.collect_list("entry"),
         lambda a, b: F.when(a["entry_key"] < b["entry_key"], -1).otherwise(1),
     )
-    statistics = F.transform(by_key, lambda entry: F.create_map(entry["entry_key"], entry["figure"]))
+    statistics = F.transform(by_key, lambda one: F.create_map(one["entry_key"], one["figure"]))
     end = F.col("window_end_ms")
     document = F.struct(
         hour_label(end - report.hours * HOUR_MS).alias("time_start"),

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from turnout.functions.clock import HOUR_MS, floor_to, ingest_ms
 from turnout.functions.text import empty_to_null
-from turnout.operators.skew import skew_safe_join
-from turnout.plans.ingest.facts import readable_facts
+from turnout.plans.ingest.facts import parse_facts
 from turnout.schemas import LONG, STRING, struct_of
 from turnout.sources import files
 from turnout.sources.dataset import load
-from turnout.sources.scratch import cached, scratch_dir
-from turnout.sources.tables import UpsertTable
+from turnout.sources.log import OFFSETS, beyond, last_offsets
+from turnout.sources.scratch import materialize, scratch_dir
+from turnout.sources.tables import KeyedTable, UpsertTable
 
 _COUNTS = struct_of(hour_ms=LONG, country=STRING, n=LONG, with_topics=LONG)
-_OFFSETS = struct_of(log_partition=LONG, last_offset=LONG)
+_COUNT_KEY = ("hour_ms", "country")
 
 # So many partitions get their loaded offset pushed into the scan. A join covers all of them.
 _PUSHED_PARTITIONS = 64
@@ -35,54 +35,47 @@ class HourlyCounts:
 
     @property
     def counts(self) -> UpsertTable:
-        path = files.join(self.root, "counts")
-        return UpsertTable(self.spark, path, _COUNTS, ("hour_ms", "country"))
+        return UpsertTable(self.spark, files.join(self.root, "counts"), _COUNTS, _COUNT_KEY)
 
     @property
-    def offsets(self) -> UpsertTable:
-        path = files.join(self.root, "offsets")
-        return UpsertTable(self.spark, path, _OFFSETS, ("log_partition",))
+    def offsets(self) -> KeyedTable:
+        return KeyedTable(self.spark, files.join(self.root, "offsets"), OFFSETS, ["log_partition"])
 
     def read(self) -> DataFrame:
         """The counts of all finished runs."""
         return self.counts.read(self.offsets.version())
 
-    def refresh(self, messages: DataFrame, share: float = 1.0) -> None:
-        """Load the messages beyond the stored offsets, or the oldest ``share`` of each partition's.
+    def refresh(self, messages: DataFrame) -> None:
+        """Load the messages beyond the stored offsets.
 
-        Only the hours and countries that they touch are written, however old the hour.
+        Only the hours and countries that they touch are written, however old the hour. Counts and
+        offsets come from one pass over the log, so they agree even while it grows.
         """
         version = self.offsets.version()
-        waiting = self._not_loaded(messages) if version else messages
-        first, last = F.min("log_offset"), F.max("log_offset")
-        reach = waiting.groupBy("log_partition").agg(
-            (last - F.floor((last - first) * (1 - share))).alias("last_offset")
+        loaded = self.offsets.read(version)
+        tallies = materialize(_tally(_not_loaded(messages, loaded)), "hourly-tallies")
+
+        added = tallies.where(F.col("n") > 0).select(*_COUNTS.names)
+        both = added.unionByName(self.counts.read_matching(added, version))
+        totals = both.groupBy(*_COUNT_KEY).agg(
+            F.sum("n").alias("n"), F.sum("with_topics").alias("with_topics")
         )
-        with cached(reach):
-            if not reach.count():
-                return
-            taken = skew_safe_join(waiting, reach, ["log_partition"])
-            with cached(_count(taken.where(F.col("log_offset") <= F.col("last_offset")))) as added:
-                both = added.unionByName(self.counts.read_matching(added, version))
-                totals = both.groupBy("hour_ms", "country").agg(
-                    F.sum("n").alias("n"), F.sum("with_topics").alias("with_topics")
-                )
-                self.counts.commit(totals, version + 1)
-            self.offsets.commit(reach.hint("rebalance"), version + 1)
+        self.counts.commit(totals, version + 1)
 
-    def catch_up(self, messages: DataFrame, runs: int) -> None:
-        """Work off the backlog in ``runs`` even steps, each of which is kept if the job stops."""
-        for remaining in range(runs, 0, -1):
-            self.refresh(messages, 1 / remaining)
+        reached = tallies.select("log_partition", "log_offset").union(loaded)
+        self.offsets.replace(last_offsets(reached), version + 1)
 
-    def _not_loaded(self, messages: DataFrame) -> DataFrame:
-        loaded = self.offsets.read()
-        offset = F.col("log_offset")
-        for partition, last in loaded.limit(_PUSHED_PARTITIONS).collect():
-            messages = messages.where((F.col("log_partition") != partition) | (offset > last))
-        compared = skew_safe_join(messages, loaded, ["log_partition"], "left")
-        beyond = F.col("last_offset").isNull() | (offset > F.col("last_offset"))
-        return compared.where(beyond).drop("last_offset")
+    def catch_up(self, messages: DataFrame, runs: int) -> None:
+        """Work through the log in ``runs`` even steps, each of which is kept if the job stops."""
+        offset, first, last = F.col("log_offset"), F.col("first"), F.col("last")
+        spans = messages.groupBy("log_partition").agg(
+            F.min(offset).alias("first"), F.max(offset).alias("last")
+        )
+        placed = messages.join(materialize(spans, "offset-spans"), "log_partition")
+        for run in range(1, runs):
+            reach = first + F.floor((last - first) * (run / runs))
+            self.refresh(placed.where(offset <= reach).select(*messages.columns))
+        self.refresh(messages)
 
 
 def refresh_hourly_counts(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -92,13 +85,26 @@ def refresh_hourly_counts(spark: SparkSession, data_dir: str, runs: int = 3) ->
     return table.read()
 
 
-def _count(messages: DataFrame) -> DataFrame:
+def _not_loaded(messages: DataFrame, loaded: DataFrame) -> DataFrame:
+    for partition, last in loaded.limit(_PUSHED_PARTITIONS).collect():
+        elsewhere = F.col("log_partition") != partition
+        messages = messages.where(elsewhere | (F.col("log_offset") > last))
+    return beyond(messages, loaded)
+
+
+def _tally(messages: DataFrame) -> DataFrame:
+    """Counts per log partition, hour and country. Unreadable messages only move the offset on."""
     has_topics = F.array_join("group_topics", "") != ""
     return (
-        readable_facts(messages, "country", "group_topics")
+        parse_facts(messages, "country", "group_topics")
         .groupBy(
+            "log_partition",
             floor_to(ingest_ms(), HOUR_MS).alias("hour_ms"),
             empty_to_null("country").alias("country"),
         )
-        .agg(F.count("*").alias("n"), F.count_if(has_topics).alias("with_topics"))
+        .agg(
+            F.count_if("readable").alias("n"),
+            F.count_if(has_topics).alias("with_topics"),
+            F.max("log_offset").alias("log_offset"),
+        )
     )

@@ -26,10 +26,10 @@ def created_in(facts: DataFrame, window: ReportWindow, *columns: str) -> DataFra
     Details are read for the window alone. Earlier history only has to supply its event ids.
     """
     events = facts.where(filled("event_id"))
-    arrived = F.col("ingest_ts")
-    inside = events.where((arrived >= instant(window.start_ms)) & (arrived < instant(window.end_ms)))
+    arrived, start, end = F.col("ingest_ts"), instant(window.start_ms), instant(window.end_ms)
+    inside = events.where((arrived >= start) & (arrived < end))
     firsts = first_by_key(inside.select("event_id", *ARRIVAL_ORDER, *columns), ["event_id"])
-    known = events.where(arrived < instant(window.start_ms)).select("event_id").distinct()
+    known = events.where(arrived < start).select("event_id").distinct()
     return firsts.join(known, "event_id", "left_anti").select(*columns)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql.types import ArrayType, MapType
 from turnout.functions.json_text import evaluate_once, is_json_object, pin_column, well_typed_object
 from turnout.functions.text import filled
 from turnout.operators.keyed import last_by_key
-from turnout.plans.reports.definitions import ALL_REPORTS, Report
+from turnout.plans.reports.definitions import ALL_REPORTS, REPORTS, Report
 from turnout.schemas import STRING, struct_of
 from turnout.sources.dataset import load
 from turnout.sources.reports import read_report_lines
 
 
 def with_parsed_document(rows: DataFrame, folder: str, text: str) -> DataFrame:
-    """Add ``parsed``: the document in the column ``text``, read as the report that ``folder`` names.
+    """Add ``parsed``: the document in column ``text``, read as the report in column ``folder``.
 
     It holds ``time_start``, ``time_end`` and ``entries``, one list of ``(entry_key, item, n)`` per
     statistics entry. It is null for another folder or a text that is not shaped for the report.
@@ -49,7 +49,7 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     last = last_by_key(ranked, ["file_id"], ["filled", "line_no"])
     reason = (
         F.when(~F.col("filled"), "empty")
-        .when(~F.col("folder").isin([report.folder for report in ALL_REPORTS]), "unknown_folder")
+        .when(~F.col("folder").isin(*REPORTS), "unknown_folder")
         .when(is_json_object(F.col("line_text")), "wrong_shape")
         .otherwise("malformed")
     )
@@ -57,9 +57,15 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return faulty.select("file_id", "folder", reason.alias("reason"))
 
 
+def read_document(spark: SparkSession, root: str, report: Report) -> DataFrame:
+    """The JSON ``document`` of one report below ``root``, as a caller would be served it."""
+    stored = current_documents(read_report_lines(spark, root, [report.folder]))
+    return stored.where(F.col("parsed").isNotNull()).select(F.col("line_text").alias("document"))
+
+
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the reports that the report job stored below ``root``."""
-    lines = read_report_lines(spark, root, [report.folder for report in ALL_REPORTS])
+    lines = read_report_lines(spark, root, REPORTS)
     return report_rows(lines).drop("file_id").withColumnRenamed("folder", "report")
 
 

@@ -36,7 +36,8 @@ def merge_by_day(store: ServingStore, spec: TableSpec, candidates: DataFrame) ->
     )
 
     def merge_days() -> None:
-        daily = materialize(first_by_key(accepted, ["day_ms", *spec.keys]), "daily-firsts")
+        firsts = first_by_key(accepted, ["day_ms", *spec.keys])
+        daily = materialize(firsts, "daily-firsts", partition_by=["day_ms"])
         for (day_ms,) in sorted(daily.select("day_ms").distinct().collect()):
             batch = daily.where(F.col("day_ms") == day_ms).select(*spec.schema.names)
             store.table(spec).insert_absent(batch)
@@ -96,7 +97,7 @@ def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the stale details that first-write-wins leaves, and say what happened to each event."""
+    """Repair the details that first-write-wins leaves stale, and say what became of each event."""
     stored = load(spark, data_dir, "stored_events")
     table = latest_events_table(spark, scratch_dir(spark, "latest-events"))
     table.commit(stored)

@@ -16,6 +16,7 @@ from turnout.plans.serving.tables import (
     EVENTS_BY_GROUP,
     EVENTS_BY_ID,
     GROUPS_BY_CITY,
+    ServingStore,
     TableSpec,
     archive_candidates,
     flat_columns,
@@ -37,7 +38,8 @@ class Lookup:
 
     def find(self, table: DataFrame, value: str | int | None) -> DataFrame:
         """Answer one call. The filter reaches the scan, whose files are sorted by this key."""
-        return table.where(F.col(self.key) == F.lit(value)).select(*self.answer)
+        wanted = F.lit(value).try_cast(self.table.schema[self.key].dataType)
+        return table.where(F.col(self.key) == wanted).select(*self.answer)
 
     def calls(self, requests: DataFrame) -> DataFrame:
         """The requests for this route, with their argument under the name of the key."""
@@ -63,6 +65,7 @@ GROUPS = Lookup(
 )
 GROUP_EVENTS = Lookup("events_by_group", EVENTS_BY_GROUP, "group_id", "group_id", EVENT_DETAILS)
 LOOKUPS = {lookup.route: lookup for lookup in (CITIES, EVENT, GROUPS, GROUP_EVENTS)}
+ROUTES = (COUNTRIES_ROUTE, *LOOKUPS)
 
 
 def countries(cities: DataFrame) -> DataFrame:
@@ -70,6 +73,14 @@ def countries(cities: DataFrame) -> DataFrame:
     return cities.select("country").distinct()
 
 
+def look_up(store: ServingStore, route: str, argument: str | int | None = None) -> DataFrame:
+    """Answer a single call to one of the five ``ROUTES`` from the stored tables."""
+    if route == COUNTRIES_ROUTE:
+        return countries(store.table(CITIES_BY_COUNTRY).read())
+    lookup = LOOKUPS[route]
+    return lookup.find(store.table(lookup.table).read(), argument)
+
+
 def all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country for which events were created, by the stored cities plus the archive."""
     archived = CITIES_BY_COUNTRY.accepted(archive_candidates(load_facts(spark, data_dir)))

@@ -147,7 +147,13 @@ class ServingStore:
             self._write(candidates, specs)
             return
         with cached(_contenders(candidates)) as contenders:
-            self._write(contenders, specs)
+            if contenders.count():
+                self._write(contenders, specs)
+
+    def compact(self) -> list[str]:
+        """Fold each table's writes into one; return the folders that are needed no more."""
+        tables = [*map(self.table, ALL_TABLES), self.refused()]
+        return [folder for table in tables for folder in table.compact()]
 
     def all_rows(self) -> DataFrame:
         """Every row of the four tables under ``table_name``; columns a table lacks are null."""

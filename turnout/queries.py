@@ -1,9 +1,10 @@
 """Every named query: a function of ``(spark, data_dir)`` that returns a DataFrame."""
 
 from turnout.models.declines import predict_declines
+from turnout.models.families import top_family_by_country, topic_families
 from turnout.models.forecasts import forecast_event_rsvps, forecast_hourly_activity
 from turnout.models.recommend import recommend_groups
-from turnout.models.segments import cluster_groups_by_topics, topic_families
+from turnout.models.segments import cluster_groups_by_topics
 from turnout.models.topic_suggestions import suggest_missing_topics
 from turnout.plans.audits.coverage import report_coverage_audit
 from turnout.plans.audits.delivery import approx_ingest_lag, feed_outages, log_offset_audit
@@ -14,6 +15,7 @@ from turnout.plans.audits.serving import (
     lookup_miss_rates,
     serving_table_consistency,
 )
+from turnout.plans.audits.spelling import lookup_near_misses, topic_spelling_variants
 from turnout.plans.ingest.activity import backfill_activity_table, convert_activity_csv
 from turnout.plans.ingest.archive import decode_log, replay_archive_to_log
 from turnout.plans.ingest.facts import event_facts
@@ -139,6 +141,8 @@ QUERIES = {
         lookup_miss_rates,
         event_lookup_at_request_time,
         ambiguous_city_names,
+        lookup_near_misses,
+        topic_spelling_variants,
         approx_reach_by_country,
         approx_rolling_events,
         approx_heavy_topics,
@@ -171,6 +175,7 @@ QUERIES = {
         recommend_groups,
         cluster_groups_by_topics,
         topic_families,
+        top_family_by_country,
         suggest_missing_topics,
     )
 }

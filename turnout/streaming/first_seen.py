@@ -68,6 +68,14 @@ def clean_log(spark: SparkSession, path: str) -> InsertOnlyTable:
     return InsertOnlyTable(spark, path, CLEAN_MESSAGE, _ANSWER_KEY)
 
 
+def follow_clean_log(spark: SparkSession, path: str) -> FileLog:
+    """The clean log as input for any other job.
+
+    A follower sees a batch twice if the cleaner is stopped while committing it.
+    """
+    return FileLog(clean_log(spark, path).changes_pattern())
+
+
 def drop_resends(
     spark: SparkSession, log: Log, output: str, checkpoint: str, every: str | None = None
 ) -> None:

@@ -15,6 +15,8 @@ from turnout.sources.scratch import cached, scratch_dir
 from turnout.sources.tables import UpsertTable
 from turnout.streaming.runner import batch_writer, run_streams
 
+HEADCOUNT_FACTS = ("event_id", "member_id", "mtime", "response", "guests")
+
 _ANSWER = struct_of(
     event_id=STRING,
     member_id=LONG,
@@ -56,15 +58,19 @@ class Headcounts:
     def apply(self, answers: DataFrame) -> None:
         """Take in a batch of answers of any age, and upsert the events whose totals it moves."""
         version = self.answers.version()
-        with cached(last_by_key(answers, _ANSWER_KEY, ANSWER_ORDER)) as offered:
-            with cached(_winners(offered, self.answers.read_matching(offered))) as winners:
-                before = self.totals.read_matching(winners.select("event_id").distinct(), version)
-                totals = before.unionByName(_differences(winners)).groupBy("event_id").sum()
-                self.totals.commit(totals.toDF(*_TOTALS.names), version + 1)
-                self.answers.commit(winners, version + 1)
-
-
-def track_headcounts(facts: DataFrame, root: str, checkpoint: str, every: str | None = None) -> None:
+        with (
+            cached(last_by_key(answers, _ANSWER_KEY, ANSWER_ORDER)) as offered,
+            cached(_winners(offered, self.answers.read_matching(offered))) as winners,
+        ):
+            before = self.totals.read_matching(winners.select("event_id").distinct(), version)
+            totals = before.unionByName(_differences(winners)).groupBy("event_id").sum()
+            self.totals.commit(totals.toDF(*_TOTALS.names), version + 1)
+            self.answers.commit(winners, version + 1)
+
+
+def track_headcounts(
+    facts: DataFrame, root: str, checkpoint: str, every: str | None = None
+) -> None:
     """Keep the headcounts below ``root`` current from a stream of facts, in any order."""
     counted = facts.where(filled("event_id") & F.col("member_id").isNotNull())
     writer = batch_writer(
@@ -83,7 +89,7 @@ def stream_event_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _winners(offered: DataFrame, standing: DataFrame) -> DataFrame:
-    """The offered answers that are newer than the standing one, which they carry as ``replaced``."""
+    """The offered answers that beat the standing one, which they carry as ``replaced``."""
     replaced = F.struct(F.struct(*ANSWER_ORDER).alias("order"), "response", "guests")
     standing = standing.select(*_ANSWER_KEY, replaced.alias("replaced"))
     newer = F.col("replaced").isNull() | (F.struct(*ANSWER_ORDER) > F.col("replaced.order"))

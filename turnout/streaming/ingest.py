@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from turnout.functions.clock import ingest_ms
 from turnout.functions.json_text import is_json_object
-from turnout.functions.text import filled
 from turnout.plans.ingest.activity import ACTIVITY_FACTS, activity_rows
 from turnout.plans.ingest.archive import unreadable
 from turnout.plans.ingest.facts import parse_facts, readable_facts
@@ -34,7 +33,7 @@ def publish_feed(
 
     Empty lines are the feed's keep-alive and are dropped. Any other line is quarantined.
     """
-    lines = feed.stream(spark).where(filled("value"))
+    lines = feed.stream(spark)
     writers = {
         files.join(checkpoint, "log"): log.writer(lines.where(is_json_object(F.col("value")))),
         files.join(checkpoint, "quarantine"): FileLog(quarantine).writer(unreadable(lines)),
@@ -82,7 +81,7 @@ def publish_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the log to activity CSV, and return the rows as read back from the files."""
     work = scratch_dir(spark, "staged")
-    output = files.join(work, "activity")
+    output, quarantine = files.join(work, "activity"), files.join(work, "quarantine")
     log = FileLog(table_path(data_dir, "rsvp_log"))
-    stage_activity(spark, log, output, files.join(work, "quarantine"), files.join(work, "checkpoint"))
+    stage_activity(spark, log, output, quarantine, files.join(work, "checkpoint"))
     return read_activity_csv(spark, output)

@@ -28,7 +28,7 @@ from turnout.streaming.runner import parquet_writer, run_streams
 BURST_PAUSE = "10 minutes"
 BURST_MIN_ROWS = 3
 
-# Makes each task merge its own rows into sessions, so a rush is not shuffled row by row to one task.
+# Each task then merges its own rows into sessions, so a rush is not shuffled row by row.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
@@ -40,7 +40,7 @@ def publish_report(
 
 
 def bursts(activity: DataFrame) -> DataFrame:
-    """An event's runs of RSVPs with no pause longer than ``BURST_PAUSE``, if they are large enough."""
+    """Each event's large enough runs of RSVPs with no pause longer than ``BURST_PAUSE``."""
     rows = activity.where(filled("event_id") & F.col("ingest_ms").isNotNull())
     return (
         rows.select("event_id", "ingest_ms", to_timestamp(F.col("ingest_ms")).alias("ingest_ts"))

@@ -4,10 +4,13 @@ Every job takes ``every``. Without it the job works off what is waiting and retu
 scheduler. With an interval such as ``"1 minute"`` it keeps running.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+logger = logging.getLogger(__name__)
 
 
 def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
@@ -16,14 +19,19 @@ def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = Non
     If one fails, the others are stopped and its error is raised.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = []
+    running: dict[str, StreamingQuery] = {}
+    reported = dict.fromkeys(writers, -1)
     try:
         for checkpoint, writer in writers.items():
-            running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            running[checkpoint] = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for checkpoint, query in list(running.items()):
+                if query.awaitTermination(1):
+                    del running[checkpoint]
+                if logger.isEnabledFor(logging.INFO):
+                    reported[checkpoint] = _report(checkpoint, query, reported[checkpoint])
     finally:
-        for query in running:
+        for query in running.values():
             query.stop()
 
 
@@ -35,3 +43,19 @@ def parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 def batch_writer(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands over each batch. After a stop, ``handle`` may get the last one again."""
     return rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+
+
+def _report(checkpoint: str, query: StreamingQuery, last_batch: int) -> int:
+    """Log the batches with input after ``last_batch``, and return the last one logged."""
+    for batch in query.recentProgress:
+        if batch.batchId > last_batch and batch.numInputRows:
+            last_batch = batch.batchId
+            logger.info(
+                "%s: batch %d read %d rows in %d ms, %d dropped as too late",
+                checkpoint,
+                batch.batchId,
+                batch.numInputRows,
+                batch.batchDuration,
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            )
+    return last_batch
