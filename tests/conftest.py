@@ -1,4 +1,4 @@
-"""The shared Spark session, and where the sample tables lie."""
+"""The shared Spark session, and the data folders that tests read."""
 
 import os
 from collections.abc import Iterator
@@ -7,6 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from turnout.operators.skew import MIN_HOT_ROWS_SETTING
+from turnout.session import setting
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -27,7 +33,36 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large tables: nothing is broadcast, and hot keys are split."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, MIN_HOT_ROWS_SETTING, "5"),
+    ):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test twice: as it is, and ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds one data folder per scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples: Path) -> str:
+    """A data folder that is small, yet large enough for the models to learn from."""
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder that consists mostly of edge cases."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

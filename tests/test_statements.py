@@ -10,9 +10,17 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, samples, name):
-    data_dir = samples / "sf0.01"
-    result = QUERIES[name](spark, str(data_dir))
+def test_on_the_sample(spark, sample, name):
+    _compare(spark, sample, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_as_if_they_were_many(spark, odd, as_if_large, name):
+    _compare(spark, odd, name)
+
+
+def _compare(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
     columns, expected = run_sql(statement(name), data_dir)
     assert result.columns == columns
     assert expected

@@ -2,8 +2,8 @@
 
 Families are found in two steps. Each topic first attaches itself to a more popular one that it
 clearly comes with, which gives trees of topics. Then each group leans to the tree that holds most
-of its topics, and a topic moves to the tree that most of its groups lean to. That takes in the
-rare topics and dissolves trees that were an accident of a few groups.
+of its topics, and a topic moves to the tree that its groups lean to most. That takes in the rare
+topics and dissolves trees that were an accident of a few groups.
 """
 
 from datetime import datetime
@@ -105,14 +105,16 @@ def _parent_links(groups: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def _follow_groups(groups: DataFrame, listings: DataFrame, trees: DataFrame) -> DataFrame:
-    """Per ``topic``, the ``tree`` that most of its groups lean to, and how many are ``leaning``."""
+    """Per ``topic``, the ``tree`` that its groups lean to most, and how many are ``leaning``."""
     tree = ["tree_size", "tree"]
     held = skew_safe_join(listings, trees, ["topic"]).groupBy("group_id", *tree).count()
     leanings = last_by_key(held, ["group_id"], ["count", *tree])
+    # A group whose topics are scattered counts for less. Decimals add up alike in any order.
+    conviction = (F.col("count") / F.size("topics")).cast("decimal(7, 6)").alias("conviction")
     votes = (
         groups.join(leanings, "group_id")
-        .select(F.explode("topics").alias("topic"), *tree)
+        .select(F.explode("topics").alias("topic"), *tree, conviction)
         .groupBy("topic", *tree)
-        .agg(F.count("*").alias("leaning"))
+        .agg(F.count("*").alias("leaning"), F.sum("conviction").alias("votes"))
     )
-    return last_by_key(votes, ["topic"], ["leaning", *tree])
+    return last_by_key(votes, ["topic"], ["votes", *tree])
