@@ -3,11 +3,13 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from turnout.sources.dataset import TABLES, table_path
+from turnout.statements import statement
 
 
 def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
@@ -22,6 +24,12 @@ def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def archived_facts(data_dir: str) -> list[SimpleNamespace]:
+    """The archive's rows with flat fields, read without Spark."""
+    columns, rows = run_sql(statement("archive_facts"), data_dir)
+    return [SimpleNamespace(**dict(zip(columns, row))) for row in rows]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -1,0 +1,22 @@
+"""Stopping a job at a chosen point."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+
+@contextmanager
+def stopping_at(folder: str) -> Iterator[None]:
+    """Expect the job in the block to stop when it is about to write below a folder of this name."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options: object) -> None:
+        if f"/{folder}/" in path:
+            raise OSError("stopped by the test")
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield

@@ -53,7 +53,7 @@ def test_copies_of_a_message_count_once(spark, chance):
 
 
 def test_only_a_hot_key_is_split(spark, as_if_large):
-    rows = spark.range(3000).select(F.when(F.col("id") >= 1000, F.col("id")).otherwise(0).alias("k"))
+    rows = spark.range(3000).select(F.greatest("id", F.lit(999)).alias("k"))
     (pieces,) = HotKeys.of(rows, ["k"]).pieces.values()
     assert 1000 / pieces < 3000 / 8
 
@@ -158,7 +158,7 @@ def test_nearby_points_link_across_the_date_line_and_at_the_pole(spark, any_size
 
 
 def test_every_set_gets_its_full_quota_of_similar_ones(spark, any_size, chance):
-    sets = [{"x", "y"}] * 30 + [set(chance.sample("abcdefghij", size % 7 + 1)) for size in range(90)]
+    sets = [{"x", "y"}] * 30 + [set(chance.sample("abcdefghij", at % 7 + 1)) for at in range(90)]
     for size in (9, 11, 12, 13, 14, 20, 60):
         pool = [f"t{number}" for number in range(size * 4 // 3)]
         sets += [set(chance.sample(pool, size)) for _ in range(8)]

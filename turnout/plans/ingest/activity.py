@@ -46,14 +46,19 @@ def backfill_activity(facts: DataFrame, table: str, day: date | None = None) ->
 def import_activity_csv(
     spark: SparkSession, csv: str, table: str, quarantine: str, header: bool = False
 ) -> None:
-    """Load whole days of CSV into the activity table; rows without a time go to the quarantine."""
+    """Load whole days of CSV into the activity table; rows without a time go to the quarantine.
+
+    The quarantine is kept by source file, so importing a file again does not list its rows twice.
+    """
     rows = read_activity_csv(spark, csv, header)
-    torn = F.col("ingest_ms").isNull()
+    is_torn = F.col("ingest_ms").isNull()
+    torn = rows.where(is_torn).withColumn("source_file", F.input_file_name())
+    torn = torn.withColumn("source_id", F.xxhash64("source_file"))
     run_together(
         spark,
         [
-            lambda: write_activity_days(rows.where(~torn), table),
-            lambda: rows.where(torn).write.mode("append").parquet(quarantine),
+            lambda: write_activity_days(rows.where(~is_torn), table),
+            lambda: files.replace_partitions(torn, quarantine, "source_id"),
         ],
     )
 

@@ -15,10 +15,12 @@ TEXT_COLUMNS = [field.name for field in ACTIVITY if field.dataType == STRING]
 ROWS_PER_CSV_FILE = 500_000
 
 # Minimal quoting with doubled quotes, and no trimming. The line separator is fixed because
-# detecting it would rewrite carriage returns inside names.
+# detecting it would rewrite carriage returns inside names. The escape of the escape is named
+# because its default, NUL, would be dropped from the text.
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,8 +59,7 @@ def write_activity_days(activity: DataFrame, path: str) -> None:
     Rows are not shuffled by day first, since that would hand a whole day to one task.
     """
     dated = activity.select(*ACTIVITY.names, utc_date(F.col("ingest_ms")).alias("ingest_date"))
-    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("ingest_date").parquet(path)
+    files.replace_partitions(dated, path, "ingest_date")
 
 
 def read_activity_days(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Path helpers that work on every file system that Spark can read."""
+"""File helpers that work on every file system that Spark can read."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write Parquet partitioned by ``column``, replacing only the partitions that ``rows`` have."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def marking_success(writer: DataFrameWriter) -> DataFrameWriter:
     """Have a write leave the marker that ``is_complete`` needs, whatever the cluster's default."""
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
