@@ -157,9 +157,17 @@ def test_nearby_points_link_across_the_date_line_and_at_the_pole(spark, any_size
     assert len(links) < len(close)
 
 
-def test_every_set_gets_its_full_quota_of_similar_ones(spark, any_size, chance):
+@pytest.mark.parametrize("crowd", [6, 32])
+def test_every_set_gets_its_full_quota_of_similar_ones(spark, any_size, chance, crowd):
     sets = [{"x", "y"}] * 30 + [set(chance.sample("abcdefghij", at % 7 + 1)) for at in range(90)]
-    for size in (9, 11, 12, 13, 14, 20, 60):
+    # Crowds around a common core, in which only the rare overlap of the other items makes partners.
+    for core, extras in ((5, 2), (7, 3), (14, 6)):
+        for _ in range(60):
+            extra = chance.sample(range(100, 100 + 12 * extras), extras + chance.randrange(2))
+            sets.append({f"{core}-{item}" for item in [*range(core), *extra]})
+    sets += [set(chance.sample("ABCDEFGHIJKLMNOPQ", 7 + at % 3)) for at in range(150)]
+    sets += [set(map(str, range(size))) for size in (6, 10, 11, 16, 17, 26, 28)]
+    for size in (9, 11, 15, 16, 17, 20, 60):
         pool = [f"t{number}" for number in range(size * 4 // 3)]
         sets += [set(chance.sample(pool, size)) for _ in range(8)]
 
@@ -168,7 +176,7 @@ def test_every_set_gets_its_full_quota_of_similar_ones(spark, any_size, chance):
 
     rows = frame(spark, enumerate(map(sorted, sets)), "id long, items array<string>")
     found = defaultdict(list)
-    for one, partner, similarity in similar_sets(rows, Fraction(3, 5), 5).collect():
+    for one, partner, similarity in similar_sets(rows, Fraction(3, 5), 5, crowd).collect():
         assert similarity == pytest.approx(jaccard(one, partner))
         found[one].append(partner)
     for one in range(len(sets)):

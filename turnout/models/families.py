@@ -18,7 +18,7 @@ from turnout.operators.components import connected_components
 from turnout.operators.keyed import last_by_key
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
-from turnout.plans.insights.topics import groups_with_topics, repeated_pairs
+from turnout.plans.insights.topics import groups_with_topics, repeated_pairs, topic_sizes
 from turnout.plans.reports.definitions import TOP_TOPIC_REPORT
 from turnout.sources.scratch import materialize
 
@@ -33,12 +33,11 @@ def gather_families(groups: DataFrame) -> DataFrame:
     ``family_size`` is the family's number of topics, ``group_count`` the number of groups that list
     the topic, and ``affinity`` the share of those that lean to the family.
     """
-    listings = groups.select("group_id", F.explode("topics").alias("topic"))
-    topics = materialize(listings.groupBy("topic").agg(F.count("*").alias("group_count")), "topics")
+    topics = materialize(topic_sizes(groups), "topics")
     nodes = topics.select(F.col("topic").alias("node"))
     trees = connected_components(nodes, _parent_links(groups, topics))
 
-    placed = _follow_groups(groups, listings, trees.toDF("topic", "tree", "tree_size"))
+    placed = _follow_groups(groups, trees.toDF("topic", "tree", "tree_size"))
     members = materialize(placed.join(topics, "topic"), "family-members")
     families = members.groupBy("tree").agg(
         F.max_by("topic", F.struct("group_count", "topic")).alias("family"),
@@ -104,9 +103,10 @@ def _parent_links(groups: DataFrame, topics: DataFrame) -> DataFrame:
     return last_by_key(candidates.select("a", "b", "excess"), ["a"], ["excess", "b"]).drop("excess")
 
 
-def _follow_groups(groups: DataFrame, listings: DataFrame, trees: DataFrame) -> DataFrame:
+def _follow_groups(groups: DataFrame, trees: DataFrame) -> DataFrame:
     """Per ``topic``, the ``tree`` that its groups lean to most, and how many are ``leaning``."""
     tree = ["tree_size", "tree"]
+    listings = groups.select("group_id", F.explode("topics").alias("topic"))
     held = skew_safe_join(listings, trees, ["topic"]).groupBy("group_id", *tree).count()
     leanings = last_by_key(held, ["group_id"], ["count", *tree])
     # A group whose topics are scattered counts for less. Decimals add up alike in any order.

@@ -11,6 +11,7 @@ from turnout.defaults import FORECAST_CUTOFF
 from turnout.functions.clock import DAY_MS, HOUR_MS, epoch_ms, floor_to, hour_of_day, ingest_ms
 from turnout.functions.numbers import clamp
 from turnout.functions.text import filled
+from turnout.operators.skew import HotKeys
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.volume import hourly_messages
 from turnout.schemas import POSITION
@@ -125,8 +126,10 @@ def _event_views(facts: DataFrame, cutoff_ms: int) -> DataFrame:
             ((start - now) / HOUR_MS).alias("lead_hours"),
         )
 
-    views = F.array(*map(view, range(TRAINING_DAYS + 1)))
-    events = rows.distinct().groupBy("event_id").agg(views.alias("views"))
+    views = F.array(*map(view, range(TRAINING_DAYS + 1))).alias("views")
+    events = HotKeys.of(rows, ["event_id"]).group(
+        rows, lambda some: some.distinct().groupBy("event_id").agg(views)
+    )
     return events.select("event_id", F.inline("views")).where(F.col("total") > 0)
 
 

@@ -6,6 +6,7 @@ Unlike scoring every group for every member, the work grows only with the number
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,15 +91,10 @@ def _neighbours(groups: DataFrame) -> DataFrame:
 def _vote(pairs: DataFrame, neighbours: DataFrame, places: int) -> DataFrame:
     """Each member's best groups by the summed votes of their own groups.
 
-    A member's ballots are brought together while they are still one row per group, and counted on
-    the spot. Only a member with too many groups for one task has theirs counted by shuffling.
+    Votes travel as one ballot per membership, and are unpacked only where they are counted.
     """
     ballots = skew_safe_join(pairs, neighbours, ["group_id"], "left")
-    busy = HotKeys.of(pairs, ["member_id"])
-    best = _count_ballots(spread(ballots.where(~busy.holds_row()), "member_id"), places)
-    if busy:
-        best = best.unionByName(_count_ballots(ballots.where(busy.holds_row()), places))
-    return best
+    return HotKeys.of(pairs, ["member_id"]).group(ballots, partial(_count_ballots, places=places))
 
 
 def _count_ballots(ballots: DataFrame, places: int) -> DataFrame:

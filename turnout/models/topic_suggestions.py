@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnout.operators.keyed import last_by_key, top_by_key
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
-from turnout.plans.insights.topics import current_topics
+from turnout.plans.insights.topics import current_topics, topic_sizes
 from turnout.sources.scratch import materialize
 
 # Every fifth group with topics is kept out of training, to measure the model.
@@ -60,8 +60,8 @@ def suggest_topics(facts: DataFrame) -> DataFrame:
     votes = skew_safe_join(asked_words, model, ["word"]).groupBy("group_id", "topic")
     best = last_by_key(votes.agg(F.sum(vote).alias("votes")), ["group_id"], ["votes", "topic"])
 
-    listings = training.select(F.explode("topics").alias("topic")).groupBy("topic").count()
-    most_listed = listings.agg(F.max(F.struct("count", "topic"))["topic"]).scalar()
+    sizes = topic_sizes(training)
+    most_listed = sizes.agg(F.max_by("topic", F.struct("group_count", "topic"))).scalar()
     suggested = asked.join(best, "group_id", "left").withColumn(
         "topic", F.coalesce("topic", most_listed)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import null_safe_join
-from turnout.operators.skew import HotKeys
+from turnout.operators.skew import HotKeys, skew_safe_join
 from turnout.session import shuffle_partitions
 from turnout.sources.scratch import materialize
 
@@ -23,21 +23,32 @@ def look_back(
     Ordinary keys use a plain window. Hot keys are cut into even slices of consecutive rows; each
     slice is windowed by itself and then told what the slices before it ended with.
     """
-    hot = HotKeys.of(rows, keys)
-    if not hot:
-        return _windowed(rows, keys, order, carry)
-    ordinary = _windowed(rows.where(~hot.holds_row()), keys, order, carry)
-    return ordinary.unionByName(_sliced(rows.where(hot.holds_row()), keys, order, carry))
+    hot_keys = HotKeys.of(rows, keys)
+    ordinary, hot = hot_keys.split(rows)
+    result = _windowed(ordinary, keys, order, carry)
+    return result.unionByName(_sliced(hot, keys, order, carry)) if hot_keys else result
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """The rows that start a run of equal, non-null ``value`` within their key.
+    """The rows that start a run of equal ``value`` within their key. Neither may be null.
 
     ``position`` numbers a key's runs from 1, and ``previous_<value>`` is that of the run before.
+    Most keys have a single run, which an aggregate finds. Only the others' rows are put in order.
     """
-    compared = look_back(rows, keys, order, [value]).drop("position")
-    starts = compared.where(~F.col(value).eqNullSafe(F.col(f"previous_{value}")))
-    return look_back(materialize(starts, "run-starts"), keys, order)
+    summaries = rows.groupBy(*keys).agg(
+        F.min(F.struct(*order, value)).alias("first"),
+        (F.min(value) != F.max(value)).alias("varies"),
+    )
+    summaries = materialize(summaries, "key-summaries")
+    firsts = summaries.select(*keys, "first.*", F.lit(1).cast("long").alias("position"))
+
+    varying_keys = materialize(summaries.where("varies").select(*keys), "varying-keys")
+    varying = materialize(skew_safe_join(rows, varying_keys, keys, "left_semi"), "varying-rows")
+    compared = look_back(varying, keys, order, [value])
+    changes = compared.where(F.col(value) != F.col(f"previous_{value}")).drop("position")
+    numbered = look_back(materialize(changes, "changes"), keys, order)
+    later = numbered.withColumn("position", F.col("position") + 1)
+    return later.unionByName(firsts, allowMissingColumns=True)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

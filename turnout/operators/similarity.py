@@ -1,121 +1,180 @@
 """A few partners per set by Jaccard similarity, without comparing all sets that share an item.
 
-Every set gets its full quota: the wanted number of partners, or all that exist.
+The result is exact: every set gets the wanted number of partners, or all that exist.
+
+Equal sets form one *kind*. With items ordered from rare to common, the first few items that two
+similar kinds share must lie near the front of both (prefix filtering; Xiao et al., 2008). So each
+kind is filed under the combinations of its leading items, and only kinds under one key meet. An
+entry under a key has
+
+* ``depth``, the number of items that make up the key;
+* ``room``, the most that the kind can share with one whose first shared items these are;
+* ``size``, the kind's number of items, and ``signature``, one bit of 64 set per item.
 """
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import top_by_key
 from turnout.operators.skew import skew_safe_join, spread
 from turnout.sources.scratch import materialize
 
-# Sets up to this size are filed under their large subsets, of which there are under a thousand.
-SHORT_SET = 12
+# Keys combine this many items, or the whole overlap where that can be smaller. Sets longer than
+# SHORT_SET would have too many combinations, and meet their partners under single items instead.
+KEY_DEPTH = 4
+SHORT_SET = 16
+
+# A key with more kinds than this is crowded.
+CROWD = 32
 
+_ENTRY = ("kind", "size", "room", "signature")
 
-def similar_sets(sets: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
+
+def similar_sets(
+    sets: DataFrame, threshold: Fraction, partners: int, crowd: int = CROWD
+) -> DataFrame:
     """For each ``id``, up to ``partners`` others whose ``similarity`` reaches ``threshold``.
 
     ``sets`` has ``id`` and ``items``, a non-empty sorted list without repeats, and should be cheap
-    to scan. Equal sets form one *kind*, which keeps a few of their ids. Kinds are filed under keys
-    such that any two similar ones share a key:
-
-    * A short set is filed under each subset that could be its overlap with a partner. The shortest
-      sets under such a key are partners if any are, so comparing with a few of them is exact.
-    * A long set, and any set that could match one, is filed under its rarest items. It is first
-      compared with a few sets per key, and with all the rest only if it still lacks partners.
+    to scan. Under a crowded key, a kind first meets only the shortest kinds. It meets the rest
+    only if it still lacks partners, so a crowd of lookalikes is never paired up in full.
     """
-    # Each kind finds itself as well, so one id more than the quota is needed.
+    # A kind's own ids count among its finds, so one id more than the quota is needed.
     needed = partners + 1
     kinds = materialize(
         top_by_key(sets, ["items"], ["id"], needed)
         .groupBy("items")
-        .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
-        .withColumn("size", F.size("items")),
+        .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids")),
         "distinct-sets",
     )
-    rare_keys = materialize(_rare_item_keys(kinds, threshold), "rare-item-keys")
-    filed = _subset_keys(kinds, threshold).unionByName(rare_keys)
-    shortest = top_by_key(filed, ["key"], ["size", "kind"], needed)
-    found = materialize(_matches(filed, shortest, kinds, threshold), "first-matches")
+    ordered = spread(materialize(_by_rarity(kinds), "ordered-sets"), "kind")
+    entries = _combination_entries(ordered, threshold).union(_item_entries(ordered, threshold))
+    met = materialize(_meet_shortest(entries, threshold, needed, max(crowd, needed)), "meetings")
 
-    served = found.groupBy("kind").count().where(F.col("count") >= needed).select("kind")
-    lacking = rare_keys.join(served, "kind", "left_anti")
-    further = _matches(*_with_a_long_side(lacking, rare_keys), kinds, threshold)
+    twins = kinds.select("kind", F.explode("ids").alias("partner"), F.lit(1.0).alias("similarity"))
+    found = twins.union(_verified(met.where(~F.col("crowded")), kinds, threshold))
+    found = materialize(_best(found, needed), "first-finds")
+
+    crowds = met.where("crowded").drop("crowded", "other")
+    lacking = crowds.join(found.where(F.col("place") == needed), "kind", "left_anti")
+    further = _verified(_meet_all(lacking, crowds, threshold), kinds, threshold)
+    offers = _best(found.drop("place").union(further).distinct(), needed)
 
-    best_first = [F.desc("similarity"), "partner"]
-    offers = top_by_key(found.unionByName(further).distinct(), ["kind"], best_first, needed)
     lists = offers.groupBy("kind").agg(
         F.sort_array(F.collect_list(F.struct("place", "partner", "similarity"))).alias("offers")
     )
     by_items = kinds.select("kind", "items").join(lists, "kind")
     others = F.filter("offers", lambda offer: offer["partner"] != F.col("id"))
-    chosen = skew_safe_join(sets, by_items, ["items"]).select(
-        "id", F.inline(F.slice(others, 1, partners))
-    )
-    return chosen.drop("place")
+    chosen = F.inline(F.slice(others, 1, partners))
+    return skew_safe_join(sets, by_items, ["items"]).select("id", chosen).drop("place")
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _subset_keys(kinds: DataFrame, threshold: Fraction) -> DataFrame:
-    """A ``key`` per large subset of each short set. ``overlap`` is the size of that subset."""
-    short = kinds.where(F.col("size") <= SHORT_SET).select(
-        "kind", "size", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes")
+def _by_rarity(kinds: DataFrame) -> DataFrame:
+    """Each kind with the ``hashes`` of its items, rarest first."""
+    held = kinds.select("kind", F.explode("items")).select("kind", F.xxhash64("col").alias("hash"))
+    counted = skew_safe_join(held, held.groupBy("hash").count(), ["hash"])
+    return counted.groupBy("kind").agg(
+        F.count("*").cast("int").alias("size"),
+        F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("signature"),
+        F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"),
+    )
+
+
+def _combination_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each short set under every combination that an overlap with a partner can begin with."""
+    size, mask = F.col("size"), F.col("mask")
+    spare = 1 - threshold
+    leading = F.least(size, F.floor(size * spare.numerator / spare.denominator) + KEY_DEPTH)
+    masks = ordered.where(size <= SHORT_SET).withColumn(
+        "mask", F.explode(F.sequence(F.lit(1), F.pow(2, leading).cast("int") - 1))
     )
-    masks = spread(short, "kind").withColumn(
-        "mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1")))
+    depth = F.bit_count(mask)
+    is_whole_overlap = (depth < KEY_DEPTH) & _reaches(depth, size, threshold)
+    picked = (
+        F.when(F.getbit(mask, F.lit(at)) == 1, F.get("hashes", at))
+        for at in range(math.floor(SHORT_SET * spare) + KEY_DEPTH)
     )
-    members = (
-        F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)) for at in range(SHORT_SET)
+    after_last_pick = size - F.length(F.bin(mask))
+    room = F.when(is_whole_overlap, depth).otherwise(depth + after_last_pick)
+    chosen = masks.where(is_whole_overlap | (depth == KEY_DEPTH)).withColumn("room", room)
+    return chosen.select(F.xxhash64(*picked).alias("key"), depth.alias("depth"), *_ENTRY)
+
+
+def _item_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each long set, and each set that could match one, under its leading items."""
+    size = F.col("size")
+    return (
+        ordered.where(_reaches(size, F.lit(SHORT_SET + 1), threshold))
+        .select("*", F.posexplode("hashes").alias("at", "key"))
+        .withColumn("room", size - F.col("at"))
+        .where(_reaches(F.col("room"), size, threshold))
+        .select("key", F.lit(1).alias("depth"), *_ENTRY)
     )
-    overlap = F.bit_count("mask")
-    large = masks.where(_reaches(overlap, F.col("size"), threshold))
-    return large.select(F.xxhash64(*members).alias("key"), "kind", "size", overlap.alias("overlap"))
 
 
-def _rare_item_keys(kinds: DataFrame, threshold: Fraction) -> DataFrame:
-    """A ``key`` per item that leads a set when ordered by rarity. A partner must hold one of them.
+def _has_room(other: Column, threshold: Fraction) -> Column:
+    """Whether an entry and ``other`` under the same key can share enough for their sizes."""
+    most = F.least("room", other["room"])
+    return _reaches(most, F.col("size") + other["size"] - most, threshold)
 
-    ``overlap`` is the most that the set can share with one whose rarest shared item this is.
-    """
-    eligible = kinds.where(_reaches(F.col("size"), F.lit(SHORT_SET + 1), threshold))
-    held = eligible.select("kind", "size", F.explode("items").alias("item"))
-    counted = skew_safe_join(held, held.groupBy("item").count(), ["item"])
-    rarer = F.row_number().over(Window.partitionBy("kind").orderBy("count", "item")) - 1
-    leading = counted.withColumn("overlap", F.col("size") - rarer).where(
-        _reaches(F.col("overlap"), F.col("size"), threshold)
-    )
-    return leading.select(F.xxhash64("item").alias("key"), "kind", "size", "overlap")
 
+def _may_match(other: Column, threshold: Fraction) -> Column:
+    """A cheap test that no partner fails: each differing bit stands for an unshared item."""
+    both = F.col("size") + other["size"]
+    apart = F.bit_count(F.col("signature").bitwiseXOR(other["signature"]))
+    looks_alike = _reaches(both - apart, both + apart, threshold)
+    return looks_alike & _has_room(other, threshold) & (F.col("kind") != other["kind"])
 
-def _with_a_long_side(probes: DataFrame, filed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the keys so that two short sets, which their subsets have settled, never meet."""
-    is_long = F.col("size") > SHORT_SET
-    sought = F.explode(F.array_distinct(F.array(F.lit(True), is_long)))
-    probes = probes.withColumn("long", sought).withColumn("key", F.xxhash64("key", "long"))
-    return spread(probes.drop("long"), "kind"), filed.withColumn("key", F.xxhash64("key", is_long))
 
+def _meet_shortest(entries: DataFrame, threshold: Fraction, needed: int, crowd: int) -> DataFrame:
+    """Each entry with the promising ``other`` ones among its key's shortest kinds.
 
-def _matches(
-    probes: DataFrame, filed: DataFrame, kinds: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """The ids under each probing kind's keys that are similar to it."""
-    others = filed.select("key", F.struct("kind", "size", "overlap").alias("other"))
-    at_most = F.least("overlap", "other.overlap")
-    met = skew_safe_join(probes, others, ["key"]).where(
-        _reaches(at_most, F.col("size") + F.col("other.size") - at_most, threshold)
+    If the key alone is enough for a match, it is also enough with any shorter kind, so ``needed``
+    of them settle that case. An entry with room for more, under a crowded key, is not settled and
+    gets one extra row that is marked ``crowded``.
+    """
+    shortest = top_by_key(entries, ["key"], ["size", "kind"], crowd + 1)
+    shortest = shortest.select("key", "place", F.struct(*_ENTRY).alias("other"))
+    place, has_more = F.col("place"), F.col("room") > F.col("depth")
+    promising = ((place <= needed) | has_more) & _may_match(F.col("other"), threshold)
+    met = skew_safe_join(entries, shortest, ["key"]).withColumn("crowded", place > crowd)
+    return met.where(F.when(F.col("crowded"), has_more).otherwise(promising)).drop("place")
+
+
+def _meet_all(seekers: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each seeker with every promising ``other`` entry under its key.
+
+    Entries of one size and room form a shelf, so that a hopeless shelf is passed over as a whole.
+    """
+    shelved = entries.select(
+        "key", F.struct("size", "room").alias("shelf"), F.struct(*_ENTRY).alias("other")
+    )
+    right_key = (F.col("depth") > 1) | (F.greatest("size", "shelf.size") > SHORT_SET)
+    visits = skew_safe_join(seekers, shelved.select("key", "shelf").distinct(), ["key"]).where(
+        right_key & _has_room(F.col("shelf"), threshold)
     )
-    pairs = met.select("kind", F.col("other.kind").alias("other")).distinct()
+    met = skew_safe_join(shelved, visits, ["key", "shelf"])
+    return met.where(_may_match(F.col("other"), threshold))
+
+
+def _verified(met: DataFrame, kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per ``kind``, the ids of the other kinds that really are similar to it."""
+    pairs = spread(met.select("kind", F.col("other.kind").alias("other")), "kind", "other")
     theirs = kinds.select(F.col("kind").alias("other"), F.col("items").alias("theirs"), "ids")
-    both = pairs.join(theirs, "other").join(kinds.select("kind", "items"), "kind")
+    both = pairs.distinct().join(theirs, "other").join(kinds.select("kind", "items"), "kind")
     shared = F.size(F.array_intersect("items", "theirs"))
     either = F.size("items") + F.size("theirs") - shared
     return both.where(_reaches(shared, either, threshold)).select(
         "kind", F.explode("ids").alias("partner"), (shared / either).alias("similarity")
     )
+
+
+def _best(finds: DataFrame, needed: int) -> DataFrame:
+    return top_by_key(finds, ["kind"], [F.desc("similarity"), "partner"], needed)

@@ -1,7 +1,7 @@
-"""Finding keys that are too large for one task, and joining on them."""
+"""Finding keys that are too large for one task, and joining and grouping on them."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from turnout.session import is_small, shuffle_partitions
 
-_SALT = "_salt"
-
 # Splitting a key with fewer rows than this costs more than it saves.
 MIN_HOT_ROWS_SETTING = "spark.turnout.skew.minHotRows"
 _MIN_HOT_ROWS = 10_000
@@ -18,24 +16,35 @@ _MIN_HOT_ROWS = 10_000
 # A key is hot once it would fill this part of an average shuffle partition by itself.
 _PIECES_PER_PARTITION = 4
 
+# Key sizes are estimated from a draw that holds about this many rows of the smallest hot key.
+_DRAWN_PER_HOT_KEY = 200
+
+_SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, each with the number of pieces to split it into."""
+    """The hashes of a table's hot keys, each with the number of pieces to split it into.
+
+    They only decide how work is spread. Every row is processed, whichever keys are found hot.
+    """
 
     keys: Sequence[str]
     pieces: dict[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the keys of ``rows``. Only a few per shuffle partition can be hot."""
+        """Size up the keys of ``rows``. Only a few per shuffle partition can be hot."""
         if is_small(rows):
             return cls(keys, {})
         spark = rows.sparkSession
-        least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        least = min(least_rows, _DRAWN_PER_HOT_KEY)
+        drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(least / least_rows, seed=0)
+
+        # The rollup's null key is the total.
         all_pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
-        counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-        largest = counts.where(F.col("count") > least).orderBy(F.desc("count"))
+        largest = drawn.rollup("key").count().where(F.col("count") > least).orderBy(F.desc("count"))
         sizes = dict(largest.limit(all_pieces + 1).collect())
         piece = max(least, sizes.pop(None, 0) / all_pieces)
         return cls(keys, {key: math.ceil(n / piece) for key, n in sizes.items() if n > piece})
@@ -43,9 +52,20 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def holds_row(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key, and those with a hot one."""
+        is_hot = F.xxhash64(*self.keys).isin(list(self.pieces))
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def group(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``steps``, a chain of aggregations that all stay within a key.
+
+        An ordinary key's rows are shuffled once, to the task that then takes all the steps. A hot
+        key's rows stay spread out, so that each step combines them before it shuffles.
+        """
+        ordinary, hot = self.split(rows)
+        result = steps(spread(ordinary, *self.keys))
+        return result.unionByName(steps(hot)) if self else result
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join with each hot key of ``rows`` split, and its rows in ``other`` sent to every piece.
@@ -74,15 +94,16 @@ def skew_safe_join(
 
     Spark broadcasts ``other`` if it is small; beyond that, hot keys are salted. Adaptive execution
     is not enough here, because it leaves a join alone when one side is an aggregate on the key.
-    ``how`` is inner or one of the left joins. ``rows`` is read twice and should be cheap to scan.
+    ``how`` is inner or one of the left joins. ``rows`` is read twice and should be cheap to scan;
+    a stream cannot be, and is joined as it is.
     """
-    if is_small(other):
+    if rows.isStreaming or is_small(other):
         return rows.join(other, list(keys), how)
     return HotKeys.of(rows, keys).join(rows, other, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition for rows that are about to multiply.
+    """Partition by ``keys`` into every shuffle partition, however few the rows are.
 
     Spark sizes tasks by their input, and would give a small input with much output to one task.
     """

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from turnout.functions.clock import DAY_MS, GRACE_HOURS, HOUR_MS, MINUTE_MS, floor_to, ingest_ms
 from turnout.operators.keyed import count_messages
-from turnout.operators.skew import skew_safe_join
+from turnout.operators.sequences import look_back
+from turnout.operators.skew import HotKeys, skew_safe_join
 from turnout.plans.ingest.facts import load_facts
-from turnout.schemas import POSITION
+from turnout.schemas import ARRIVAL_ORDER, POSITION
 from turnout.sources.scratch import materialize
 
 OUTAGE_MS = 10 * MINUTE_MS
 
-# Offsets are compared in blocks of 2**16, since a whole log partition is too much for one task.
-_BLOCK_BITS = 16
+# Offsets are compared in blocks of 2**12, since a whole log partition is too much for one task.
+_BLOCK_BITS = 12
 
 # A quantile is off by at most the inverse of this, as a share of the hour's rows.
 _QUANTILE_ACCURACY = 2_000
@@ -24,31 +25,14 @@ def audit_offsets(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFra
 
     Neighbours are compared inside each block of offsets, and then across the seams between blocks.
     """
-    distinct = messages.groupBy(*POSITION).agg(
-        F.count("*").alias("copies"), F.min("ingest_ts").alias("ingest_ts")
-    )
-    in_block = Window.partitionBy("log_partition", "block").orderBy("log_offset")
-    blocks = (
-        distinct.withColumn("block", F.shiftright("log_offset", block_bits))
-        .withColumn("gap", F.col("log_offset") - F.lag("log_offset").over(in_block) > 1)
-        .withColumn("fell", F.col("ingest_ts") < F.lag("ingest_ts").over(in_block))
-        .groupBy("log_partition", "block")
-        .agg(
-            F.min("log_offset").alias("first_offset"),
-            F.max("log_offset").alias("last_offset"),
-            F.min_by("ingest_ts", "log_offset").alias("first_ts"),
-            F.max_by("ingest_ts", "log_offset").alias("last_ts"),
-            F.count("*").alias("messages"),
-            F.sum("copies").alias("copies"),
-            F.count_if("gap").alias("gaps"),
-            F.count_if("fell").alias("backward"),
-        )
-    )
-    across = Window.partitionBy("log_partition").orderBy("block")
+    placed = messages.select(*ARRIVAL_ORDER, F.shiftright("log_offset", block_bits).alias("block"))
+    blocks = HotKeys.of(placed, ["log_partition", "block"]).group(placed, _audit_blocks)
+    blocks = materialize(blocks, "offset-blocks")
+    seams = look_back(blocks, ["log_partition"], ["block"], ["last_offset", "last_ts"])
     first, last, found = F.min("first_offset"), F.max("last_offset"), F.sum("messages")
     return (
-        blocks.withColumn("gap", F.col("first_offset") - F.lag("last_offset").over(across) > 1)
-        .withColumn("fell", F.col("first_ts") < F.lag("last_ts").over(across))
+        seams.withColumn("gap", F.col("first_offset") - F.col("previous_last_offset") > 1)
+        .withColumn("fell", F.col("first_ts") < F.col("previous_last_ts"))
         .groupBy("log_partition")
         .agg(
             first.alias("first_offset"),
@@ -110,6 +94,28 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_lag(load_facts(spark, data_dir))
 
 
+def _audit_blocks(placed: DataFrame) -> DataFrame:
+    distinct = placed.groupBy("log_partition", "block", "log_offset").agg(
+        F.count("*").alias("copies"), F.min("ingest_ts").alias("ingest_ts")
+    )
+    in_block = Window.partitionBy("log_partition", "block").orderBy("log_offset")
+    return (
+        distinct.withColumn("gap", F.col("log_offset") - F.lag("log_offset").over(in_block) > 1)
+        .withColumn("fell", F.col("ingest_ts") < F.lag("ingest_ts").over(in_block))
+        .groupBy("log_partition", "block")
+        .agg(
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.min_by("ingest_ts", "log_offset").alias("first_ts"),
+            F.max_by("ingest_ts", "log_offset").alias("last_ts"),
+            F.count("*").alias("messages"),
+            F.sum("copies").alias("copies"),
+            F.count_if("gap").alias("gaps"),
+            F.count_if("fell").alias("backward"),
+        )
+    )
+
+
 def _silences(facts: DataFrame, silence_ms: int) -> DataFrame:
     # No outage fits inside a slot as long as the threshold, so a slot's first and last arrival tell
     # all. The number of slots follows the calendar, not the volume, and one task can order them.

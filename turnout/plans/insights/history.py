@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import filled
 from turnout.operators.sequences import runs
+from turnout.operators.skew import HotKeys
 from turnout.plans.ingest.facts import load_facts
 from turnout.schemas import ANSWER_ORDER
 from turnout.sources.scratch import scratch_dir
@@ -17,16 +18,17 @@ def standing_rsvps(facts: DataFrame) -> DataFrame:
     """Per ``rsvp_id``: its latest version, how many it had, and whether it was both yes and no."""
     shown = F.struct("member_id", "event_id", "group_id", "response", "guests", "mtime")
     said_yes, said_no = (F.bool_or(F.col("response").eqNullSafe(word)) for word in ("yes", "no"))
-    return (
-        facts.where(F.col("rsvp_id").isNotNull())
-        .groupBy("rsvp_id")
-        .agg(
+
+    def collapse(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("rsvp_id").agg(
             F.max_by(shown, F.struct(*ANSWER_ORDER)).alias("latest"),
             F.count_distinct("mtime").alias("versions"),
             (said_yes & said_no).alias("changed_mind"),
         )
-        .select("rsvp_id", "latest.*", "versions", "changed_mind")
-    )
+
+    numbered = facts.where(F.col("rsvp_id").isNotNull())
+    standing = HotKeys.of(numbered, ["rsvp_id"]).group(numbered, collapse)
+    return standing.select("rsvp_id", "latest.*", "versions", "changed_mind")
 
 
 def group_versions(facts: DataFrame) -> DataFrame:

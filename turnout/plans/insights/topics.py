@@ -14,6 +14,7 @@ from turnout.operators.itemsets import frequent_sets
 from turnout.operators.keyed import last_by_key, null_safe_join, top_by_key
 from turnout.operators.overlap import overlapping_pairs
 from turnout.operators.similarity import similar_sets
+from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.reports.definitions import TOP_TOPIC_REPORT
 from turnout.plans.reports.single import in_window
@@ -40,6 +41,12 @@ def groups_with_topics(facts: DataFrame) -> DataFrame:
     return materialize(current_topics(facts).where(F.size("topics") > 0), "group-topics")
 
 
+def topic_sizes(groups: DataFrame) -> DataFrame:
+    """Each ``topic`` with ``group_count``, the number of groups that list it."""
+    listings = groups.select(F.explode("topics").alias("topic"))
+    return listings.groupBy("topic").agg(F.count("*").alias("group_count"))
+
+
 def topic_frequencies(activity: DataFrame) -> DataFrame:
     """How often each topic is mentioned per country, and its share of the country's mentions."""
     counts = (
@@ -98,9 +105,9 @@ def companions(groups: DataFrame, places: int = PLACES) -> DataFrame:
         .agg(F.max("shared").alias("shared_groups"))
     )
     best = top_by_key(pairs, ["topic"], [F.desc("shared_groups"), F.desc("related_topic")], places)
-    sizes = groups.select(F.explode("topics").alias("topic")).groupBy("topic").count()
+    best, sizes = materialize(best, "companions"), topic_sizes(groups)
     for side in ("topic", "related_topic"):
-        best = best.join(sizes.toDF(side, f"{side}_groups"), side)
+        best = skew_safe_join(best, sizes.toDF(side, f"{side}_groups"), [side])
     by_chance = F.col("topic_groups") / groups.count() * F.col("related_topic_groups")
     lift = F.col("shared_groups") / by_chance
     return best.select("topic", "place", "related_topic", "shared_groups", lift.alias("lift"))

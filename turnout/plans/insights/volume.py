@@ -29,7 +29,8 @@ _PLACE = ("country", "state", "city")
 def totals_by_place(facts: DataFrame) -> DataFrame:
     """Rows and exact distinct events, groups and members per city, state, country and overall.
 
-    Ids are made distinct per city first, so only those, not all rows, are copied to four levels.
+    Ids are made distinct per city first. An id's cities then meet in one task, which tells the
+    larger areas that it counts in, so nothing is shuffled once per level.
     """
     ids = facts.select(
         *(empty_to_null(name).alias(name) for name in _PLACE),
@@ -39,15 +40,18 @@ def totals_by_place(facts: DataFrame) -> DataFrame:
     ).unpivot(list(_PLACE), ["event", "group", "member"], "kind", "id")
     in_city = ids.groupBy("kind", "id", *_PLACE).agg(F.count("*").alias("n"))
 
-    levels = [["kind", "id", *_PLACE[:depth]] for depth in range(len(_PLACE) + 1)]
-    area = (
-        F.when(F.grouping("country") == 1, "all")
-        .when(F.grouping("state") == 1, "country")
-        .when(F.grouping("city") == 1, "state")
-        .otherwise("city")
-    )
-    in_area = in_city.groupingSets(levels, "kind", "id", *_PLACE).agg(
-        area.alias("area"), F.sum("n").alias("n")
+    areas = [
+        F.struct(
+            F.lit(area).alias("area"),
+            *(F.when(F.lit(at < depth), F.col(name)).alias(name) for at, name in enumerate(_PLACE)),
+        )
+        for depth, area in enumerate(["all", *_PLACE])
+    ]
+    in_area = (
+        in_city.repartition("kind", "id")
+        .select("kind", "id", "n", F.inline(F.array(*areas)))
+        .groupBy("kind", "id", "area", *_PLACE)
+        .agg(F.sum("n").alias("n"))
     )
     # The grand total is there even without any rows.
     nothing = facts.sparkSession.sql("SELECT 'all' AS area, 'group' AS kind, 0L AS n")

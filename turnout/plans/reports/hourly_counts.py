@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.clock import HOUR_MS, floor_to, ingest_ms
 from turnout.functions.text import empty_to_null
+from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import parse_facts
 from turnout.schemas import LONG, STRING, struct_of
 from turnout.sources import files
@@ -71,7 +72,7 @@ class HourlyCounts:
         spans = messages.groupBy("log_partition").agg(
             F.min(offset).alias("first"), F.max(offset).alias("last")
         )
-        placed = messages.join(materialize(spans, "offset-spans"), "log_partition")
+        placed = skew_safe_join(messages, materialize(spans, "offset-spans"), ["log_partition"])
         for run in range(1, runs):
             reach = first + F.floor((last - first) * (run / runs))
             self.refresh(placed.where(offset <= reach).select(*messages.columns))

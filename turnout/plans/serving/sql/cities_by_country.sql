@@ -1,3 +1,5 @@
-SELECT country, city, count(*) AS requests
-FROM stored_cities JOIN lookup_requests ON text_arg = country AND route = 'all_cities_by_country'
-GROUP BY country, city
+WITH asked AS (
+    SELECT text_arg AS country, count(*) AS requests
+    FROM lookup_requests WHERE route = 'all_cities_by_country' GROUP BY text_arg
+)
+SELECT country, city, requests FROM stored_cities JOIN asked USING (country)

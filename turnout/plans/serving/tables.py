@@ -40,6 +40,11 @@ class TableSpec:
     keys: tuple[str, ...]
     stored_as: str
 
+    @property
+    def is_set(self) -> bool:
+        """Whether the table has no columns besides its key."""
+        return len(self.keys) == len(self.schema)
+
     def refusal(self) -> Column:
         """Why the table refuses a candidate, or null if it takes it."""
         reason = F.when(~F.col("readable"), "unreadable")
@@ -58,7 +63,7 @@ class TableSpec:
     def first_rows(self, candidates: DataFrame) -> DataFrame:
         """The table's rows for ``candidates``: the first to arrive for each key."""
         rows = self.accepted(candidates).select(*self.schema.names, *ARRIVAL_ORDER)
-        if len(self.keys) == len(self.schema):
+        if self.is_set:
             return rows.select(*self.schema.names).distinct()
         return first_by_key(rows, self.keys).select(*self.schema.names)
 
@@ -132,10 +137,12 @@ class ServingStore:
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Take over the rows of four tables that were kept elsewhere."""
-        run_together(
-            self.spark,
-            [partial(self.table(spec).insert_absent, tables[spec.name]) for spec in ALL_TABLES],
-        )
+
+        def take(spec: TableSpec) -> None:
+            rows = tables[spec.name]
+            self.table(spec).insert_absent(rows.distinct() if spec.is_set else rows)
+
+        run_together(self.spark, [partial(take, spec) for spec in ALL_TABLES])
 
     def insert(self, candidates: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
         """Offer a batch to the tables and record the refusals.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.functions.clock import epoch_ms, instant
+from turnout.operators.skew import skew_safe_join
 from turnout.schemas import LONG, MESSAGE, struct_of
 from turnout.sources import files
 
@@ -144,7 +145,7 @@ def last_offsets(messages: DataFrame) -> DataFrame:
 def beyond(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages after their partition's ``last_offset``, and all of unlisted partitions."""
     last = F.col("last_offset")
-    compared = messages.join(offsets, "log_partition", "left")
+    compared = skew_safe_join(messages, offsets, ["log_partition"], "left")
     return compared.where(last.isNull() | (F.col("log_offset") > last)).select(*messages.columns)
 
 

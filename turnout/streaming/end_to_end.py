@@ -34,13 +34,8 @@ class Deployment:
     def update_reports(self, as_of: datetime) -> DataFrame:
         """Feed to log, log to activity CSV, CSV to the three reports; return those as rows."""
         activity, reports = self._path("activity"), self._path("reports")
-        stage_activity(
-            self.spark,
-            self._publish(),
-            activity,
-            self._path("quarantine", "activity"),
-            self._path("checkpoints", "activity"),
-        )
+        checkpoint = self._path("checkpoints", "activity")
+        stage_activity(self.spark, self._publish(), activity, None, checkpoint)
         run_report_job(self.spark, activity, reports, as_of)
         return read_reports(self.spark, reports)
 

@@ -45,17 +45,21 @@ def stage_activity(
     spark: SparkSession,
     log: Log,
     output: str,
-    quarantine: str,
+    quarantine: str | None,
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Append one CSV row per readable message from the log's beginning; quarantine the others."""
+    """Append one CSV row per readable message from the log's beginning; quarantine the others.
+
+    A log that only ``publish_feed`` writes to needs no quarantine, which saves a pass over it.
+    """
     messages = log.stream(spark)
+    writers = {}
+    if quarantine:
+        set_aside = FileLog(quarantine).writer(unreadable(messages))
+        writers[files.join(checkpoint, "quarantine")] = set_aside
     activity = activity_rows(readable_facts(messages, *ACTIVITY_FACTS))
-    writers = {
-        files.join(checkpoint, "quarantine"): FileLog(quarantine).writer(unreadable(messages)),
-        files.join(checkpoint, "activity"): activity_csv_writer(activity, output),
-    }
+    writers[files.join(checkpoint, "activity")] = activity_csv_writer(activity, output)
     run_streams(writers, every)
 
 
