@@ -29,6 +29,9 @@ NEIGHBOURS = 15
 # A group's topics together count this many times as much as its city alone.
 TOPIC_WEIGHT = 3.0
 
+# Scores are summed as whole points, so that a task which is run again ranks groups as before.
+_POINTS = 1_000_000
+
 
 def recommend(facts: DataFrame, places: int = PLACES) -> DataFrame:
     """For each member, the ``places`` best groups that they have not joined, or all that exist.
@@ -59,32 +62,30 @@ def _profiles(facts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _neighbours(groups: DataFrame) -> DataFrame:
-    """Per group, the leaders of its niches, scored by their share of each niche's members."""
+    """Per group its ``votes``: the leaders of its niches, by their share of the members there."""
     topic = F.explode(F.array_append("topics", F.lit(None).cast("string")))
     weight = F.when(F.col("topic").isNull(), 1.0).otherwise(TOPIC_WEIGHT / F.size("topics"))
-    niches = (
-        spread(groups, "group_id")
-        .withColumn("topic", topic)
-        .select(F.xxhash64("city", "topic"), "group_id", "members", weight)
-        .toDF("niche", "group_id", "members", "weight")
+    niches = groups.withColumn("topic", topic).select(
+        F.xxhash64("city", "topic").alias("niche"), "group_id", "members", weight.alias("weight")
     )
     totals = niches.groupBy("niche").agg(F.sum("members").alias("total"))
-    leaders = top_by_key(niches, ["niche"], [F.desc("members"), "group_id"], NICHE_LEADERS)
-    shares = leaders.join(totals, "niche").select(
-        "niche",
-        F.col("group_id").alias("neighbour"),
-        (F.col("members") / F.col("total")).alias("share"),
+    leaders = (
+        top_by_key(niches, ["niche"], [F.desc("members"), "group_id"], NICHE_LEADERS)
+        .groupBy("niche")
+        .agg(F.collect_list(F.struct("group_id", "members")).alias("leaders"))
     )
-    # Decimals add up to the same score in any order, so a retried task ranks groups as before.
-    vote = (F.col("weight") * F.col("share")).cast("decimal(8, 7)")
+    led = skew_safe_join(niches.drop("members"), leaders.join(totals, "niche"), ["niche"])
+
+    points = F.ceil(_POINTS * F.col("weight") * F.col("members") / F.col("total"))
     scores = (
-        skew_safe_join(niches, shares, ["niche"])
+        spread(led, "group_id")
+        .select("group_id", "weight", "total", F.inline("leaders").alias("neighbour", "members"))
         .where(F.col("group_id") != F.col("neighbour"))
         .groupBy("group_id", "neighbour")
-        .agg(F.sum(vote).cast("decimal(8, 7)").alias("score"))
+        .agg(F.sum(points).alias("points"))
     )
-    nearest = top_by_key(scores, ["group_id"], [F.desc("score"), "neighbour"], NEIGHBOURS)
-    votes = F.collect_list(F.struct("neighbour", "score"))
+    nearest = top_by_key(scores, ["group_id"], [F.desc("points"), "neighbour"], NEIGHBOURS)
+    votes = F.collect_list(F.struct("neighbour", "points"))
     return nearest.groupBy("group_id").agg(votes.alias("votes"))
 
 
@@ -98,17 +99,17 @@ def _vote(pairs: DataFrame, neighbours: DataFrame, places: int) -> DataFrame:
 
 
 def _count_ballots(ballots: DataFrame, places: int) -> DataFrame:
-    # A vote without a score marks a group that the member has joined already.
-    own = F.struct(F.col("group_id").alias("neighbour"), F.lit(None).alias("score"))
-    votes = F.concat(F.coalesce("votes", F.array()), F.array(own))
+    # A vote without points marks a group that the member has joined already.
+    own = F.struct(F.col("group_id").alias("neighbour"), F.lit(None).cast("long").alias("points"))
+    votes = F.coalesce(F.concat("votes", F.array(own)), F.array(own))
     totals = (
         ballots.select("member_id", F.inline(votes))
         .groupBy("member_id", F.col("neighbour").alias("group_id"))
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("joined"))
+        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("joined"))
     )
-    order = [F.desc("score"), "group_id"]
+    order = [F.desc("points"), "group_id"]
     best = top_by_key(totals.where(~F.col("joined")), ["member_id"], order, places)
-    return best.select("member_id", "place", "group_id", F.col("score").cast("double"))
+    return best.select("member_id", "place", "group_id", (F.col("points") / _POINTS).alias("score"))
 
 
 def _fill_up(voted: DataFrame, pairs: DataFrame, groups: DataFrame, places: int) -> DataFrame:

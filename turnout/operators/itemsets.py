@@ -24,7 +24,7 @@ def frequent_sets(baskets: DataFrame, total: int, min_count: int, max_size: int)
     if total < min_count:
         return baskets.select("items", F.lit(0).cast("long").alias("n")).limit(0)
     miner = PrefixSpan(
-        # The miner rounds up; half a basket keeps that clear of floating-point error.
+        # The miner takes a ceiling; half a basket keeps that clear of floating-point error.
         minSupport=(min_count - 0.5) / total,
         maxPatternLength=max_size,
         maxLocalProjDBSize=ITEMS_PER_TASK,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.skew import HotKeys, skew_safe_join
+from turnout.session import is_small
 from turnout.sources.scratch import materialize
 
 _STEPS_PER_CUT = 10
@@ -31,8 +32,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     )
     received = F.sum(F.col("score") * F.col("share")).alias("score")
     receiver = F.col("target").alias("node"), F.col("to_base").alias("is_base")
+    # The moves are broadcast or shuffled once and then reused. Hashing a partition's scores spares
+    # a large graph from having its moves sorted again in every step.
+    hint = None if is_small(moves) else "shuffle_hash"
     for step in range(1, steps + 1):
-        scores = hot.join(moves, scores).groupBy(*receiver).agg(received)
+        scores = hot.join(moves, scores, hint=hint).groupBy(*receiver).agg(received)
         if step % _STEPS_PER_CUT == 0 or step == steps:
             scores = materialize(scores, "scores")
 

@@ -67,17 +67,21 @@ class HotKeys:
         result = steps(spread(ordinary, *self.keys))
         return result.unionByName(steps(hot)) if self else result
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
         """Join with each hot key of ``rows`` split, and its rows in ``other`` sent to every piece.
 
         The salt is a hash of the row, so a task that is run again sends rows where it did before.
+        ``hint`` is a join hint for the side of ``other``.
         """
-        if not self:
-            return rows.join(other, list(self.keys), how)
-        pieces = F.coalesce("_pieces", F.lit(1))
-        split = self._salted(rows, F.pmod(F.hash(*rows.columns), pieces))
-        copied = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return split.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        on = list(self.keys)
+        if self:
+            pieces = F.coalesce("_pieces", F.lit(1))
+            rows = self._salted(rows, F.pmod(F.hash(*rows.columns), pieces))
+            other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+            on.append(_SALT)
+        return rows.join(other.hint(hint) if hint else other, on, how).drop(_SALT)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         # ``of`` finds at most a few hot keys per shuffle partition, which bounds this broadcast.

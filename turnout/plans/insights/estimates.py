@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from turnout.functions.clock import HOUR_MS, floor_to
 from turnout.functions.text import empty_to_null, filled
 from turnout.plans.ingest.facts import load_facts
+from turnout.session import setting
 from turnout.sources.dataset import load
-from turnout.sources.scratch import scratch_dir
+from turnout.sources.scratch import materialize, scratch_dir
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -18,6 +19,10 @@ TOPIC_COUNTERS = 2_000
 HEAVY_SHARE = 0.015
 _HEAVY_TOPICS = 100
 
+# With more groups than this, a task stops updating its sketches and sorts all its rows instead.
+# The default of 128 is below the number of countries.
+_SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024"
+
 _SUMMARY = "hour_ms long, country string, n long, events binary"
 
 
@@ -27,12 +32,14 @@ def estimate_reach(facts: DataFrame) -> DataFrame:
     def distinct(ids: Column | str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(ids, REGISTER_BITS))
 
-    return facts.groupBy(empty_to_null("country").alias("country")).agg(
+    reach = facts.groupBy(empty_to_null("country").alias("country")).agg(
         F.count("*").alias("n"),
         distinct("member_id").alias("member_count"),
         distinct(empty_to_null("event_id")).alias("event_count"),
         distinct("group_id").alias("group_count"),
     )
+    with setting(facts.sparkSession, *_SKETCHES_PER_TASK):
+        return materialize(reach, "reach")
 
 
 def store_hourly_summaries(activity: DataFrame, path: str) -> None:
@@ -42,7 +49,8 @@ def store_hourly_summaries(activity: DataFrame, path: str) -> None:
         floor_to(F.col("ingest_ms"), HOUR_MS).alias("hour_ms"),
         empty_to_null("country").alias("country"),
     ).agg(F.count("*").alias("n"), F.hll_sketch_agg("event_id", REGISTER_BITS).alias("events"))
-    summaries.write.mode("append").parquet(path)
+    with setting(activity.sparkSession, *_SKETCHES_PER_TASK):
+        summaries.write.mode("append").parquet(path)
 
 
 def estimate_rolling_events(spark: SparkSession, path: str, hours: int = 6) -> DataFrame:
@@ -75,7 +83,8 @@ def estimate_heavy_topics(facts: DataFrame) -> DataFrame:
         )
     )
     leaders = sketched.select("country", F.inline("leaders").alias("topic", "n"), "total")
-    return leaders.where(F.col("n") >= HEAVY_SHARE * F.col("total"))
+    with setting(facts.sparkSession, *_SKETCHES_PER_TASK):
+        return materialize(leaders.where(F.col("n") >= HEAVY_SHARE * F.col("total")), "heavy")
 
 
 def approx_reach_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from turnout.functions.clock import (
 )
 from turnout.functions.text import empty_to_null, filled
 from turnout.operators.keyed import count_messages, last_by_key, top_by_key
+from turnout.operators.skew import HotKeys
 from turnout.plans.ingest.facts import load_facts
 from turnout.schemas import ANSWER_ORDER
 
@@ -92,13 +93,12 @@ def find_spikes(facts: DataFrame) -> DataFrame:
 
 def retention_by_cohort(facts: DataFrame) -> DataFrame:
     """Of the members first seen on each UTC day, how many answer again so many days later."""
-    # A member's days and a cohort's rows are both bounded by the calendar.
-    members = (
-        facts.where(F.col("member_id").isNotNull())
-        .groupBy("member_id")
-        .agg(F.collect_set(utc_date(ingest_ms())).alias("days"))
+    answers = facts.select("member_id", utc_date(ingest_ms()).alias("day")).dropna()
+    first_day = F.min("day").over(Window.partitionBy("member_id"))
+    visits = HotKeys.of(answers, ["member_id"]).group(
+        answers, lambda some: some.distinct().withColumn("cohort", first_day)
     )
-    visits = members.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+    # Every member is active on their first day, so no day of a cohort has more.
     active = visits.groupBy("cohort", "day").agg(F.count("*").alias("active_members"))
     cohort_size = F.max("active_members").over(Window.partitionBy("cohort"))
     return active.select(

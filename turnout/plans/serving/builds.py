@@ -1,6 +1,6 @@
 """Batch jobs that build and maintain the serving tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import DAY_MS, floor_to, ingest_ms
@@ -15,10 +15,11 @@ from turnout.plans.serving.tables import (
     ServingStore,
     TableSpec,
     archive_candidates,
+    flat_column,
     flat_columns,
     refusals,
 )
-from turnout.schemas import ANSWER_ORDER, ARRIVAL_ORDER, EVENT
+from turnout.schemas import ANSWER_ORDER, ARRIVAL_ORDER, EVENT, STRING, struct_of
 from turnout.session import run_together
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize, scratch_dir
@@ -49,16 +50,32 @@ def merge_by_day(store: ServingStore, spec: TableSpec, candidates: DataFrame) ->
 
 
 def latest_events_table(spark: SparkSession, path: str) -> UpsertTable:
-    """An events table whose rows can be replaced."""
-    return UpsertTable(spark, path, EVENT, EVENTS_BY_ID.keys)
+    """An events table whose rows can be replaced. ``action`` tells what a row's last write did."""
+    schema = struct_of(struct_of(event_id=STRING, action=STRING), EVENT[1:])
+    return UpsertTable(spark, path, schema, EVENTS_BY_ID.keys)
 
 
 def refresh_events(table: UpsertTable, facts: DataFrame) -> None:
-    """Give each event the details of its latest answer, writing only the rows that differ."""
+    """Give each event the details of its latest answer, writing only the rows that differ.
+
+    A row counts as updated only if it also reads differently in a flat result.
+    """
     accepted = EVENTS_BY_ID.accepted(archive_candidates(facts))
     latest = last_by_key(accepted.select(*EVENT.names, *ANSWER_ORDER), ["event_id"], ANSWER_ORDER)
-    compared = _with_action(latest.select(*EVENT.names), table.read())
-    table.commit(compared.where(F.col("action") != "unchanged"))
+    details = EVENT.names[1:]
+    stored = table.read().select("event_id", F.struct(*details).alias("stored"))
+    before, after = F.col("stored"), F.struct(*details)
+
+    def as_read(row: Column) -> Column:
+        return F.struct(*(flat_column(name, row[name]) for name in details))
+
+    action = (
+        F.when(before.isNull(), "inserted")
+        .when(as_read(before) == as_read(after), "unchanged")
+        .otherwise("updated")
+    )
+    differing = latest.join(stored, "event_id", "left").where(~before.eqNullSafe(after))
+    table.commit(differing.withColumn("action", action))
 
 
 def build_cities_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +115,10 @@ def append_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the details that first-write-wins leaves stale, and say what became of each event."""
-    stored = load(spark, data_dir, "stored_events")
     table = latest_events_table(spark, scratch_dir(spark, "latest-events"))
-    table.commit(stored)
+    table.commit(load(spark, data_dir, "stored_events").withColumn("action", F.lit("unchanged")))
     refresh_events(table, load_facts(spark, data_dir))
-    return _with_action(flat_columns(table.read()), flat_columns(stored))
+    return flat_columns(table.read())
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,15 +132,3 @@ def _build(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     store = ServingStore(spark, scratch_dir(spark, "serving"))
     store.insert(archive_candidates(load_facts(spark, data_dir)), [spec])
     return flat_columns(store.table(spec).read())
-
-
-def _with_action(events: DataFrame, earlier: DataFrame) -> DataFrame:
-    details = [name for name in events.columns if name != "event_id"]
-    earlier = earlier.select("event_id", F.struct(*details).alias("earlier"))
-    action = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.struct(*details), "unchanged")
-        .otherwise("updated")
-    )
-    compared = events.join(earlier, "event_id", "left")
-    return compared.select("event_id", action.alias("action"), *details)

@@ -101,13 +101,18 @@ def refusals(candidates: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) ->
     return judged.where(F.col("reason").isNotNull()).select(*REFUSAL.names)
 
 
+def flat_column(name: str, value: Column) -> Column:
+    """A table's column in a flat result: the time as epoch ms, and the topics as one text."""
+    if name == "event_time":
+        return F.unix_millis(value).alias("event_time_ms")
+    if name == "group_topics":
+        return flat_list(value).alias("topics")
+    return value.alias(name)
+
+
 def flat_columns(rows: DataFrame) -> DataFrame:
-    """Table rows with ``event_time`` as epoch ms and ``group_topics`` as one text, in place."""
-    flat = {
-        "event_time": F.unix_millis("event_time").alias("event_time_ms"),
-        "group_topics": flat_list("group_topics").alias("topics"),
-    }
-    return rows.select(*(flat.get(name, name) for name in rows.columns))
+    """Table rows as a flat result."""
+    return rows.select(*(flat_column(name, F.col(name)) for name in rows.columns))
 
 
 def load_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

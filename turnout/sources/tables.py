@@ -132,12 +132,19 @@ class UpsertTable(KeyedTable):
         return self._resolve(self._live(version), batch)
 
     def _resolve(self, writes: list[_Write], batch: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(writes)
-        if len(writes) > 1:
-            version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1)
-            rows = rows.withColumn("_version", version.cast("long"))
-        if writes and batch is not None:
-            rows = matching(rows, batch, self.keys)
-        if len(writes) > 1:
-            rows = last_by_key(rows, self.keys, ["_version"])
-        return rows.select(*self.schema.names)
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if batch is None else matching(rows, batch, self.keys)
+
+        base = wanted(self._scan(writes[:1]))
+        if len(writes) <= 1:
+            return base
+        later = self._scan(writes[1:])
+        if len(writes) > 2:
+            version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1).cast("long")
+            versioned = wanted(later.withColumn("_version", version))
+            latest = last_by_key(versioned, self.keys, ["_version"]).drop("_version")
+        else:
+            latest = wanted(later)
+        # While the changes are few, the bulk of the table passes through without a shuffle.
+        unchanged = null_safe_join(base, later.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(latest)
