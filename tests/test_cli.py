@@ -95,14 +95,16 @@ def test_backfills_from_the_archive(run, spark, tmp_path):
 
     for _ in range(2):
         run("build-tables --data @data --tables @tables")
-    assert len(run("compact --tables @tables")) == 10
+    assert len(run("compact --root @tables")) == 10
     assert len(run("lookup --tables @tables --route events_by_group --argument 2")) == 2
 
 
 def test_followers_of_the_log(run, spark, tmp_path):
     land(tmp_path / "log", [rsvp.message() for rsvp in RSVPS], MESSAGE)
     write_tables(tmp_path / "data")
-    run("hourly-counts --log @log --output @counts")
+    for _ in range(2):
+        run("hourly-counts --log @log --output @counts")
+    assert len(run("compact --store hourly-counts --root @counts")) == 3
     assert HourlyCounts(spark, str(tmp_path / "counts")).read().count() == 7
     run("announce --log @log --tables @tables --data @data --output @new --checkpoint @c1")
     assert first_seen.announcements(spark, str(tmp_path / "new")).read().count() == 8

@@ -77,7 +77,8 @@ def test_a_location_names_a_folder_or_a_topic():
 
 
 def test_kafka_start_options():
-    log = KafkaLog("one:9092", "rsvps")
+    log = open_log("kafka://one:9092/rsvps?maxOffsetsPerTrigger=500")
+    assert log.read_options("earliest")["maxOffsetsPerTrigger"] == "500"
     assert log.read_options("latest")["startingOffsets"] == "latest"
     assert log.read_options(moment("08:00"))["startingTimestamp"] == str(ms("08:00"))
 

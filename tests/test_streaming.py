@@ -172,6 +172,7 @@ def test_headcounts_take_answers_in_any_order_and_survive_stops(spark, odd, arri
         records = load_stream(spark, path(""), "rsvps").withColumnRenamed("host_group", "group")
         with stopping_at("answers"):
             track_headcounts(flatten(records), path("root"), path("checkpoint"))
+        Headcounts(spark, path("root")).compact()
         track_headcounts(flatten(records), path("root"), path("checkpoint"))
     _assert_as_stated(Headcounts(spark, path("root")).read(), "stream_event_headcounts", odd)
 

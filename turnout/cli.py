@@ -26,50 +26,62 @@ from turnout.queries import QUERIES
 from turnout.sources.activity import read_activity_csv, read_activity_days, stream_activity_csv
 from turnout.sources.dataset import load
 from turnout.sources.feed import Feed, NumberedFeed, TextFeed
-from turnout.sources.log import Log, Start, open_log
+from turnout.sources.log import Start, open_log
+from turnout.streaming import first_seen
 from turnout.streaming.end_to_end import Deployment
-from turnout.streaming.first_seen import announce_new_events, drop_resends
-from turnout.streaming.headcounts import HEADCOUNT_FACTS, track_headcounts
+from turnout.streaming.headcounts import HEADCOUNT_FACTS, Headcounts, track_headcounts
 from turnout.streaming.ingest import publish_feed, stage_activity
 from turnout.streaming.reports import publish_bursts, publish_report
 from turnout.streaming.serving import maintain_serving_tables
 
+STORES = {
+    "tables": ServingStore,
+    "hourly-counts": HourlyCounts,
+    "announcements": first_seen.announcements,
+    "clean-log": first_seen.clean_log,
+    "headcounts": Headcounts,
+}
+
 
 def publish(
     spark: SparkSession,
     feed: str,
-    log: Log,
+    log: str,
     quarantine: str,
     checkpoint: str,
     numbered: bool = False,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Relay landed feed lines into the log."""
-    publish_feed(spark, _feed(feed, numbered), log, quarantine, checkpoint, every)
+    source = _feed(feed, numbered, files_per_batch)
+    publish_feed(spark, source, open_log(log), quarantine, checkpoint, every)
 
 
 def stage(
     spark: SparkSession,
-    log: Log,
+    log: str,
     output: str,
     quarantine: str,
     checkpoint: str,
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Flatten log messages to activity CSV."""
-    stage_activity(spark, log, output, quarantine, checkpoint, every)
+    stage_activity(spark, open_log(log, files_per_batch), output, quarantine, checkpoint, every)
 
 
 def load_tables(
     spark: SparkSession,
-    log: Log,
+    log: str,
     tables: str,
     checkpoint: str,
     start: Start = "earliest",
     every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the four serving tables current from the log."""
-    maintain_serving_tables(spark, log, tables, checkpoint, start, every)
+    maintain_serving_tables(spark, open_log(log, files_per_batch), tables, checkpoint, start, every)
 
 
 def reports(
@@ -107,20 +119,20 @@ def build_tables(spark: SparkSession, data: str, tables: str) -> None:
     ServingStore(spark, tables).insert(archive_candidates(load_facts(spark, data)))
 
 
-def compact(spark: SparkSession, tables: str) -> None:
-    """Fold each serving table's writes into one, and print the folders that can then go."""
-    for folder in ServingStore(spark, tables).compact():
+def compact(spark: SparkSession, root: str, store: str = "tables") -> None:
+    """Fold the many writes of a job into one, and print the folders that can then go."""
+    for folder in STORES[store](spark, root).compact():
         print(folder)
 
 
-def archive(spark: SparkSession, log: Log, output: str, quarantine: str) -> None:
+def archive(spark: SparkSession, log: str, output: str, quarantine: str) -> None:
     """Decode the whole log into a new archive of typed records."""
-    archive_messages(log.read(spark), output, quarantine)
+    archive_messages(open_log(log).read(spark), output, quarantine)
 
 
-def replay_archive(spark: SparkSession, data: str, log: Log) -> None:
+def replay_archive(spark: SparkSession, data: str, log: str) -> None:
     """Publish the archive to a fresh log."""
-    replay(load_archive(spark, data), log)
+    replay(load_archive(spark, data), open_log(log))
 
 
 def derive_activity(spark: SparkSession, data: str, output: str, day: date | None = None) -> None:
@@ -142,9 +154,9 @@ def past_reports(
     backfill_reports(_activity(spark, activity, layout), output, day)
 
 
-def hourly_counts(spark: SparkSession, log: Log, output: str) -> None:
+def hourly_counts(spark: SparkSession, log: str, output: str) -> None:
     """Add the log's new messages to the hourly counts per country."""
-    HourlyCounts(spark, output).refresh(log.read(spark))
+    HourlyCounts(spark, output).refresh(open_log(log).read(spark))
 
 
 def live_report(
@@ -168,7 +180,7 @@ def bursts(
 
 def announce(
     spark: SparkSession,
-    log: Log,
+    log: str,
     tables: str,
     data: str,
     output: str,
@@ -177,21 +189,23 @@ def announce(
 ) -> None:
     """Announce each event that the serving tables do not know yet."""
     known = ServingStore(spark, tables).table(EVENTS_BY_ID).read()
-    announce_new_events(log, known, load(spark, data, "country_names"), output, checkpoint, every)
+    countries = load(spark, data, "country_names")
+    first_seen.announce_new_events(open_log(log), known, countries, output, checkpoint, every)
 
 
 def clean_log(
-    spark: SparkSession, log: Log, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, log: str, output: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Copy the log without resent RSVPs."""
-    drop_resends(spark, log, output, checkpoint, every)
+    first_seen.drop_resends(spark, open_log(log), output, checkpoint, every)
 
 
 def headcounts(
-    spark: SparkSession, log: Log, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, log: str, output: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Keep a headcount per event current from the log."""
-    track_headcounts(readable_facts(log.stream(spark), *HEADCOUNT_FACTS), output, checkpoint, every)
+    answers = readable_facts(open_log(log).stream(spark), *HEADCOUNT_FACTS)
+    track_headcounts(answers, output, checkpoint, every)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -244,9 +258,10 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "UTC day as YYYY-MM-DD"},
     "every": {"help": "keep running with this interval, such as '1 minute' (default: run once)"},
     "feed": {"help": "folder in which the feed lands as files of JSON lines"},
+    "files_per_batch": {"type": int, "help": "work off a backlog in batches of so many files"},
     "header": {"action": "store_true", "help": "the CSV files start with a header line"},
     "layout": {"choices": ("csv", "csv-with-header", "days"), "help": "how activity is stored"},
-    "log": {"type": open_log, "help": "folder of the log, or kafka://host:port/topic"},
+    "log": {"help": "folder of the log, or kafka://host:port/topic?connector.option=value"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "numbered": {"action": "store_true", "help": "the feed is Parquet with numbered lines"},
     "output": {"help": "folder to write to"},
@@ -255,6 +270,7 @@ OPTIONS = {
     "root": {"help": "folder below which the job's outputs lie"},
     "route": {"choices": ROUTES, "help": "the lookup to answer"},
     "start": {"type": _start, "help": "earliest, latest or a time; matters on the first run only"},
+    "store": {"choices": STORES, "help": "what lies below the root (default: the serving tables)"},
     "tables": {"help": "folder of the serving tables"},
 }
 
@@ -293,8 +309,8 @@ def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
-def _feed(path: str, numbered: bool) -> Feed:
-    return NumberedFeed(path) if numbered else TextFeed(path)
+def _feed(path: str, numbered: bool, files_per_batch: int | None = None) -> Feed:
+    return (NumberedFeed if numbered else TextFeed)(path, files_per_batch)
 
 
 def _activity(spark: SparkSession, path: str, layout: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import top_by_key
-from turnout.operators.skew import skew_safe_join, spread
+from turnout.operators.skew import HotKeys, skew_safe_join, spread
 from turnout.sources.scratch import materialize
 
 # Keys combine this many items, or the whole overlap where that can be smaller. Sets longer than
@@ -144,7 +144,9 @@ def _meet_shortest(entries: DataFrame, threshold: Fraction, needed: int, crowd:
     shortest = shortest.select("key", "place", F.struct(*_ENTRY).alias("other"))
     place, has_more = F.col("place"), F.col("room") > F.col("depth")
     promising = ((place <= needed) | has_more) & _may_match(F.col("other"), threshold)
-    met = skew_safe_join(entries, shortest, ["key"]).withColumn("crowded", place > crowd)
+    # The planner sizes entries like the far fewer sets behind them, and might broadcast a side.
+    met = HotKeys.of(entries, ["key"]).join(entries, shortest, hint="merge")
+    met = met.withColumn("crowded", place > crowd)
     return met.where(F.when(F.col("crowded"), has_more).otherwise(promising)).drop("place")
 
 

@@ -46,6 +46,11 @@ class HourlyCounts:
         """The counts of all finished runs."""
         return self.counts.read(self.offsets.version())
 
+    def compact(self) -> list[str]:
+        """Fold the finished runs into one; return the folders that are needed no more."""
+        version = self.offsets.version()
+        return self.counts.compact(version) + self.offsets.compact(version)
+
     def refresh(self, messages: DataFrame) -> None:
         """Load the messages beyond the stored offsets.
 

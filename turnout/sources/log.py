@@ -4,9 +4,11 @@ A reader starts at ``"earliest"``, at ``"latest"``, or where the log stood at a
 choice only matters on its first start; after that its checkpoint decides.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,11 +83,13 @@ class FileLog:
 class KafkaLog:
     """A Kafka topic of unkeyed UTF-8 messages. Needs Spark's Kafka connector on the class path.
 
-    The broker assigns positions, and Spark's Kafka sink delivers at least once.
+    The broker assigns positions, and Spark's Kafka sink delivers at least once. ``options`` go to
+    the connector as they are, for example to set up security or to limit a batch.
     """
 
     servers: str
     topic: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -111,7 +115,7 @@ class KafkaLog:
 
     def read_options(self, start: Start) -> dict[str, str]:
         """Connector options for a reader that first starts at ``start``."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, **self.options}
         if isinstance(start, str):
             return options | {"startingOffsets": start}
         return options | {
@@ -121,20 +125,23 @@ class KafkaLog:
 
     def write_options(self) -> dict[str, str]:
         """Connector options for a writer."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
 
 
 Log = FileLog | KafkaLog
 
 
 def open_log(location: str, files_per_batch: int | None = None) -> Log:
-    """The log at a folder, or at ``kafka://host:port,host:port/topic``."""
+    """The log at a folder, or at ``kafka://host:port,host:port/topic?option=value``."""
     if not location.startswith("kafka://"):
         return FileLog(location, files_per_batch)
-    servers, _, topic = location.removeprefix("kafka://").partition("/")
-    if not servers or not topic:
-        raise ValueError(f"expected kafka://host:port/topic, got {location!r}")
-    return KafkaLog(servers, topic)
+    address = urlsplit(location)
+    topic = address.path.strip("/")
+    if not address.netloc or not topic:
+        raise ValueError(f"expected kafka://host:port/topic, got {location.partition('?')[0]!r}")
+    if files_per_batch:
+        raise ValueError("a topic has no files; limit its batches with ?maxOffsetsPerTrigger=")
+    return KafkaLog(address.netloc, topic, dict(parse_qsl(address.query)))
 
 
 def last_offsets(messages: DataFrame) -> DataFrame:

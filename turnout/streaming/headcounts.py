@@ -55,6 +55,11 @@ class Headcounts:
         """The totals of all finished batches."""
         return self.totals.read(self.answers.version())
 
+    def compact(self) -> list[str]:
+        """Fold the finished batches into one; return the folders that are needed no more."""
+        version = self.answers.version()
+        return self.totals.compact(version) + self.answers.compact(version)
+
     def apply(self, answers: DataFrame) -> None:
         """Take in a batch of answers of any age, and upsert the events whose totals it moves."""
         version = self.answers.version()
