@@ -1,5 +1,8 @@
 """PageRank over a weighted, directed graph."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from turnout.operators.skew import HotKeys, skew_safe_join
 from turnout.session import is_small
 from turnout.sources.scratch import materialize
 
+# Scores are written down this often, which bounds the plan and what a lost executor can undo.
 _STEPS_PER_CUT = 10
 
 
@@ -26,17 +30,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
         return nodes.withColumn("score", F.lit(0.0))
 
     moves = materialize(_moves(nodes, materialize(edges, "edges"), size, damping), "moves")
-    hot = HotKeys.of(moves, ["node", "is_base"])
+    with_moves = _joiner(moves)
     scores = nodes.sparkSession.range(0, 1, 1, 1).select(
         F.col("id").alias("node"), F.lit(True).alias("is_base"), F.lit(1 / size).alias("score")
     )
     received = F.sum(F.col("score") * F.col("share")).alias("score")
     receiver = F.col("target").alias("node"), F.col("to_base").alias("is_base")
-    # The moves are broadcast or shuffled once and then reused. Hashing a partition's scores spares
-    # a large graph from having its moves sorted again in every step.
-    hint = None if is_small(moves) else "shuffle_hash"
     for step in range(1, steps + 1):
-        scores = hot.join(moves, scores, hint=hint).groupBy(*receiver).agg(received)
+        scores = with_moves(scores).groupBy(*receiver).agg(received)
         if step % _STEPS_PER_CUT == 0 or step == steps:
             scores = materialize(scores, "scores")
 
@@ -45,6 +46,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     return along_edges.select("node", (F.coalesce("score", F.lit(0.0)) + base).alias("score"))
 
 
+def _joiner(moves: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How every step joins its scores to the moves, whose broadcast or shuffle Spark reuses."""
+    sender = ["node", "is_base"]
+    if is_small(moves):
+        return partial(moves.join, on=sender)
+    # Hashing a partition's scores spares the moves from being sorted again in every step.
+    return partial(HotKeys.of(moves, sender).join, moves, hint="shuffle_hash")
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
     """The ``share`` of its score that each node, and the base, passes to each target in a step."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))

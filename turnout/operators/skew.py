@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.session import is_small, shuffle_partitions
+from turnout.session import is_small, planned_bytes, shuffle_partitions
 
 # Splitting a key with fewer rows than this costs more than it saves.
 MIN_HOT_ROWS_SETTING = "spark.turnout.skew.minHotRows"
@@ -19,6 +19,9 @@ _PIECES_PER_PARTITION = 4
 # Key sizes are estimated from a draw that holds about this many rows of the smallest hot key.
 _DRAWN_PER_HOT_KEY = 200
 
+# A table too small to hold a hot key at this many bytes per row is not examined.
+_LEAST_ROW_BYTES = 32
+
 _SALT = "_salt"
 
 
@@ -35,10 +38,10 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Size up the keys of ``rows``. Only a few per shuffle partition can be hot."""
-        if is_small(rows):
-            return cls(keys, {})
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        if planned_bytes(rows) < least_rows * _LEAST_ROW_BYTES:
+            return cls(keys, {})
         least = min(least_rows, _DRAWN_PER_HOT_KEY)
         drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(least / least_rows, seed=0)
 

@@ -22,6 +22,9 @@ class Report(ABC):
     key: str
     figure_type: DataType
 
+    # Whether ``figures`` needs each item's mentions added up into a single tally.
+    needs_totals = True
+
     def counts_row(self) -> Column:
         """Whether an activity row counts at all."""
         return filled("topics")
@@ -93,6 +96,7 @@ class UsGroupsByState(Report):
     hours = 3
     key = "state"
     figure_type = ArrayType(STRING)
+    needs_totals = False
 
     def counts_row(self) -> Column:
         return filled("topics") & (F.col("country") == "us") & filled("group_name")
@@ -101,8 +105,8 @@ class UsGroupsByState(Report):
         return F.array("group_name")
 
     def figure(self) -> Column:
-        # Tallies hold each name once, so the list is no longer than the answer itself.
-        return F.sort_array(F.collect_list("item"))
+        # Tallying has removed the repeats, so a task gathers little more than the answer itself.
+        return F.sort_array(F.collect_set("item"))
 
     def columns(self, figure: Column) -> list[Column]:
         return [list_length(figure).alias("group_count"), flat_list(figure).alias("group_names")]

@@ -40,9 +40,9 @@ def rolling_report(report: Report, activity: DataFrame) -> DataFrame:
     )
     opens_window = F.col("hour_ms") == F.unix_millis("window.start")
     share = F.when(opens_window, F.col("past_its_start")).otherwise(F.col("in_hour"))
-    tallies = (
-        shares.where(share > 0).groupBy("window", "entry_key", "item").agg(F.sum(share).alias("n"))
-    )
+    tallies = shares.withColumn("n", share).where(F.col("n") > 0)
+    if report.needs_totals:
+        tallies = tallies.groupBy("window", "entry_key", "item").agg(F.sum("n").alias("n"))
     result = report.result(tallies, "window")
     return result.select(F.unix_millis("window.end").alias("window_end_ms"), *result.columns[1:])
 

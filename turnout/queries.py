@@ -94,18 +94,20 @@ from turnout.streaming.serving import load_serving_tables, rebuild_serving_table
 QUERIES = {
     query.__name__: query
     for query in (
+        # Ingest: from the raw feed to the log, the archive and activity rows.
         publish_feed_to_log,
         stage_activity_csv,
-        load_serving_tables,
-        rebuild_serving_tables,
         feed_to_reports,
         feed_to_event_lookups,
-        backfill_activity_table,
-        convert_activity_csv,
         decode_log,
         replay_archive_to_log,
         event_facts,
+        backfill_activity_table,
+        convert_activity_csv,
         activity_with_country_names,
+        # Serving tables, in which the first RSVP for a key wins.
+        load_serving_tables,
+        rebuild_serving_tables,
         build_cities_by_country,
         build_events_by_id,
         build_groups_by_city,
@@ -113,62 +115,70 @@ QUERIES = {
         append_if_absent,
         upsert_latest_events,
         rejected_rows,
+        # The five lookups that those tables answer.
         all_countries,
         cities_by_country,
         event_by_id,
         groups_by_city,
         events_by_group,
-        run_reports,
-        backfill_report_documents,
-        refresh_hourly_counts,
-        new_events_by_country,
-        posting_groups_by_state,
-        top_event_topic_by_country,
-        rolling_activity_by_country,
-        rolling_us_groups_by_state,
-        rolling_top_topic_by_country,
+        # The three reports: for one moment, for every hour, live, and over new events.
         activity_by_country,
         us_groups_by_state,
         top_topic_by_country,
+        rolling_activity_by_country,
+        rolling_us_groups_by_state,
+        rolling_top_topic_by_country,
+        stream_activity_by_country,
+        stream_us_groups_by_state,
+        stream_top_topic_by_country,
+        new_events_by_country,
+        posting_groups_by_state,
+        top_event_topic_by_country,
+        # Storing reports ahead of their readers, and reading them back.
+        run_reports,
+        backfill_report_documents,
         read_stored_reports,
         unreadable_report_files,
-        report_coverage_audit,
+        refresh_hourly_counts,
+        # Streams that remember what they have seen.
+        stream_new_events,
+        stream_drop_resent_rsvps,
+        stream_event_headcounts,
+        stream_event_bursts,
+        # Audits of the log, the reports and the lookups.
         log_offset_audit,
         feed_outages,
         approx_ingest_lag,
         record_field_profile,
+        report_coverage_audit,
         serving_table_consistency,
         lookup_miss_rates,
+        lookup_near_misses,
         event_lookup_at_request_time,
         ambiguous_city_names,
-        lookup_near_misses,
         topic_spelling_variants,
-        approx_reach_by_country,
-        approx_rolling_events,
-        approx_heavy_topics,
+        # Analyses of answers, places, topics, groups and venues.
         current_rsvps,
         group_history,
         event_reschedules,
-        group_audience_overlap,
-        group_communities,
-        group_influence,
-        venue_sites,
+        activity_rollup,
+        activity_spikes,
+        member_retention,
+        top_upcoming_events,
         topic_counts,
         trending_topics,
         related_topics,
         frequent_topic_sets,
         similar_groups,
-        activity_rollup,
-        activity_spikes,
-        member_retention,
-        top_upcoming_events,
-        stream_new_events,
-        stream_drop_resent_rsvps,
-        stream_event_headcounts,
-        stream_activity_by_country,
-        stream_us_groups_by_state,
-        stream_top_topic_by_country,
-        stream_event_bursts,
+        group_audience_overlap,
+        group_communities,
+        group_influence,
+        venue_sites,
+        # Estimates from sketches of fixed size.
+        approx_reach_by_country,
+        approx_rolling_events,
+        approx_heavy_topics,
+        # Models learned from the archive.
         predict_declines,
         forecast_event_rsvps,
         forecast_hourly_activity,

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once, so that none leaves the cluster idle.
@@ -34,14 +36,22 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle that adaptive execution will not resize.
 
+    That is the session's setting. Only where it is unset on a single machine, the number of cores
+    takes the place of Spark's default of 200.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    This is the figure that ``explain("cost")`` prints. Reading it runs no job.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, as ``explain("cost")`` prints it. Reading it runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

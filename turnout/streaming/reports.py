@@ -19,7 +19,7 @@ from turnout.plans.reports.definitions import (
     Report,
 )
 from turnout.plans.reports.rolling import rolling_report
-from turnout.session import setting
+from turnout.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from turnout.sources import files
 from turnout.sources.dataset import load_stream
 from turnout.sources.scratch import scratch_dir
@@ -85,8 +85,10 @@ def stream_event_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(closed: DataFrame, output: str, checkpoint: str, every: str | None) -> DataFrame:
-    run_streams({checkpoint: parquet_writer(closed, output)}, every)
-    return closed.sparkSession.read.schema(closed.schema).parquet(output)
+    spark = closed.sparkSession
+    with setting(spark, SHUFFLE_PARTITIONS, str(shuffle_partitions(spark))):
+        run_streams({checkpoint: parquet_writer(closed, output)}, every)
+    return spark.read.schema(closed.schema).parquet(output)
 
 
 def _from_staged(

@@ -12,6 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 logger = logging.getLogger(__name__)
 
+# Without this, a cached batch keeps every shuffle partition and a small one is written as that many
+# tiny files. A query has its own copy of the session, so the caller's is not affected.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
     """Run writers side by side, each under the checkpoint path that is its key.
@@ -42,7 +46,12 @@ def parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def batch_writer(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands over each batch. After a stop, ``handle`` may get the last one again."""
-    return rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        handle(batch)
+
+    return rows.writeStream.foreachBatch(handle_batch)
 
 
 def _report(checkpoint: str, query: StreamingQuery, last_batch: int) -> int:
