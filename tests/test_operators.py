@@ -20,6 +20,7 @@ from turnout.operators.proximity import EARTH_RADIUS_M, proximity_links
 from turnout.operators.sequences import look_back, runs
 from turnout.operators.similarity import similar_sets
 from turnout.operators.skew import HotKeys, skew_safe_join
+from turnout.session import setting
 
 
 @pytest.fixture
@@ -66,6 +67,27 @@ def test_salted_join_equals_plain_join(spark, as_if_large, chance, how):
     assert rows_of(skew_safe_join(rows, other, ["k"], how)) == rows_of(rows.join(other, "k", how))
 
 
+def test_a_salted_join_spreads_even_copies_of_one_row(spark, as_if_large):
+    copies = spark.range(0, 6400, 1, 64).select((F.col("id") * 0).alias("k"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = skew_safe_join(copies, spark.range(3).toDF("k"), ["k"])
+        per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 6400
+    assert max(per_task.values()) < 6400 / 3
+
+
+def test_grouping_gives_hot_and_ordinary_keys_the_same_steps(spark, as_if_large, chance):
+    keys = [7] * 20 + [None] * 10 + list(range(30))
+    rows = frame(spark, [(chance.choice(keys), at % 50) for at in range(300)], "k long, v int")
+
+    def steps(some):
+        return some.distinct().groupBy("k").count()
+
+    hot = HotKeys.of(rows, ["k"])
+    assert all(not part.isEmpty() for part in hot.split(rows))
+    assert rows_of(hot.group(rows, steps)) == rows_of(steps(rows))
+
+
 def test_look_back_carries_values_across_slices(spark, any_size, chance):
     keys = ["hot"] * 10 + [None] * 4 + list("abcdefghij")
     rows = [(chance.choice(keys), at, at if chance.random() < 0.03 else None) for at in range(400)]

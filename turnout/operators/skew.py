@@ -75,13 +75,14 @@ class HotKeys:
     ) -> DataFrame:
         """Join with each hot key of ``rows`` split, and its rows in ``other`` sent to every piece.
 
-        The salt is a hash of the row, so a task that is run again sends rows where it did before.
-        ``hint`` is a join hint for the side of ``other``.
+        The salt is a hash of the row and its input partition. That spreads even copies of one row,
+        and a task that is run again sends rows where it did before. ``hint`` is a join hint for
+        the side of ``other``.
         """
         on = list(self.keys)
         if self:
             pieces = F.coalesce("_pieces", F.lit(1))
-            rows = self._salted(rows, F.pmod(F.hash(*rows.columns), pieces))
+            rows = self._salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
             other = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
             on.append(_SALT)
         return rows.join(other.hint(hint) if hint else other, on, how).drop(_SALT)

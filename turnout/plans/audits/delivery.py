@@ -65,9 +65,8 @@ def find_outages(facts: DataFrame, silence_ms: int = OUTAGE_MS) -> DataFrame:
 
 def hourly_lag(facts: DataFrame) -> DataFrame:
     """Per hour of arrival, how long RSVPs took to reach the log. Quantiles are approximate."""
-    lags = facts.where(F.col("mtime").isNotNull()).select(
-        floor_to(ingest_ms(), HOUR_MS).alias("hour_ms"), (ingest_ms() - F.col("mtime")).alias("lag")
-    )
+    lag = F.try_subtract(ingest_ms(), "mtime").alias("lag")
+    lags = facts.select(floor_to(ingest_ms(), HOUR_MS).alias("hour_ms"), lag).dropna()
     quantiles = F.percentile_approx("lag", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return lags.groupBy("hour_ms").agg(
         F.count("*").alias("n"),
