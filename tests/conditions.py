@@ -1,10 +1,23 @@
-"""Stopping a job at a chosen point."""
+"""Conditions that small, healthy runs never meet: large tables, and a stop halfway."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from turnout.operators.skew import MIN_HOT_ROWS_SETTING
+from turnout.session import setting
+
+
+@contextmanager
+def treating_tables_as_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large tables: nothing is broadcast, and hot keys are split."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, MIN_HOT_ROWS_SETTING, "5"),
+    ):
+        yield
 
 
 @contextmanager

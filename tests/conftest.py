@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.conditions import treating_tables_as_large
 from tests.odd_tables import write_odd_tables
-from turnout.operators.skew import MIN_HOT_ROWS_SETTING
-from turnout.session import setting
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large tables: nothing is broadcast, and hot keys are split."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, MIN_HOT_ROWS_SETTING, "5"),
-    ):
+    """Run a test along the paths meant for large tables."""
+    with treating_tables_as_large(spark):
         yield
 
 

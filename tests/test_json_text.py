@@ -70,6 +70,8 @@ STRAY_VALUES = [
     "NaN",
     '{"a": 1}',
     "[1]",
+    "[Online] Talk",
+    ["line\nbreak", "\N{LINE SEPARATOR}"],
     'say "hi" \\',
     "é\n湖🧶",
     [],
@@ -86,7 +88,8 @@ def texts() -> list[str | None]:
     for _ in range(1500):
         venue = {"venue_id": 5, "lat": 1.25, "lon": -3}
         record = _damage(Rsvp(venue=venue, topics=["A", 'B "b"'], rsvp_id=9).record(), chance)
-        text = json.dumps(record, ensure_ascii=chance.random() < 0.5)
+        escaped, indent = chance.choice([True, False]), chance.choice([None, None, 1])
+        text = json.dumps(record, ensure_ascii=escaped, indent=indent)
         cut = chance.randrange(len(text))
         damaged.append(chance.choice([text] * 6 + [text[:cut], text[:cut] + text[cut + 1 :]]))
     # Half a surrogate pair has no UTF-8 form, so such a text has no one right reading.

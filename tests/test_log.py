@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Rsvp, frame, land, moment, ms
 from tests.compare import rows_of
+from turnout.plans.ingest.archive import decode
 from turnout.schemas import MESSAGE, POSITION
 from turnout.session import setting
 from turnout.sources.feed import TextFeed
@@ -69,6 +70,12 @@ def test_a_text_file_is_numbered_in_order_by_many_tasks(spark, tmp_path):
     assert len(log.read(spark).inputFiles()) > 4
 
 
+def test_landed_lines_can_be_decoded_in_one_batch(spark, tmp_path):
+    # Made up for the test: a record, a keep-alive and a line cut short.
+    (tmp_path / "lines").write_text('{"rsvp_id": 7, "guests": 2}\n\n{"rsvp_id": 8')
+    assert rows_of(decode(TextFeed(str(tmp_path)).read(spark)), "rsvp_id", "guests") == [(7, 2)]
+
+
 def test_a_location_names_a_folder_or_a_topic():
     assert open_log("/data/log") == FileLog("/data/log")
     assert open_log("kafka://one:9092,two:9092/rsvps") == KafkaLog("one:9092,two:9092", "rsvps")

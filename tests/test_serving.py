@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import Rsvp, facts_of, frame, raw_message
 from tests.compare import rows_of
-from tests.faults import stopping_at
+from tests.conditions import stopping_at
 from tests.morning import RSVPS
 from turnout.plans.serving.builds import latest_events_table, merge_by_day, refresh_events
 from turnout.plans.serving.lookups import look_up

@@ -1,27 +1,41 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.conditions import treating_tables_as_large
 from turnout.queries import QUERIES
 from turnout.statements import has_statement, statement
 
-STATED = [name for name in QUERIES if has_statement(name)]
+
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(spark, request):
+    """The sample, or the odd rows as if they were many."""
+    with treating_tables_as_large(spark) if request.param == "odd" else nullcontext():
+        yield request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    _compare(spark, sample, name)
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run side by side, since on so few rows they mostly wait."""
 
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows_of(result)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_as_if_they_were_many(spark, odd, as_if_large, name):
-    _compare(spark, odd, name)
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-def _compare(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    columns, expected = run_sql(statement(name), data_dir)
-    assert result.columns == columns
+@pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
+def test_query_matches_its_statement(data_dir, results, name):
+    columns, rows = results[name].result()
+    expected_columns, expected = run_sql(statement(name), data_dir)
+    assert columns == expected_columns
     assert expected
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)

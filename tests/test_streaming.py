@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import Rsvp, activity_row, frame, land, ms, raw_line, raw_message
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.faults import stopping_at
+from tests.conditions import stopping_at
 from tests.morning import RSVPS, RUN_AT
 from turnout.plans.ingest.facts import flatten
 from turnout.plans.reports.definitions import ACTIVITY_REPORT, TOP_TOPIC_REPORT, US_GROUPS_REPORT

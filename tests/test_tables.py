@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Rsvp, frame, ms, raw_message
 from tests.compare import rows_of
-from tests.faults import stopping_at
+from tests.conditions import stopping_at
 from turnout.plans.reports.hourly_counts import HourlyCounts
 from turnout.schemas import LONG, MESSAGE, STRING, struct_of
 from turnout.sources.tables import InsertOnlyTable, UpsertTable

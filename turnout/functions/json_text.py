@@ -26,6 +26,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# Among texts set between line breaks, one that reads like an object, a list or a boolean.
+_OTHER_TYPE = r"(?s)\n(?:[{\[].*[}\]]|true|false)\n"
+
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object. Never null; decodes no field."""
@@ -51,21 +54,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     of another JSON type, is read again field by field.
     """
     sealed = F.col(name)
-    strings = F.concat_ws("\n", F.lit(""), *_string_fields(_content(sealed), schema))
-    clean = _is_intact(sealed) & ~strings.rlike(r"\n(?:[{\[]|true|false)")
+    strings = F.concat_ws("\n", F.lit(""), *_string_fields(_content(sealed), schema), F.lit(""))
+    clean = _is_intact(sealed) & ~strings.rlike(_OTHER_TYPE)
     field_by_field = _convert(_tag_strings(text), _with_seal(schema))
     parsed = F.when(clean, _content(sealed)).when(is_json_object(text), field_by_field)
     rows = pin_column(rows.withColumn(name, _parse_sealed(text, schema)), name, parsed)
     return rows.withColumn(name, F.col(name).dropFields(_SEAL))
 
 
-def only_delimiting_quotes(text: Column) -> Column:
-    """The same JSON, spelled so that every double quote opens or closes a string."""
-    for character in ("\\", '"'):
-        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
-    return text
-
-
 def pin_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however later steps filter on it.
 
@@ -109,8 +105,12 @@ def _string_fields(value: Column, kind: DataType) -> Iterator[Column]:
 
 
 def _tag_strings(text: Column) -> Column:
-    # After a closing quote the tag is mere white space. Keys are tagged like any other string.
-    return F.replace(only_delimiting_quotes(text), F.lit('"'), F.lit(f'"{STRING_TAG}'))
+    """The same JSON with a tag at the start of every string, keys included."""
+    # Once these two escapes are spelled by number, every quote opens or closes a string.
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    # After a closing quote the tag is mere white space.
+    return F.replace(text, F.lit('"'), F.lit(f'"{STRING_TAG}'))
 
 
 def _convert(source: Column, kind: DataType) -> Column:

@@ -1,6 +1,7 @@
-"""Choosing rows by key. Each task reduces its own rows before anything is shuffled."""
+"""Choosing and combining rows by key. Each task reduces its own rows before a shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def top_by_key(
     return best.withColumn("place", F.col("place").cast("long"))
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

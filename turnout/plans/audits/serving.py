@@ -1,14 +1,13 @@
 """How well the serving tables agree with each other, and how well they serve their callers."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import utc_date
 from turnout.functions.text import filled
-from turnout.operators.keyed import first_by_key
+from turnout.operators.keyed import first_by_key, union_all
 from turnout.operators.sequences import look_back
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts, readable_facts
@@ -39,14 +38,13 @@ def find_disagreements(tables: Mapping[str, DataFrame]) -> DataFrame:
     grouped_ids = group_events.select("event_id").distinct()
     placed = ungrouped.where(filled("country") & filled("city"))
     in_city = group_events.where(filled("city"))
-    return reduce(
-        DataFrame.unionByName,
+    return union_all(
         [
             finding(compared.where(~details.eqNullSafe(F.col("by_id"))), mismatch),
             unlisted(ungrouped, grouped_ids, ["event_id"], "not_in_events_by_group"),
             unlisted(placed, cities, ["country", "city"], "city_not_listed"),
             unlisted(in_city, city_groups, ["city", "group_id"], "group_not_listed"),
-        ],
+        ]
     )
 
 
@@ -63,12 +61,8 @@ def miss_rates(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
         served.append(tables[lookup.table.name].select(F.lit(route), key))
         argument = argument.when(F.col("route") == route, F.col(lookup.argument).cast("string"))
 
-    sizes = (
-        reduce(DataFrame.union, served)
-        .toDF("route", "argument")
-        .groupBy("route", "argument")
-        .agg(F.count("*").alias("size"))
-    )
+    answers = union_all(rows.toDF("route", "argument") for rows in served)
+    sizes = answers.groupBy("route", "argument").agg(F.count("*").alias("size"))
     day = utc_date(F.unix_millis("requested_ts"))
     calls = (
         requests.where(F.col("route").isin(*lookups.ROUTES))
@@ -100,14 +94,13 @@ def replay_event_lookups(requests: DataFrame, stored: DataFrame, messages: DataF
     parsed = readable_facts(messages, "event_id", "event_name").where(filled("event_id"))
     mentions = materialize(parsed.select("event_id", "event_name", *ARRIVAL_ORDER), "event-names")
     calls = lookups.EVENT.calls(requests).withColumnRenamed("requested_ts", "ingest_ts")
-    timeline = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+    timeline = union_all(
         [
             stored.select("event_id", named.alias("stored")),
             first_by_key(mentions, ["event_id"]).select("event_id", named.alias("first")),
             mentions.select("event_id", *ARRIVAL_ORDER, named.alias("latest")),
             calls,
-        ],
+        ]
     )
     # Nulls sort first: the openers have no time, and a message precedes a request of its instant.
     order = ["ingest_ts", "request_id", *POSITION]

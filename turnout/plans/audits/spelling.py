@@ -1,12 +1,12 @@
 """Texts that differ only in case, quotes or white space. Exact matching keeps them apart."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.text import loose_spelling
+from turnout.operators.keyed import union_all
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.serving.lookups import CITIES, EVENT, GROUPS, Lookup
@@ -21,11 +21,10 @@ def near_misses(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     ``requests`` is how often it was sent, ``close_keys`` the number of such keys, and
     ``suggestion`` the one with the largest answer, or the greatest of those.
     """
-    per_route = (
+    return union_all(
         _near_misses_of(lookup, requests, tables[lookup.table.name])
         for lookup in (CITIES, EVENT, GROUPS)
     )
-    return reduce(DataFrame.unionByName, per_route)
 
 
 def spelling_variants(facts: DataFrame) -> DataFrame:

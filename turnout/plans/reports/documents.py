@@ -5,7 +5,7 @@ one-key objects: ``{country: n}``, ``{state: [names]}`` or ``{country: {topic: n
 """
 
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from turnout.defaults import AS_OF, BACKFILL_DAY
 from turnout.functions.clock import DAY_MS, HOUR_MS, ReportWindow, epoch_ms, floor_to, hour_label
 from turnout.functions.text import empty_to_null, list_length
+from turnout.operators.keyed import union_all
 from turnout.plans.reports.definitions import ALL_REPORTS, Report
 from turnout.plans.reports.single import in_window
 from turnout.plans.reports.stored import read_reports, with_parsed_document
@@ -57,7 +58,7 @@ def backfill_reports(activity: DataFrame, output: str, day: date) -> str:
     """Store the documents of every window that ends on ``day``; return the folder replaced."""
     documents = report_documents(activity, range(epoch_ms(day), epoch_ms(day) + DAY_MS, HOUR_MS))
     folder = files.join(output, f"day={day.isoformat()}")
-    write_hourly_documents(reduce(DataFrame.unionByName, documents.values()), folder)
+    write_hourly_documents(union_all(documents.values()), folder)
     return folder
 
 

@@ -13,7 +13,7 @@ from turnout.plans.reports.definitions import (
 from turnout.sources.dataset import load
 
 
-def rolling_report(report: Report, activity: DataFrame) -> DataFrame:
+def rolling_report(report: Report, activity: DataFrame, hours: int | None = None) -> DataFrame:
     """The report for a window that ends at every whole UTC hour, each equal to a single run.
 
     Mentions are tallied by hour first, and only those tallies are copied into the overlapping
@@ -31,7 +31,7 @@ def rolling_report(report: Report, activity: DataFrame) -> DataFrame:
         )
     )
     shares = hourly.withColumn("hour_ms", F.unix_millis("window.start")).select(
-        F.window("window", f"{report.hours} hours", "1 hour"),
+        F.window("window", f"{report.hours if hours is None else hours} hours", "1 hour"),
         "hour_ms",
         "entry_key",
         "item",

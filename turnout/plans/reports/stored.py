@@ -34,13 +34,8 @@ def current_documents(lines: DataFrame) -> DataFrame:
 
 def report_rows(lines: DataFrame) -> DataFrame:
     """One row per figure or name in each file's report. A file without a readable one has none."""
-    return current_documents(lines).select(
-        "file_id",
-        "folder",
-        "parsed.time_start",
-        "parsed.time_end",
-        F.inline(F.flatten("parsed.entries")),
-    )
+    documents = current_documents(lines).select("file_id", "folder", "parsed.*")
+    return documents.select("*", F.inline(F.flatten("entries"))).drop("entries")
 
 
 def unreadable_files(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def merge_by_day(store: ServingStore, spec: TableSpec, candidates: DataFrame) ->
     def merge_days() -> None:
         firsts = first_by_key(accepted, ["day_ms", *spec.keys])
         daily = materialize(firsts, "daily-firsts", partition_by=["day_ms"])
+        # Only the list of days leaves the cluster.
         for (day_ms,) in sorted(daily.select("day_ms").distinct().collect()):
             batch = daily.where(F.col("day_ms") == day_ms).select(*spec.schema.names)
             store.table(spec).insert_absent(batch)

@@ -6,7 +6,8 @@ its key fields; the other tables still take it, and the refusal is recorded.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from turnout import schemas
 from turnout.functions.clock import to_timestamp
-from turnout.functions.text import flat_list
-from turnout.operators.keyed import first_by_key
+from turnout.functions.text import filled, flat_list
+from turnout.operators.keyed import first_by_key, union_all
 from turnout.plans.ingest.facts import parse_facts
 from turnout.schemas import ARRIVAL_ORDER, LONG, POSITION, STRING, struct_of
 from turnout.session import run_together
@@ -45,19 +46,20 @@ class TableSpec:
         """Whether the table has no columns besides its key."""
         return len(self.keys) == len(self.schema)
 
+    def takes(self) -> Column:
+        """Whether the table takes a candidate. Never null."""
+        return reduce(and_, map(self._has, self.keys), F.col("readable"))
+
     def refusal(self) -> Column:
         """Why the table refuses a candidate, or null if it takes it."""
         reason = F.when(~F.col("readable"), "unreadable")
         for key in self.keys:
-            missing = F.col(key).isNull()
-            if self.schema[key].dataType == STRING:
-                missing |= F.col(key) == ""
-            reason = reason.when(missing, f"missing_{key}")
+            reason = reason.when(~self._has(key), f"missing_{key}")
         return reason
 
     def accepted(self, candidates: DataFrame) -> DataFrame:
         """The candidates that the table takes, with ``event_time`` as a timestamp."""
-        taken = candidates.where(self.refusal().isNull())
+        taken = candidates.where(self.takes())
         return taken.withColumn("event_time", to_timestamp(F.col("event_time_ms")))
 
     def first_rows(self, candidates: DataFrame) -> DataFrame:
@@ -67,6 +69,10 @@ class TableSpec:
             return rows.select(*self.schema.names).distinct()
         return first_by_key(rows, self.keys).select(*self.schema.names)
 
+    def _has(self, key: str) -> Column:
+        present = F.col(key).isNotNull()
+        return present & filled(key) if self.schema[key].dataType == STRING else present
+
 
 CITIES_BY_COUNTRY = TableSpec(
     "cities_by_country", schemas.CITY, ("country", "city"), "stored_cities"
@@ -169,13 +175,11 @@ class ServingStore:
 
     def all_rows(self) -> DataFrame:
         """Every row of the four tables under ``table_name``; columns a table lacks are null."""
-        first, *others = (
+        tables = (
             flat_columns(rows).withColumn("table_name", F.lit(name))
             for name, rows in self.read().items()
         )
-        for rows in others:
-            first = first.unionByName(rows, allowMissingColumns=True)
-        return first.select(
+        return union_all(tables).select(
             "table_name", *KEY_FACTS, "event_time_ms", "event_name", "group_name", "topics"
         )
 
@@ -186,7 +190,7 @@ class ServingStore:
 
 
 def _refused(specs: Sequence[TableSpec]) -> Column:
-    return F.coalesce(*(spec.refusal() for spec in specs)).isNotNull()
+    return ~reduce(and_, (spec.takes() for spec in specs))
 
 
 def _contenders(candidates: DataFrame) -> DataFrame:

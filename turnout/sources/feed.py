@@ -1,33 +1,57 @@
 """The raw feed, as a collector lands it in files.
 
-Both kinds of feed stream their lines in the shape of log messages. A line's position follows from
-the feed alone, so no global counter is needed.
+Both kinds of feed give their lines in the shape of log messages, leaving out the empty ones that
+only keep the connection alive. A line's position follows from the feed alone, so no global counter
+is needed.
 """
 
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnout.functions.text import filled
-from turnout.schemas import FEED_LINE, MESSAGE
+from turnout.schemas import FEED_LINE, MESSAGE, STRING, struct_of
 from turnout.sources import files
 
 
 @dataclass(frozen=True)
-class NumberedFeed:
-    """Parquet files of ``line_id``, ``received_ts`` and ``line_text``. The id is the offset."""
+class Feed(ABC):
+    """A folder in which the feed lands."""
 
     path: str
     files_per_batch: int | None = None
 
+    file_format: ClassVar[str]
+    schema: ClassVar[StructType]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines that have landed so far."""
+        return self._messages(spark.read.load(self.path, self.file_format, self.schema))
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Every non-empty line, stamped with the time at which it was received."""
-        reader = spark.readStream.format("parquet").schema(FEED_LINE)
-        lines = files.stream(spark, reader, self.path, self.files_per_batch)
+        """The lines that have landed, and then those that follow."""
+        reader = spark.readStream.format(self.file_format).schema(self.schema)
+        return self._messages(files.stream(spark, reader, self.path, self.files_per_batch))
+
+    @abstractmethod
+    def _messages(self, lines: DataFrame) -> DataFrame:
+        """The non-empty lines, each with its position and time."""
+
+
+class NumberedFeed(Feed):
+    """Parquet files of ``line_id``, ``received_ts`` and ``line_text``. The id is the offset."""
+
+    file_format = "parquet"
+    schema = FEED_LINE
+
+    def _messages(self, lines: DataFrame) -> DataFrame:
         return lines.where(filled("line_text")).select(
             F.lit(0).cast("long").alias("log_partition"),
             F.col("line_id").alias("log_offset"),
@@ -36,31 +60,27 @@ class NumberedFeed:
         )
 
 
-@dataclass(frozen=True)
-class TextFeed:
-    """UTF-8 files with one JSON text per line. Each file is a log partition of its own.
+class TextFeed(Feed):
+    """UTF-8 files with one JSON text per line, stamped with the time at which the file landed.
 
-    A large file is read in blocks by many tasks. A line's offset is the byte at which its block
-    starts plus its number within the block, which is unique and rises through the file.
+    Each file is a log partition of its own, and a large one is read in blocks by many tasks. A
+    line's offset is the byte at which its block starts plus its number within the block, which is
+    unique and rises through the file.
     """
 
-    path: str
-    files_per_batch: int | None = None
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Every non-empty line, stamped with the time at which its file landed."""
+    file_format = "text"
+    schema = struct_of(value=STRING)
 
+    def _messages(self, lines: DataFrame) -> DataFrame:
         # Spark's own row counters are not allowed on streams.
         def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen = Counter()
             for batch in batches:
-                for block, lines in batch.groupby(["log_partition", "log_offset"]):
-                    numbers = range(seen[block], seen[block] + len(lines))
+                for block, rows in batch.groupby(["log_partition", "log_offset"]):
+                    numbers = range(seen[block], seen[block] + len(rows))
                     seen[block] = numbers.stop
-                    yield lines.assign(log_offset=lines["log_offset"] + numbers)
+                    yield rows.assign(log_offset=rows["log_offset"] + numbers)
 
-        reader = spark.readStream.format("text")
-        lines = files.stream(spark, reader, self.path, self.files_per_batch)
         in_blocks = lines.where(filled("value")).select(
             F.xxhash64("_metadata.file_path").alias("log_partition"),
             F.col("_metadata.file_block_start").alias("log_offset"),
@@ -72,6 +92,3 @@ class TextFeed:
         return numbered.withColumns(
             {"ingest_ts": F.timestamp_micros("landed_us"), "value": F.col("line").cast("string")}
         ).select(*MESSAGE.names)
-
-
-Feed = NumberedFeed | TextFeed
