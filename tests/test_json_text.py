@@ -44,6 +44,7 @@ NO_OBJECTS = [
 AWKWARD_OBJECTS = [
     "{}",
     ' \n{ "rsvp_id" : 1 }\r\n',
+    '\t\r\n {"rsvp_id": 1, "guests": "two"}',
     '{"rsvp_id": 1, "rsvp_id": 2}',
     '{"rsvp_id": 1, "rsvp_id": "x"}',
     '{"rsvp_id": "x", "rsvp_id": 3}',

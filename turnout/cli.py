@@ -187,7 +187,7 @@ def announce(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Announce each event that the serving tables do not know yet."""
+    """Announce each event that the serving tables do not know yet. Start it before load-tables."""
     known = ServingStore(spark, tables).table(EVENTS_BY_ID).read()
     countries = load(spark, data, "country_names")
     first_seen.announce_new_events(open_log(log), known, countries, output, checkpoint, every)

@@ -56,7 +56,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     sealed = F.col(name)
     strings = F.concat_ws("\n", F.lit(""), *_string_fields(_content(sealed), schema), F.lit(""))
     clean = _is_intact(sealed) & ~strings.rlike(_OTHER_TYPE)
-    field_by_field = _convert(_tag_strings(text), _with_seal(schema))
+    field_by_field = _convert(_tag_strings(F.ltrim(text, F.lit(" \t\r\n"))), _with_seal(schema))
     parsed = F.when(clean, _content(sealed)).when(is_json_object(text), field_by_field)
     rows = pin_column(rows.withColumn(name, _parse_sealed(text, schema)), name, parsed)
     return rows.withColumn(name, F.col(name).dropFields(_SEAL))

@@ -45,12 +45,14 @@ def read_activity_csv(spark: SparkSession, path: str, header: bool = False) -> D
     return _typed(spark.read.schema(_CSV_FIELDS).options(header=header, **_READING).csv(path))
 
 
-def stream_activity_csv(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read headerless activity CSV as a stream."""
+def stream_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless activity CSV as a stream.
+
+    A batch takes all waiting files. Files that were written together are in no time order, so
+    taking only some would move a watermark past the rows of the others.
+    """
     reader = spark.readStream.format("csv").schema(_CSV_FIELDS).options(**_READING)
-    return _typed(files.stream(spark, reader, path, files_per_batch))
+    return _typed(files.stream(spark, reader, path))
 
 
 def write_activity_days(activity: DataFrame, path: str) -> None:
