@@ -99,6 +99,15 @@ def test_backfills_from_the_archive(run, spark, tmp_path):
     assert len(run("lookup --tables @tables --route events_by_group --argument 2")) == 2
 
 
+def test_reports_over_new_events_name_states_in_full(run, tmp_path):
+    archived = [rsvp.archived() for rsvp in RSVPS]
+    write_tables(tmp_path / "data", rsvps=archived, state_names=[("OR", "Oregon")])
+    run("new-event-reports --data @data --output @reports --as-of 2024-01-01T11:30")
+    (document,) = run("show-report --root @reports --report query2")
+    expected = [{"CA": ["Quiet"]}, {"Oregon": ["Trail Pals"]}, {"unknown": ["Nomads"]}]
+    assert json.loads(document) == DOCUMENTS["query2"] | {"statistics": expected}
+
+
 def test_followers_of_the_log(run, spark, tmp_path):
     land(tmp_path / "log", [rsvp.message() for rsvp in RSVPS], MESSAGE)
     write_tables(tmp_path / "data")

@@ -101,6 +101,11 @@ def test_look_back_carries_values_across_slices(spark, any_size, chance):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_look_back_orders_a_whole_table(spark):
+    found = look_back(spark.range(99, -1, -1), [], ["id"], ["id"])
+    assert rows_of(found) == [(at, at + 1, at - 1 if at else None) for at in range(100)]
+
+
 def test_runs_ignore_copies_and_notice_a_change_back(spark, any_size, chance):
     values = [value for value in chance.choices("ab", k=30) for _ in range(chance.randint(1, 9))]
     starts = [next(run) for _, run in groupby(enumerate(values), key=lambda row: row[1])]

@@ -19,6 +19,7 @@ from turnout.plans.ingest.facts import load_archive, load_facts, readable_facts
 from turnout.plans.reports.definitions import REPORTS
 from turnout.plans.reports.documents import backfill_reports, store_reports
 from turnout.plans.reports.hourly_counts import HourlyCounts
+from turnout.plans.reports.new_events import store_new_event_reports
 from turnout.plans.reports.stored import read_document
 from turnout.plans.serving.lookups import ROUTES, look_up
 from turnout.plans.serving.tables import EVENTS_BY_ID, ServingStore, archive_candidates
@@ -95,6 +96,14 @@ def reports(
     store_reports(_activity(spark, activity, layout), output, as_of or datetime.now(UTC))
 
 
+def new_event_reports(
+    spark: SparkSession, data: str, output: str, as_of: datetime | None = None
+) -> None:
+    """Write the three reports over newly created events, from the archive."""
+    facts, states = load_facts(spark, data), load(spark, data, "state_names")
+    store_new_event_reports(facts, states, output, as_of or datetime.now(UTC))
+
+
 def update(
     spark: SparkSession, feed: str, root: str, as_of: datetime | None = None, numbered: bool = False
 ) -> None:
@@ -222,6 +231,7 @@ COMMANDS = (
     stage,
     load_tables,
     reports,
+    new_event_reports,
     update,
     lookup,
     show_report,
@@ -277,7 +287,7 @@ OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand per command. Parameters without a default are required."""
-    parser = argparse.ArgumentParser(prog="turnout", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="turnout", description="Spark jobs for a feed of RSVPs.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         subcommand = subcommands.add_parser(

@@ -123,8 +123,8 @@ def _fill_up(voted: DataFrame, pairs: DataFrame, groups: DataFrame, places: int)
     # So far down the ranking, enough groups remain even if all the taken ones lie on the way.
     depth = F.col("taken") + places - F.col("filled")
     wanted = short.withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
-    by_size = groups.select("group_id", F.lit(0).alias("all"), (-F.col("members")).alias("fewer"))
-    ranking = look_back(by_size, ["all"], ["fewer", "group_id"]).select("position", "group_id")
+    by_size = groups.select("group_id", (-F.col("members")).alias("fewer"))
+    ranking = look_back(by_size, [], ["fewer", "group_id"]).select("position", "group_id")
     offered = skew_safe_join(wanted, ranking, ["position"])
     excluded = skew_safe_join(taken, short.select("member_id"), ["member_id"], "left_semi")
     allowed = offered.join(excluded, ["member_id", "group_id"], "left_anti")

@@ -33,8 +33,8 @@ def connected_components(
         tasks = math.ceil(edges.count() / edges_per_task)
         if not tasks:
             break
-        targets = _merge_targets(edges.repartition(tasks, "a", "b"), step)
-        merges.append(materialize(targets, "merges"))
+        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges
+        merges.append(materialize(_merge_targets(dealt, step), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     roots = nodes.select("node", F.col("node").alias("target"))

@@ -21,8 +21,11 @@ def look_back(
     as-of join for a union of two tables.
 
     Ordinary keys use a plain window. Hot keys are cut into even slices of consecutive rows; each
-    slice is windowed by itself and then told what the slices before it ended with.
+    slice is windowed by itself and then told what the slices before it ended with. Without
+    ``keys``, the whole table is one hot key.
     """
+    if not keys:
+        return _sliced(rows.withColumn("_whole", F.lit(0)), ["_whole"], order, carry).drop("_whole")
     hot_keys = HotKeys.of(rows, keys)
     ordinary, hot = hot_keys.split(rows)
     result = _windowed(ordinary, keys, order, carry)

@@ -116,10 +116,11 @@ def _audit_blocks(placed: DataFrame) -> DataFrame:
 
 
 def _silences(facts: DataFrame, silence_ms: int) -> DataFrame:
-    # No outage fits inside a slot as long as the threshold, so a slot's first and last arrival tell
-    # all. The number of slots follows the calendar, not the volume, and one task can order them.
+    # No outage fits inside a slot as long as the threshold, so only a slot's first and last arrival
+    # can bound one.
     slots = facts.groupBy(floor_to(ingest_ms(), silence_ms).alias("slot")).agg(
-        F.min(ingest_ms()).alias("end_ms"), F.max(ingest_ms()).alias("last_ms")
+        F.min(ingest_ms()).alias("first_ms"), F.max(ingest_ms()).alias("last_ms")
     )
-    pauses = slots.select(F.lag("last_ms").over(Window.orderBy("slot")).alias("start_ms"), "end_ms")
+    in_order = look_back(slots, [], ["slot"], ["last_ms"])
+    pauses = in_order.select("previous_last_ms", "first_ms").toDF("start_ms", "end_ms")
     return pauses.where(F.col("end_ms") - F.col("start_ms") > silence_ms)

@@ -146,9 +146,9 @@ ALL_REPORTS = (ACTIVITY_REPORT, US_GROUPS_REPORT, TOP_TOPIC_REPORT)
 REPORTS = {report.folder: report for report in ALL_REPORTS}
 
 
-def tally(mentions: DataFrame) -> DataFrame:
-    """The number ``n`` of mentions per ``entry_key`` and ``item``."""
-    return mentions.groupBy("entry_key", "item").agg(F.count("*").alias("n"))
+def tally(mentions: DataFrame, *by: str) -> DataFrame:
+    """The number ``n`` of mentions per ``entry_key``, ``item`` and value of ``by``."""
+    return mentions.groupBy(*by, "entry_key", "item").agg(F.count("*").alias("n"))
 
 
 def _pair(item: Column, n: Column) -> Column:

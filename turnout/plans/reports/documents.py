@@ -7,11 +7,11 @@ one-key objects: ``{country: n}``, ``{state: [names]}`` or ``{country: {topic: n
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.defaults import AS_OF, BACKFILL_DAY
-from turnout.functions.clock import DAY_MS, HOUR_MS, ReportWindow, epoch_ms, floor_to, hour_label
+from turnout.functions.clock import HOUR_MS, ReportWindow, epoch_ms, floor_to, hour_label
 from turnout.functions.text import empty_to_null, list_length
 from turnout.operators.keyed import union_all
 from turnout.plans.reports.definitions import ALL_REPORTS, Report
@@ -28,25 +28,36 @@ from turnout.sources.scratch import materialize, scratch_dir
 UNKNOWN_KEY = "unknown"
 
 
-def report_documents(activity: DataFrame, ends_ms: range) -> dict[str, DataFrame]:
+def report_documents(tallies: DataFrame, ends_ms: range) -> dict[str, DataFrame]:
     """Per report folder, one ``document`` for each of the consecutive hours in ``ends_ms``.
 
-    The activity is scanned once for all reports and hours. An empty window has an empty list.
+    ``tallies`` has ``n`` mentions per ``report``, ``window_end_ms``, ``entry_key`` and ``item``,
+    and is computed once for all documents. A window without any has an empty list.
     """
-    tallies = materialize(_window_tallies(activity, ends_ms), "report-tallies")
+    tallies = materialize(tallies, "report-tallies")
     return {report.folder: _documents(report, tallies, ends_ms) for report in ALL_REPORTS}
 
 
-def store_reports(activity: DataFrame, output: str, as_of: datetime) -> None:
-    """Write the three reports for ``as_of`` below ``output``, replacing those of earlier runs."""
-    end_ms = ReportWindow.before(as_of, 1).end_ms
-    documents = report_documents(activity, range(end_ms, end_ms + HOUR_MS, HOUR_MS))
+def document_key(key: Column | str) -> Column:
+    """A country or state as the ``entry_key`` of a document."""
+    return F.coalesce(empty_to_null(key), F.lit(UNKNOWN_KEY)).alias("entry_key")
+
+
+def store_documents(tallies: DataFrame, output: str, end_ms: int) -> None:
+    """Write one document per report below ``output``, replacing those of earlier runs."""
+    documents = report_documents(tallies, _hours_from(end_ms, 1))
     run_together(
-        activity.sparkSession,
+        tallies.sparkSession,
         [partial(write_report, rows, files.join(output, name)) for name, rows in documents.items()],
     )
 
 
+def store_reports(activity: DataFrame, output: str, as_of: datetime) -> None:
+    """Store the three reports for ``as_of``, from a single scan of the activity."""
+    end_ms = ReportWindow.before(as_of, 1).end_ms
+    store_documents(_window_tallies(activity, _hours_from(end_ms, 1)), output, end_ms)
+
+
 def run_report_job(
     spark: SparkSession, activity_csv: str, output: str, as_of: datetime, header: bool = False
 ) -> None:
@@ -56,7 +67,8 @@ def run_report_job(
 
 def backfill_reports(activity: DataFrame, output: str, day: date) -> str:
     """Store the documents of every window that ends on ``day``; return the folder replaced."""
-    documents = report_documents(activity, range(epoch_ms(day), epoch_ms(day) + DAY_MS, HOUR_MS))
+    ends_ms = _hours_from(epoch_ms(day), 24)
+    documents = report_documents(_window_tallies(activity, ends_ms), ends_ms)
     folder = files.join(output, f"day={day.isoformat()}")
     write_hourly_documents(union_all(documents.values()), folder)
     return folder
@@ -94,6 +106,10 @@ def backfill_report_documents(
     )
 
 
+def _hours_from(first_ms: int, count: int) -> range:
+    return range(first_ms, first_ms + count * HOUR_MS, HOUR_MS)
+
+
 def _window_tallies(activity: DataFrame, ends_ms: range) -> DataFrame:
     """Mentions per report, window, key and item.
 
@@ -105,7 +121,7 @@ def _window_tallies(activity: DataFrame, ends_ms: range) -> DataFrame:
         F.struct(
             F.lit(report.folder).alias("report"),
             F.lit(report.hours * HOUR_MS).alias("length_ms"),
-            F.coalesce(empty_to_null(report.key), F.lit(UNKNOWN_KEY)).alias("entry_key"),
+            document_key(report.key),
             F.when(report.counts_row(), report.items()).alias("items"),
         )
         for report in ALL_REPORTS

@@ -6,22 +6,31 @@ history arrives. Unlike the RSVP reports, these keep names whole and include the
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.defaults import AS_OF
 from turnout.functions.clock import ReportWindow, instant
 from turnout.functions.text import filled
-from turnout.operators.keyed import first_by_key
+from turnout.operators.keyed import first_by_key, union_all
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.ingest.places import with_state_name
-from turnout.plans.reports.definitions import TOP_TOPIC_REPORT, US_GROUPS_REPORT, tally
+from turnout.plans.reports.definitions import (
+    ACTIVITY_REPORT,
+    TOP_TOPIC_REPORT,
+    US_GROUPS_REPORT,
+    Report,
+    tally,
+)
+from turnout.plans.reports.documents import document_key, store_documents
+from turnout.plans.reports.stored import read_reports
 from turnout.schemas import ARRIVAL_ORDER
 from turnout.sources.dataset import load
+from turnout.sources.scratch import materialize, scratch_dir
 
 
 def created_in(facts: DataFrame, window: ReportWindow, *columns: str) -> DataFrame:
-    """The ``columns`` of the first RSVP of each event that was first seen in the window.
+    """The ``ingest_ts`` and ``columns`` of the first RSVP of each event first seen in the window.
 
     Details are read for the window alone. Earlier history only has to supply its event ids.
     """
@@ -30,7 +39,7 @@ def created_in(facts: DataFrame, window: ReportWindow, *columns: str) -> DataFra
     inside = events.where((arrived >= start) & (arrived < end))
     firsts = first_by_key(inside.select("event_id", *ARRIVAL_ORDER, *columns), ["event_id"])
     known = events.where(arrived < start).select("event_id").distinct()
-    return firsts.join(known, "event_id", "left_anti").select(*columns)
+    return firsts.join(known, "event_id", "left_anti").select("ingest_ts", *columns)
 
 
 def count_new_events(facts: DataFrame, window: ReportWindow) -> DataFrame:
@@ -56,6 +65,44 @@ def top_new_event_topics(facts: DataFrame, window: ReportWindow) -> DataFrame:
     return TOP_TOPIC_REPORT.result(tally(mentions.where(F.col("item").isNotNull())))
 
 
+def store_new_event_reports(
+    facts: DataFrame, states: DataFrame, output: str, as_of: datetime
+) -> None:
+    """Store the three reports over new events as documents, from one pass over the history.
+
+    A state goes by its full name, or by its code if it has none.
+    """
+    window = ReportWindow.before(as_of, ACTIVITY_REPORT.hours)
+    events = created_in(facts, window, "country", "state", "group_name", "group_topics")
+    events = materialize(with_state_name(events, states), "new-events")
+
+    def mentions(report: Report, key: Column, item: Column, wanted: Column) -> DataFrame:
+        since = instant(ReportWindow.before(as_of, report.hours).start_ms)
+        return events.where(wanted & (F.col("ingest_ts") >= since)).select(
+            F.lit(report.folder).alias("report"), document_key(key), item.alias("item")
+        )
+
+    country, name, always = F.col("country"), F.col("group_name"), F.lit(True)
+    state, topic = F.coalesce("state_name", "state"), F.explode(F.array_compact("group_topics"))
+    all_mentions = union_all(
+        [
+            mentions(ACTIVITY_REPORT, country, F.lit(None).cast("string"), always),
+            mentions(US_GROUPS_REPORT, state, name, (country == "us") & name.isNotNull()),
+            mentions(TOP_TOPIC_REPORT, country, topic, always),
+        ]
+    )
+    tallies = tally(all_mentions, "report").withColumn("window_end_ms", F.lit(window.end_ms))
+    store_documents(tallies, output, window.end_ms)
+
+
+def run_new_event_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store the reports over new events, and return the stored documents as rows."""
+    output = scratch_dir(spark, "new-event-reports")
+    facts, states = load_facts(spark, data_dir), load(spark, data_dir, "state_names")
+    store_new_event_reports(facts, states, output, as_of)
+    return read_reports(spark, output)
+
+
 def new_events_by_country(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hours: int = 6
 ) -> DataFrame:

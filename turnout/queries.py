@@ -50,6 +50,7 @@ from turnout.plans.reports.hourly_counts import refresh_hourly_counts
 from turnout.plans.reports.new_events import (
     new_events_by_country,
     posting_groups_by_state,
+    run_new_event_reports,
     top_event_topic_by_country,
 )
 from turnout.plans.reports.rolling import (
@@ -136,6 +137,7 @@ QUERIES = {
         top_event_topic_by_country,
         # Storing reports ahead of their readers, and reading them back.
         run_reports,
+        run_new_event_reports,
         backfill_report_documents,
         read_stored_reports,
         unreadable_report_files,
