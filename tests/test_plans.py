@@ -15,6 +15,7 @@ from turnout.queries import QUERIES
 from turnout.sources.activity import read_activity_days
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize
+from turnout.sources.tables import UpsertTable
 
 
 @pytest.fixture
@@ -84,6 +85,12 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(
     assert all("_pieces" in sent for sent in re.findall(r"\) BroadcastExchange\n(.*)", plan))
 
 
+def test_a_table_without_writes_costs_no_join(spark, tmp_path, plan_of):
+    batch = spark.range(5)
+    stored = UpsertTable(spark, str(tmp_path), batch.schema, ["id"]).read_matching(batch)
+    assert "Join" not in plan_of(batch.join(stored, "id", "left"))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (written,) = materialize(spark.range(0, 1, 1, 1), "probe").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in written

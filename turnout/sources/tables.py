@@ -84,7 +84,7 @@ class KeyedTable:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*columns).limit(0)
+            return self.spark.range(1).select(*columns).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
 
     def _store(self, rows: DataFrame, write: _Write) -> None:
@@ -133,7 +133,7 @@ class UpsertTable(KeyedTable):
 
     def _resolve(self, writes: list[_Write], batch: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if batch is None else matching(rows, batch, self.keys)
+            return rows if batch is None or not writes else matching(rows, batch, self.keys)
 
         base = wanted(self._scan(writes[:1]))
         if len(writes) <= 1:
