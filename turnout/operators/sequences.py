@@ -46,8 +46,8 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     firsts = summaries.select(*keys, "first.*", F.lit(1).cast("long").alias("position"))
 
     varying_keys = materialize(summaries.where("varies").select(*keys), "varying-keys")
-    varying = materialize(skew_safe_join(rows, varying_keys, keys, "left_semi"), "varying-rows")
-    compared = look_back(varying, keys, order, [value])
+    varying = skew_safe_join(rows, varying_keys, keys, "left_semi").distinct()
+    compared = look_back(materialize(varying, "varying-rows"), keys, order, [value])
     changes = compared.where(F.col(value) != F.col(f"previous_{value}")).drop("position")
     numbered = look_back(materialize(changes, "changes"), keys, order)
     later = numbered.withColumn("position", F.col("position") + 1)
