@@ -11,7 +11,7 @@ def join(root: str, *parts: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -33,7 +33,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders directly below ``root`` whose writes ran to their end."""
-    file_system, markers = _resolve(spark, join(root, "*", "_SUCCESS"))
+    file_system, markers = resolve(spark, join(root, "*", "_SUCCESS"))
     found = file_system.globStatus(markers) or []
     return [found[i].getPath().getParent().getName() for i in range(len(found))]
 
@@ -47,7 +47,7 @@ def stream(
     """
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.isFile(location):
         return reader.load(str(path))
     # The file source takes a single file only in the form of a pattern.
@@ -55,6 +55,7 @@ def stream(
     return reader.load(f"{folder}{slash}{{{name}}}")
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

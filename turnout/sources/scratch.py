@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return files.join(_shared_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch path, whose content is removed at the end of the block."""
+    path = scratch_dir(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = files.resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to scratch storage and read them back.
 
@@ -42,11 +55,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return files.join(configured, f"turnout-{context.applicationId}")
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="turnout-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return files.join(shared, f"turnout-{context.applicationId}")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="turnout-")).as_uri()
