@@ -33,7 +33,7 @@ def connected_components(
         tasks = math.ceil(edges.count() / edges_per_task)
         if not tasks:
             break
-        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges
+        dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         merges.append(materialize(_merge_targets(dealt, step), "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
