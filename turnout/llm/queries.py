@@ -7,10 +7,16 @@ two runs or two builds of a corpus can be compared without keeping either.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.llm.chat import rotate_perspectives
 from turnout.llm.corpus import load_table
+from turnout.llm.decontamination import find_leaks, split_items
+from turnout.llm.jaccard_join import near_duplicate_components
 from turnout.llm.line_dedup import dedup_lines
 from turnout.llm.packing import pack_documents
+from turnout.llm.quality import assess_quality
 from turnout.llm.secret_scan import SHAPES, scan_secrets
+from turnout.llm.shingle_sets import Similarity
+from turnout.llm.substring_dedup import remove_repeats
 from turnout.llm.token_files import read_token_files, write_token_files
 from turnout.llm.tokens import tokenizer_file
 from turnout.sources.scratch import scratch_dir
@@ -47,6 +53,41 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes cutoffs certified for its language."""
+    docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return assess_quality(docs, labels).report
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses in repeats of 200 bytes, and the checksum of what is left."""
+    zero = F.lit(0).cast("long")
+    return remove_repeats(load_table(spark, data_dir, "documents"), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", zero, lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where a link is 90 % of three-word shingles in common."""
+    docs = load_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, Similarity(words=3, percent=90))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as each of its participants sees it, with the spans to learn from."""
+    return rotate_perspectives(load_table(spark, data_dir, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    items = split_items(load_table(spark, data_dir, "benchmark"))
+    return find_leaks(load_table(spark, data_dir, "documents"), items)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document as it is read back from them."""
     docs, path = load_table(spark, data_dir, "documents"), scratch_dir(spark, "token-files")
