@@ -39,6 +39,16 @@ def test_awkward_texts_get_the_ids_of_the_library(monkeypatch, vocabulary, remem
         assert encoded(encoder, texts) == [[*library_ids(text, vocabulary), 7] for text in texts]
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_the_library_is_asked_about_each_word_once(monkeypatch, vocabulary):
+    encoder, asked = Encoder(Path(tokenizer_file(vocabulary)).read_text(), 7), []
+    ask = encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda new: asked.extend(new.tolist()) or ask(new))
+    for _ in range(2):
+        encoded(encoder, ["tea, café, café, café"])
+    assert asked == [b"tea", b",", " café".encode()]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(VOCABULARIES[0])).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -136,7 +136,7 @@ class Encoder:
 def _treats_words_independently(definition: dict) -> bool:
     def steps_of(stage: str) -> list[dict]:
         step = definition.get(stage)
-        return step.get(f"{stage}s", [step]) if step else []
+        return step.get("normalizers", step.get("pretokenizers", [step])) if step else []
 
     def is_among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(name) == value for name, value in form.items()) for form in known)
