@@ -99,6 +99,16 @@ def test_event_forecast(spark, data_dir, learnable):
         assert error(found.predicted) < min(error(found.previous_day), error(best_constant))
 
 
+def test_the_event_forecast_learns_from_days_long_past(spark):
+    # Only the old events show that a first RSVP is followed by four more on the next day.
+    rsvps = [Rsvp("2023-12-31 12:00", "new", event_time=ms("23:00"))]
+    for event in "abc":
+        times = ["2023-12-10 12:00", *["2023-12-11 12:00"] * 4]
+        rsvps += [Rsvp(at, event, event_time=ms("2023-12-11 23:00")) for at in times]
+    found = event_forecast(facts_of(spark, rsvps), FORECAST_CUTOFF)
+    assert found.where("event_id = 'new'").first().predicted == pytest.approx(4, abs=0.1)
+
+
 def test_hourly_forecast(spark, data_dir, learnable):
     facts = _messages(data_dir)
     counts = Counter((fact.country, fact.ingest_ms // HOUR_MS * HOUR_MS) for fact in facts)
@@ -151,6 +161,33 @@ def test_recommendations(spark, data_dir, learnable):
         assert hits > 2 * by_popularity
 
 
+def test_recommendations_equal_scoring_every_group_for_every_member(spark, data_dir):
+    facts = sorted(_messages(data_dir), key=lambda f: (f.ingest_ts, f.log_partition, f.log_offset))
+    joined, topics = defaultdict(set), _topics(data_dir)
+    for fact in facts:
+        if fact.response == "yes" and None not in (fact.member_id, fact.group_id):
+            joined[fact.member_id].add(fact.group_id)
+    sizes = Counter(group for groups in joined.values() for group in groups)
+    city = {fact.group_id: fact.city for fact in facts}
+    niches, totals = {}, Counter()
+    for group in sizes:
+        own = topics.get(group, ())
+        niches[group] = {(city[group], topic): math.ceil(3 / len(own) * 1e6) for topic in own}
+        niches[group][city[group], None] = 10**6
+        totals.update(dict.fromkeys(niches[group], sizes[group]))
+
+    expected = []
+    for member, groups in joined.items():
+        interest = sum((Counter(niches[group]) for group in groups), Counter())
+        scores = {
+            group: max(interest[n] / 1e6 * (sizes[group] / totals[n]) for n in niches[group])
+            for group in sizes.keys() - groups
+        }
+        best = sorted(scores, key=lambda group: (-scores[group], -sizes[group], group))[:5]
+        expected += [(member, place, group, scores[group]) for place, group in enumerate(best, 1)]
+    assert_same_rows(rows_of(recommend(load_facts(spark, data_dir))), expected)
+
+
 def test_recommendations_run_out_only_with_the_groups(spark, any_size):
     joined = {1: range(7), 2: range(4), 3: [6]}
     rsvps = [
@@ -218,6 +255,16 @@ def test_topic_suggestions(spark, data_dir, learnable):
         assert sum(hit is True for *_, hit in found) > max(by_constant.values())
 
 
+def test_a_topic_that_no_single_word_favours_can_win_by_all_of_them(spark):
+    words = ["ash", "birch", "cedar", "elm", "fir"]
+    rsvps = [Rsvp(group_id=1000, group_name=" ".join(words), event_name=None, topics=None)]
+    for at, word in enumerate(words):
+        own = [f"t{at}x{number}" for number in range(8)]
+        for group_id, topics in ((10 * at + 1, own), (10 * at + 2, [*own, "Trees"])):
+            rsvps.append(Rsvp(group_id=group_id, group_name=word, event_name=None, topics=topics))
+    assert rows_of(suggest_topics(facts_of(spark, rsvps)), "topic") == [("Trees",)]
+
+
 def test_suggestions_do_not_see_held_out_topics(spark, sample):
     facts = load_facts(spark, sample)
     disguised = F.transform("group_topics", lambda name: F.reverse(name))

@@ -31,7 +31,6 @@ FOLDS = 5
 GRID_STEP = 0.125
 
 _FEATURES = ["member_id_odds", "group_id_odds", "log_lead", "no_start_time"]
-_LONGEST_LEAD_HOURS = 2_000.0
 _LEAST_PROBABILITY = 1e-4
 
 
@@ -63,7 +62,7 @@ def _answers(facts: DataFrame, cutoff: datetime) -> DataFrame:
         *PRIOR_ANSWERS,
         (F.col("response") == "no").alias("declined"),
         (F.col("ingest_ts") < instant(epoch_ms(cutoff))).alias("known"),
-        F.log1p(clamp(lead, 0.0, _LONGEST_LEAD_HOURS)).alias("log_lead"),
+        F.log1p(F.greatest(lead, F.lit(0.0))).alias("log_lead"),
         lead.isNull().cast("double").alias("no_start_time"),
         # Resent and changed answers to one event fall into the same fold.
         F.pmod(F.xxhash64("member_id", "event_id"), F.lit(FOLDS)).cast("int").alias("fold"),

@@ -17,12 +17,6 @@ from turnout.plans.insights.volume import hourly_messages
 from turnout.schemas import POSITION
 from turnout.sources.scratch import materialize
 
-# The event model practises on this many earlier days, each seen from its own start.
-TRAINING_DAYS = 2
-
-# No forecast exceeds this multiple of the event's RSVPs so far, or an outlier could run away.
-MOST_GROWTH = 10.0
-
 # How much an hour borrows from its neighbours, by distance in hours.
 SMOOTHING = {-2: 0.25, -1: 0.6, 0: 1.0, 1: 0.6, 2: 0.25}
 
@@ -34,7 +28,7 @@ def event_forecast(facts: DataFrame, cutoff: datetime) -> DataFrame:
     """For each event known at ``cutoff``: its RSVPs in the days around it, and the forecast.
 
     A linear regression on the log scale learns how an event's recent pace carries over, depending
-    on whether the event is over, about to start or far off.
+    on whether the event is over, about to start or far off. It learns from every earlier day.
     """
     views = materialize(_event_views(facts, epoch_ms(cutoff)), "event-views")
     views = views.withColumns({"features": _event_features(), "label": F.log1p("actual")})
@@ -44,7 +38,7 @@ def event_forecast(facts: DataFrame, cutoff: datetime) -> DataFrame:
         asked = asked.withColumn("prediction", F.lit(lowest or 0.0))
     else:
         asked = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(asked)
-    predicted = clamp(F.expm1("prediction"), 0.0, MOST_GROWTH * F.col("total"))
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return asked.select("event_id", "previous_day", "actual", predicted.alias("predicted"))
 
 
@@ -106,31 +100,46 @@ def forecast_hourly_activity(
 
 
 def _event_views(facts: DataFrame, cutoff_ms: int) -> DataFrame:
-    """Each event as it looked ``days_back`` days before the cutoff, and its next day's RSVPs."""
+    """Each event as it looked ``days_back`` days before the cutoff, and its next day's RSVPs.
+
+    There is a view for every day since the event's first RSVP, all made from its daily counts.
+    """
     rows = facts.where(filled("event_id")).select(
         *POSITION, "event_id", "event_time_ms", ingest_ms().alias("at")
     )
 
-    def view(days_back: int) -> Column:
-        now = cutoff_ms - days_back * DAY_MS
-        age = now - F.col("at")
-        known = age > 0
-        start = F.max(F.when(known, F.col("event_time_ms"))).cast("double")
-        return F.struct(
-            F.lit(days_back).alias("days_back"),
-            F.count_if(known).alias("total"),
-            F.count_if(known & (age <= DAY_MS)).alias("previous_day"),
-            F.count_if((age > DAY_MS) & (age <= 2 * DAY_MS)).alias("day_before"),
-            F.count_if(~known & (age > -DAY_MS)).alias("actual"),
-            ((now - F.min("at")) / DAY_MS).alias("age_days"),
-            ((start - now) / HOUR_MS).alias("lead_hours"),
+    def by_day(some: DataFrame) -> DataFrame:
+        # The day after the cutoff is 0, and the one before it is 1.
+        back = (-F.floor((F.col("at") - cutoff_ms) / DAY_MS)).alias("back")
+        daily = (
+            some.distinct()
+            .groupBy("event_id", back)
+            .agg(F.count("*").alias("n"), F.max("event_time_ms").alias("start"), F.min("at").alias("at"))
         )
-
-    views = F.array(*map(view, range(TRAINING_DAYS + 1))).alias("views")
-    events = HotKeys.of(rows, ["event_id"]).group(
-        rows, lambda some: some.distinct().groupBy("event_id").agg(views)
+        days = F.collect_list(F.struct("back", "n", "start")).alias("days")
+        return daily.groupBy("event_id").agg(days, F.min("at").alias("first_at"))
+
+    back, oldest = F.col("days_back"), F.array_max("days.back")
+
+    def days(nearest: Column, furthest: Column) -> Column:
+        return F.filter("days", lambda day: day["back"].between(nearest, furthest))
+
+    def rsvps(nearest: Column, furthest: Column) -> Column:
+        return F.aggregate(days(nearest, furthest)["n"], F.lit(0).cast("long"), lambda a, b: a + b)
+
+    events = HotKeys.of(rows, ["event_id"]).group(rows, by_day).where(oldest > 0)
+    now = cutoff_ms - back * DAY_MS
+    start = F.array_max(days(back + 1, oldest)["start"]).cast("double")
+    return events.withColumn("days_back", F.explode(F.sequence(F.lit(0), oldest - 1))).select(
+        "event_id",
+        "days_back",
+        rsvps(back + 1, oldest).alias("total"),
+        rsvps(back + 1, back + 1).alias("previous_day"),
+        rsvps(back + 2, back + 2).alias("day_before"),
+        rsvps(back, back).alias("actual"),
+        ((now - F.col("first_at")) / DAY_MS).alias("age_days"),
+        ((start - now) / HOUR_MS).alias("lead_hours"),
     )
-    return events.select("event_id", F.inline("views")).where(F.col("total") > 0)
 
 
 def _event_features() -> Column:

@@ -1,14 +1,17 @@
 """Recommending the groups that a member is likely to join next.
 
-Members keep to like groups in one city. So each group points to the leaders of its niches, which
-are its city and its city's groups on each of its topics, and a member's groups vote together.
-Unlike scoring every group for every member, the work grows only with the number of memberships.
+Members keep to like groups in one city. A *niche* is a city, or a city's groups on one topic, and a
+member's interest in it grows with each of their groups there. A group's score is that interest
+times the group's share of the niche's members, in the niche where this is greatest.
+
+Within a niche, every member ranks the groups alike. The best five that a member has not joined are
+therefore among the first five plus those that they have, and no other group needs a score. The
+result is exact, and the work grows only with the number of memberships.
 """
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.defaults import RECOMMENDER_CUTOFF
@@ -16,33 +19,50 @@ from turnout.functions.clock import epoch_ms, instant
 from turnout.functions.text import distinct_topics
 from turnout.operators.keyed import last_by_key, top_by_key
 from turnout.operators.sequences import look_back
-from turnout.operators.skew import HotKeys, skew_safe_join, spread
+from turnout.operators.skew import HotKeys, skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.networks import memberships
 from turnout.schemas import ARRIVAL_ORDER
 from turnout.sources.scratch import materialize
 
 PLACES = 5
-NICHE_LEADERS = 10
-NEIGHBOURS = 15
 
 # A group's topics together count this many times as much as its city alone.
 TOPIC_WEIGHT = 3.0
 
-# Scores are summed as whole points, so that a task which is run again ranks groups as before.
+# Interest is summed as whole points, so that a task which is run again ranks groups as before.
 _POINTS = 1_000_000
 
 
 def recommend(facts: DataFrame, places: int = PLACES) -> DataFrame:
     """For each member, the ``places`` best groups that they have not joined, or all that exist.
 
-    Where the votes name too few, the largest groups overall fill the list with a score of 0.
+    A group outside all of the member's niches scores 0. Ties go to the larger group, then the least.
     """
     pairs = materialize(memberships(facts), "memberships")
-    groups = materialize(_profiles(facts, pairs), "group-profiles")
-    neighbours = materialize(_neighbours(groups), "group-neighbours")
-    voted = materialize(_vote(pairs, neighbours, places), "voted-groups")
-    return voted.unionByName(_fill_up(voted, pairs, groups, places))
+    niches = materialize(_niches(_profiles(facts, pairs)), "niches")
+    ranking = materialize(_ranking(niches), "niche-ranking")
+    interests = materialize(_interests(pairs, niches), "interests")
+
+    positions = F.explode(F.sequence(F.lit(1), F.col("joined") + places)).alias("position")
+    wanted = interests.select("member_id", "niche", "interest", positions)
+    offers = skew_safe_join(wanted, ranking, ["niche", "position"]).select(
+        "member_id", "group_id", "members", (F.col("interest") * F.col("share")).alias("score")
+    )
+
+    def best(rows: DataFrame) -> DataFrame:
+        # A row without a score marks a group that the member has joined already.
+        scored = rows.groupBy("member_id", "group_id").agg(
+            F.max("score").alias("score"),
+            F.max("members").alias("members"),
+            F.bool_or(F.isnull("score")).alias("joined"),
+        )
+        order = [F.desc("score"), F.desc("members"), "group_id"]
+        return top_by_key(scored.where(~F.col("joined")), ["member_id"], order, places)
+
+    considered = offers.unionByName(pairs, allowMissingColumns=True)
+    chosen = HotKeys.of(interests, ["member_id"]).group(considered, best)
+    return chosen.select("member_id", "place", "group_id", "score")
 
 
 def recommend_groups(
@@ -61,74 +81,33 @@ def _profiles(facts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(groups: DataFrame) -> DataFrame:
-    """Per group its ``votes``: the leaders of its niches, by their share of the members there."""
-    topic = F.explode(F.array_append("topics", F.lit(None).cast("string")))
-    weight = F.when(F.col("topic").isNull(), 1.0).otherwise(TOPIC_WEIGHT / F.size("topics"))
-    niches = groups.withColumn("topic", topic).select(
-        F.xxhash64("city", "topic").alias("niche"), "group_id", "members", weight.alias("weight")
-    )
-    totals = niches.groupBy("niche").agg(F.sum("members").alias("total"))
-    leaders = (
-        top_by_key(niches, ["niche"], [F.desc("members"), "group_id"], NICHE_LEADERS)
-        .groupBy("niche")
-        .agg(F.collect_list(F.struct("group_id", "members")).alias("leaders"))
-    )
-    led = skew_safe_join(niches.drop("members"), leaders.join(totals, "niche"), ["niche"])
-
-    points = F.ceil(_POINTS * F.col("weight") * F.col("members") / F.col("total"))
-    scores = (
-        spread(led, "group_id")
-        .select("group_id", "weight", "total", F.inline("leaders").alias("neighbour", "members"))
-        .where(F.col("group_id") != F.col("neighbour"))
-        .groupBy("group_id", "neighbour")
-        .agg(F.sum(points).alias("points"))
-    )
-    nearest = top_by_key(scores, ["group_id"], [F.desc("points"), "neighbour"], NEIGHBOURS)
-    votes = F.collect_list(F.struct("neighbour", "points"))
-    return nearest.groupBy("group_id").agg(votes.alias("votes"))
+def _niches(groups: DataFrame) -> DataFrame:
+    """Each group in each of its niches, with the ``points`` of interest that joining it shows.
 
+    One more niche holds all groups and earns no points, so that every list can be filled.
+    """
 
-def _vote(pairs: DataFrame, neighbours: DataFrame, places: int) -> DataFrame:
-    """Each member's best groups by the summed votes of their own groups.
+    def niche(key: Column, weight: Column | float) -> Column:
+        return F.struct(key.alias("niche"), F.ceil(F.lit(weight) * _POINTS).alias("points"))
 
-    Votes travel as one ballot per membership, and are unpacked only where they are counted.
-    """
-    ballots = skew_safe_join(pairs, neighbours, ["group_id"], "left")
-    return HotKeys.of(pairs, ["member_id"]).group(ballots, partial(_count_ballots, places=places))
-
-
-def _count_ballots(ballots: DataFrame, places: int) -> DataFrame:
-    # A vote without points marks a group that the member has joined already.
-    own = F.struct(F.col("group_id").alias("neighbour"), F.lit(None).cast("long").alias("points"))
-    votes = F.coalesce(F.concat("votes", F.array(own)), F.array(own))
-    totals = (
-        ballots.select("member_id", F.inline(votes))
-        .groupBy("member_id", F.col("neighbour").alias("group_id"))
-        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("joined"))
-    )
-    order = [F.desc("points"), "group_id"]
-    best = top_by_key(totals.where(~F.col("joined")), ["member_id"], order, places)
-    return best.select("member_id", "place", "group_id", (F.col("points") / _POINTS).alias("score"))
+    def on_topic(topic: Column) -> Column:
+        return niche(F.xxhash64("city", F.lit(1), topic), TOPIC_WEIGHT / F.size("topics"))
+
+    wide = F.array(niche(F.xxhash64("city"), 1.0), niche(F.xxhash64(F.lit(0)), 0.0))
+    return groups.select("group_id", "members", F.inline(F.concat(wide, F.transform("topics", on_topic))))
 
 
-def _fill_up(voted: DataFrame, pairs: DataFrame, groups: DataFrame, places: int) -> DataFrame:
-    """The places that the votes left open, given to the largest groups that are still allowed."""
-    taken = pairs.unionByName(voted.drop("score"), allowMissingColumns=True)
-    members = taken.groupBy("member_id").agg(
-        F.count("*").alias("taken"), F.count("place").alias("filled")
+def _ranking(niches: DataFrame) -> DataFrame:
+    """Each niche's groups by ``position``, largest first, with their ``share`` of its members."""
+    by_size = niches.select("niche", "group_id", "members", (-F.col("members")).alias("fewer"))
+    totals = niches.groupBy("niche").agg(F.sum("members").alias("total"))
+    shared = skew_safe_join(by_size, totals, ["niche"])
+    return look_back(shared, ["niche"], ["fewer", "group_id"]).select(
+        "niche", "position", "group_id", "members", (F.col("members") / F.col("total")).alias("share")
     )
-    short = materialize(members.where(F.col("filled") < places), "short-lists")
-
-    # So far down the ranking, enough groups remain even if all the taken ones lie on the way.
-    depth = F.col("taken") + places - F.col("filled")
-    wanted = short.withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
-    by_size = groups.select("group_id", (-F.col("members")).alias("fewer"))
-    ranking = look_back(by_size, [], ["fewer", "group_id"]).select("position", "group_id")
-    offered = skew_safe_join(wanted, ranking, ["position"])
-    excluded = skew_safe_join(taken, short.select("member_id"), ["member_id"], "left_semi")
-    allowed = offered.join(excluded, ["member_id", "group_id"], "left_anti")
-
-    place = F.col("filled") + F.col("place")
-    extra = top_by_key(allowed, ["member_id"], ["position"], places).where(place <= places)
-    return extra.select("member_id", place.alias("place"), "group_id", F.lit(0.0).alias("score"))
+
+
+def _interests(pairs: DataFrame, niches: DataFrame) -> DataFrame:
+    """Per member and niche: the ``interest``, and how many of its groups they have ``joined``."""
+    own = skew_safe_join(pairs, niches, ["group_id"]).groupBy("member_id", "niche")
+    return own.agg((F.sum("points") / _POINTS).alias("interest"), F.count("*").alias("joined"))

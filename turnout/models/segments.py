@@ -13,19 +13,17 @@ from turnout.sources.scratch import materialize
 SEGMENTS = 20
 SEED = 7
 
-# The most listed topics steer the fit, which bounds the broadcast centres at about 10 MB.
-# Distances are computed afterwards over all topics.
-FITTED_TOPICS = 2**16
-
 
 def segment_groups(groups: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each group's k-means ``segment``, and its squared ``distance`` to that segment's mean.
 
     A group is the unit vector that is equal on all its topics, so long lists do not dominate.
+    The centres, which every task gets, have one number per topic.
     """
-    if groups.isEmpty():
+    topics = groups.select(F.explode("topics")).distinct().count()
+    if not topics:
         return _with_distance(groups.withColumn("segment", F.lit(0)))
-    counter = CountVectorizer(inputCol="topics", outputCol="listed", vocabSize=FITTED_TOPICS)
+    counter = CountVectorizer(inputCol="topics", outputCol="listed", vocabSize=topics)
     listed = counter.fit(groups).transform(groups)
     vectors = Normalizer(inputCol="listed", outputCol="features").transform(listed)
     k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, predictionCol="segment")

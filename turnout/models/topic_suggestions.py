@@ -7,7 +7,7 @@ often each word comes with each topic, learned and applied by joins.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.keyed import last_by_key, top_by_key
+from turnout.operators.keyed import last_by_key
 from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.topics import current_topics, topic_sizes
@@ -16,8 +16,6 @@ from turnout.sources.scratch import materialize
 # Every fifth group with topics is kept out of training, to measure the model.
 HOLD_OUT_EVERY = 5
 
-TOPICS_PER_WORD = 5
-
 
 def name_words(facts: DataFrame) -> DataFrame:
     """Each ``group_id`` with every distinct ``word`` of its own names and its events' names."""
@@ -27,7 +25,7 @@ def name_words(facts: DataFrame) -> DataFrame:
 
 
 def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
-    """Per ``word`` its likeliest topics, with the ``share`` of its groups that list each.
+    """Per ``word`` every topic seen with it, and the ``share`` of its groups that list that topic.
 
     A topic's own name counts as one more example, and one example without any topic is assumed
     too, so that a rare word does not look certain.
@@ -39,10 +37,10 @@ def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
         .union(_with_words(own_names, "topic").select("word", F.array("topic")))
     )
     together = examples.select("word", F.explode("topics").alias("topic")).groupBy("word", "topic")
-    likeliest = top_by_key(together.count(), ["word"], [F.desc("count"), "topic"], TOPICS_PER_WORD)
     uses = examples.groupBy("word").agg(F.count("*").alias("uses"))
+    shared = skew_safe_join(materialize(together.count(), "word-topic-counts"), uses, ["word"])
     share = F.col("count") / (F.col("uses") + 1)
-    return likeliest.join(uses, "word").select("word", "topic", share.alias("share"))
+    return shared.select("word", "topic", share.alias("share"))
 
 
 def suggest_topics(facts: DataFrame) -> DataFrame:
