@@ -23,7 +23,7 @@ from turnout.operators.skew import HotKeys, skew_safe_join, spread
 from turnout.sources.scratch import materialize
 
 # Keys combine this many items, or the whole overlap where that can be smaller. Sets longer than
-# SHORT_SET would have too many combinations, and meet their partners under single items instead.
+# SHORT_SET would have too many combinations, and combine only items of one hash class.
 KEY_DEPTH = 4
 SHORT_SET = 16
 
@@ -51,7 +51,7 @@ def similar_sets(
         "distinct-sets",
     )
     ordered = spread(materialize(_by_rarity(kinds), "ordered-sets"), "kind")
-    entries = _combination_entries(ordered, threshold).union(_item_entries(ordered, threshold))
+    entries = _combination_entries(ordered, threshold).union(_class_entries(ordered, threshold))
     met = materialize(_meet_shortest(entries, threshold, needed, max(crowd, needed)), "meetings")
 
     twins = kinds.select("kind", F.explode("ids").alias("partner"), F.lit(1.0).alias("similarity"))
@@ -107,16 +107,41 @@ def _combination_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     return chosen.select(F.xxhash64(*picked).alias("key"), depth.alias("depth"), *_ENTRY)
 
 
-def _item_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """File each long set, and each set that could match one, under its leading items."""
-    size = F.col("size")
-    return (
+def _class_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each long set, and each set that could match one, under combinations within a class.
+
+    With items hashed into ``c`` classes, the first ``c * (depth - 1) + 1`` items that two sets share
+    include ``depth`` of one class (Wang et al., 2016). Longer sets share more and can use more
+    classes, so a set's keys grow only in proportion to its length. A pair uses the classes of its
+    larger set's ``band``, the sizes from one doubling to the next.
+    """
+    size, depth, classes = F.col("size"), F.col("depth"), F.col("classes")
+
+    def band_of(larger: Column) -> Column:
+        return F.length(F.bin(F.floor(larger / (SHORT_SET + 1)))) - 1
+
+    def least_shared(larger: Column) -> Column:
+        return F.ceil(larger * threshold.numerator / threshold.denominator).cast("int")
+
+    bands = F.sequence(band_of(size), band_of(size * threshold.denominator / threshold.numerator))
+    overlap = least_shared(F.pow(2, "band") * (SHORT_SET + 1))
+    first_shared = classes * (depth - 1) + 1
+    leading = F.sequence(F.lit(0), F.least(size, size - least_shared(size) + first_shared) - 1)
+    in_class = F.filter(leading, lambda at: F.pmod(F.get("hashes", at), classes) == F.col("class"))
+    picks = (
         ordered.where(_reaches(size, F.lit(SHORT_SET + 1), threshold))
-        .select("*", F.posexplode("hashes").alias("at", "key"))
-        .withColumn("room", size - F.col("at"))
-        .where(_reaches(F.col("room"), size, threshold))
-        .select("key", F.lit(1).alias("depth"), *_ENTRY)
+        .withColumn("band", F.explode(bands))
+        .withColumn("depth", F.least(overlap, F.lit(KEY_DEPTH)))
+        .withColumn("classes", F.greatest(((overlap - 1) / (KEY_DEPTH - 1)).cast("int"), F.lit(1)))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+        .withColumns({"places": in_class, "at": F.lit(-1), "key": F.xxhash64("band")})
     )
+    for picked in range(KEY_DEPTH):
+        later = F.filter("places", lambda place: place > F.col("at"))
+        at = F.explode(F.when(depth > picked, later).otherwise(F.array("at")))
+        picks = picks.withColumn("at", at).withColumn("key", F.xxhash64("key", F.get("hashes", "at")))
+    room = F.least(first_shared, F.col("at") + 1) + size - F.col("at") - 1
+    return picks.withColumn("room", room).select("key", "depth", *_ENTRY)
 
 
 def _has_room(other: Column, threshold: Fraction) -> Column:
@@ -158,10 +183,8 @@ def _meet_all(seekers: DataFrame, entries: DataFrame, threshold: Fraction) -> Da
     shelved = entries.select(
         "key", F.struct("size", "room").alias("shelf"), F.struct(*_ENTRY).alias("other")
     )
-    right_key = (F.col("depth") > 1) | (F.greatest("size", "shelf.size") > SHORT_SET)
-    visits = skew_safe_join(seekers, shelved.select("key", "shelf").distinct(), ["key"]).where(
-        right_key & _has_room(F.col("shelf"), threshold)
-    )
+    shelves = shelved.select("key", "shelf").distinct()
+    visits = skew_safe_join(seekers, shelves, ["key"]).where(_has_room(F.col("shelf"), threshold))
     met = skew_safe_join(shelved, visits, ["key", "shelf"])
     return met.where(_may_match(F.col("other"), threshold))
 
@@ -170,7 +193,9 @@ def _verified(met: DataFrame, kinds: DataFrame, threshold: Fraction) -> DataFram
     """Per ``kind``, the ids of the other kinds that really are similar to it."""
     pairs = spread(met.select("kind", F.col("other.kind").alias("other")), "kind", "other")
     theirs = kinds.select(F.col("kind").alias("other"), F.col("items").alias("theirs"), "ids")
-    both = pairs.distinct().join(theirs, "other").join(kinds.select("kind", "items"), "kind")
+    # The shortest kinds under a crowded key are everyone's candidates.
+    offered = skew_safe_join(materialize(pairs.distinct(), "candidates"), theirs, ["other"])
+    both = offered.join(kinds.select("kind", "items"), "kind")
     shared = F.size(F.array_intersect("items", "theirs"))
     either = F.size("items") + F.size("theirs") - shared
     return both.where(_reaches(shared, either, threshold)).select(
