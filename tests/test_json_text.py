@@ -36,6 +36,7 @@ NO_OBJECTS = [
     '{"rsvp_id": 1},{"rsvp_id": 2}',
     '{"rsvp_id": 1}]}',
     '{"a": 1}],"b":[{}',
+    '{"rsvp_id":1},{"__turnout_seal__":true}]} junk',
     '{"unknown": "raw\nnewline"}',
     '{"unknown": "\\x"}',
     '{"unknown": [1, 2}',
@@ -114,6 +115,14 @@ def test_an_ill_typed_field_is_null_and_spoils_no_other(spark, texts, schema):
         assert row.asDict(recursive=True)["record"] == _typed(_object(row.text), schema), row.text
 
 
+def test_a_bare_number_in_a_text_field_stays_as_it_was_written(spark):
+    numbers = ["12345678.0", "1.50", "-1e3", "2E+400", "0.1234567890123456789", "7"]
+    texts = [(f'{{"response": "1.50 \\"2", "event": {{"event_id":{n}, "time": 5}}}}',) for n in numbers]
+    parsed = with_json_object(frame(spark, texts, "text string"), "r", F.col("text"), schemas.RECORD)
+    found = rows_of(parsed, "r.event.event_id", "r.event.time", "r.response")
+    assert found == [(number, 5, '1.50 "2') for number in sorted(numbers)]
+
+
 def test_field_profile_counts_each_path_and_type(spark, texts):
     records = [record for record in map(_object, texts) if record is not None]
     counts = Counter(field for record in records for field in _fields(record))

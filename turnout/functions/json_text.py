@@ -4,10 +4,12 @@ Left alone, ``from_json`` is too forgiving for a raw feed in two ways:
 
 * It stops after the first value, so it accepts two messages that were glued together. Here the
   text is *sealed*: put in a list before a closing object, which must come back as second element.
+  The seal's name is drawn at random, so that no text can bring one of its own.
 * It fills a string field with the source of whatever stands there, so ``true`` and ``"true"`` look
   alike. Where that matters, strings are *tagged* with a leading space before parsing.
 """
 
+import secrets
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from turnout.schemas import BOOLEAN, STRING, struct_of
 
 STRING_TAG = " "
 
-_SEAL = "__turnout_seal__"
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _FAULT = "__turnout_fault__"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -26,8 +28,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
-# Among texts set between line breaks, one that reads like an object, a list or a boolean.
-_OTHER_TYPE = r"(?s)\n(?:[{\[].*[}\]]|true|false)\n"
+# Among texts set between line breaks, one that reads like an object, a list, a boolean, or a number
+# that the parser has respelled.
+_OTHER_TYPE = r'(?s)\n(?:[{\[].*[}\]]|true|false|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\n'
+
+# In a text without escaped quotes: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"[^"]*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -105,12 +111,16 @@ def _string_fields(value: Column, kind: DataType) -> Iterator[Column]:
 
 
 def _tag_strings(text: Column) -> Column:
-    """The same JSON with a tag at the start of every string, keys included."""
+    """The same JSON with a tag at the start of every string, keys included.
+
+    Numbers become strings without a tag, so that they stay as they were written.
+    """
     # Once these two escapes are spelled by number, every quote opens or closes a string.
     for character in ("\\", '"'):
         text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
     # After a closing quote the tag is mere white space.
-    return F.replace(text, F.lit('"'), F.lit(f'"{STRING_TAG}'))
+    tagged = F.replace(text, F.lit('"'), F.lit(f'"{STRING_TAG}'))
+    return F.regexp_replace(tagged, _NEXT_NUMBER, '$1"$2"')
 
 
 def _convert(source: Column, kind: DataType) -> Column:

@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from turnout.functions.text import empty_to_null, filled, flat_list, list_length, topic_pieces
 from turnout.schemas import LONG, STRING
@@ -95,7 +95,8 @@ class UsGroupsByState(Report):
     folder = "query2"
     hours = 3
     key = "state"
-    figure_type = ArrayType(STRING)
+    # Read as strings, other JSON values would pass for names.
+    figure_type = ArrayType(VariantType())
     needs_totals = False
 
     def counts_row(self) -> Column:
@@ -112,7 +113,8 @@ class UsGroupsByState(Report):
         return [list_length(figure).alias("group_count"), flat_list(figure).alias("group_names")]
 
     def unfold(self, figure: Column) -> Column:
-        return F.transform(figure, lambda name: _pair(name, F.lit(None)))
+        shaped = F.forall(figure, lambda name: F.schema_of_variant(name) == "STRING")
+        return F.when(shaped, F.transform(figure, lambda name: _pair(name, F.lit(None))))
 
 
 class TopTopicByCountry(Report):

@@ -1,5 +1,5 @@
 WITH shapes(folder, entry) AS (VALUES
-    ('query1', '\{s:0\}'), ('query2', '\{s:\[((s|null),?)*\]\}'), ('query3', '\{s:\{s:0\}\}')
+    ('query1', '\{s:0\}'), ('query2', '\{s:\[(s,?)*\]\}'), ('query3', '\{s:\{s:0\}\}')
 ),
 files AS (
     SELECT *, regexp_replace(regexp_replace(
