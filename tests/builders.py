@@ -135,13 +135,13 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
-def land(folder: Path, rows: Iterable[dict], schema: StructType) -> str:
-    """Add a Parquet file to a folder that a stream watches, dated after those before it."""
+def land(folder: Path, rows: Iterable[dict], schema: StructType, days_old: int = 0) -> str:
+    """Add a Parquet file to a folder that a stream watches, by default dated after the others."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"part-{number:04d}.parquet"
     pq.write_table(_arrow(rows, schema), path)
-    landed = time.time() - 1000 + number
+    landed = time.time() - 1000 + number - days_old * 86_400
     os.utime(path, (landed, landed))
     return str(folder)
 

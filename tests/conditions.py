@@ -1,7 +1,8 @@
-"""Conditions that small, healthy runs never meet: large tables, and a stop halfway."""
+"""Conditions that small, healthy runs never meet: large tables, unreadable files and a stop halfway."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -33,3 +34,15 @@ def stopping_at(folder: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield
+
+
+@contextmanager
+def never_reading(folder: Path | str) -> Iterator[None]:
+    """Make the job in the block fail if it opens a data file that is now below ``folder``."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob("part-*")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -96,6 +96,7 @@ def test_backfills_from_the_archive(run, spark, tmp_path):
     for _ in range(2):
         run("build-tables --data @data --tables @tables")
     assert len(run("compact --root @tables")) == 10
+    assert run("repair-tables --tables @tables") == []
     assert len(run("lookup --tables @tables --route events_by_group --argument 2")) == 2
 
 
@@ -109,11 +110,13 @@ def test_reports_over_new_events_name_states_in_full(run, tmp_path):
 
 
 def test_followers_of_the_log(run, spark, tmp_path):
-    land(tmp_path / "log", [rsvp.message() for rsvp in RSVPS], MESSAGE)
     write_tables(tmp_path / "data")
-    for _ in range(2):
+    for rsvps in (RSVPS[:4], RSVPS[4:]):
+        land(tmp_path / "log", [rsvp.message() for rsvp in rsvps], MESSAGE)
         run("hourly-counts --log @log --output @counts")
-    assert len(run("compact --store hourly-counts --root @counts")) == 3
+        run("tail --log @log --output @tail --checkpoint @c0")
+    assert spark.read.parquet(str(tmp_path / "tail")).count() == len(RSVPS[4:])
+    assert len(run("compact --store hourly-counts --root @counts")) == 4
     assert HourlyCounts(spark, str(tmp_path / "counts")).read().count() == 7
     run("announce --log @log --tables @tables --data @data --output @new --checkpoint @c1")
     assert first_seen.announcements(spark, str(tmp_path / "new")).read().count() == 8

@@ -50,6 +50,14 @@ def test_summaries_of_separate_runs_combine(spark, tmp_path):
     assert windows.collect() == [(ms("09:00"), "us", 4, 3)]
 
 
+def test_a_repeated_run_is_summarized_once(spark, tmp_path):
+    activity = frame(spark, [activity_row("08:30")], ACTIVITY)
+    for run, n in ((None, 1), (None, 1), ("another", 2), ("another", 2)):
+        estimates.store_hourly_summaries(activity, str(tmp_path), run)
+        windows = estimates.estimate_rolling_events(spark, str(tmp_path), hours=1)
+        assert windows.collect() == [(ms("09:00"), "us", n, 1)]
+
+
 def test_heavy_topics(spark, data_dir):
     mentions = Counter(
         (fact.country, topic)

@@ -19,13 +19,12 @@ from turnout.sources.log import FileLog
 
 MARK = "\N{BYTE ORDER MARK}"
 
-# Every text of up to three characters that mean something to a CSV parser. No row begins with a
-# byte order mark, since at the start of a file that is a mark and not text.
+# Every text of up to three characters that mean something to a CSV parser.
 SPECIAL = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "\0", MARK, "a"]
 TEXTS = AWKWARD_NAMES + [
     "".join(text) for length in (1, 2, 3) for text in product(SPECIAL, repeat=length)
 ]
-ROWS = [(text.lstrip(MARK) or None, text, None, "007", text, at) for at, text in enumerate(TEXTS)]
+ROWS = [(text, text, None, "007", text, at) for at, text in enumerate(TEXTS)]
 ROWS += [("e", "long " * 5000, "us", None, "A, B", -1), (None,) * 6]
 
 
@@ -36,6 +35,12 @@ def test_awkward_text_survives_csv(spark, tmp_path, header):
     assert_same_rows(rows_of(read_activity_csv(spark, path, header)), ROWS)
 
 
+def test_text_at_the_start_of_a_file_is_not_taken_for_a_byte_order_mark(spark, tmp_path):
+    rows = [(f"{MARK}e1", "Pals", "us", None, "A", 0)]
+    write_activity_csv(frame(spark, rows, schemas.ACTIVITY), str(tmp_path / "csv"))
+    assert rows_of(read_activity_csv(spark, str(tmp_path / "csv"))) == rows
+
+
 def test_csv_is_exchanged_with_an_ordinary_csv_library(spark, tmp_path):
     rows = [("e1", name, "us", None, "A, B", at) for at, name in enumerate(AWKWARD_NAMES)]
     with open(tmp_path / "theirs.csv", "w", newline="", encoding="utf-8-sig") as theirs:
@@ -61,6 +66,14 @@ def test_an_import_quarantines_torn_rows_and_can_be_repeated(spark, tmp_path):
     assert rows_of(spark.read.parquet(paths[2]), "event_id") == [("e2",), ("e3",)]
 
 
+def test_imports_for_one_day_keep_each_other(spark, tmp_path):
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    for events in ("ab", "c", "ab"):
+        (tmp_path / events).write_text("".join(f"{e},Pals,us,,A,{ms('08:00')}\n" for e in events))
+        import_activity_csv(spark, str(tmp_path / events), table, quarantine)
+    assert rows_of(read_activity_days(spark, table), "event_id") == [("a",), ("b",), ("c",)]
+
+
 def test_rerunning_a_day_replaces_that_day_only(spark, tmp_path):
     table = str(tmp_path / "table")
     times = ["2023-12-31 23:59:59.999999", "00:00", "2024-01-02 00:00"]
@@ -83,7 +96,7 @@ def test_archiving_sets_unreadable_messages_aside(spark, tmp_path):
 
 
 @pytest.mark.parametrize("data", ["odd", "sample"])
-def test_a_replayed_archive_decodes_to_itself(spark, tmp_path, request, data):
+def test_a_replayed_archive_decodes_to_itself(spark, any_size, tmp_path, request, data):
     records = load_archive(spark, request.getfixturevalue(data))
     log = FileLog(str(tmp_path / "log"))
     replay(records, log)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
+from turnout.operators import similarity
 from turnout.operators.components import connected_components
 from turnout.operators.itemsets import frequent_sets
-from turnout.operators.keyed import absent_from, count_messages, first_by_key, last_by_key
+from turnout.operators.keyed import count_messages, first_by_key, last_by_key
 from turnout.operators.overlap import overlap_links, overlapping_pairs
 from turnout.operators.pagerank import page_rank
 from turnout.operators.proximity import EARTH_RADIUS_M, proximity_links
@@ -38,13 +39,6 @@ def test_first_and_last_take_whole_rows_with_nulls_lowest(spark):
     assert rows_of(last_by_key(rows, ["key"], ["at"])) == [(None, 1, "y"), ("a", 3, None)]
 
 
-def test_a_null_key_counts_as_stored(spark, any_size):
-    schema = "a int, b string"
-    stored = frame(spark, [(1, None), (None, "x"), (5, "x"), (9, "x")], schema)
-    batch = frame(spark, [(1, None), (1, ""), (None, "x"), (None, None), (5, "x")], schema)
-    assert rows_of(absent_from(stored, batch, ["a", "b"])) == [(None, None), (1, "")]
-
-
 def test_copies_of_a_message_count_once(spark, chance):
     offsets = [-65, -1, 0, 63, 64, 2**40, 2**63 - 1, *range(100)]
     rows = [(chance.randrange(2), chance.choice(offsets)) for _ in range(500)]
@@ -211,6 +205,24 @@ def test_every_set_gets_its_full_quota_of_similar_ones(spark, any_size, chance,
         assert len(found[one]) == len(partners & set(found[one])) == min(5, len(partners))
 
 
+def test_long_sets_over_few_items_meet_in_proportion_to_their_number(spark, monkeypatch, chance):
+    meet, meetings = similarity._meet_shortest, []
+
+    def counting(entries, *rest):
+        keyed = entries.select("key", "kind")
+        meetings.append(keyed.join(keyed.toDF("key", "other"), "key").where("kind < other").count())
+        return meet(entries, *rest)
+
+    monkeypatch.setattr(similarity, "_meet_shortest", counting)
+    for twins in (100, 1000):
+        drawn = [chance.sample(range(1000), 20 + at % 20) for at in range(twins)]
+        sets = [sorted(map(str, part)) for items in drawn for part in (items[2:], items[:-2])]
+        rows = frame(spark, enumerate(sets), "id long, items array<string>")
+        found = rows_of(similar_sets(rows, Fraction(3, 5), 5), "id", "partner")
+        assert found == [(one, one ^ 1) for one in range(len(sets))]
+    assert meetings[1] < 12 * meetings[0]
+
+
 def test_frequent_sets_stop_at_the_size_limit(spark, chance):
     long_list = [f"t{number:02d}" for number in range(40)]
     baskets = [long_list] * 3 + [sorted(chance.sample("abcdefg", 3)) for _ in range(46)]

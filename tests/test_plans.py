@@ -10,9 +10,10 @@ from turnout.plans.ingest.activity import backfill_activity
 from turnout.plans.ingest.facts import readable_facts
 from turnout.plans.reports.definitions import ACTIVITY_REPORT
 from turnout.plans.reports.single import report_at
-from turnout.plans.serving.lookups import LOOKUPS
+from turnout.plans.serving.lookups import LOOKUPS, look_up
+from turnout.plans.serving.tables import EVENTS_BY_GROUP, ServingStore, archive_candidates
 from turnout.queries import QUERIES
-from turnout.sources.activity import read_activity_days
+from turnout.sources.activity import read_activity_csv, read_activity_days, write_activity_csv
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize
 from turnout.sources.tables import UpsertTable
@@ -61,6 +62,19 @@ def test_a_report_skips_the_folders_of_other_days(spark, tmp_path, plan_of):
     assert re.search(r"PartitionFilters.*ingest_date#\d+ >= 2024-01-01", plan_of(report))
 
 
+def test_a_report_on_staged_csv_skips_the_folders_of_other_days(spark, sample, tmp_path, plan_of):
+    write_activity_csv(load(spark, sample, "staged_activity"), str(tmp_path / "csv"), by_day=True)
+    report = report_at(ACTIVITY_REPORT, read_activity_csv(spark, str(tmp_path / "csv")), RUN_AT)
+    assert re.search(r"PartitionFilters.*ingest_date#\d+ >= 2024-01-01", plan_of(report))
+
+
+def test_a_lookup_reaches_the_scan_of_a_table_with_several_writes(spark, tmp_path, plan_of):
+    store = ServingStore(spark, str(tmp_path))
+    for _ in range(2):
+        store.insert(archive_candidates(facts_of(spark, RSVPS)), [EVENTS_BY_GROUP])
+    assert "EqualTo(group_id,2)" in plan_of(look_up(store, "events_by_group", 2))
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, sample, plan_of):
     facts = readable_facts(load(spark, sample, "rsvp_log"), "event_id", "country")
     plan = plan_of(facts.where("event_id <> '' AND country = 'us'"))

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however their input is cut, stopped and resumed."""
 
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -9,22 +10,25 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import Rsvp, activity_row, frame, land, ms, raw_line, raw_message
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.conditions import stopping_at
+from tests.conditions import never_reading, stopping_at
 from tests.morning import RSVPS, RUN_AT
-from turnout.plans.ingest.facts import flatten
+from turnout.defaults import LOADER_START
+from turnout.functions.clock import ingest_ms
+from turnout.plans.ingest.archive import replay
+from turnout.plans.ingest.facts import flatten, load_archive
 from turnout.plans.reports.definitions import ACTIVITY_REPORT, TOP_TOPIC_REPORT, US_GROUPS_REPORT
 from turnout.plans.serving.lookups import look_up
-from turnout.plans.serving.tables import ServingStore
-from turnout.schemas import ACTIVITY, ARRIVAL_ORDER, FEED_LINE, MESSAGE, PLACE_NAME
-from turnout.sources.activity import read_activity_csv
-from turnout.sources.dataset import TABLES, load_stream, table_path
-from turnout.sources.feed import NumberedFeed
+from turnout.plans.serving.tables import EVENTS_BY_ID, ServingStore, load_stored_tables
+from turnout.schemas import ACTIVITY, ARRIVAL_ORDER, FEED_LINE, MESSAGE, PLACE_NAME, POSITION
+from turnout.sources.activity import read_activity_csv, stream_activity_csv, write_activity_csv
+from turnout.sources.dataset import TABLES, load, load_stream, table_path
+from turnout.sources.feed import NumberedFeed, TextFeed
 from turnout.sources.log import FileLog
 from turnout.statements import statement
 from turnout.streaming import first_seen
 from turnout.streaming.end_to_end import Deployment
 from turnout.streaming.headcounts import Headcounts, track_headcounts
-from turnout.streaming.ingest import publish_feed, stage_activity
+from turnout.streaming.ingest import publish_feed, stage_activity, tail_log
 from turnout.streaming.reports import publish_bursts, publish_report
 from turnout.streaming.runner import batch_writer, run_streams
 from turnout.streaming.serving import maintain_serving_tables
@@ -60,6 +64,42 @@ def test_publishing_resumes_without_loss_or_repeats(spark, tmp_path, path):
     assert rows_of(set_aside, "value") == [(" ",), ("<html>",), ('{"a": ',)]
 
 
+def test_text_files_are_published_once_however_old_they_are(spark, tmp_path, path):
+    (tmp_path / "feed").mkdir()
+    log = FileLog(path("log"))
+    # Made up for the test: all three line ends, a blank line and one that is cut short.
+    for name, text, landed in (("new", '{}\r\n\n \r{}\n', 2e9), ("old", '{}\n{"a": ', 1e9), ("nil", "", 0)):
+        (tmp_path / "feed" / name).write_bytes(text.encode())
+        os.utime(tmp_path / "feed" / name, (landed, landed))
+        publish_feed(spark, TextFeed(path("feed")), log, path("quarantine"), path("checkpoint"))
+    assert rows_of(log.read(spark), "value") == [("{}",)] * 3
+    assert len(set(rows_of(log.read(spark), *POSITION))) == 3
+    assert rows_of(FileLog(path("quarantine")).read(spark), "value") == [(" ",), ('{"a": ',)]
+
+
+def test_a_tail_gets_what_is_appended_after_its_own_first_start(spark, any_size, tmp_path, path):
+    def delivered(reader):
+        tail_log(spark, FileLog(path("log")), path(reader), path(f"{reader}-checkpoint"))
+        return rows_of(FileLog(path(reader)).read(spark), *POSITION)
+
+    land(tmp_path / "log", [Rsvp("09:00", offset=10).message()], MESSAGE)
+    assert delivered("early") == []
+    later = [Rsvp("07:00", offset=15).message(), raw_message(None) | dict(zip(POSITION, (1, 0)))]
+    land(tmp_path / "log", later, MESSAGE, days_old=30)
+    assert delivered("late") == []
+    assert delivered("early") == delivered("early") == [(0, 15), (1, 0)]
+
+
+def test_activity_csv_is_streamed_from_flat_and_from_day_folders(spark, tmp_path, path):
+    (tmp_path / "csv").mkdir()
+    rows, seen = frame(spark, [activity_row()], ACTIVITY), []
+    writer = batch_writer(stream_activity_csv(spark, path("csv")), lambda b: seen.extend(b.collect()))
+    for by_day in (False, True):
+        write_activity_csv(rows, path(f"csv/{by_day}"), by_day=by_day)
+        run_streams({path("checkpoint"): writer})
+    assert seen == rows.collect() * 2
+
+
 def test_staging_resumes_and_keeps_earlier_files(spark, odd, arrivals, path):
     for log in arrivals("rsvp_log", ARRIVAL_ORDER):
         stage_activity(spark, FileLog(log), path("csv"), path("quarantine"), path("checkpoint"))
@@ -83,6 +123,67 @@ def test_loading_resumes_after_a_stop_between_two_tables(spark, odd, arrivals, p
     _assert_as_stated(store.refused().read(), "rejected_rows", odd)
 
 
+@pytest.fixture
+def unsorted_log(arrivals):
+    """The odd log in three files that each span all its time, to be read one by one."""
+    *_, folder = arrivals("rsvp_log", ["value"])
+    return FileLog(folder, files_per_batch=1)
+
+
+def test_rebuilt_tables_do_not_depend_on_the_batches(spark, any_size, odd, unsorted_log, path):
+    store = ServingStore(spark, path("tables"))
+    log = FileLog(unsorted_log.path, bytes_per_batch=1)
+    maintain_serving_tables(spark, log, store.root, path("checkpoint"))
+    assert store.table(EVENTS_BY_ID).version() == 3
+    _assert_as_stated(store.all_rows(), "rebuild_serving_tables", odd)
+
+
+def test_continued_tables_do_not_depend_on_the_batches(spark, odd, unsorted_log, path):
+    store = ServingStore(spark, path("tables"))
+    store.adopt(load_stored_tables(spark, odd))
+    with never_reading(store.root):
+        maintain_serving_tables(spark, unsorted_log, store.root, path("checkpoint"), LOADER_START)
+    _assert_as_stated(store.all_rows(), "load_serving_tables", odd)
+
+
+def test_announcements_do_not_depend_on_the_batches(spark, odd, unsorted_log, path):
+    known, countries = load(spark, odd, "stored_events"), load(spark, odd, "country_names")
+    first_seen.announce_new_events(unsorted_log, known, countries, path("new"), path("checkpoint"))
+    _assert_as_stated(first_seen.announcements(spark, path("new")).read(), "stream_new_events", odd)
+
+
+def test_the_clean_log_does_not_depend_on_the_batches(spark, any_size, odd, unsorted_log, path):
+    first_seen.drop_resends(spark, unsorted_log, path("clean"), path("checkpoint"))
+    kept = first_seen.clean_log(spark, path("clean")).read()
+    shown = kept.select(*POSITION, ingest_ms(), "rsvp_id", "mtime", "response")
+    _assert_as_stated(shown, "stream_drop_resent_rsvps", odd)
+
+
+def test_a_replayed_archive_loads_alike_at_once_and_file_by_file(spark, sample, path):
+    replay(load_archive(spark, sample).repartition(3), FileLog(path("log")))
+    for root, files_per_batch in (("once", None), ("stepwise", 1)):
+        log = FileLog(path("log"), files_per_batch)
+        maintain_serving_tables(spark, log, path(root), path(f"{root}-checkpoint"))
+    once, stepwise = (ServingStore(spark, path(root)).all_rows() for root in ("once", "stepwise"))
+    assert rows_of(once) == rows_of(stepwise)
+
+
+def test_a_batch_writes_only_its_new_keys(spark, tmp_path, path):
+    for rsvps in (RSVPS, [Rsvp("11:00", "new"), replace(RSVPS[0], at="11:00", partition=1)]):
+        log = FileLog(land(tmp_path / "log", [rsvp.message() for rsvp in rsvps], MESSAGE))
+        maintain_serving_tables(spark, log, path("tables"), path("checkpoint"))
+    events = ServingStore(spark, path("tables")).table(EVENTS_BY_ID)
+    assert rows_of(events.changes_since(1), "event_id") == [("new",)]
+
+
+def test_the_report_path_opens_no_activity_of_other_days(spark, tmp_path, path):
+    feed = land(tmp_path / "feed", [Rsvp("2023-12-31 08:00").line(), Rsvp().line()], FEED_LINE)
+    deployment = Deployment(spark, NumberedFeed(feed), path("root"))
+    reports = rows_of(deployment.update_reports(RUN_AT))
+    with never_reading(path("root/activity/ingest_date=2023-12-31")):
+        assert rows_of(deployment.update_reports(RUN_AT)) == reports
+
+
 def test_both_whole_paths_share_a_log_and_keep_their_own_pace(spark, tmp_path, path):
     feed = land(tmp_path / "feed", [rsvp.line() for rsvp in RSVPS[:4]], FEED_LINE)
     deployment = Deployment(spark, NumberedFeed(feed), path("root"))
@@ -131,8 +232,9 @@ def test_a_late_row_can_join_two_bursts(spark, tmp_path, path):
         return rows_of(publish_bursts(activity, path("table"), path("checkpoint")))
 
     assert closed_after("08:00", "08:20", "09:09") == []
-    assert closed_after("08:10", "09:29:59.999") == []
-    assert closed_after("09:30") == [("e1", ms("08:00"), ms("08:20"), 3)]
+    assert closed_after("08:10", "09:30") == []
+    assert closed_after("08:30", "09:40") == []
+    assert closed_after("09:40:00.001") == [("e1", ms("08:00"), ms("08:30"), 4)]
 
 
 def test_an_event_is_announced_once_however_long_it_was_silent(spark, tmp_path, path):

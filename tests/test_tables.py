@@ -1,14 +1,19 @@
 """Keyed tables take a write whole or not at all, and so do the counts that are kept in them."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import Rsvp, frame, ms, raw_message
+from tests.builders import Rsvp, frame, land, ms, raw_message
 from tests.compare import rows_of
-from tests.conditions import stopping_at
+from tests.conditions import never_reading, stopping_at
 from turnout.plans.reports.hourly_counts import HourlyCounts
 from turnout.schemas import LONG, MESSAGE, STRING, struct_of
+from turnout.session import setting
+from turnout.sources import tables
+from turnout.sources.log import FileLog
 from turnout.sources.tables import InsertOnlyTable, UpsertTable
 
 SCHEMA = struct_of(key=STRING, value=LONG)
@@ -23,6 +28,15 @@ def test_the_first_write_for_a_key_stays(spark, any_size, tmp_path):
     assert rows_of(table.changes_since(1)) == [("b", 2)]
 
 
+def test_a_null_key_counts_as_stored(spark, any_size, tmp_path):
+    schema = "a int, b string"
+    stored = frame(spark, [(1, None), (None, "x"), (5, "x"), (9, "x")], schema)
+    batch = frame(spark, [(1, None), (1, ""), (None, "x"), (None, None), (5, "x")], schema)
+    table = InsertOnlyTable(spark, str(tmp_path), stored.schema, ["a", "b"])
+    table.commit(stored)
+    assert rows_of(table.absent(batch)) == [(None, None), (1, "")]
+
+
 def test_the_last_upsert_for_a_key_stays_through_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(frame(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA))
@@ -36,6 +50,30 @@ def test_the_last_upsert_for_a_key_stays_through_compaction(spark, tmp_path):
     assert not any(folder in path for folder in superfluous for path in table.read().inputFiles())
 
 
+@pytest.mark.parametrize(("kind", "winner"), [(InsertOnlyTable, 1), (UpsertTable, 14)])
+def test_writes_are_folded_as_they_pile_up(spark, monkeypatch, tmp_path, kind, winner):
+    monkeypatch.setattr(tables, "FOLD", 3)
+    table = kind(spark, str(tmp_path), SCHEMA, ["key"])
+    for version in range(1, 15):
+        table.commit(frame(spark, [("shared", version), (f"own{version:02d}", version)], SCHEMA))
+    assert rows_of(table.read(), "value") == sorted(zip([*range(1, 15), winner]))
+    assert len(rows_of(table.changes_since(4))) == 11
+    # Versions 1 to 9, 10 to 12, 13 and 14.
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4
+
+
+def test_the_files_of_a_large_write_have_disjoint_ranges_of_keys(spark, as_if_large, tmp_path):
+    rows = spark.range(5000).select(F.md5(F.col("id").cast("string")), "id").toDF(*SCHEMA.names)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        table.commit(rows)
+    by_file = table.read().withColumn("file", F.input_file_name()).groupBy("file")
+    ranges = rows_of(by_file.agg(F.min("key"), F.max("key")).drop("file"))
+    assert len(ranges) > 1 and all(one[1] < other[0] for one, other in pairwise(ranges))
+    for wanted in (0, 20, 2000):
+        assert table.read_matching(rows.where(F.col("value") < wanted)).count() == wanted
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(frame(spark, [("0", 1)], SCHEMA))
@@ -64,3 +102,15 @@ def test_hourly_counts_take_each_message_once(spark, tmp_path):
     touched = [(ms("07:00"), "us", 2, 2), (ms("09:00"), None, 1, 1)]
     assert rows_of(table.counts.changes_since(1)) == touched
     assert rows_of(table.read()) == sorted([*touched, (ms("08:00"), "us", 1, 0)])
+
+
+def test_hourly_counts_open_no_loaded_file_however_many_partitions_there_are(spark, tmp_path):
+    def append(at):
+        messages = [Rsvp(at, partition=partition).message() for partition in range(100)]
+        return FileLog(land(tmp_path / "log", messages, MESSAGE))
+
+    table = HourlyCounts(spark, str(tmp_path / "counts"))
+    table.follow(append("08:00"))
+    with never_reading(tmp_path / "log"):
+        table.follow(append("08:30"))
+    assert rows_of(table.read()) == [(ms("08:00"), "us", 200, 200)]

@@ -22,6 +22,7 @@ from turnout.plans.reports.hourly_counts import HourlyCounts
 from turnout.plans.reports.new_events import store_new_event_reports
 from turnout.plans.reports.stored import read_document
 from turnout.plans.serving.lookups import ROUTES, look_up
+from turnout.plans.serving.repair import repair
 from turnout.plans.serving.tables import EVENTS_BY_ID, ServingStore, archive_candidates
 from turnout.queries import QUERIES
 from turnout.sources.activity import read_activity_csv, read_activity_days, stream_activity_csv
@@ -31,7 +32,7 @@ from turnout.sources.log import Start, open_log
 from turnout.streaming import first_seen
 from turnout.streaming.end_to_end import Deployment
 from turnout.streaming.headcounts import HEADCOUNT_FACTS, Headcounts, track_headcounts
-from turnout.streaming.ingest import publish_feed, stage_activity
+from turnout.streaming.ingest import publish_feed, stage_activity, tail_log
 from turnout.streaming.reports import publish_bursts, publish_report
 from turnout.streaming.serving import maintain_serving_tables
 
@@ -72,6 +73,13 @@ def stage(
     stage_activity(spark, open_log(log, files_per_batch), output, quarantine, checkpoint, every)
 
 
+def tail(
+    spark: SparkSession, log: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Copy the messages that the log gains from now on."""
+    tail_log(spark, open_log(log), output, checkpoint, every)
+
+
 def load_tables(
     spark: SparkSession,
     log: str,
@@ -128,6 +136,11 @@ def build_tables(spark: SparkSession, data: str, tables: str) -> None:
     ServingStore(spark, tables).insert(archive_candidates(load_facts(spark, data)))
 
 
+def repair_tables(spark: SparkSession, tables: str) -> None:
+    """Refill the serving tables from each other, and print the events whose group is unclear."""
+    _print_json(repair(ServingStore(spark, tables)).where(~F.col("inserted")))
+
+
 def compact(spark: SparkSession, root: str, store: str = "tables") -> None:
     """Fold the many writes of a job into one, and print the folders that can then go."""
     for folder in STORES[store](spark, root).compact():
@@ -152,7 +165,7 @@ def derive_activity(spark: SparkSession, data: str, output: str, day: date | Non
 def import_activity(
     spark: SparkSession, activity: str, output: str, quarantine: str, header: bool = False
 ) -> None:
-    """Load whole days of activity CSV into the activity table by day."""
+    """Add activity CSV files to the activity table by day."""
     import_activity_csv(spark, activity, output, quarantine, header)
 
 
@@ -163,9 +176,9 @@ def past_reports(
     backfill_reports(_activity(spark, activity, layout), output, day)
 
 
-def hourly_counts(spark: SparkSession, log: str, output: str) -> None:
+def hourly_counts(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
     """Add the log's new messages to the hourly counts per country."""
-    HourlyCounts(spark, output).refresh(open_log(log).read(spark))
+    HourlyCounts(spark, output).follow(open_log(log), every)
 
 
 def live_report(
@@ -229,6 +242,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 COMMANDS = (
     publish,
     stage,
+    tail,
     load_tables,
     reports,
     new_event_reports,
@@ -236,6 +250,7 @@ COMMANDS = (
     lookup,
     show_report,
     build_tables,
+    repair_tables,
     compact,
     archive,
     replay_archive,

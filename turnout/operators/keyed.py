@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from turnout.schemas import ARRIVAL_ORDER
 from turnout.session import is_small
 
+# A batch with up to so many leading keys names each of them to the scan.
+_NAMED_KEYS = 1_000
+
 
 def first_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
@@ -17,6 +20,20 @@ def first_by_key(
     return _one_by_key(rows, keys, order, F.min)
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``first_by_key`` for a batch, or for a stream in update mode.
+
+    A stream remembers its keys in Spark's state store, where they never expire. It gives a row when
+    its key is new, and again only if a row that arrived before it turns up in a later batch.
+    """
+    if not rows.isStreaming:
+        return first_by_key(rows, keys)
+    # In a stream this is the time of the batch, and it stays the same when the batch is repeated.
+    now = F.current_timestamp()
+    firsts = first_by_key(rows.withColumn("_batch", now), keys, [*ARRIVAL_ORDER, "_batch"])
+    return firsts.where(F.col("_batch") == now).drop("_batch")
+
+
 def last_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
@@ -42,32 +59,32 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """Join on ``keys`` with null equal to null. The key columns are those of ``left``."""
+    """Join on ``keys``, with null equal to null, and on ``also``. The keys are those of ``left``."""
     other = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]
-    return left.join(right.withColumnsRenamed(other), equal, how).drop(*other.values())
+    return left.join(right.withColumnsRenamed(other), [*equal, *also], how).drop(*other.values())
 
 
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table whose key occurs in a cached or written batch.
 
-    For a large table, the batch's range of the leading key is pushed into the scan. Spark knows
-    the true size of such a batch and broadcasts a small one, so the table is not shuffled either.
+    For a large table, a small batch's leading keys are pushed into the scan, where Parquet skips
+    the row groups whose dictionaries lack them; of a larger batch, their range is. Spark knows the
+    true size of such a batch and broadcasts a small one, so the table is not shuffled either.
     """
     if not is_small(stored):
         leading = F.col(keys[0])
-        least, greatest = batch.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(leading.between(F.lit(least), F.lit(greatest)) | leading.isNull())
+        named = [key for (key,) in batch.select(leading).distinct().take(_NAMED_KEYS + 1)]
+        if len(named) <= _NAMED_KEYS:
+            wanted = leading.isin(named)
+        else:
+            wanted = leading.between(*batch.agg(F.min(leading), F.max(leading)).first())
+        stored = stored.where(wanted | leading.isNull())
     return null_safe_join(stored, batch.select(*keys), keys, "left_semi")
 
 
-def absent_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a cached or written batch whose key a large table does not hold."""
-    return null_safe_join(batch, matching(stored.select(*keys), batch, keys), keys, "left_anti")
-
-
 def count_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the exact number ``n`` of distinct log positions, so that copies count once.
 

@@ -22,6 +22,9 @@ _DRAWN_PER_HOT_KEY = 200
 # A table too small to hold a hot key at this many bytes per row is not examined.
 _LEAST_ROW_BYTES = 32
 
+# A stream cannot be sized up, so each of its keys is split into this many pieces.
+_STREAM_PIECES = 32
+
 _SALT = "_salt"
 
 
@@ -103,10 +106,14 @@ def skew_safe_join(
     Spark broadcasts ``other`` if it is small; beyond that, hot keys are salted. Adaptive execution
     is not enough here, because it leaves a join alone when one side is an aggregate on the key.
     ``how`` is inner or one of the left joins. ``rows`` is read twice and should be cheap to scan;
-    a stream cannot be, and is joined as it is.
+    a stream cannot be, and has all its keys salted.
     """
-    if rows.isStreaming or is_small(other):
+    if is_small(other):
         return rows.join(other, list(keys), how)
+    if rows.isStreaming:
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), _STREAM_PIECES))
+        copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_PIECES - 1))))
+        return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
     return HotKeys.of(rows, keys).join(rows, other, how)
 
 

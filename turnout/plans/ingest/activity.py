@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnout.functions.clock import DAY_MS, epoch_ms, ingest_ms, instant
 from turnout.functions.text import empty_to_null, topic_text, without_quotes
 from turnout.plans.ingest.facts import load_facts
-from turnout.session import run_together
+from turnout.schemas import ACTIVITY
 from turnout.sources import files
 from turnout.sources.activity import (
     read_activity_csv,
@@ -17,7 +17,7 @@ from turnout.sources.activity import (
     write_activity_days,
 )
 from turnout.sources.dataset import load
-from turnout.sources.scratch import scratch_dir
+from turnout.sources.scratch import cached, scratch_dir
 
 ACTIVITY_FACTS = ("event_id", "group_name", "country", "state", "group_topics")
 
@@ -46,21 +46,17 @@ def backfill_activity(facts: DataFrame, table: str, day: date | None = None) ->
 def import_activity_csv(
     spark: SparkSession, csv: str, table: str, quarantine: str, header: bool = False
 ) -> None:
-    """Load whole days of CSV into the activity table; rows without a time go to the quarantine.
+    """Add CSV files to the activity table; rows without a time go to the quarantine.
 
-    The quarantine is kept by source file, so importing a file again does not list its rows twice.
+    Both are kept by source file. Importing a file again replaces its own rows and no others, so
+    files may share a day and an import can be repeated.
     """
-    rows = read_activity_csv(spark, csv, header)
+    rows = read_activity_csv(spark, csv, header).select(*ACTIVITY.names)
+    sourced = rows.withColumn("source_file", F.input_file_name())
     is_torn = F.col("ingest_ms").isNull()
-    torn = rows.where(is_torn).withColumn("source_file", F.input_file_name())
-    torn = torn.withColumn("source_id", F.xxhash64("source_file"))
-    run_together(
-        spark,
-        [
-            lambda: write_activity_days(rows.where(~is_torn), table),
-            lambda: files.replace_partitions(torn, quarantine, "source_id"),
-        ],
-    )
+    with cached(sourced.withColumn("source_id", F.xxhash64("source_file"))) as parsed:
+        write_activity_days(parsed.where(~is_torn), table, F.col("source_id"))
+        files.replace_partitions(parsed.where(is_torn), quarantine, "source_id")
 
 
 def backfill_activity_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Between the log of JSON messages and the archive of typed records, in both directions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import ingest_ms
@@ -8,11 +8,11 @@ from turnout.functions.json_text import is_json_object, with_json_object
 from turnout.functions.text import list_length
 from turnout.plans.ingest.facts import flatten, load_archive, parse_facts
 from turnout.schemas import ARCHIVE, ARRIVAL_ORDER, POSITION, RECORD
-from turnout.session import run_together
+from turnout.session import is_small, run_together
 from turnout.sources import files
 from turnout.sources.dataset import load, table_path
 from turnout.sources.log import FileLog, Log
-from turnout.sources.scratch import scratch_dir
+from turnout.sources.scratch import materialize, scratch_dir
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -44,8 +44,23 @@ def archive_messages(messages: DataFrame, archive: str, quarantine: str) -> None
 
 
 def replay(records: DataFrame, log: Log) -> None:
-    """Publish archived records to a fresh log. A record that was archived twice is sent once."""
-    log.publish(encode(records).dropDuplicates(list(POSITION)))
+    """Publish archived records to a fresh log. A record that was archived twice is sent once.
+
+    Copies are found from the positions alone. While they are few, all other records pass through
+    unshuffled, in the archive's order. Otherwise one shuffle by time both orders and dedups them.
+    """
+    uses = records.groupBy(*POSITION).count()
+    copied = materialize(uses.where(F.col("count") > 1).drop("count"), "copied-positions")
+
+    def once(rows: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(*ARRIVAL_ORDER).orderBy("log_offset"))
+        return rows.repartitionByRange(*ARRIVAL_ORDER).withColumn("copy", copy).where("copy = 1")
+
+    if is_small(copied):
+        single, repeated = (records.join(copied, list(POSITION), how) for how in ("anti", "semi"))
+        log.publish(encode(single).union(encode(once(repeated))))
+    else:
+        log.publish(encode(once(records)))
 
 
 def decode_log(spark: SparkSession, data_dir: str) -> DataFrame:

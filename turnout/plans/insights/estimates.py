@@ -2,13 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from turnout.functions.clock import HOUR_MS, floor_to
 from turnout.functions.text import empty_to_null, filled
 from turnout.plans.ingest.facts import load_facts
+from turnout.schemas import LONG, STRING, struct_of
 from turnout.session import setting
+from turnout.sources import files
 from turnout.sources.dataset import load
 from turnout.sources.scratch import materialize, scratch_dir
+from turnout.sources.tables import KeyedTable, UpsertTable
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -23,7 +27,8 @@ _HEAVY_TOPICS = 100
 # The default of 128 is below the number of countries.
 _SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024"
 
-_SUMMARY = "hour_ms long, country string, n long, events binary"
+_SUMMARY = struct_of(hour_ms=LONG, country=STRING, n=LONG, events=BinaryType())
+_SUMMARY_KEY = ("hour_ms", "country")
 
 
 def estimate_reach(facts: DataFrame) -> DataFrame:
@@ -42,24 +47,41 @@ def estimate_reach(facts: DataFrame) -> DataFrame:
         return materialize(reach, "reach")
 
 
-def store_hourly_summaries(activity: DataFrame, path: str) -> None:
-    """Add one row count and one sketch of event ids per hour and country to a table."""
+def store_hourly_summaries(activity: DataFrame, path: str, run: str | None = None) -> None:
+    """Merge rows into a table with one count and one sketch of event ids per hour and country.
+
+    A ``run`` that is stored already changes nothing. By default a run goes by a checksum of its rows.
+    """
+    spark = activity.sparkSession
     counted = activity.where(filled("event_id") & F.col("ingest_ms").isNotNull())
-    summaries = counted.groupBy(
+    hourly = counted.groupBy(
         floor_to(F.col("ingest_ms"), HOUR_MS).alias("hour_ms"),
         empty_to_null("country").alias("country"),
-    ).agg(F.count("*").alias("n"), F.hll_sketch_agg("event_id", REGISTER_BITS).alias("events"))
-    with setting(activity.sparkSession, *_SKETCHES_PER_TASK):
-        summaries.write.mode("append").parquet(path)
+    ).agg(
+        F.count("*").alias("n"),
+        F.hll_sketch_agg("event_id", REGISTER_BITS).alias("events"),
+        F.sum(F.xxhash64("event_id", "ingest_ms", "country").cast("decimal(28)")).alias("checksum"),
+    )
+    with setting(spark, *_SKETCHES_PER_TASK):
+        added = materialize(hourly, "added-summaries")
+    run = run or str(added.agg(F.sum("checksum")).first()[0])
+
+    summaries, runs = _summary_tables(spark, path)
+    version = runs.version()
+    if runs.read(version).where(F.col("run") == run).isEmpty():
+        both = added.drop("checksum").unionByName(summaries.read_matching(added, version))
+        merged = both.groupBy(*_SUMMARY_KEY).agg(F.sum("n"), F.hll_union_agg("events"))
+        summaries.commit(merged.toDF(*_SUMMARY.names), version + 1)
+        runs.commit(spark.range(0, 1, 1, 1).withColumn("run", F.lit(run)), version + 1)
 
 
 def estimate_rolling_events(spark: SparkSession, path: str, hours: int = 6) -> DataFrame:
     """Rows and about how many distinct events per window, from the stored summaries alone."""
     start = F.col("hour_ms")
     ends = F.explode(F.sequence(start + HOUR_MS, start + hours * HOUR_MS, F.lit(HOUR_MS)))
+    summaries, runs = _summary_tables(spark, path)
     return (
-        spark.read.schema(_SUMMARY)
-        .parquet(path)
+        summaries.read(runs.version())
         .withColumn("window_end_ms", ends)
         .groupBy("window_end_ms", "country")
         .agg(
@@ -102,3 +124,11 @@ def approx_rolling_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics that make up about 2% or more of each country's mentions in the archive."""
     return estimate_heavy_topics(load_facts(spark, data_dir))
+
+
+def _summary_tables(spark: SparkSession, path: str) -> tuple[UpsertTable, KeyedTable]:
+    """The summaries, and the runs that they hold. A run counts once it is listed."""
+    return (
+        UpsertTable(spark, files.join(path, "summaries"), _SUMMARY, _SUMMARY_KEY),
+        KeyedTable(spark, files.join(path, "runs"), struct_of(run=STRING), ["run"]),
+    )

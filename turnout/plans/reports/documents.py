@@ -78,7 +78,7 @@ def run_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     """Run the report job on the staged activity as CSV, and return the stored reports as rows."""
     work = scratch_dir(spark, "reports")
     csv, output = files.join(work, "activity"), files.join(work, "reports")
-    write_activity_csv(load(spark, data_dir, "staged_activity"), csv)
+    write_activity_csv(load(spark, data_dir, "staged_activity"), csv, by_day=True)
     run_report_job(spark, csv, output, as_of)
     return read_reports(spark, output)
 

@@ -1,27 +1,25 @@
 """Hourly message counts per country, kept current from new log messages only."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.clock import HOUR_MS, floor_to, ingest_ms
 from turnout.functions.text import empty_to_null
-from turnout.operators.skew import skew_safe_join
 from turnout.plans.ingest.facts import parse_facts
 from turnout.schemas import LONG, STRING, struct_of
 from turnout.sources import files
 from turnout.sources.dataset import load
-from turnout.sources.log import OFFSETS, beyond, last_offsets
+from turnout.sources.log import OFFSETS, FileLog, Log, beyond, last_offsets
 from turnout.sources.scratch import materialize, scratch_dir
-from turnout.sources.tables import KeyedTable, UpsertTable
+from turnout.sources.tables import UpsertTable
+from turnout.streaming.runner import batch_writer, run_streams
 
 _COUNTS = struct_of(hour_ms=LONG, country=STRING, n=LONG, with_topics=LONG)
 _COUNT_KEY = ("hour_ms", "country")
 
-# So many partitions get their loaded offset pushed into the scan. A join covers all of them.
-_PUSHED_PARTITIONS = 64
-
 
 @dataclass(frozen=True)
 class HourlyCounts:
@@ -39,8 +37,8 @@ class HourlyCounts:
         return UpsertTable(self.spark, files.join(self.root, "counts"), _COUNTS, _COUNT_KEY)
 
     @property
-    def offsets(self) -> KeyedTable:
-        return KeyedTable(self.spark, files.join(self.root, "offsets"), OFFSETS, ["log_partition"])
+    def offsets(self) -> UpsertTable:
+        return UpsertTable(self.spark, files.join(self.root, "offsets"), OFFSETS, ["log_partition"])
 
     def read(self) -> DataFrame:
         """The counts of all finished runs."""
@@ -59,7 +57,7 @@ class HourlyCounts:
         """
         version = self.offsets.version()
         loaded = self.offsets.read(version)
-        tallies = materialize(_tally(_not_loaded(messages, loaded)), "hourly-tallies")
+        tallies = materialize(_tally(beyond(messages, loaded)), "hourly-tallies")
 
         added = tallies.where(F.col("n") > 0).select(*_COUNTS.names)
         both = added.unionByName(self.counts.read_matching(added, version))
@@ -67,21 +65,32 @@ class HourlyCounts:
             F.sum("n").alias("n"), F.sum("with_topics").alias("with_topics")
         )
         self.counts.commit(totals, version + 1)
+        self.offsets.commit(last_offsets(tallies), version + 1)
+
+    def follow(self, log: Log, every: str | None = None) -> None:
+        """Load what the log has gained since the last call, opening no file or offset twice."""
 
-        reached = tallies.select("log_partition", "log_offset").union(loaded)
-        self.offsets.replace(last_offsets(reached), version + 1)
+        def load_batch(messages: DataFrame) -> None:
+            HourlyCounts(messages.sparkSession, self.root).refresh(messages)
+
+        # Offsets are loaded in rising order, so files that are waiting together form one batch.
+        if isinstance(log, FileLog):
+            log = replace(log, files_per_batch=None, bytes_per_batch=None)
+        writer = batch_writer(log.stream(self.spark), load_batch)
+        run_streams({files.join(self.root, "checkpoint"): writer}, every)
 
     def catch_up(self, messages: DataFrame, runs: int) -> None:
-        """Work through the log in ``runs`` even steps, each of which is kept if the job stops."""
-        offset, first, last = F.col("log_offset"), F.col("first"), F.col("last")
-        spans = messages.groupBy("log_partition").agg(
-            F.min(offset).alias("first"), F.max(offset).alias("last")
-        )
-        placed = skew_safe_join(messages, materialize(spans, "offset-spans"), ["log_partition"])
-        for run in range(1, runs):
-            reach = first + F.floor((last - first) * (run / runs))
-            self.refresh(placed.where(offset <= reach).select(*messages.columns))
-        self.refresh(messages)
+        """Work through the log in ``runs`` steps, each of which is kept if the job stops.
+
+        A step is one range of offsets for all partitions, so its bounds reach the scan.
+        """
+        offset = F.col("log_offset")
+        first, last = messages.agg(F.min(offset), F.max(offset)).first()
+        if first is None:
+            return
+        cuts = (first + (last + 1 - first) * run // runs for run in range(runs + 1))
+        for start, end in pairwise(cuts):
+            self.refresh(messages.where(offset.between(start, end - 1)))
 
 
 def refresh_hourly_counts(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -91,13 +100,6 @@ def refresh_hourly_counts(spark: SparkSession, data_dir: str, runs: int = 3) ->
     return table.read()
 
 
-def _not_loaded(messages: DataFrame, loaded: DataFrame) -> DataFrame:
-    for partition, last in loaded.limit(_PUSHED_PARTITIONS).collect():
-        elsewhere = F.col("log_partition") != partition
-        messages = messages.where(elsewhere | (F.col("log_offset") > last))
-    return beyond(messages, loaded)
-
-
 def _tally(messages: DataFrame) -> DataFrame:
     """Counts per log partition, hour and country. Unreadable messages only move the offset on."""
     has_topics = F.array_join("group_topics", "") != ""

@@ -22,7 +22,7 @@ from turnout.plans.serving.tables import (
 from turnout.schemas import ANSWER_ORDER, ARRIVAL_ORDER, EVENT, STRING, struct_of
 from turnout.session import run_together
 from turnout.sources.dataset import load
-from turnout.sources.scratch import materialize, scratch_dir
+from turnout.sources.scratch import cached, materialize, scratch_dir
 from turnout.sources.tables import UpsertTable
 
 
@@ -30,22 +30,23 @@ def merge_by_day(store: ServingStore, spec: TableSpec, candidates: DataFrame) ->
     """Merge RSVPs into a table one UTC day at a time, oldest first, inserting unknown keys only.
 
     Each day is a write of its own, so a long backfill that stops keeps the days it finished. The
-    input is reduced to each day's first rows in one pass, not scanned again for every day.
+    input and the table are read once, to find each new key's first row, and not again for every day.
     """
     accepted = spec.accepted(candidates).select(
         floor_to(ingest_ms(), DAY_MS).alias("day_ms"), *spec.schema.names, *ARRIVAL_ORDER
     )
 
     def merge_days() -> None:
-        firsts = first_by_key(accepted, ["day_ms", *spec.keys])
-        daily = materialize(firsts, "daily-firsts", partition_by=["day_ms"])
+        table = store.table(spec)
+        with cached(first_by_key(accepted, spec.keys).drop(*ARRIVAL_ORDER)) as firsts:
+            new = table.absent(firsts).hint("rebalance", "day_ms")
+            daily = materialize(new, "daily-firsts", partition_by=["day_ms"])
         # Only the list of days leaves the cluster.
         for (day_ms,) in sorted(daily.select("day_ms").distinct().collect()):
-            batch = daily.where(F.col("day_ms") == day_ms).select(*spec.schema.names)
-            store.table(spec).insert_absent(batch)
+            table.commit(daily.where(F.col("day_ms") == day_ms))
 
     def record_refusals() -> None:
-        store.refused().insert_absent(refusals(candidates, [spec]).distinct())
+        store.refused().commit(refusals(candidates, [spec]).distinct())
 
     run_together(store.spark, [merge_days, record_refusals])
 

@@ -53,7 +53,7 @@ class Lookup:
         """
         asked = self.calls(requests).groupBy(self.key).agg(F.count("*").alias("requests"))
         shown = [name for name in self.answer if name != self.key]
-        found = skew_safe_join(table, asked, [self.key])
+        found = skew_safe_join(table.distinct() if self.table.is_set else table, asked, [self.key])
         return flat_columns(found.select(self.key, "requests", *shown))
 
 

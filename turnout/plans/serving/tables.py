@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from turnout import schemas
 from turnout.functions.clock import to_timestamp
 from turnout.functions.text import filled, flat_list
-from turnout.operators.keyed import first_by_key, union_all
+from turnout.operators.keyed import first_arrivals, first_by_key, union_all
 from turnout.plans.ingest.facts import parse_facts
 from turnout.schemas import ARRIVAL_ORDER, LONG, POSITION, STRING, struct_of
 from turnout.session import run_together
@@ -46,9 +46,13 @@ class TableSpec:
         """Whether the table has no columns besides its key."""
         return len(self.keys) == len(self.schema)
 
+    def has_key(self) -> Column:
+        """Whether no field of a row's key is null or empty."""
+        return reduce(and_, map(self._has, self.keys))
+
     def takes(self) -> Column:
         """Whether the table takes a candidate. Never null."""
-        return reduce(and_, map(self._has, self.keys), F.col("readable"))
+        return F.col("readable") & self.has_key()
 
     def refusal(self) -> Column:
         """Why the table refuses a candidate, or null if it takes it."""
@@ -63,11 +67,11 @@ class TableSpec:
         return taken.withColumn("event_time", to_timestamp(F.col("event_time_ms")))
 
     def first_rows(self, candidates: DataFrame) -> DataFrame:
-        """The table's rows for ``candidates``: the first to arrive for each key."""
+        """The table's rows for ``candidates``: the first for each key, with its arrival order."""
         rows = self.accepted(candidates).select(*self.schema.names, *ARRIVAL_ORDER)
         if self.is_set:
             return rows.select(*self.schema.names).distinct()
-        return first_by_key(rows, self.keys).select(*self.schema.names)
+        return first_by_key(rows, self.keys)
 
     def _has(self, key: str) -> Column:
         present = F.col(key).isNotNull()
@@ -107,6 +111,24 @@ def refusals(candidates: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) ->
     return judged.where(F.col("reason").isNotNull()).select(*REFUSAL.names)
 
 
+def contenders(candidates: DataFrame) -> DataFrame:
+    """Shrink a batch or stream to about one row per event, in a single pass that all tables share.
+
+    A table's first row for a key is also the first for its combination of all four key fields.
+    Refused candidates are kept one by one, and they alone keep their text.
+    """
+    refused = _refused(ALL_TABLES)
+    narrow = candidates.select(
+        *ARRIVAL_ORDER,
+        *KEY_FACTS,
+        *DETAIL_FACTS,
+        "readable",
+        F.when(refused, F.col("value")).alias("value"),
+        F.when(refused, F.struct(*POSITION)).alias("refused_at"),
+    )
+    return first_arrivals(narrow, [*reversed(KEY_FACTS), "refused_at"]).drop("refused_at")
+
+
 def flat_column(name: str, value: Column) -> Column:
     """A table's column in a flat result: the time as epoch ms, and the topics as one text."""
     if name == "event_time":
@@ -121,6 +143,14 @@ def flat_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*(flat_column(name, F.col(name)) for name in rows.columns))
 
 
+def flat_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of all four tables under ``table_name``; columns that a table lacks are null."""
+    named = (flat_columns(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return union_all(named).select(
+        "table_name", *KEY_FACTS, "event_time_ms", "event_name", "group_name", "topics"
+    )
+
+
 def load_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four tables of a data folder, by their serving names."""
     return {spec.name: load(spark, data_dir, spec.stored_as) for spec in ALL_TABLES}
@@ -147,26 +177,29 @@ class ServingStore:
         return {spec.name: self.table(spec).read() for spec in ALL_TABLES}
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
-        """Take over the rows of four tables that were kept elsewhere."""
+        """Take over the rows of four tables that were kept elsewhere, repeated ones once."""
 
         def take(spec: TableSpec) -> None:
-            rows = tables[spec.name]
-            self.table(spec).insert_absent(rows.distinct() if spec.is_set else rows)
+            self.table(spec).insert_absent(tables[spec.name].distinct())
 
         run_together(self.spark, [partial(take, spec) for spec in ALL_TABLES])
 
     def insert(self, candidates: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
         """Offer a batch to the tables and record the refusals.
 
-        Every write skips the keys that it finds stored, so a batch can be repeated safely, also
-        after a stop between two tables.
+        No stored row is read. The first RSVP for a key counts whichever batch brings it, so batches
+        may come in any order and be repeated, also after a stop between two tables.
         """
         if len(specs) == 1:
             self._write(candidates, specs)
-            return
-        with cached(_contenders(candidates)) as contenders:
-            if contenders.count():
-                self._write(contenders, specs)
+        else:
+            self.insert_contenders(contenders(candidates), specs)
+
+    def insert_contenders(self, rows: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
+        """``insert`` for candidates that are reduced to their ``contenders`` already."""
+        with cached(rows.hint("rebalance")) as batch:
+            if batch.count():
+                self._write(batch, specs)
 
     def compact(self) -> list[str]:
         """Fold each table's writes into one; return the folders that are needed no more."""
@@ -174,38 +207,14 @@ class ServingStore:
         return [folder for table in tables for folder in table.compact()]
 
     def all_rows(self) -> DataFrame:
-        """Every row of the four tables under ``table_name``; columns a table lacks are null."""
-        tables = (
-            flat_columns(rows).withColumn("table_name", F.lit(name))
-            for name, rows in self.read().items()
-        )
-        return union_all(tables).select(
-            "table_name", *KEY_FACTS, "event_time_ms", "event_name", "group_name", "topics"
-        )
+        """Every row of the four tables, as one flat result."""
+        return flat_tables(self.read())
 
     def _write(self, candidates: DataFrame, specs: Sequence[TableSpec]) -> None:
         batches = [(self.table(spec), spec.first_rows(candidates)) for spec in specs]
         batches.append((self.refused(), refusals(candidates, specs).distinct()))
-        run_together(self.spark, [partial(table.insert_absent, rows) for table, rows in batches])
+        run_together(self.spark, [partial(table.commit, rows) for table, rows in batches])
 
 
 def _refused(specs: Sequence[TableSpec]) -> Column:
     return ~reduce(and_, (spec.takes() for spec in specs))
-
-
-def _contenders(candidates: DataFrame) -> DataFrame:
-    """Shrink a batch to about one row per event, in a single pass that all tables share.
-
-    A table's first row for a key is also the first for its combination of all four key fields.
-    Refused candidates are kept one by one, and they alone keep their text.
-    """
-    refused = _refused(ALL_TABLES)
-    narrow = candidates.select(
-        *ARRIVAL_ORDER,
-        *KEY_FACTS,
-        *DETAIL_FACTS,
-        "readable",
-        F.when(refused, F.col("value")).alias("value"),
-        F.when(refused, F.struct(*POSITION)).alias("refused_at"),
-    )
-    return first_by_key(narrow, [*reversed(KEY_FACTS), "refused_at"]).drop("refused_at")

@@ -80,6 +80,7 @@ from turnout.plans.serving.lookups import (
     events_by_group,
     groups_by_city,
 )
+from turnout.plans.serving.repair import repair_serving_tables
 from turnout.streaming.end_to_end import feed_to_event_lookups, feed_to_reports
 from turnout.streaming.first_seen import stream_drop_resent_rsvps, stream_new_events
 from turnout.streaming.headcounts import stream_event_headcounts
@@ -116,6 +117,7 @@ QUERIES = {
         append_if_absent,
         upsert_latest_events,
         rejected_rows,
+        repair_serving_tables,
         # The five lookups that those tables answer.
         all_countries,
         cities_by_country,

@@ -35,15 +35,19 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process that holds the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions for a shuffle that adaptive execution will not resize.
 
     That is the session's setting. Only where it is unset on a single machine, the number of cores
     takes the place of Spark's default of 200.
     """
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return context.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 

@@ -1,12 +1,12 @@
-"""Activity rows on disk: six-column CSV for exchange, and Parquet by day for queries."""
+"""Activity rows on disk: six-column CSV, flat or in a folder per day, and Parquet by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from turnout.functions.clock import utc_date
 from turnout.functions.text import empty_to_null
-from turnout.schemas import ACTIVITY, DATE, STRING, struct_of
+from turnout.schemas import ACTIVITY, DATE, LONG, STRING, struct_of
 from turnout.sources import files
 
 TEXT_COLUMNS = [field.name for field in ACTIVITY if field.dataType == STRING]
@@ -25,23 +25,37 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITING = _DIALECT | {"emptyValue": "", "maxRecordsPerFile": str(ROWS_PER_CSV_FILE)}
+# The writer quotes a line's first field if it begins with the comment character. That keeps a
+# reader from taking text at the start of a file for a byte order mark.
+_WRITING = _DIALECT | {
+    "comment": "\N{BYTE ORDER MARK}",
+    "emptyValue": "",
+    "maxRecordsPerFile": str(ROWS_PER_CSV_FILE),
+}
 _READING = _DIALECT | {"multiLine": "true"}
 _CSV_FIELDS = struct_of(**dict.fromkeys(ACTIVITY.names, STRING))
 
 
-def write_activity_csv(activity: DataFrame, path: str, header: bool = False) -> None:
-    """Write activity rows as CSV files into a new folder."""
-    activity.select(*ACTIVITY.names).write.options(header=header, **_WRITING).csv(path)
+def write_activity_csv(
+    activity: DataFrame, path: str, header: bool = False, by_day: bool = False
+) -> None:
+    """Write activity rows as CSV files into a new folder, or into one per UTC day below it."""
+    flat = activity.select(*ACTIVITY.names)
+    writer = _dated(flat).write.partitionBy("ingest_date") if by_day else flat.write
+    writer.options(header=header, **_WRITING).csv(path)
 
 
 def activity_csv_writer(activity: DataFrame, path: str) -> DataStreamWriter:
-    """A sink that appends each row of a stream exactly once, as headerless CSV."""
-    return activity.select(*ACTIVITY.names).writeStream.format("csv").options(path=path, **_WRITING)
+    """A sink that appends each row of a stream exactly once, as headerless CSV in day folders."""
+    writer = _dated(activity).writeStream.format("csv").partitionBy("ingest_date")
+    return writer.options(path=path, **_WRITING)
 
 
 def read_activity_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Read activity CSV. Empty text, missing columns and an unreadable timestamp are null."""
+    """Read activity CSV. Empty text, missing columns and an unreadable timestamp are null.
+
+    Files in day folders also give ``ingest_date``, by which reports skip all other days.
+    """
     return _typed(spark.read.schema(_CSV_FIELDS).options(header=header, **_READING).csv(path))
 
 
@@ -52,21 +66,26 @@ def stream_activity_csv(spark: SparkSession, path: str) -> DataFrame:
     taking only some would move a watermark past the rows of the others.
     """
     reader = spark.readStream.format("csv").schema(_CSV_FIELDS).options(**_READING)
-    return _typed(files.stream(spark, reader, path))
+    return _typed(files.stream(spark, reader.option("recursiveFileLookup", True), path))
 
 
-def write_activity_days(activity: DataFrame, path: str) -> None:
-    """Store rows by their UTC day, replacing the days among them and no others.
+def write_activity_days(activity: DataFrame, path: str, source: Column | int = 0) -> None:
+    """Store rows by UTC day and ``source``, replacing only what that source had for those days.
 
     Rows are not shuffled by day first, since that would hand a whole day to one task.
     """
-    dated = activity.select(*ACTIVITY.names, utc_date(F.col("ingest_ms")).alias("ingest_date"))
-    files.replace_partitions(dated, path, "ingest_date")
+    rows = _dated(activity, F.lit(source).alias("source_id"))
+    files.replace_partitions(rows, path, "ingest_date", "source_id")
 
 
 def read_activity_days(spark: SparkSession, path: str) -> DataFrame:
     """Read the table stored by day. Reports use ``ingest_date`` to skip whole folders."""
-    return spark.read.schema(struct_of(ACTIVITY, ingest_date=DATE)).parquet(path)
+    schema = struct_of(ACTIVITY, ingest_date=DATE, source_id=LONG)
+    return spark.read.schema(schema).parquet(path).drop("source_id")
+
+
+def _dated(activity: DataFrame, *more: Column) -> DataFrame:
+    return activity.select(*ACTIVITY.names, utc_date(F.col("ingest_ms")).alias("ingest_date"), *more)
 
 
 def _typed(fields: DataFrame) -> DataFrame:
@@ -74,4 +93,5 @@ def _typed(fields: DataFrame) -> DataFrame:
     return fields.select(
         *(empty_to_null(name).alias(name) for name in TEXT_COLUMNS),
         F.col("ingest_ms").try_cast("long").alias("ingest_ms"),
+        *(F.col(name).cast(DATE) for name in fields.columns if name == "ingest_date"),
     )

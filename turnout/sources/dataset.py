@@ -8,6 +8,7 @@ from turnout.sources import files
 TABLES = {
     "feed_lines": schemas.FEED_LINE,
     "rsvp_log": schemas.MESSAGE,
+    "rsvp_log_later": schemas.MESSAGE,
     "rsvps": schemas.ARCHIVE,
     "staged_activity": schemas.ACTIVITY,
     "stored_cities": schemas.CITY,

@@ -6,12 +6,12 @@ is needed.
 """
 
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,13 +73,16 @@ class TextFeed(Feed):
 
     def _messages(self, lines: DataFrame) -> DataFrame:
         # Spark's own row counters are not allowed on streams.
-        def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen = Counter()
+        def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last_block, lines_in_it = None, 0
             for batch in batches:
-                for block, rows in batch.groupby(["log_partition", "log_offset"]):
-                    numbers = range(seen[block], seen[block] + len(rows))
-                    seen[block] = numbers.stop
-                    yield rows.assign(log_offset=rows["log_offset"] + numbers)
+                origins, starts = batch["log_partition"].to_numpy(), batch["log_offset"].to_numpy()
+                rows = np.arange(len(batch))
+                opens = np.append(False, (origins[1:] != origins[:-1]) | (starts[1:] != starts[:-1]))
+                carried = lines_in_it if (origins[0], starts[0]) == last_block else 0
+                numbers = rows - np.maximum.accumulate(np.where(opens, rows, -carried))
+                last_block, lines_in_it = (origins[-1], starts[-1]), numbers[-1] + 1
+                yield batch.set_column(1, "log_offset", pa.array(starts + numbers))
 
         in_blocks = lines.where(filled("value")).select(
             F.xxhash64("_metadata.file_path").alias("log_partition"),
@@ -88,7 +91,7 @@ class TextFeed(Feed):
             # As bytes, since a damaged line need not be valid UTF-8.
             F.col("value").cast("binary").alias("line"),
         )
-        numbered = in_blocks.mapInPandas(number_lines, in_blocks.schema.toNullable())
+        numbered = in_blocks.mapInArrow(number_lines, in_blocks.schema.toNullable())
         return numbered.withColumns(
             {"ingest_ts": F.timestamp_micros("landed_us"), "value": F.col("line").cast("string")}
         ).select(*MESSAGE.names)

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# By default Spark skips a file that is a week older than the newest one, such as a backfill that
+# was copied with its times. This age reaches back beyond any modification time.
+_ANY_AGE = "3650000d"
+
 
 def join(root: str, *parts: str) -> str:
     """A path below ``root``, with or without a trailing slash on it."""
@@ -15,10 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Write Parquet partitioned by ``column``, replacing only the partitions that ``rows`` have."""
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write Parquet partitioned by ``columns``, replacing only the partitions that ``rows`` have."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(*columns).parquet(path)
 
 
 def marking_success(writer: DataFrameWriter) -> DataFrameWriter:
@@ -31,20 +35,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, "_SUCCESS"))
 
 
-def complete_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders directly below ``root`` whose writes ran to their end."""
-    file_system, markers = resolve(spark, join(root, "*", "_SUCCESS"))
-    found = file_system.globStatus(markers) or []
-    return [found[i].getPath().getParent().getName() for i in range(len(found))]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below ``folder``, none if it does not exist, from a single listing."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Fetched as one text, "{path,path}", since each call into the JVM takes time.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = join(file_system.makeQualified(location).toString(), "")
+    return [entry[:-1] for entry in listing.split(parent)[1:]]
 
 
 def stream(
     spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a folder, or a single file, oldest file first.
+    """Stream a folder, or a single file: every file once, however old, and the oldest first.
 
     A batch takes all waiting files unless ``files_per_batch`` limits it.
     """
+    reader = reader.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, location = resolve(spark, path)

@@ -26,17 +26,21 @@ OFFSETS = struct_of(log_partition=LONG, last_offset=LONG)
 
 _START_MOMENT = struct_of(start_ms=LONG)
 
+# A backlog is worked off in batches of about this many bytes of files, so a stop loses little work.
+BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class FileLog:
     """An append-only folder of Parquet messages.
 
-    Jobs order the messages within a batch themselves. Limit ``files_per_batch`` only if files
-    land in arrival order, since an earlier batch always wins over a later one.
+    Files may hold their messages in any order. A stream's batch takes ``files_per_batch`` of them,
+    or else ``bytes_per_batch``, or with neither all that are waiting.
     """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = BATCH_BYTES
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -45,6 +49,8 @@ class FileLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""
         reader = spark.readStream.format("parquet").schema(MESSAGE)
+        if self.bytes_per_batch and not self.files_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return files.stream(spark, reader, self.path, self.files_per_batch).select(*MESSAGE.names)
 
     def stream_from(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:

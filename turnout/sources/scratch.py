@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.session import is_single_machine
 from turnout.sources import files
 
 
@@ -58,7 +59,7 @@ def _shared_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return files.join(shared, f"turnout-{context.applicationId}")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _single_machine_root()
 

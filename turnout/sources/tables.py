@@ -1,31 +1,36 @@
 """Keyed Parquet tables whose writes take effect whole or not at all.
 
 Every write goes to a numbered folder of its own, which counts once Spark has marked it complete:
-``changes-<version>`` adds to what came before, and ``snapshot-<version>`` holds the whole table.
-A job that stops halfway therefore leaves the table as it was, and stored files never change under
-a reader. A table has one writer at a time.
+``changes-<version>`` adds to what came before, and ``folded-<first>-<version>`` stands in for a
+range of versions. A job that stops halfway therefore leaves the table as it was, and stored files
+never change under a reader. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.operators.keyed import absent_from, last_by_key, matching, null_safe_join
+from turnout.operators.keyed import first_by_key, last_by_key, matching, null_safe_join
+from turnout.schemas import ARRIVAL_ORDER, MESSAGE
 from turnout.session import is_small
 from turnout.sources import files
 from turnout.sources.scratch import cached
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# So many writes are folded into one, so many of those again, and so on. A reader then opens a few
+# folders per level, and a row is rewritten once per level.
+FOLD = 8
+
+_FOLDER = re.compile(r"(?:changes|folded-(\d+))-(\d+)")
 
 
 class _Write(NamedTuple):
+    first: int
     version: int
-    kind: str
 
 
 @dataclass(frozen=True)
@@ -39,20 +44,19 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest complete write, 0 for a table that has none."""
-        return max((write.version for write in self._writes()), default=0)
+        return next((write.version for write in filter(self._is_complete, self._writes())), 0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at ``version``."""
-        return self._resolve(self._live(version))
+        return self._resolve(self._live(version)).select(*self.schema.names)
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that were committed after ``version``."""
-        later = [w for w in self._writes() if w.version > version and w.kind == _CHANGES]
-        return self._resolve(later)
+        return self._resolve(self._live(after=version)).select(*self.schema.names)
 
     def changes_pattern(self) -> str:
         """A path pattern under which a stream finds every row as it is committed."""
-        return files.join(self.path, f"{_CHANGES}-*")
+        return files.join(self.path, "changes-*")
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, which hold each key once, as the next version or as the given one.
@@ -60,68 +64,115 @@ class KeyedTable:
         Tables that must move together share version numbers: the job takes the number from the
         table that it writes last, so a repeat redoes the other writes instead of adding to them.
         """
-        self._store(rows, _Write(self.version() + 1 if version is None else version, _CHANGES))
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table from ``version`` on."""
-        self._store(rows, _Write(version, _SNAPSHOT))
+        version = self.version() + 1 if version is None else version
+        settled, span = version - 1, 1
+        while settled and settled % (span * FOLD) == 0:
+            span *= FOLD
+        if span > 1:
+            self._fold(self._live(settled, after=settled - span))
+        self._store(rows, _Write(version, version))
 
     def compact(self, version: int | None = None) -> list[str]:
-        """Fold the writes up to ``version`` into one, in which a key lies in a single file.
+        """Fold all writes up to ``version`` into one, in which a key lies in a single file.
 
-        Returns the folders that this makes superfluous. They are not removed, since a running
+        Returns the folders that folding has made superfluous. They are not removed, since a running
         reader may still be using them.
         """
-        live = self._live(version)
-        if len(live) > 1:
-            self.replace(self._resolve(live).repartitionByRange(*self.keys), live[-1].version)
-            live = self._live(version)
-        return [self._folder(write) for write in self._writes() if live and write < live[0]]
+        self._fold(self._live(version))
+        return [
+            self._folder(write)
+            for whole in self._live(version)
+            for write in sorted(self._writes())
+            if write.version <= whole.version and write != whole
+        ]
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return self.schema
 
     def _resolve(self, writes: list[_Write]) -> DataFrame:
         return self._scan(writes)
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*columns).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
+            return self._conformed(self.spark.range(1).select()).where(F.lit(False))
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, writes))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        given, stored = rows.columns, self._stored_schema
+        absent = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name not in given}
+        return rows.withColumns(absent).select(*stored.names)
 
     def _store(self, rows: DataFrame, write: _Write) -> None:
-        # Sorted files let Parquet skip row groups and pages when a lookup filters on the key.
-        ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.keys)
-        files.marking_success(ordered.write).mode("overwrite").parquet(self._folder(write))
+        # With a range of keys per file, in order, a lookup reads one page of one file.
+        rows = self._conformed(rows)
+        ranged = rows if is_small(rows) else rows.repartitionByRange(*self.keys)
+        writer = files.marking_success(ranged.sortWithinPartitions(*self.keys).write)
+        writer.mode("overwrite").parquet(self._folder(write))
 
-    def _writes(self) -> list[_Write]:
-        names = (name.partition("-") for name in files.complete_folders(self.spark, self.path))
-        return sorted(_Write(int(n), kind) for kind, _, n in names if kind in (_CHANGES, _SNAPSHOT))
+    def _fold(self, writes: list[_Write]) -> None:
+        if len(writes) > 1:
+            rows = self._resolve(writes).repartitionByRange(*self.keys)
+            self._store(rows, _Write(writes[0].first, writes[-1].version))
 
-    def _live(self, version: int | None) -> list[_Write]:
-        """The latest snapshot up to ``version``, if there is one, and the changes after it."""
-        writes = [write for write in self._writes() if version is None or write.version <= version]
-        snapshots = [at for at, write in enumerate(writes) if write.kind == _SNAPSHOT]
-        return writes[max(snapshots, default=0) :]
+    def _writes(self) -> list[_Write]:
+        """All writes, complete or not: the latest first, and of one version the widest."""
+        names = filter(None, map(_FOLDER.fullmatch, files.names_in(self.spark, self.path)))
+        writes = (_Write(int(name[1] or name[2]), int(name[2])) for name in names)
+        return sorted(writes, key=lambda write: (-write.version, write.first))
+
+    def _live(self, version: int | None = None, after: int = 0) -> list[_Write]:
+        """The fewest complete writes that hold the versions beyond ``after`` up to ``version``."""
+        live = []
+        for write in self._writes():
+            is_wanted = write.first > after and (version is None or write.version <= version)
+            if is_wanted and self._is_complete(write):
+                live.insert(0, write)
+                version = write.first - 1
+        return live
+
+    def _is_complete(self, write: _Write) -> bool:
+        return files.is_complete(self.spark, self._folder(write))
 
     def _folder(self, write: _Write) -> str:
-        return files.join(self.path, f"{write.kind}-{write.version:010d}")
+        kind = "changes" if write.first == write.version else f"folded-{write.first:010d}"
+        return files.join(self.path, f"{kind}-{write.version:010d}")
 
 
 class InsertOnlyTable(KeyedTable):
-    """A table in which the first write for a key wins, so that a replay is harmless."""
+    """A table that shows the first row for each key, so that a replay is harmless.
+
+    Rows are stored with their arrival order, and the least one counts whichever write brought it.
+    A commit therefore need not look at the table, and batches may come in any order. A row that is
+    stored without an arrival order stays for good.
+    """
 
     def insert_absent(self, rows: DataFrame) -> None:
-        """Add those of ``rows``, which hold each key once, whose key is not stored yet."""
-        live = self._live(None)
-        if not live:
+        """Commit only the ``absent`` ones of ``rows``, so that followers of the table see no other."""
+        if not self.version():
             self.commit(rows, 1)
             return
-        stored, version = self._scan(live).select(*self.keys), live[-1].version + 1
-        if is_small(stored):
-            self.commit(null_safe_join(rows, stored, self.keys, "left_anti"), version)
-            return
         with cached(rows):
-            fresh = absent_from(stored, rows, self.keys)
-            self.commit(fresh.hint("rebalance", *self.keys), version)
+            self.commit(self.absent(rows).hint("rebalance"))
+
+    def absent(self, batch: DataFrame) -> DataFrame:
+        """The rows of a cached or written batch whose key is new, or stored with a later arrival."""
+        stored = matching(self._scan(self._live()), batch, self.keys)
+        order = F.struct(*ARRIVAL_ORDER)
+        beaten = F.col("_order") <= order if "ingest_ts" in batch.columns else F.lit(True)
+        rivals = stored.select(*self.keys, order.alias("_order"))
+        return null_safe_join(batch, rivals, self.keys, "left_anti", beaten)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        order = [MESSAGE[name] for name in ARRIVAL_ORDER if name not in self.schema.names]
+        return StructType([*self.schema, *order])
+
+    def _resolve(self, writes: list[_Write]) -> DataFrame:
+        if len(writes) <= 1:
+            return self._scan(writes)
+        versioned = self._scan(writes).withColumn("_version", _written_at())
+        return first_by_key(versioned, self.keys, [*ARRIVAL_ORDER, "_version"]).drop("_version")
 
 
 class UpsertTable(KeyedTable):
@@ -140,11 +191,14 @@ class UpsertTable(KeyedTable):
             return base
         later = self._scan(writes[1:])
         if len(writes) > 2:
-            version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1).cast("long")
-            versioned = wanted(later.withColumn("_version", version))
+            versioned = wanted(later.withColumn("_version", _written_at()))
             latest = last_by_key(versioned, self.keys, ["_version"]).drop("_version")
         else:
             latest = wanted(later)
         # While the changes are few, the bulk of the table passes through without a shuffle.
         unchanged = null_safe_join(base, later.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(latest)
+
+
+def _written_at() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]+$", 1).cast("long")

@@ -1,7 +1,8 @@
 """Streams that pass on only what was never seen before: new events, and RSVPs that are no resend.
 
 ``dropDuplicates`` would keep an arbitrary row of each batch. These jobs keep the first in arrival
-order, and use the table that they write as their memory, which never expires.
+order, and never forget a key. If an earlier message turns up in a later batch, it takes the other's
+place in the table, so the result does not depend on how the log is cut.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.clock import ingest_ms
 from turnout.functions.text import filled
-from turnout.operators.keyed import absent_from, first_by_key
+from turnout.operators.keyed import first_arrivals, first_by_key
 from turnout.plans.ingest.facts import readable_facts
 from turnout.plans.ingest.places import with_country_name
 from turnout.schemas import LONG, MESSAGE, POSITION, STRING, struct_of
@@ -18,7 +19,7 @@ from turnout.sources.dataset import load, table_path
 from turnout.sources.log import FileLog, Log
 from turnout.sources.scratch import cached, scratch_dir
 from turnout.sources.tables import InsertOnlyTable
-from turnout.streaming.runner import batch_writer, run_streams
+from turnout.streaming.runner import batch_writer, keeping_state, run_streams
 
 ANNOUNCEMENT = struct_of(
     event_id=STRING,
@@ -49,18 +50,25 @@ def announce_new_events(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Announce each event outside ``known_events`` once, with the details of its first RSVP."""
+    """Announce each event outside ``known_events`` once, with the details of its first RSVP.
 
-    def announce(rsvps: DataFrame) -> None:
-        with cached(first_by_key(rsvps, ["event_id"])) as firsts:
-            unknown = absent_from(known_events, firsts, ["event_id"])
-            named = with_country_name(unknown.withColumn("first_seen_ms", ingest_ms()), countries)
-            announcements(rsvps.sparkSession, output).insert_absent(named)
+    ``known_events`` is read at the first start only, into the state that remembers all events.
+    """
+    spark = known_events.sparkSession
+
+    def announce(firsts: DataFrame) -> None:
+        with cached(firsts.hint("rebalance")) as batch:
+            if batch.count():
+                named = with_country_name(batch.withColumn("first_seen_ms", ingest_ms()), countries)
+                announcements(batch.sparkSession, output).commit(named)
 
-    messages = log.stream(known_events.sparkSession)
-    rsvps = readable_facts(messages, "event_id", "event_name", "group_id", "city", "country")
-    writer = batch_writer(rsvps.where(filled("event_id")).drop("value"), announce)
-    run_streams({checkpoint: writer}, every)
+    rsvps = readable_facts(log.stream(spark), "event_id", "event_name", "group_id", "city", "country")
+    # A known event has no arrival order, which puts it before all of its RSVPs.
+    known = _streamed_once(known_events.select("event_id"), files.join(checkpoint, "known_events"))
+    seen = rsvps.drop("value").unionByName(known, allowMissingColumns=True).where(filled("event_id"))
+    unknown = first_arrivals(seen, ["event_id"]).where(F.col("ingest_ts").isNotNull())
+    with keeping_state(spark):
+        run_streams({checkpoint: batch_writer(unknown, announce)}, every)
 
 
 def clean_log(spark: SparkSession, path: str) -> InsertOnlyTable:
@@ -71,7 +79,8 @@ def clean_log(spark: SparkSession, path: str) -> InsertOnlyTable:
 def follow_clean_log(spark: SparkSession, path: str) -> FileLog:
     """The clean log as input for any other job.
 
-    A follower sees a batch twice if the cleaner is stopped while committing it.
+    A follower sees a batch twice if the cleaner is stopped while committing it, and it sees a
+    resend if that reached the cleaner a batch before the original.
     """
     return FileLog(clean_log(spark, path).changes_pattern())
 
@@ -112,3 +121,11 @@ def stream_drop_resent_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
     drop_resends(spark, log, output, files.join(work, "checkpoint"))
     kept = clean_log(spark, output).read()
     return kept.select(*POSITION, ingest_ms().alias("ingest_ms"), "rsvp_id", "mtime", "response")
+
+
+def _streamed_once(rows: DataFrame, path: str) -> DataFrame:
+    """A stream whose first batch has all ``rows``, as they were when ``path`` was first used."""
+    spark = rows.sparkSession
+    if not files.is_complete(spark, path):
+        files.marking_success(rows.write).mode("overwrite").parquet(path)
+    return files.stream(spark, spark.readStream.format("parquet").schema(rows.schema), path)

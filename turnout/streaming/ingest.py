@@ -1,7 +1,7 @@
-"""From the raw feed to the log, and from the log to activity CSV.
+"""From the raw feed to the log, and from the log to activity CSV or to a copy of its tail.
 
-Each job runs two queries over its source, one for good rows and one for the quarantine. Both use
-Spark's own sinks, so a restart neither loses nor repeats a row in the files.
+A job with a quarantine runs two queries over its source, one for good rows and one for the others.
+All use Spark's own sinks, so a restart neither loses nor repeats a row in the files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,17 +63,33 @@ def stage_activity(
     run_streams(writers, every)
 
 
+def tail_log(
+    spark: SparkSession, log: Log, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Append to ``output`` each message that the log gains after this reader's first start.
+
+    Position alone decides, so a backdated message is delivered too. ``output`` is a log itself.
+    """
+    later = log.stream_from(spark, "latest", checkpoint)
+    run_streams({checkpoint: FileLog(output).writer(later)}, every)
+
+
+def line_outcomes(spark: SparkSession, log: Log, quarantine: str, *facts: str) -> DataFrame:
+    """Every message of a log and its quarantine, with its ``outcome`` and the named facts."""
+    published = parse_facts(log.read(spark), *facts).withColumn("outcome", F.lit("published"))
+    set_aside = FileLog(quarantine).read(spark).withColumn("outcome", F.lit("quarantined"))
+    return published.drop("readable").unionByName(set_aside, allowMissingColumns=True)
+
+
 def publish_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed into a new log, and return what became of each non-empty line."""
     work = scratch_dir(spark, "published")
-    log, quarantine = FileLog(files.join(work, "log")), FileLog(files.join(work, "quarantine"))
+    log, quarantine = FileLog(files.join(work, "log")), files.join(work, "quarantine")
     feed = NumberedFeed(table_path(data_dir, "feed_lines"))
-    publish_feed(spark, feed, log, quarantine.path, files.join(work, "checkpoint"))
+    publish_feed(spark, feed, log, quarantine, files.join(work, "checkpoint"))
 
     shown = ["rsvp_id", "event_id", "group_name"]
-    published = parse_facts(log.read(spark), *shown).withColumn("outcome", F.lit("published"))
-    set_aside = quarantine.read(spark).withColumn("outcome", F.lit("quarantined"))
-    return published.unionByName(set_aside, allowMissingColumns=True).select(
+    return line_outcomes(spark, log, quarantine, *shown).select(
         F.col("log_offset").alias("line_id"),
         "outcome",
         ingest_ms().alias("ingest_ms"),
@@ -88,4 +104,4 @@ def stage_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     output, quarantine = files.join(work, "activity"), files.join(work, "quarantine")
     log = FileLog(table_path(data_dir, "rsvp_log"))
     stage_activity(spark, log, output, quarantine, files.join(work, "checkpoint"))
-    return read_activity_csv(spark, output)
+    return read_activity_csv(spark, output).drop("ingest_date")

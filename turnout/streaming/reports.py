@@ -19,15 +19,18 @@ from turnout.plans.reports.definitions import (
     Report,
 )
 from turnout.plans.reports.rolling import rolling_report
-from turnout.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
+from turnout.session import setting
 from turnout.sources import files
 from turnout.sources.dataset import load_stream
 from turnout.sources.scratch import scratch_dir
-from turnout.streaming.runner import parquet_writer, run_streams
+from turnout.streaming.runner import keeping_state, parquet_writer, run_streams
 
 BURST_PAUSE = "10 minutes"
 BURST_MIN_ROWS = 3
 
+# A burst stays open a moment longer, since a row that is exactly an hour late may still continue it.
+_BURST_GRACE = f"{GRACE_HOURS} hours 1 millisecond"
+
 # Each task then merges its own rows into sessions, so a rush is not shuffled row by row.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -44,7 +47,7 @@ def bursts(activity: DataFrame) -> DataFrame:
     rows = activity.where(filled("event_id") & F.col("ingest_ms").isNotNull())
     return (
         rows.select("event_id", "ingest_ms", to_timestamp(F.col("ingest_ms")).alias("ingest_ts"))
-        .withWatermark("ingest_ts", f"{GRACE_HOURS} hours")
+        .withWatermark("ingest_ts", _BURST_GRACE)
         .groupBy("event_id", F.session_window("ingest_ts", BURST_PAUSE))
         .agg(
             F.min("ingest_ms").alias("first_ms"),
@@ -86,7 +89,7 @@ def stream_event_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(closed: DataFrame, output: str, checkpoint: str, every: str | None) -> DataFrame:
     spark = closed.sparkSession
-    with setting(spark, SHUFFLE_PARTITIONS, str(shuffle_partitions(spark))):
+    with keeping_state(spark):
         run_streams({checkpoint: parquet_writer(closed, output)}, every)
     return spark.read.schema(closed.schema).parquet(output)
 

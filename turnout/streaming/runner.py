@@ -5,17 +5,23 @@ scheduler. With an interval such as ``"1 minute"`` it keeps running.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from turnout.session import SHUFFLE_PARTITIONS, is_single_machine, setting, shuffle_partitions
+
 logger = logging.getLogger(__name__)
 
 # Without this, a cached batch keeps every shuffle partition and a small one is written as that many
 # tiny files. A query has its own copy of the session, so the caller's is not affected.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
     """Run writers side by side, each under the checkpoint path that is its key.
@@ -39,6 +45,20 @@ def run_streams(writers: Mapping[str, DataStreamWriter], every: str | None = Non
             query.stop()
 
 
+@contextmanager
+def keeping_state(spark: SparkSession) -> Iterator[None]:
+    """Settings for the stateful streams started in the block, which their checkpoints then fix.
+
+    On a cluster, state lies in RocksDB unless the session says otherwise, as it may outgrow memory.
+    """
+    chosen = is_single_machine(spark) or spark.conf.get(_STATE_STORE, None)
+    with (
+        setting(spark, SHUFFLE_PARTITIONS, str(shuffle_partitions(spark))),
+        nullcontext() if chosen else setting(spark, _STATE_STORE, _STATE_ON_DISK),
+    ):
+        yield
+
+
 def parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """A sink that appends each row to a Parquet folder exactly once."""
     return rows.writeStream.format("parquet").option("path", path)
@@ -51,7 +71,7 @@ def batch_writer(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataSt
         batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
         handle(batch)
 
-    return rows.writeStream.foreachBatch(handle_batch)
+    return rows.writeStream.outputMode("update").foreachBatch(handle_batch)
 
 
 def _report(checkpoint: str, query: StreamingQuery, last_batch: int) -> int:

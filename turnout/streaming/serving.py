@@ -1,7 +1,8 @@
 """Keeping the serving tables current from the log.
 
-Keys never expire, so a watermark cannot bound what has to be remembered. The tables themselves are
-the state instead, which also makes a repeated batch or a full replay harmless.
+Spark's state store remembers what has been seen, so a batch writes only its news and reads no table.
+The tables keep the first arrival for each key, which makes a repeated batch or a full replay
+harmless, and lets a backlog be worked off in steps whatever the order of its files.
 """
 
 from datetime import datetime
@@ -9,12 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.defaults import LOADER_START
-from turnout.plans.serving.tables import ServingStore, load_stored_tables, message_candidates
+from turnout.plans.serving.tables import (
+    ServingStore,
+    contenders,
+    load_stored_tables,
+    message_candidates,
+)
 from turnout.sources import files
 from turnout.sources.dataset import table_path
 from turnout.sources.log import FileLog, Log, Start
 from turnout.sources.scratch import scratch_dir
-from turnout.streaming.runner import batch_writer, run_streams
+from turnout.streaming.runner import batch_writer, keeping_state, run_streams
 
 
 def maintain_serving_tables(
@@ -27,11 +33,12 @@ def maintain_serving_tables(
 ) -> None:
     """Insert each message into every table below ``root`` in which its key is new."""
 
-    def insert(candidates: DataFrame) -> None:
-        ServingStore(candidates.sparkSession, root).insert(candidates)
+    def insert(batch: DataFrame) -> None:
+        ServingStore(batch.sparkSession, root).insert_contenders(batch)
 
-    candidates = message_candidates(log.stream_from(spark, start, checkpoint))
-    run_streams({checkpoint: batch_writer(candidates, insert)}, every)
+    unseen = contenders(message_candidates(log.stream_from(spark, start, checkpoint)))
+    with keeping_state(spark):
+        run_streams({checkpoint: batch_writer(unseen, insert)}, every)
 
 
 def load_serving_tables(

@@ -12,4 +12,4 @@ numbered AS (
 SELECT event_id, min(ingest_ms) AS first_ms, max(ingest_ms) AS last_ms, sum(n)::BIGINT AS n
 FROM numbered
 GROUP BY event_id, burst
-HAVING sum(n) >= 3 AND last_ms + 70 * 60000 <= (SELECT max(ingest_ms) FROM moments)
+HAVING sum(n) >= 3 AND last_ms + 70 * 60000 < (SELECT max(ingest_ms) FROM moments)
