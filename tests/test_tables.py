@@ -62,6 +62,16 @@ def test_writes_are_folded_as_they_pile_up(spark, monkeypatch, tmp_path, kind, w
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 4
 
 
+def test_folders_that_compaction_gave_up_are_never_needed_again(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "FOLD", 3)
+    table, superfluous = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]), []
+    for version in range(1, 8):
+        table.commit(frame(spark, [(str(version), version)], SCHEMA))
+        superfluous += table.compact() if version == 4 else []
+    assert table.read().count() == 7
+    assert not any(folder in path for folder in superfluous for path in table.read().inputFiles())
+
+
 def test_the_files_of_a_large_write_have_disjoint_ranges_of_keys(spark, as_if_large, tmp_path):
     rows = spark.range(5000).select(F.md5(F.col("id").cast("string")), "id").toDF(*SCHEMA.names)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])

@@ -69,7 +69,7 @@ class KeyedTable:
         while settled and settled % (span * FOLD) == 0:
             span *= FOLD
         if span > 1:
-            self._fold(self._live(settled, after=settled - span))
+            self._fold([write for write in self._live(settled) if write.first > settled - span])
         self._store(rows, _Write(version, version))
 
     def compact(self, version: int | None = None) -> list[str]:
@@ -148,7 +148,7 @@ class InsertOnlyTable(KeyedTable):
     """
 
     def insert_absent(self, rows: DataFrame) -> None:
-        """Commit only the ``absent`` ones of ``rows``, so that followers of the table see no other."""
+        """Commit only the ``absent`` ones of ``rows``, so that followers see no other."""
         if not self.version():
             self.commit(rows, 1)
             return
@@ -156,7 +156,7 @@ class InsertOnlyTable(KeyedTable):
             self.commit(self.absent(rows).hint("rebalance"))
 
     def absent(self, batch: DataFrame) -> DataFrame:
-        """The rows of a cached or written batch whose key is new, or stored with a later arrival."""
+        """The rows of a cached or written batch whose key is new, or stored as arriving later."""
         stored = matching(self._scan(self._live()), batch, self.keys)
         order = F.struct(*ARRIVAL_ORDER)
         beaten = F.col("_order") <= order if "ingest_ts" in batch.columns else F.lit(True)
