@@ -41,19 +41,17 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Size up the keys of ``rows``. Only a few per shuffle partition can be hot."""
-        spark = rows.sparkSession
-        least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+        least_rows = _least_hot_rows(rows)
         if planned_bytes(rows) < least_rows * _LEAST_ROW_BYTES:
             return cls(keys, {})
         least = min(least_rows, _DRAWN_PER_HOT_KEY)
-        drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(least / least_rows, seed=0)
+        drawn = rows.select(F.xxhash64(*keys), F.lit(1)).sample(least / least_rows, seed=0)
+        return cls(keys, _pieces(drawn, least))
 
-        # The rollup's null key is the total.
-        all_pieces = shuffle_partitions(spark) * _PIECES_PER_PARTITION
-        largest = drawn.rollup("key").count().where(F.col("count") > least).orderBy(F.desc("count"))
-        sizes = dict(largest.limit(all_pieces + 1).collect())
-        piece = max(least, sizes.pop(None, 0) / all_pieces)
-        return cls(keys, {key: math.ceil(n / piece) for key, n in sizes.items() if n > piece})
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+        """The hot keys of a table whose rows per key are known: ``counts`` has them as ``size``."""
+        return cls(keys, _pieces(counts.select(F.xxhash64(*keys), size), _least_hot_rows(counts)))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -99,14 +97,14 @@ class HotKeys:
 
 
 def skew_safe_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", size: str = ""
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with few rows per key of the same type.
 
     Spark broadcasts ``other`` if it is small; beyond that, hot keys are salted. Adaptive execution
     is not enough here, because it leaves a join alone when one side is an aggregate on the key.
-    ``how`` is inner or one of the left joins. ``rows`` is read twice and should be cheap to scan;
-    a stream cannot be, and has all its keys salted.
+    ``how`` is inner or one of the left joins. ``rows`` is read twice, unless a column ``size`` of
+    ``other`` tells how many of them have each key. A stream has all its keys salted.
     """
     if is_small(other):
         return rows.join(other, list(keys), how)
@@ -114,7 +112,8 @@ def skew_safe_join(
         salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), _STREAM_PIECES))
         copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_PIECES - 1))))
         return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-    return HotKeys.of(rows, keys).join(rows, other, how)
+    hot = HotKeys.counted(other, keys, size) if size else HotKeys.of(rows, keys)
+    return hot.join(rows, other, how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -123,3 +122,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by their input, and would give a small input with much output to one task.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _least_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+
+
+def _pieces(weighted: DataFrame, least: int) -> dict[int, int]:
+    """From pairs of key and weight, the keys that are too heavy and the pieces each one needs."""
+    all_pieces = shuffle_partitions(weighted.sparkSession) * _PIECES_PER_PARTITION
+    sums = weighted.toDF("key", "n").rollup("key").agg(F.sum("n").alias("n"))
+    sizes = dict(sums.where(F.col("n") > least).orderBy(F.desc("n")).take(all_pieces + 1))
+    # The rollup's null key is the total.
+    piece = max(least, sizes.pop(None, 0) / all_pieces)
+    return {key: math.ceil(n / piece) for key, n in sizes.items() if n > piece}
