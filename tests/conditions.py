@@ -1,4 +1,4 @@
-"""Conditions that small, healthy runs never meet: large tables, unreadable files and a stop halfway."""
+"""Conditions that small, healthy runs never meet: large tables, unreadable files and stops."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

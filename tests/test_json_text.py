@@ -117,8 +117,12 @@ def test_an_ill_typed_field_is_null_and_spoils_no_other(spark, texts, schema):
 
 def test_a_bare_number_in_a_text_field_stays_as_it_was_written(spark):
     numbers = ["12345678.0", "1.50", "-1e3", "2E+400", "0.1234567890123456789", "7"]
-    texts = [(f'{{"response": "1.50 \\"2", "event": {{"event_id":{n}, "time": 5}}}}',) for n in numbers]
-    parsed = with_json_object(frame(spark, texts, "text string"), "r", F.col("text"), schemas.RECORD)
+    texts = [
+        (f'{{"response": "1.50 \\"2", "event": {{"event_id":{n}, "time": 5}}}}',) for n in numbers
+    ]
+    parsed = with_json_object(
+        frame(spark, texts, "text string"), "r", F.col("text"), schemas.RECORD
+    )
     found = rows_of(parsed, "r.event.event_id", "r.event.time", "r.response")
     assert found == [(number, 5, '1.50 "2') for number in sorted(numbers)]
 

@@ -55,7 +55,9 @@ def store(spark, tmp_path):
 
 
 def test_adopted_tables_hold_repeated_rows_once_and_keep_what_they_have(spark, store, tmp_path):
-    other = write_tables(tmp_path / "other", stored_city_groups=[("Bend", n, "Late") for n in (1, 9)])
+    other = write_tables(
+        tmp_path / "other", stored_city_groups=[("Bend", n, "Late") for n in (1, 9)]
+    )
     store.adopt(load_stored_tables(spark, other))
     tables = store.read()
     assert [rows.count() for rows in tables.values()] == [1, 6, 4, 4]

@@ -68,7 +68,9 @@ def test_text_files_are_published_once_however_old_they_are(spark, tmp_path, pat
     (tmp_path / "feed").mkdir()
     log = FileLog(path("log"))
     # Made up for the test: all three line ends, a blank line and one that is cut short.
-    for name, text, landed in (("new", '{}\r\n\n \r{}\n', 2e9), ("old", '{}\n{"a": ', 1e9), ("nil", "", 0)):
+    for name, text, landed in (
+        ("new", '{}\r\n\n \r{}\n', 2e9), ("old", '{}\n{"a": ', 1e9), ("nil", "", 0)
+    ):
         (tmp_path / "feed" / name).write_bytes(text.encode())
         os.utime(tmp_path / "feed" / name, (landed, landed))
         publish_feed(spark, TextFeed(path("feed")), log, path("quarantine"), path("checkpoint"))
@@ -93,7 +95,9 @@ def test_a_tail_gets_what_is_appended_after_its_own_first_start(spark, any_size,
 def test_activity_csv_is_streamed_from_flat_and_from_day_folders(spark, tmp_path, path):
     (tmp_path / "csv").mkdir()
     rows, seen = frame(spark, [activity_row()], ACTIVITY), []
-    writer = batch_writer(stream_activity_csv(spark, path("csv")), lambda b: seen.extend(b.collect()))
+    writer = batch_writer(
+        stream_activity_csv(spark, path("csv")), lambda b: seen.extend(b.collect())
+    )
     for by_day in (False, True):
         write_activity_csv(rows, path(f"csv/{by_day}"), by_day=by_day)
         run_streams({path("checkpoint"): writer})

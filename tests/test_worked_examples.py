@@ -20,10 +20,12 @@ def check(spark, tmp_path):
 
 def requests(*calls):
     """Lookup requests from route and argument, and a time if it is not the usual one."""
-    return [
-        (number, moment(*at or ["08:00"]), route, *((None, arg) if type(arg) is int else (arg, None)))
-        for number, (route, arg, *at) in enumerate(calls)
-    ]
+
+    def request(number, route, argument, at="08:00"):
+        arguments = (None, argument) if isinstance(argument, int) else (argument, None)
+        return number, moment(at), route, *arguments
+
+    return [request(number, *call) for number, call in enumerate(calls)]
 
 
 def test_a_rollup_adds_rows_but_counts_a_member_of_two_cities_once(check):
@@ -53,7 +55,9 @@ def test_a_spike_needs_five_rows_thrice_the_baseline_and_a_day_of_history(check)
         ("", "01:00", 9),
     ]
     rsvps = [Rsvp(at, country=country) for country, at, n in hours for _ in range(n)]
-    check("activity_spikes", [("us", ms("00:00"), 5, 40 / 24), ("ca", ms("01:00"), 5, 0.0)], rsvps * 2)
+    check(
+        "activity_spikes", [("us", ms("00:00"), 5, 40 / 24), ("ca", ms("01:00"), 5, 0.0)], rsvps * 2
+    )
 
 
 def test_retention_follows_utc_days_and_skips_those_without_a_member(check):
@@ -97,7 +101,9 @@ def test_topic_counts_keep_empty_and_repeated_pieces(check):
         activity_row(country="", topics="A"),
         activity_row(country=None, topics="A"),
     ]
-    expected = [("us", "A", 2, 0.5), ("us", "", 1, 0.25), ("us", "a,b", 1, 0.25), (None, "A", 2, 1.0)]
+    expected = [
+        ("us", "A", 2, 0.5), ("us", "", 1, 0.25), ("us", "a,b", 1, 0.25), (None, "A", 2, 1.0)
+    ]
     check("topic_counts", expected, staged_activity=rows)
 
 
@@ -114,17 +120,23 @@ def test_trends_ignore_rows_on_a_bound_and_break_ties_towards_the_greater_name(c
 
 
 def test_related_topics_count_each_group_once_by_its_last_list(check):
-    lists = [(1, ["x", "B", "B", "", None]), (2, ["x", "a"]), (3, ["a"]), (4, []), (None, ["x", "B"])]
+    lists = [
+        (1, ["x", "B", "B", "", None]), (2, ["x", "a"]), (3, ["a"]), (4, []), (None, ["x", "B"])
+    ]
     rsvps = [Rsvp(group_id=group, topics=topics) for group, topics in lists * 2]
     rsvps.append(Rsvp("07:00", group_id=3, topics=["x", "B"]))
-    expected = [("x", 1, "a", 1, 0.75), ("x", 2, "B", 1, 1.5), ("a", 1, "x", 1, 0.75), ("B", 1, "x", 1, 1.5)]
+    expected = [
+        ("x", 1, "a", 1, 0.75), ("x", 2, "B", 1, 1.5), ("a", 1, "x", 1, 0.75), ("B", 1, "x", 1, 1.5)
+    ]
     check("related_topics", expected, rsvps)
 
 
 def test_reschedules_follow_the_members_clock_and_include_a_move_back(check):
     seen = [("09:00", 1, 10), ("08:00", 2, 20), ("08:30", 2, 10), ("07:00", 3, 10)]
     seen += [("06:00", None, 99), ("10:00", 4, None)]
-    rsvps = [Rsvp(at, e, event_time=time, mtime=mtime) for at, mtime, time in seen for e in ("e", "")]
+    rsvps = [
+        Rsvp(at, e, event_time=time, mtime=mtime) for at, mtime, time in seen for e in ("e", "")
+    ]
     check("event_reschedules", [("e", 1, 2, 10, 20), ("e", 2, 2, 20, 10)], rsvps * 2)
 
 
@@ -136,7 +148,9 @@ def test_coverage_splits_rows_into_bound_topicless_and_reported(check):
         *[declined, declined, Rsvp(event_id="", topics=["", ""], response="NO")],
         Rsvp("04:00", country=""),
     ]
-    check("report_coverage_audit", [("us", 8, 2, 3, 3, 2, 1, 1), (None, 1, 1, 0, 0, 0, 0, 0)], rsvps)
+    check(
+        "report_coverage_audit", [("us", 8, 2, 3, 3, 2, 1, 1), (None, 1, 1, 0, 0, 0, 0, 0)], rsvps
+    )
 
 
 def test_tables_disagree_on_an_empty_list_but_not_on_equal_nulls(check):

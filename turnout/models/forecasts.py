@@ -111,10 +111,9 @@ def _event_views(facts: DataFrame, cutoff_ms: int) -> DataFrame:
     def by_day(some: DataFrame) -> DataFrame:
         # The day after the cutoff is 0, and the one before it is 1.
         back = (-F.floor((F.col("at") - cutoff_ms) / DAY_MS)).alias("back")
-        daily = (
-            some.distinct()
-            .groupBy("event_id", back)
-            .agg(F.count("*").alias("n"), F.max("event_time_ms").alias("start"), F.min("at").alias("at"))
+        per_day = some.distinct().groupBy("event_id", back)
+        daily = per_day.agg(
+            F.count("*").alias("n"), F.max("event_time_ms").alias("start"), F.min("at").alias("at")
         )
         days = F.collect_list(F.struct("back", "n", "start")).alias("days")
         return daily.groupBy("event_id").agg(days, F.min("at").alias("first_at"))

@@ -37,7 +37,8 @@ _POINTS = 1_000_000
 def recommend(facts: DataFrame, places: int = PLACES) -> DataFrame:
     """For each member, the ``places`` best groups that they have not joined, or all that exist.
 
-    A group outside all of the member's niches scores 0. Ties go to the larger group, then the least.
+    A group outside all of the member's niches scores 0. Ties go to the larger group, then the
+    least.
     """
     pairs = materialize(memberships(facts), "memberships")
     niches = materialize(_niches(_profiles(facts, pairs)), "niches")
@@ -94,7 +95,9 @@ def _niches(groups: DataFrame) -> DataFrame:
         return niche(F.xxhash64("city", F.lit(1), topic), TOPIC_WEIGHT / F.size("topics"))
 
     wide = F.array(niche(F.xxhash64("city"), 1.0), niche(F.xxhash64(F.lit(0)), 0.0))
-    return groups.select("group_id", "members", F.inline(F.concat(wide, F.transform("topics", on_topic))))
+    return groups.select(
+        "group_id", "members", F.inline(F.concat(wide, F.transform("topics", on_topic)))
+    )
 
 
 def _ranking(niches: DataFrame) -> DataFrame:
@@ -102,8 +105,9 @@ def _ranking(niches: DataFrame) -> DataFrame:
     by_size = niches.select("niche", "group_id", "members", (-F.col("members")).alias("fewer"))
     totals = niches.groupBy("niche").agg(F.sum("members").alias("total"))
     shared = skew_safe_join(by_size, totals, ["niche"])
+    share = F.col("members") / F.col("total")
     return look_back(shared, ["niche"], ["fewer", "group_id"]).select(
-        "niche", "position", "group_id", "members", (F.col("members") / F.col("total")).alias("share")
+        "niche", "position", "group_id", "members", share.alias("share")
     )
 
 

@@ -61,7 +61,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """Join on ``keys``, with null equal to null, and on ``also``. The keys are those of ``left``."""
+    """Join on ``keys``, with null equal to null, and on ``also``. Keys come from ``left``."""
     other = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in other.items()]
     return left.join(right.withColumnsRenamed(other), [*equal, *also], how).drop(*other.values())

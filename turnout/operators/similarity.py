@@ -110,10 +110,10 @@ def _combination_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 def _class_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """File each long set, and each set that could match one, under combinations within a class.
 
-    With items hashed into ``c`` classes, the first ``c * (depth - 1) + 1`` items that two sets share
-    include ``depth`` of one class (Wang et al., 2016). Longer sets share more and can use more
-    classes, so a set's keys grow only in proportion to its length. A pair uses the classes of its
-    larger set's ``band``, the sizes from one doubling to the next.
+    With items hashed into ``c`` classes, the first ``c * (depth - 1) + 1`` items that two sets
+    share include ``depth`` of one class (Wang et al., 2016). Longer sets share more and can use
+    more classes, so a set's keys grow only in proportion to its length. A pair uses the classes of
+    its larger set's ``band``, the sizes from one doubling to the next.
     """
     size, depth, classes = F.col("size"), F.col("depth"), F.col("classes")
 
@@ -139,7 +139,9 @@ def _class_entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     for picked in range(KEY_DEPTH):
         later = F.filter("places", lambda place: place > F.col("at"))
         at = F.explode(F.when(depth > picked, later).otherwise(F.array("at")))
-        picks = picks.withColumn("at", at).withColumn("key", F.xxhash64("key", F.get("hashes", "at")))
+        picks = picks.withColumn("at", at).withColumn(
+            "key", F.xxhash64("key", F.get("hashes", "at"))
+        )
     room = F.least(first_shared, F.col("at") + 1) + size - F.col("at") - 1
     return picks.withColumn("room", room).select("key", "depth", *_ENTRY)
 

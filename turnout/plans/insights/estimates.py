@@ -50,7 +50,8 @@ def estimate_reach(facts: DataFrame) -> DataFrame:
 def store_hourly_summaries(activity: DataFrame, path: str, run: str | None = None) -> None:
     """Merge rows into a table with one count and one sketch of event ids per hour and country.
 
-    A ``run`` that is stored already changes nothing. By default a run goes by a checksum of its rows.
+    A ``run`` that is stored already changes nothing. By default a run goes by a checksum of its
+    rows.
     """
     spark = activity.sparkSession
     counted = activity.where(filled("event_id") & F.col("ingest_ms").isNotNull())

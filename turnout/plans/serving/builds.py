@@ -30,7 +30,8 @@ def merge_by_day(store: ServingStore, spec: TableSpec, candidates: DataFrame) ->
     """Merge RSVPs into a table one UTC day at a time, oldest first, inserting unknown keys only.
 
     Each day is a write of its own, so a long backfill that stops keeps the days it finished. The
-    input and the table are read once, to find each new key's first row, and not again for every day.
+    input and the table are read once, to find each new key's first row, and not again for every
+    day.
     """
     accepted = spec.accepted(candidates).select(
         floor_to(ingest_ms(), DAY_MS).alias("day_ms"), *spec.schema.names, *ARRIVAL_ORDER

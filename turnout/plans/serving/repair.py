@@ -42,11 +42,15 @@ def missing_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     only = F.when(F.min("group_id") == F.max("group_id"), F.min("group_id")).alias("group_id")
     groups = tables[GROUPS_BY_CITY.name].unionByName(new_groups)
     filed = group_events.select("event_id").distinct()
-    unfiled = materialize(events.where(EVENTS_BY_ID.has_key()).join(filed, "event_id", "anti"), "events")
+    unfiled = materialize(
+        events.where(EVENTS_BY_ID.has_key()).join(filed, "event_id", "anti"), "events"
+    )
     named = groups.groupBy("city", "group_name").agg(only)
     return {
         CITIES_BY_COUNTRY.name: lacking(CITIES_BY_COUNTRY, places.distinct()),
-        EVENTS_BY_ID.name: lacking(EVENTS_BY_ID, first_by_key(group_events, ["event_id"], ["group_id"])),
+        EVENTS_BY_ID.name: lacking(
+            EVENTS_BY_ID, first_by_key(group_events, ["event_id"], ["group_id"])
+        ),
         GROUPS_BY_CITY.name: new_groups,
         EVENTS_BY_GROUP.name: materialize(
             skew_safe_join(unfiled, named, ["city", "group_name"], "left"), EVENTS_BY_GROUP.name
@@ -74,7 +78,7 @@ def repair(store: ServingStore) -> DataFrame:
 
 
 def repair_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a copy of the stored tables, and list each row that was inserted or left unresolved."""
+    """Repair a copy of the stored tables, and list each inserted or unresolved row."""
     store = ServingStore(spark, scratch_dir(spark, "serving"))
     store.adopt(load_stored_tables(spark, data_dir))
     return repair(store)

@@ -145,7 +145,9 @@ def flat_columns(rows: DataFrame) -> DataFrame:
 
 def flat_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of all four tables under ``table_name``; columns that a table lacks are null."""
-    named = (flat_columns(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    named = (
+        flat_columns(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items()
+    )
     return union_all(named).select(
         "table_name", *KEY_FACTS, "event_time_ms", "event_name", "group_name", "topics"
     )
@@ -197,7 +199,7 @@ class ServingStore:
 
     def insert_contenders(self, rows: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES) -> None:
         """``insert`` for candidates that are reduced to their ``contenders`` already."""
-        with cached(rows.hint("rebalance")) as batch:
+        with cached(rows) as batch:
             if batch.count():
                 self._write(batch, specs)
 

@@ -85,7 +85,9 @@ def read_activity_days(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _dated(activity: DataFrame, *more: Column) -> DataFrame:
-    return activity.select(*ACTIVITY.names, utc_date(F.col("ingest_ms")).alias("ingest_date"), *more)
+    return activity.select(
+        *ACTIVITY.names, utc_date(F.col("ingest_ms")).alias("ingest_date"), *more
+    )
 
 
 def _typed(fields: DataFrame) -> DataFrame:

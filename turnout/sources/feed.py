@@ -78,7 +78,9 @@ class TextFeed(Feed):
             for batch in batches:
                 origins, starts = batch["log_partition"].to_numpy(), batch["log_offset"].to_numpy()
                 rows = np.arange(len(batch))
-                opens = np.append(False, (origins[1:] != origins[:-1]) | (starts[1:] != starts[:-1]))
+                opens = np.append(
+                    False, (origins[1:] != origins[:-1]) | (starts[1:] != starts[:-1])
+                )
                 carried = lines_in_it if (origins[0], starts[0]) == last_block else 0
                 numbers = rows - np.maximum.accumulate(np.where(opens, rows, -carried))
                 last_block, lines_in_it = (origins[-1], starts[-1]), numbers[-1] + 1

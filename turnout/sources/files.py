@@ -20,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write Parquet partitioned by ``columns``, replacing only the partitions that ``rows`` have."""
+    """Write Parquet partitioned by ``columns``, replacing only the partitions of ``rows``."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
 

@@ -62,10 +62,14 @@ def announce_new_events(
                 named = with_country_name(batch.withColumn("first_seen_ms", ingest_ms()), countries)
                 announcements(batch.sparkSession, output).commit(named)
 
-    rsvps = readable_facts(log.stream(spark), "event_id", "event_name", "group_id", "city", "country")
+    rsvps = readable_facts(
+        log.stream(spark), "event_id", "event_name", "group_id", "city", "country"
+    )
     # A known event has no arrival order, which puts it before all of its RSVPs.
     known = _streamed_once(known_events.select("event_id"), files.join(checkpoint, "known_events"))
-    seen = rsvps.drop("value").unionByName(known, allowMissingColumns=True).where(filled("event_id"))
+    seen = rsvps.drop("value").unionByName(known, allowMissingColumns=True).where(
+        filled("event_id")
+    )
     unknown = first_arrivals(seen, ["event_id"]).where(F.col("ingest_ts").isNotNull())
     with keeping_state(spark):
         run_streams({checkpoint: batch_writer(unknown, announce)}, every)

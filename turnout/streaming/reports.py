@@ -28,7 +28,7 @@ from turnout.streaming.runner import keeping_state, parquet_writer, run_streams
 BURST_PAUSE = "10 minutes"
 BURST_MIN_ROWS = 3
 
-# A burst stays open a moment longer, since a row that is exactly an hour late may still continue it.
+# A burst stays open a moment longer, as a row that is exactly an hour late may still continue it.
 _BURST_GRACE = f"{GRACE_HOURS} hours 1 millisecond"
 
 # Each task then merges its own rows into sessions, so a rush is not shuffled row by row.

@@ -1,7 +1,7 @@
 """Keeping the serving tables current from the log.
 
-Spark's state store remembers what has been seen, so a batch writes only its news and reads no table.
-The tables keep the first arrival for each key, which makes a repeated batch or a full replay
+Spark's state store remembers what has been seen, so a batch writes only its news and reads no
+table. The tables keep the first arrival for each key, which makes a repeated batch or a full replay
 harmless, and lets a backlog be worked off in steps whatever the order of its files.
 """
 
