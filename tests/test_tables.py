@@ -84,6 +84,17 @@ def test_the_files_of_a_large_write_have_disjoint_ranges_of_keys(spark, as_if_la
         assert table.read_matching(rows.where(F.col("value") < wanted)).count() == wanted
 
 
+def test_a_small_batch_reads_only_the_pages_of_its_keys(spark, as_if_large, tmp_path):
+    rows = spark.range(1_000_000)
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.commit(rows)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = table.read_matching(rows.where("id < 30 OR id >= 999970"))
+        assert len(found.collect()) == 60
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.commit(frame(spark, [("0", 1)], SCHEMA))

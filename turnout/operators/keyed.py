@@ -12,6 +12,9 @@ from turnout.session import is_small
 # A batch with up to so many leading keys names each of them to the scan.
 _NAMED_KEYS = 1_000
 
+# Of a longer list of values, Spark would tell Parquet's page index only the least and the greatest.
+_PUSHED_LIST = 10
+
 
 def first_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
@@ -70,15 +73,15 @@ def null_safe_join(
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table whose key occurs in a cached or written batch.
 
-    For a large table, a small batch's leading keys are pushed into the scan, where Parquet skips
-    the row groups whose dictionaries lack them; of a larger batch, their range is. Spark knows the
-    true size of such a batch and broadcasts a small one, so the table is not shuffled either.
+    For a large table, a small batch's leading keys are pushed into the scan, which then reads only
+    their pages of sorted files; of a larger batch, their range is. Spark knows the true size of
+    such a batch and broadcasts a small one, so the table is not shuffled either.
     """
     if not is_small(stored):
         leading = F.col(keys[0])
         named = [key for (key,) in batch.select(leading).distinct().take(_NAMED_KEYS + 1)]
         if len(named) <= _NAMED_KEYS:
-            wanted = leading.isin(named)
+            wanted = _is_among(leading, [key for key in named if key is not None])
         else:
             wanted = leading.between(*batch.agg(F.min(leading), F.max(leading)).first())
         stored = stored.where(wanted | leading.isNull())
@@ -96,6 +99,12 @@ def count_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return masks.groupBy(*keys).agg(F.sum(F.bit_count("_mask")).alias("n"))
 
 
+def _is_among(value: Column, allowed: list) -> Column:
+    if len(allowed) <= _PUSHED_LIST:
+        return value.isin(allowed)
+    return _is_among(value, allowed[::2]) | _is_among(value, allowed[1::2])
+
+
 def _one_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
