@@ -20,6 +20,15 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def with_facts(texts: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join texts by ``key`` to facts about them, which take far less room.
+
+    The facts grow with the corpus and compress well, so the size of their files is no ground for a
+    broadcast. They are hashed within each partition, which spares sorting the texts.
+    """
+    return texts.join(facts.hint("shuffle_hash"), "key", how)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents as ``key``, which is unique and rises with ``doc_id``, and ``row``, all columns.
@@ -55,7 +64,7 @@ class Corpus:
 
     def without(self, keys: DataFrame) -> DataFrame:
         """The documents whose ``key`` is not in ``keys``, with their own columns."""
-        return self.rows.join(keys.select("key"), "key", "left_anti").select("row.*")
+        return with_facts(self.rows, keys.select("key"), "left_anti").select("row.*")
 
     def as_doc_ids(self, facts: DataFrame, column: str) -> DataFrame:
         """Replace the keys in ``column`` by the ids of their documents."""

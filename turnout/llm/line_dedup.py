@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.columns import let
-from turnout.llm.corpus import Corpus, or_empty
+from turnout.llm.corpus import Corpus, or_empty, with_facts
 from turnout.llm.workspace import store, stored_briefly
 from turnout.operators.skew import skew_safe_join
 
@@ -59,7 +59,7 @@ def _trimmed(corpus: Corpus, min_documents: int, min_length: int) -> DataFrame:
         return F.array_join(F.transform(kept, lambda pos: lines[pos]), "\n")
 
     text = or_empty("row.text")
-    return corpus.rows.join(losses, "key", "left").select(
+    return with_facts(corpus.rows, losses).select(
         "row",
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),

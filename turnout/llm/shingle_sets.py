@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.arrays import binary_array, list_array, opens_run, owners, small_batches
-from turnout.llm.corpus import Corpus
+from turnout.llm.corpus import Corpus, with_facts
 from turnout.llm.words import Words
 from turnout.llm.workspace import store, stored_briefly
 from turnout.operators.skew import skew_safe_join
@@ -61,7 +61,7 @@ class ShingleSets:
             members = store(_with_leaders(summaries.drop("probes")), "members")
             leaders = members.where((F.col("key") == F.col("leader")) & (F.col("size") > 0))
             hopeful = store(_not_isolated(leaders, summaries, similarity), "hopeful")
-        texts = corpus.texts.join(hopeful, "key", "left_semi").select("key", "text")
+        texts = with_facts(corpus.texts, hopeful, "left_semi").select("key", "text")
         return cls(members, store(_whole_sets(texts, similarity), "sets"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm.arrays import distinct, flat_bytes, opens_run, owners, ranges, small_batches
 from turnout.llm.columns import gaps, let, span
-from turnout.llm.corpus import Corpus
+from turnout.llm.corpus import Corpus, with_facts
 from turnout.llm.run_index import RunIndex
 from turnout.llm.words import FIRST_BYTES, GOLDEN, eights
 from turnout.llm.workspace import store, stored_briefly
@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_crowd: int = MAX_
     size = F.length("bytes")
     repeated = gaps(F.coalesce("unique", F.array()), size - min_length + 1)
     covered = F.transform(repeated, lambda run: span(run["start"], run["end"] + min_length - 1))
-    marked = texts.join(unique, "key", "left").withColumn("left", gaps(covered, size))
+    marked = with_facts(texts, unique).withColumn("left", gaps(covered, size))
     return marked.select(
         "doc_id",
         size.cast("long").alias("n_bytes"),
@@ -142,7 +142,7 @@ def _with_company(segments: DataFrame, max_crowd: int, can_split: bool) -> DataF
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     content = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
-    return segments.join(texts, "key").withColumn("bytes", content)
+    return with_facts(texts, segments, "inner").withColumn("bytes", content)
 
 
 def _unmatched(segments: DataFrame, length: int) -> DataFrame:
