@@ -94,7 +94,9 @@ class Bm25Index:
             aligned = entries[firsts] == pivots
             scores = np.add.reduceat(self._impact[cursors] * (entries == pivots[visit_of]), firsts)
             hits = np.flatnonzero(aligned & (scores >= threshold))
-            found += zip(visits[firsts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist())
+            found += zip(
+                visits[firsts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist()
+            )
 
             # Cursors skip to the pivot, or past it once it has been scored.
             skips = (pivots + aligned)[visit_of] - entries

@@ -46,7 +46,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     views = dialogues.withColumn("speaker", F.explode(participants))
     rendered = views.withColumn("messages", F.transform("turns", _message))
     masked = rendered.withColumn("loss_spans", _loss_spans(F.col("messages")))
-    learned = F.aggregate("loss_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    learned = F.aggregate(
+        "loss_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]
+    )
     return masked.select(
         "conv_id",
         "part",
@@ -101,6 +103,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
     ranged = turns.repartitionByRange(shuffle_partitions(turns.sparkSession), "conv_id", *_ORDER)
     sliced = store(ranged.withColumn("slice", F.struct("conv_id", F.spark_partition_id())), "turns")
     earlier = F.sum("count").over(Window.partitionBy("slice.conv_id").orderBy("slice"))
-    firsts = sliced.groupBy("slice").count().select("slice", (earlier - F.col("count")).alias("first"))
+    firsts = sliced.groupBy("slice").count().select(
+        "slice", (earlier - F.col("count")).alias("first")
+    )
     in_slice = F.row_number().over(Window.partitionBy("slice").orderBy(*_ORDER))
     return sliced.join(firsts, "slice").withColumn("position", F.col("first") + in_slice - 1)

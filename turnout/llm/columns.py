@@ -21,7 +21,9 @@ def running_totals(values: Column) -> Column:
 
     def scan(numbers: Column, start: Column) -> Column:
         return F.aggregate(
-            numbers, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+            numbers,
+            F.array(start),
+            lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n),
         )
 
     def cut(numbers: Column) -> Column:

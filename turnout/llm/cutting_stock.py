@@ -82,7 +82,8 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
         options = np.where(remaining >= 0, prices + value[np.maximum(remaining, 0)], 0)
         rooms = np.flatnonzero(options.max(axis=1) > value)
         last = options[rooms].argmax(axis=1)
-        value[rooms], filling[rooms] = options[rooms, last], filling[rooms - sizes[last]] + own[last]
+        value[rooms] = options[rooms, last]
+        filling[rooms] = filling[rooms - sizes[last]] + own[last]
         found.append(filling[rests] + own)
 
     fitting = (remaining >= 0).sum(axis=1)

@@ -81,7 +81,7 @@ def drop_contaminated(
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Items from ``item_id`` and one ``text``, of which the last sentence is taken as the answer."""
+    """Items from ``item_id`` and one ``text``, whose last sentence is taken as the answer."""
     text = or_empty("text")
     question = F.regexp_extract(text, r"(?s)^.*(?:[.?!]\s|\n)(?=\s*\S)", 0)
     answer = F.substr(text, F.length(question) + 1)
@@ -122,7 +122,8 @@ class LeakFinder:
         for item in range(len(self._item_ids)):
             words = np.concatenate([self._questions.of(item), self._answers.of(item)])
             if len(words) >= policy.ngram:
-                entries += [(item, part) for part in np.array_split(words, -(-len(words) // STRIDE))]
+                count = -(-len(words) // STRIDE)
+                entries += [(item, part) for part in np.array_split(words, count)]
         entries.sort(key=lambda entry: len(entry[1]))
         self._item_of = [item for item, _ in entries]
         if entries:
@@ -144,7 +145,7 @@ class LeakFinder:
         return [(text, self._item_ids[item], *figures) for (text, item), figures in best.items()]
 
     def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text and first word of each passage that retrieves an item, the item and the score."""
+        """For each hit: the passage's text and first word, the item and the score."""
         strides = -(-words.counts // STRIDE)
         passages, first_stride = np.maximum(strides - 1, 1), bounds_of(strides)[:-1]
         terms = self._index.term_ids(words.hashes)

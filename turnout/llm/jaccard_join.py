@@ -49,7 +49,7 @@ def near_duplicate_components(
     """
     corpus = Corpus.of(docs)
     labelled = corpus.as_doc_ids(_components(corpus, similarity, tile), "component")
-    return labelled.select("doc_id", "size", "component").toDF("doc_id", "n_shingles", "component_id")
+    return labelled.selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,7 +65,8 @@ def similar_pairs(
     """Every link between different sets, and which documents have each set.
 
     Links are ``a``, ``b`` and ``jaccard``, where a set goes by the id of its first document. The
-    second table gives that ``leader`` for each ``doc_id``. Near copies have quadratically many links.
+    second table gives that ``leader`` for each ``doc_id``. Near copies have quadratically many
+    links.
     """
     corpus = Corpus.of(docs)
     shingled = ShingleSets.of(corpus, similarity)
@@ -96,7 +97,7 @@ def _components(corpus: Corpus, similarity: Similarity, tile: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
-    """Per set: its ``prefix`` without the shingles that no other has, and its ``group`` and ``part``.
+    """Per set: its ``group``, ``part`` and ``prefix``, without the shingles that no other has.
 
     A token is a shingle's hash behind the logarithm of its frequency, so rare ones sort first.
     """
@@ -129,9 +130,12 @@ def _candidates(
     with stored_briefly(groups, "groups") as groups:
         postings = groups.select("*", F.posexplode("prefix").alias("place", "token"))
         # The shingles from this token on: all that a set can share if it shares none before.
-        rest = F.col("size") - similarity.spare(F.col("size")) + F.size("prefix") - F.col("place") - 1
+        after_prefix = F.col("size") - similarity.spare(F.col("size")) - 1
+        rest = after_prefix + F.size("prefix") - F.col("place")
         draw = F.xxhash64("group", "part").alias("draw")
-        postings = postings.select("token", "size", rest.alias("rest"), "members", "component", draw)
+        postings = postings.select(
+            "token", "size", rest.alias("rest"), "members", "component", draw
+        )
         buckets = store(_open_buckets(postings, tile), "buckets")
         tiles = _tiles(skew_safe_join(postings, buckets, ["token"]), reach)
 
@@ -147,7 +151,7 @@ def _candidates(
 
 
 def _open_buckets(postings: DataFrame, tile: int) -> DataFrame:
-    """The tokens whose sets are not all connected, with the ``rows`` and ``columns`` of their tiles.
+    """The tokens whose sets are not all connected, with their ``rows`` and ``columns`` of tiles.
 
     Sets of a token's ``main`` component need not meet each other, so they stand in columns only.
     """
@@ -173,7 +177,9 @@ def _tiles(postings: DataFrame, reach: int) -> DataFrame:
 
     def meeting_row(step: Column) -> Column:
         met = F.sequence(F.pmod(row - step, rows), columns - 1, rows)
-        return F.transform(F.filter(met, lambda other: other != column), lambda other: at(row, other))
+        return F.transform(
+            F.filter(met, lambda other: other != column), lambda other: at(row, other)
+        )
 
     as_column = F.transform(steps, lambda step: at(F.pmod(column + step, rows), column))
     as_row = F.when(in_main, F.array()).otherwise(F.flatten(F.transform(steps, meeting_row)))
@@ -192,7 +198,7 @@ def _tiles(postings: DataFrame, reach: int) -> DataFrame:
 
 
 def pair_members(tiles: pa.ListArray, similarity: Similarity, reach: int) -> pa.RecordBatch:
-    """Filter the pairs of groups in each tile, and expand the rest to candidate pairs of members."""
+    """Filter the pairs of groups in each tile, and expand the rest to pairs of members."""
     groups, tile = tiles.flatten(), owners(tiles.value_lengths().to_numpy())
     size, rest, in_row, in_column = (field.to_numpy(False) for field in groups.flatten()[:4])
     rows, columns = np.flatnonzero(in_row), np.flatnonzero(in_column)

@@ -101,7 +101,9 @@ def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row per ``term``, with the logarithmic frequency ``tf``."""
     owner = texts.drop("text").columns
     bare = F.regexp_replace(F.lower("text"), _HOLDER, " ")
-    terms = texts.select(*owner, F.explode(F.regexp_extract_all(bare, F.lit(_TERM), 0)).alias("term"))
+    terms = texts.select(
+        *owner, F.explode(F.regexp_extract_all(bare, F.lit(_TERM), 0)).alias("term")
+    )
     return terms.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -110,7 +112,7 @@ def _unit_length(weight: Column, *owner: str) -> Column:
 
 
 def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``file`` with a match. Only shared terms are joined."""
+    """The ``license`` and ``cosine`` of each ``file`` with a match, by a join on shared terms."""
     wordings = templates.select("license", "text").dropna().distinct()
     count, size = wordings.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if (size or 0) > MAX_TEMPLATE_BYTES:
@@ -154,10 +156,14 @@ def _inherited(stated: DataFrame) -> DataFrame:
     )
 
     def leading(depth: Column) -> Column:
-        above = F.concat(F.call_function("substring_index", "folder", F.lit("/"), depth), F.lit("/"))
+        above = F.concat(
+            F.call_function("substring_index", "folder", F.lit("/"), depth), F.lit("/")
+        )
         return F.when(depth > 0, above).otherwise("")
 
     ancestors = F.transform(F.sequence(F.lit(0), F.regexp_count("folder", F.lit("/"))), leading)
     chains = stated.select("folder").distinct().withColumn("ancestor", F.explode(ancestors))
     reached = skew_safe_join(chains, declared, ["ancestor"])
-    return reached.groupBy("folder").agg(F.max_by("inherited", F.length("ancestor")).alias("inherited"))
+    return reached.groupBy("folder").agg(
+        F.max_by("inherited", F.length("ancestor")).alias("inherited")
+    )

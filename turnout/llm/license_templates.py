@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The public texts of the MIT, ISC and BSD licences, and the standard headers of the others.
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+MIT = """\
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
@@ -29,7 +30,8 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
+_BSD_CONDITIONS = """\
+Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met:
 Redistributions of source code must retain the above copyright notice, this list of conditions and
 the following disclaimer.
@@ -38,7 +40,8 @@ and the following disclaimer in the documentation and/or other materials provide
 distribution.
 """
 
-_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be
+_BSD_ENDORSEMENT = """\
+Neither the name of the copyright holder nor the names of its contributors may be
 used to endorse or promote products derived from this software without specific prior written
 permission.
 """

@@ -59,11 +59,12 @@ def _trimmed(corpus: Corpus, min_documents: int, min_length: int) -> DataFrame:
         return F.array_join(F.transform(kept, lambda pos: lines[pos]), "\n")
 
     text = or_empty("row.text")
+    left = F.when(F.isnull("dropped"), text).otherwise(let(F.split(text, "\n"), rejoined))
     return with_facts(corpus.rows, losses).select(
         "row",
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.isnull("dropped"), text).otherwise(let(F.split(text, "\n"), rejoined)).alias("text"),
+        left.alias("text"),
     )
 
 

@@ -50,7 +50,8 @@ def pack_documents(
 
     Returns a row per piece: ``doc_id``, ``start`` (in its document), ``length``, ``ids``
     (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (both gapless from 0).
-    ``payload`` names expressions over ``ids`` to return in their place, which spares shuffling them.
+    ``payload`` names expressions over ``ids`` to return in their place, which spares shuffling
+    them.
 
     A null or empty text is one piece, the end id. A long text is cut into as many pieces as it
     takes. A repeated row is packed again, pieces of equal size are ranked by a fixed rule, other
@@ -75,8 +76,12 @@ def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048
     gathered = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     length = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(sequence_length)
-    padded = F.rpad(ids, (length * ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return gathered.select("sequence_id", F.col("parts.length").alias("lengths"), padded.alias("ids"))
+    padded = F.rpad(
+        ids, (length * ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    )
+    return gathered.select(
+        "sequence_id", F.col("parts.length").alias("lengths"), padded.alias("ids")
+    )
 
 
 def plan_packing(tokens: DataFrame, sequence_length: int, max_padding: float) -> PackingPlan:

@@ -64,7 +64,7 @@ class Assessment:
 
     @property
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, its statistics, ``base_failed``, ``kept`` and ``broken_rules``."""
+        """Per ``doc_id``: statistics, ``base_failed``, ``kept`` and ``broken_rules``."""
         return self.verdicts.select("doc_id", *_REPORTED, "base_failed", "kept", "broken_rules")
 
     @property
@@ -118,7 +118,9 @@ def assess_quality(
 def flagged_words(examples: DataFrame, most: int) -> list[str]:
     """The words that are nearly confined to ``toxic`` texts, most widespread first."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    uses = examples.select("text", "toxic").distinct().select(F.explode(words).alias("word"), "toxic")
+    uses = examples.select("text", "toxic").distinct().select(
+        F.explode(words).alias("word"), "toxic"
+    )
     counts = uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
     least = F.greatest(F.lit(_LEAST_TOXIC_TEXTS), F.col("all") * _LEAST_TOXIC_SHARE)
     telling = counts.where(F.col("toxic") >= least).orderBy(F.desc("toxic"), "word")

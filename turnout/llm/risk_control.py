@@ -20,7 +20,9 @@ from turnout.operators.skew import skew_safe_join
 
 STEPS = 16
 
-_CUTOFFS = "stratum string, cutoffs map<string,double>, good_rows long, false_rejection_bound double"
+_CUTOFFS = (
+    "stratum string, cutoffs map<string,double>, good_rows long, false_rejection_bound double"
+)
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,8 @@ def certify_cutoffs(
     """Per ``stratum``: ``cutoffs`` by rule name, ``good_rows`` and ``false_rejection_bound``.
 
     ``design`` and ``holdout`` have ``stratum``, the label ``good`` and what the rules measure. With
-    probability ``confidence``, the rules together reject at most ``max_false_rejection`` of the good
-    rows in every stratum at once. A stratum with too few labels to show that gets no cutoffs.
+    probability ``confidence``, the rules together reject at most ``max_false_rejection`` of the
+    good rows in every stratum at once. A stratum with too few labels to show that gets no cutoffs.
     """
     stepped = _stepped(holdout.where("good"), rules)
     reached = F.zip_with("steps", "stops", lambda step, stop: F.when(step <= stop, step))
@@ -95,7 +97,7 @@ def binomial_cdf(k: int, n: int, p: float) -> float:
 
 
 def upper_bound(k: int, n: int, error: float) -> float:
-    """The Clopper-Pearson bound: the rate at which ``k`` or fewer of ``n`` have chance ``error``."""
+    """The Clopper-Pearson bound: the rate at which up to ``k`` of ``n`` have chance ``error``."""
     low, high = 0.0, 1.0
     for _ in range(40):
         middle = (low + high) / 2

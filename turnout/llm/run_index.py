@@ -67,7 +67,7 @@ class RunIndex:
 
 
 def _packed_prefixes(symbols: np.ndarray) -> np.ndarray:
-    """The first seven symbols of each suffix, the empty one included, as a number that sorts alike."""
+    """The first seven symbols of each suffix, the empty one included, as one sortable number."""
     padded = np.concatenate([symbols, np.zeros(_PACKED, np.uint16)])
     packed = np.zeros(len(symbols) + 1, np.int64)
     for at in range(_PACKED):

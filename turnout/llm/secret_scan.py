@@ -29,7 +29,7 @@ KINDS = [*SHAPES, "entropy"]
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``members`` is secret if ``window`` characters of it have ``min_bits`` of entropy."""
+    """A run of ``members`` is secret if ``window`` characters of it reach ``min_bits`` each."""
 
     members: str
     window: int
@@ -112,7 +112,9 @@ def secret_spans(
 
     def named(found: Column) -> Column:
         kind = F.array(*map(F.lit, KINDS))[found["rank"]]
-        return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
+        return F.struct(
+            kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end")
+        )
 
     found = F.sort_array(F.concat(*map(shaped, SHAPES), *map(random, classes)))
     once = let(found, lambda all_: F.filter(all_, lambda s, i: ~s.eqNullSafe(F.get(all_, i - 1))))
@@ -147,7 +149,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         old = F.element_at(counts, symbol)
         new = old + F.when(move > 0, 1).otherwise(-1)
         return state(
-            F.concat(F.slice(counts, 1, symbol - 1), F.array(new), F.slice(counts, symbol + 1, size)),
+            F.concat(
+                F.slice(counts, 1, symbol - 1), F.array(new), F.slice(counts, symbol + 1, size)
+            ),
             before["total"] + term(new) - term(old),
             # The window is full just before a character leaves, and at the very end.
             F.when(move < 0, lowest(before)).otherwise(before["least"]),

@@ -126,7 +126,8 @@ def _whole_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.words)
-            bits = owners(sets.counts) * SIGNATURE_BITS + sets.hashes.view(np.int64) % SIGNATURE_BITS
+            bits = sets.hashes.view(np.int64) % SIGNATURE_BITS
+            bits += owners(sets.counts) * SIGNATURE_BITS
             signatures = np.zeros(len(batch) * SIGNATURE_BITS // 8, np.uint8)
             np.bitwise_xor.at(signatures, bits // 8, (1 << bits % 8).astype(np.uint8))
             bounds = np.arange(len(batch) + 1) * (SIGNATURE_BITS // 8)

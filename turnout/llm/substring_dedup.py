@@ -40,7 +40,7 @@ _RUNS = "key long, start int, windows int"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, max_crowd: int = MAX_CROWD) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans of bytes, and the ``kept`` bytes.
+    """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_length`` bytes that also starts
     at any other place of the input, in the same document or another. All occurrences go. A cut may
@@ -50,7 +50,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_crowd: int = MAX_
     rows are copies of each other, and a null id changes nothing. Other columns are ignored, and an
     empty table gives no rows.
     """
-    texts = Corpus.of(docs).texts.select("key", "doc_id", F.col("text").cast("binary").alias("bytes"))
+    texts = Corpus.of(docs).texts.select(
+        "key", "doc_id", F.col("text").cast("binary").alias("bytes")
+    )
     runs = _unique_windows(texts.drop("doc_id"), min_length, max_crowd)
     listed = F.collect_list(span(F.col("start"), F.col("start") + F.col("windows")))
     unique = runs.repartition("key").groupBy("key").agg(F.sort_array(listed).alias("unique"))

@@ -112,7 +112,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     is_whole = F.length("ids") == F.col("n_tokens") * ID_BYTES
     in_order = F.sort_array(F.collect_list(F.struct("block", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more))
-    spanning = parts.where(~is_whole).groupBy("doc_id", "start", "n_tokens").agg(joined.alias("ids"))
+    spanning = parts.where(~is_whole).groupBy("doc_id", "start", "n_tokens").agg(
+        joined.alias("ids")
+    )
     return parts.where(is_whole).drop("block").unionByName(spanning)
 
 

@@ -53,7 +53,9 @@ def tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", TEXT_PER_BATCH):
             ids, bounds = encoder().encode(batch["text"])
-            counted = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
+            counted = batch.drop_columns("text").append_column(
+                "n_tokens", pa.array(np.diff(bounds))
+            )
             yield counted.append_column("ids", binary_array(ids, bounds * ID_BYTES))
 
     schema = texts.drop("text").schema.add("n_tokens", "long").add("ids", "binary")
@@ -104,7 +106,9 @@ class Encoder:
         at = np.flatnonzero((data[2:] < 0x80) & ~within(data[2:] | 0x20, "a", "z")) + 2
         lead, last = data[at - 2].astype(np.uint16), data[at - 1]
         # Only characters of one or two bytes are decoded; no cut is made after any other.
-        before = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, last * (last < 0x80))
+        before = np.where(
+            lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, last * (last < 0x80)
+        )
         return at[self._is_letter[before] | (within(last, "!", "~") & is_space(data[at]))]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
