@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import documents, odd_rows, prose
@@ -61,7 +62,9 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
 
 
 def test_an_item_is_found_at_every_place_in_a_document(spark):
-    rows = [(n, f"{prose(100 + n, n)} {QUESTION} {ANSWER} {prose(500 + n, n % 70)}") for n in range(200)]
+    rows = [
+        (n, f"{prose(100 + n, n)} {QUESTION} {ANSWER} {prose(500 + n, n % 70)}") for n in range(200)
+    ]
     items = [(7, QUESTION, ANSWER), (8, prose(3, 20), prose(4, 5))]
     assert leaked(spark, rows, items) == [(n, [7]) for n in range(200)]
 
@@ -85,17 +88,28 @@ def test_edited_items_leak_and_shared_words_do_not(spark, shard_bytes):
         *[(10, "Do owls hunt?", "At night"), (11, None, None), (12, "one", "")],
     ]
     expected = [*enumerate(cases.values()), *((doc_id, []) for doc_id, _ in odd_rows())]
-    found = leaked(spark, [*enumerate(cases), *odd_rows()], items, LeakPolicy(shard_bytes=shard_bytes))
+    found = leaked(
+        spark, [*enumerate(cases), *odd_rows()], items, LeakPolicy(shard_bytes=shard_bytes)
+    )
     assert found == in_order(expected)
 
 
 def test_only_the_leaking_row_of_a_repeated_id_goes(spark):
-    docs = documents(spark, [(1, f"{QUESTION} {ANSWER}"), (1, "clean"), (None, QUESTION), (2, None)])
+    docs = documents(
+        spark, [(1, f"{QUESTION} {ANSWER}"), (1, "clean"), (None, QUESTION), (2, None)]
+    )
     kept = drop_contaminated(docs, spark.createDataFrame([(None, QUESTION, ANSWER)], ITEMS))
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text", "key") == [(1, "clean", "mine"), (2, None, "mine")]
 
 
+def test_bytes_that_are_not_utf8_hide_no_item(spark):
+    # The text is corrupted on purpose.
+    damaged = F.concat(F.lit(b"\xff ").cast("string"), "text", F.lit(b" \xe2").cast("string"))
+    docs = documents(spark, [(1, QUESTION)]).withColumn("text", damaged)
+    assert find_leaks(docs, spark.createDataFrame([(7, QUESTION, ANSWER)], ITEMS)).first().n_items
+
+
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = [(1, "It rains. Is it wet? Yes, very. "), (2, "One sentence."), (3, None)]
     assert rows_of(split_items(spark.createDataFrame(texts, "item_id long, text string"))) == [

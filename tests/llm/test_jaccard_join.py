@@ -54,10 +54,12 @@ def test_links_at_the_threshold_chain_and_short_texts_are_one_shingle(spark):
     words = [f"w{n}" for n in range(13)]
     rows = [(5, words[:11]), (3, words[:12]), (9, words), (1, words[:10])]
     rows = [(doc_id, " ".join(text)) for doc_id, text in rows]
-    rows += [(20, "Two\twords"), (21, "two WORDS "), (22, "two"), (23, "É"), (24, "é"), (25, ""), (26, "")]
+    rows += [(20, "Two\twords"), (21, "two WORDS "), (22, "two")]
+    rows += [(23, "É"), (24, "é"), (25, ""), (26, "")]
     assert rows_of(near_duplicate_components(documents(spark, rows), Similarity(3, 90))) == [
         *[(1, 8, 1), (3, 10, 3), (5, 9, 3), (9, 11, 3)],
-        *[(20, 1, 20), (21, 1, 20), (22, 1, 22), (23, 1, 23), (24, 1, 24), (25, 0, 25), (26, 0, 26)],
+        *[(20, 1, 20), (21, 1, 20), (22, 1, 22), (23, 1, 23), (24, 1, 24)],
+        *[(25, 0, 25), (26, 0, 26)],
     ]
 
 

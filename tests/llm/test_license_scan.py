@@ -30,7 +30,7 @@ def test_notices_are_recognised_wherever_they_stand(spark):
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
         "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
         "Copyright (c) 2031 Made Up Works Ltd. All rights reserved.": RESERVED,
-        "Copyright 2031 Made Up Works. All rights reserved.\nReleased under the MIT License.": "MIT",
+        "Copyright 2031 Made Up Ltd. All rights reserved.\nReleased under the MIT License.": "MIT",
         f"{prose(1, 200, 200)} permission\nReleased under the MIT License.": "MIT",
         "My driving licence ran out under the old rules.": None,
         **{"# " + text.replace("\n", "\n# "): spdx for spdx, text in LONG_FORMS.items()},
@@ -83,7 +83,9 @@ def test_a_file_inherits_from_the_nearest_licence_file(spark, any_size):
 
 def test_own_templates_and_a_licence_file_at_the_root(spark):
     terms = "Every use needs the written permission of the harbour master."
-    templates = spark.createDataFrame([("Harbour", terms), (None, None)], "license string, text string")
+    templates = spark.createDataFrame(
+        [("Harbour", terms), (None, None)], "license string, text string"
+    )
     found = scanned(spark, [("LICENSE", terms), ("a/b.py", ""), (None, "")], templates=templates)
     assert rows_of(found, "doc_id", "license") == [(0, "Harbour"), (1, "Harbour"), (2, None)]
 

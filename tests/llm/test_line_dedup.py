@@ -49,8 +49,9 @@ def test_odd_rows_and_a_line_in_every_document(spark, as_if_large, min_documents
     assert rows_of(found) == in_order(brute_force(rows, min_documents))
 
 
-def test_trimmed_documents_keep_their_other_columns(spark):
-    docs = documents(spark, [(1, "a line that is shared"), (2, "é\na line that is shared"), (3, None)])
+def test_trimmed_documents_keep_their_other_columns_and_emptied_ones_go(spark):
+    line = "a line that is shared"
+    docs = documents(spark, [(1, line), (2, f"é\n{line}"), (3, None), (4, f"{line}\n \n")])
     trimmed = drop_shared_lines(docs)
     assert trimmed.dtypes == docs.dtypes
     assert rows_of(trimmed, "doc_id", "text", "n_chars", "dropped") == [

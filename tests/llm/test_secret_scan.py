@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def brute_force(text: str) -> list[tuple]:
         found |= {(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least}
     for kind in CHARACTER_CLASSES:
         runs = (m for m in re.finditer(kind.members + "+", text) if len(m[0]) >= kind.window)
-        found |= {("entropy", *m.span()) for m in runs if entropy(m[0], kind.window) + 1e-9 >= kind.min_bits}
+        random_runs = (m for m in runs if entropy(m[0], kind.window) + 1e-9 >= kind.min_bits)
+        found |= {("entropy", *m.span()) for m in random_runs}
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -71,6 +73,14 @@ def test_random_keys_are_found_even_inside_padding(spark):
     assert sum(("entropy", 4, 236) in spans for _, spans in scanned(spark, rows)) >= 290
 
 
+def test_a_key_is_found_at_any_place_of_a_very_long_run(spark):
+    runs = ["z" * at + KEY[:24] + "z" * rest for at in range(225, 265) for rest in (0, 300)]
+    runs += ["z9" * 200_000 + KEY, KEY * 200_000]
+    expected = [(n, [("entropy", 0, len(run))]) for n, run in enumerate(runs)]
+    whole_window_only = [replace(CHARACTER_CLASSES[2], min_bits=4.58)]
+    assert scanned(spark, list(enumerate(runs)), classes=whole_window_only) == expected
+
+
 def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
     harmless = [
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",

@@ -69,7 +69,8 @@ def test_a_repeat_needs_the_full_length_and_never_crosses_documents(spark):
 def test_copies_passages_and_odd_rows(spark, max_crowd):
     passage, base = prose(1, 200), prose(2, 400)
     rows = odd_rows() + [(800, "ha " * 68), (801, "é" * 100 + "x"), (802, "-" * 5000)]
-    rows += [(n, f"{prose(10 + n, 30)}{passage[n % 3 : 150 + 2 * n]}{prose(90 + n, n)}") for n in range(60)]
+    for n in range(60):
+        rows.append((n, f"{prose(10 + n, 30)}{passage[n % 3 : 150 + 2 * n]}{prose(90 + n, n)}"))
     rows += [(100 + n, f"{base[: 90 * n]}#{base[90 * n + 1 :]}") for n in range(25)]
     rows += [(200, prose(906, 40_000)[100_000:100_300] * 2)]
     assert removed(spark, rows, 200, max_crowd) == in_order(brute_force(rows, 200))

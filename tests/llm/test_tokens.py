@@ -90,7 +90,9 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path, plane_bits):
     assert [(*row[:3], unpacked(row.ids)) for row in found] == expected
 
     index = token_files.chunk_index(spark, path).orderBy("start").collect()
-    assert [entry.start + entry.n_ids for entry in index] == [e.start for e in index[1:]] + [len(stream)]
+    assert [entry.start + entry.n_ids for entry in index] == [
+        e.start for e in index[1:]
+    ] + [len(stream)]
     assert all(a.n_ids == 500 for a, b in zip(index, index[1:]) if a.shard == b.shard)
     assert token_files.read_token_range(spark, path, 1234, 2500).tolist() == stream[1234:2500]
 

@@ -32,16 +32,19 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
-    """All rows and columns of ``docs``, with the texts that ``dedup_lines`` leaves.
+    """The documents with all their columns, and with the texts that ``dedup_lines`` leaves.
 
-    A document that loses no line is unchanged. For the others, ``n_chars`` is renewed if present.
+    One that loses no line is unchanged, and one that loses all but white space was a copy and goes.
+    For the others, ``n_chars`` is renewed if present.
     """
     changed = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
-    row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("row"))
-    return _trimmed(Corpus.of(docs), min_documents, min_length).select(F.inline(F.array(row)))
+    untouched = F.col("n_dropped") == 0
+    has_content = F.btrim("text", F.lit(_WHITE_SPACE)) != ""
+    left = _trimmed(Corpus.of(docs), min_documents, min_length).where(untouched | has_content)
+    return left.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(changed))))
 
 
 def _trimmed(corpus: Corpus, min_documents: int, min_length: int) -> DataFrame:

@@ -26,6 +26,9 @@ SHAPES = {
 }
 KINDS = [*SHAPES, "entropy"]
 
+# The windows of one fold, so that an embedded file of megabytes needs no more memory than a key.
+_STRETCH = 256
+
 
 @dataclass(frozen=True)
 class CharacterClass:
@@ -106,7 +109,7 @@ def secret_spans(
                 F.array(*(candidate["value"].rlike(entry) for entry in allow_list), F.lit(False)),
                 lambda matched: matched,
             )
-            return ~allowed & (peak_entropy(candidate["value"], characters) >= characters.min_bits)
+            return ~allowed & _looks_random(candidate["value"], characters)
 
         return spans(F.filter(_matches(text, characters.runs), is_secret), "entropy")
 
@@ -166,6 +169,20 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return F.round(math.log2(window) - least_total / window, 6)
 
 
+def _looks_random(candidate: Column, characters: CharacterClass) -> Column:
+    """Whether any window has enough entropy. A long run is tried in stretches until one has."""
+
+    def any_stretch(data: Column) -> Column:
+        def is_random(first: Column) -> Column:
+            stretch = F.substring(data, first, _STRETCH + characters.window - 1).cast("string")
+            return peak_entropy(stretch, characters) >= characters.min_bits
+
+        windows = F.length(data) - characters.window + 1
+        return F.exists(F.sequence(F.lit(1), windows, F.lit(_STRETCH)), is_random)
+
+    return let(candidate.cast("binary"), any_stretch)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The ``value``, ``start`` and ``end`` of each match, from its length and the gap before it."""
 

@@ -36,7 +36,7 @@ class Words:
     @classmethod
     def terms(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits in lower case, so that punctuation makes no difference."""
-        data, bounds = terminated_bytes(pc.utf8_lower(texts))
+        data, bounds = terminated_bytes(_lower_case(texts))
         inside = within(data, "a", "z") | within(data, "0", "9") | (data >= 0x80)
         # Beyond ASCII, punctuation lies in U+0080-00BF and U+2000-2FFF: UTF-8 lead byte and width.
         for lead, width in ((0xC2, 2), (0xE2, 3)):
@@ -124,3 +124,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _MIXERS[0]
     values = (values ^ (values >> 27)) * _MIXERS[1]
     return values ^ (values >> 31)
+
+
+def _lower_case(texts: pa.Array) -> pa.Array:
+    try:
+        return pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        # Spark lets a string hold bytes that are not UTF-8.
+        mended = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+        return pc.utf8_lower(pa.array(mended))
