@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each shared line only in its first document. Every row stays, even if left empty."""
+    """Keep each shared line only in its first document. A document that is left blank goes."""
     return drop_shared_lines(docs)
 
 
