@@ -20,13 +20,13 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def with_facts(texts: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join texts by ``key`` to facts about them, which take far less room.
+def with_facts(texts: DataFrame, facts: DataFrame, how: str = "left", *more: str) -> DataFrame:
+    """Join texts, by ``key`` and any ``more`` columns, to facts that take far less room.
 
     The facts grow with the corpus and compress well, so the size of their files is no ground for a
     broadcast. They are hashed within each partition, which spares sorting the texts.
     """
-    return texts.join(facts.hint("shuffle_hash"), "key", how)
+    return texts.join(facts.hint("shuffle_hash"), ["key", *more], how)
 
 
 @dataclass(frozen=True)

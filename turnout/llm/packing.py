@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnout.llm.corpus import Corpus
+from turnout.llm.corpus import Corpus, with_facts
 from turnout.llm.cutting_stock import Pattern, cutting_patterns
 from turnout.llm.tokens import ID_BYTES, tokenize
 from turnout.llm.workspace import store
@@ -63,7 +63,8 @@ def pack_documents(
     payload = {"ids": F.col("ids")} if payload is None else payload
     carried = [value.alias(name) for name, value in payload.items()]
     described = pieces.select("key", "doc_id", "start", "length", *carried, "doc_tokens")
-    placed = described.join(_places(pieces.select(*_PIECE, "length"), plan), _PIECE)
+    places = _places(pieces.select(*_PIECE, "length"), plan)
+    placed = with_facts(described, places, "inner", "start")
     return placed.select(*described.columns[1:], "sequence_id", "offset")
 
 
