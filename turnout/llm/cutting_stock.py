@@ -1,6 +1,7 @@
 """The cutting-stock problem by column generation (Gilmore and Gomory, 1961).
 
 Its size depends on the number of distinct piece sizes alone, not on how many pieces there are.
+Nothing here calls NumPy's linear algebra, whose threads stall for minutes on a busy machine.
 """
 
 import numpy as np
@@ -56,17 +57,17 @@ def relaxed_solution(
     """
     # Slightly uneven demand keeps the simplex method from cycling between equal solutions.
     wanted = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    basis = _first_basis(sizes, wanted, capacity)
-    least_bins = wanted @ sizes / capacity
-    for steps_left in reversed(range(PRICING_STEPS)):
-        inverse = np.linalg.inv(basis.T)
-        uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
-        offers = best_patterns(sizes, prices, capacity)
-        least_bins = max(least_bins, uses.sum() / (offers @ prices).max())
-        if uses.sum() <= least_bins * (1 + TOLERANCE) or not steps_left:
+    basis = _Basis(wanted)
+    for scarce, pattern in reversed(_greedy_patterns(sizes, wanted, capacity)):
+        basis.enter(pattern, scarce)
+    least_bins = (wanted * sizes).sum() / capacity
+    for _ in range(PRICING_STEPS):
+        offers = best_patterns(sizes, basis.prices, capacity)
+        least_bins = max(least_bins, basis.uses.sum() / (offers * basis.prices).sum(axis=1).max())
+        if basis.uses.sum() <= least_bins * (1 + TOLERANCE):
             break
-        _exchange(basis, inverse, uses, offers)
-    return basis.astype(np.int64), uses
+        basis.improve(offers)
+    return basis.patterns.astype(np.int64), np.maximum(basis.uses, 0)
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -95,9 +96,45 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return np.concatenate([*found, filling[rests] + own])
 
 
-def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns, each used until one of its sizes runs out, which makes them independent."""
-    left, basis = wanted.copy(), []
+class _Basis:
+    """The state of the revised simplex method. It begins with a bin for each single piece."""
+
+    def __init__(self, demand: np.ndarray):
+        self.patterns, self._inverse = np.eye(len(demand)), np.eye(len(demand))
+        self.uses, self.prices = demand.copy(), np.ones(len(demand))
+
+    def improve(self, offers: np.ndarray) -> None:
+        """Take in offered patterns as long as one of them saves bins."""
+        offer, size = np.nonzero(offers)
+        counts = offers[offer, size]
+        for _ in self.prices:
+            worth = np.bincount(offer, counts * self.prices[size])
+            if worth.max() < 1 + _EPSILON:
+                return
+            self.enter(offers[worth.argmax()])
+
+    def enter(self, pattern: np.ndarray, leaving: int | None = None) -> None:
+        """Pivot a pattern in, by default in place of the first one whose uses it brings to zero."""
+        present = np.flatnonzero(pattern)
+        direction = (self._inverse[:, present] * pattern[present]).sum(axis=1)
+        if leaving is None:
+            shrinking = np.flatnonzero(direction > _EPSILON)
+            leaving = shrinking[(self.uses[shrinking] / direction[shrinking]).argmin()]
+
+        step = self.uses[leaving] / direction[leaving]
+        row = self._inverse[leaving] / direction[leaving]
+        moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+        self.uses[moved] -= step * direction[moved]
+        self._inverse[moved] -= np.outer(direction[moved], row)
+        self.patterns[leaving], self._inverse[leaving], self.uses[leaving] = pattern, row, step
+        self.prices -= ((pattern * self.prices).sum() - 1) * row
+
+
+def _greedy_patterns(
+    sizes: np.ndarray, wanted: np.ndarray, capacity: int
+) -> list[tuple[int, np.ndarray]]:
+    """A first solution. Each pattern comes with the size that it uses up, and no later one has."""
+    left, found = wanted.copy(), []
     for _ in sizes:
         pattern = _largest_first(sizes, np.ceil(left).astype(np.int64), capacity)
         present = np.flatnonzero(pattern)
@@ -105,31 +142,8 @@ def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.nda
         used = left[scarce] / pattern[scarce] * pattern[present]
         left[present] = np.maximum(left[present] - used, _EPSILON**2)
         left[scarce] = 0
-        basis.append(pattern)
-    return np.array(basis, float)
-
-
-def _exchange(basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray, offers: np.ndarray) -> None:
-    """Pivot offered patterns into the basis, in place, as long as one of them saves bins."""
-    prices = inverse.sum(axis=0)
-    offer, size = np.nonzero(offers)
-    counts = offers[offer, size]
-    for _ in basis:
-        savings = np.bincount(offer, counts * prices[size]) - 1
-        best = savings.argmax()
-        if savings[best] < _EPSILON:
-            return
-        present = np.flatnonzero(offers[best])
-        direction = inverse[:, present] @ offers[best, present]
-        shrinking = np.flatnonzero(direction > _EPSILON)
-        leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-
-        step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-        uses[moved] = np.maximum(uses[moved] - step * direction[moved], 0)
-        inverse[moved] -= np.outer(direction[moved], row)
-        basis[leaving], inverse[leaving], uses[leaving] = offers[best], row, step
-        prices -= savings[best] * row
+        found.append((scarce, pattern))
+    return found
 
 
 def _largest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
