@@ -4,10 +4,11 @@ A *window* is a string of the least length to remove. No machine can index a who
 windows are sharded such that equal ones meet. A window's *anchor* is the least hash of the shorter
 strings in it, and a *segment* is a stretch of windows with one anchor. Then:
 
-1. Equal segments are counted instead of copied, so no number of copies makes a hot key.
+1. Of equal segments, two are enough to show the repeat, so no number of copies makes a hot key.
 2. A segment that is alone under its anchor can match nothing, and its bytes never move.
-3. The others are indexed together, and their matching statistics mark the windows that repeat.
-4. An anchor with too many segments for one index is split, by anchoring them on longer strings.
+3. The others go to the shard in which their anchor first occurs, where neighbours join up again.
+4. Each shard is indexed, and matching statistics mark its windows that have a long match.
+5. An anchor with too many segments for one index is split, by anchoring them on longer strings.
 
 Each step reports the windows that occur once. All others repeat, so copies need not be traced back.
 """
@@ -33,6 +34,15 @@ from turnout.operators.skew import HotKeys
 INDEX_BYTES = 1 << 19
 MAX_CROWD = 4096
 
+# Anchors with few segments share a shard if they first occur within the same bytes of a document.
+_FEW_SEGMENTS, _HOME_BYTES = 16, 1 << 13
+
+# Segments are joined to pieces of about this many windows, as a shard's pieces are read in step.
+_PIECE = 1024
+
+# A longer text is searched in overlapping stretches with this many windows each.
+STRETCH = 1 << 18
+
 # Windows that are hashed at once, so that the working arrays stay in the processor's cache.
 _AT_ONCE = 1 << 15
 
@@ -78,26 +88,27 @@ def _joined(data: Column, spans: Column) -> Column:
 
 def _unique_windows(texts: DataFrame, length: int, max_crowd: int) -> DataFrame:
     """The windows that occur once, as runs: ``key``, ``start`` and a number of ``windows``."""
-    stretches = texts.withColumns({"start": F.lit(0), "copies": F.lit(1).cast("long")})
-    found = []
+    origins = F.explode(F.sequence(F.lit(0), F.length("bytes") - length, F.lit(STRETCH)))
+    stretch = F.substring("bytes", F.col("origin") + 1, STRETCH + length - 1)
+    cut = texts.where(F.length("bytes") >= length).withColumn("origin", origins)
+    stretches, found = cut.withColumn("bytes", stretch), []
     # With anchors as long as a window, only equal windows share one, and no crowd is left.
     for gram in sorted({max(length * percent // 100, 1) for percent in (32, 88, 100)}):
-        with stored_briefly(_counted_segments(stretches, length, gram), "segments") as segments:
-            company = store(_with_company(segments, max_crowd, gram < length), "company")
-        alone = company.where(F.isnull("anchor"))
-        shared = store(_with_bytes(company.where(F.isnotnull("anchor")), texts, length), "shared")
+        with stored_briefly(_segments(stretches, length, gram), "segments") as segments:
+            housed = store(_with_homes(segments, max_crowd, gram < length), "housed")
+        pieces = store(_pieces(housed.where(~F.col("alone")), stretches, length), "pieces")
         found += [
-            alone.select("key", "start", "windows"),
-            store(_unmatched(shared.where(~F.col("crowded")), length), "unmatched"),
+            housed.where("alone").select("key", "start", "windows"),
+            store(_unmatched(pieces.where(F.isnotnull("home")), length), "unmatched"),
         ]
-        stretches = shared.where("crowded").select(*stretches.columns)
+        stretches = pieces.where(F.isnull("home")).selectExpr("key", "bytes", "start AS origin")
         if stretches.isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
 
 
-def _counted_segments(stretches: DataFrame, length: int, gram: int) -> DataFrame:
-    """Each distinct segment with its ``anchor``, its ``copies`` and the place of one of them."""
+def _segments(stretches: DataFrame, length: int, gram: int) -> DataFrame:
+    """Each segment's first and last occurrence, with ``anchor`` and its stretch's ``origin``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes"):
@@ -105,69 +116,81 @@ def _counted_segments(stretches: DataFrame, length: int, gram: int) -> DataFrame
             row, starts, windows, anchors = segments_of(data, bounds, length, gram)
             view, places = memoryview(data), zip(starts.tolist(), (starts + windows).tolist())
             digests = [xxhash.xxh3_64_intdigest(view[a : b + length - 1]) for a, b in places]
-            offsets = batch["start"].to_numpy()[row] + starts - bounds[row]
+            origins = batch["origin"].to_numpy()[row]
             yield pa.record_batch(
                 {
                     "anchor": anchors.view(np.int64),
                     "digest": np.array(digests, np.uint64).view(np.int64),
-                    "copies": batch["copies"].take(row),
+                    "origin": origins,
                     "key": batch["key"].take(row),
-                    "start": offsets.astype(np.int32),
+                    "start": (origins + starts - bounds[row]).astype(np.int32),
                     "windows": windows.astype(np.int32),
                 }
             )
 
-    segments = stretches.mapInArrow(cut, f"anchor long, digest long, copies long, {_RUNS}")
-    place = (F.first(name).alias(name) for name in ("key", "start", "windows"))
-    counted = segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), *place)
-    return counted.drop("digest")
+    schema = f"anchor long, digest long, origin int, {_RUNS}"
+    segments = stretches.mapInArrow(cut, schema)
+    place = F.struct("key", "start", "windows", "origin")
+    first, last = F.min(place), F.max(place)
+    outermost = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    kept = segments.groupBy("anchor", "digest").agg(outermost.alias("places"))
+    return kept.select("anchor", F.inline("places"))
 
 
-def _with_company(segments: DataFrame, max_crowd: int, can_split: bool) -> DataFrame:
-    """Mark ``crowded`` segments, and blank the anchor of one that has it to itself.
-
-    An anchor whose segments all have copies holds no unique window and is left out.
-    """
+def _with_homes(segments: DataFrame, max_crowd: int, can_split: bool) -> DataFrame:
+    """Mark the segments that are ``alone``. Others get their anchor's ``home``, unless crowded."""
     ordinary, hot = HotKeys.of(segments, ["anchor"]).split(segments)
     same_anchor = Window.partitionBy("anchor")
+    area = F.struct("key", F.floor(F.col("start") / _HOME_BYTES))
     sized = ordinary.withColumns(
-        {"crowd": F.count("*").over(same_anchor), "fewest": F.min("copies").over(same_anchor)}
+        {"crowd": F.count("*").over(same_anchor), "first": F.min(area).over(same_anchor)}
     )
-    marked = sized.where(F.col("fewest") == 1).withColumns(
-        {
-            "anchor": F.when(F.col("crowd") > 1, F.col("anchor")),
-            "crowded": (F.col("crowd") > max_crowd) & F.lit(can_split),
-        }
+    crowd, if_crowded = F.col("crowd"), F.when(F.lit(not can_split), F.col("anchor"))
+    home = (
+        F.when(crowd > max_crowd, if_crowded)
+        .when(crowd > _FEW_SEGMENTS, F.col("anchor"))
+        .when(crowd > 1, F.xxhash64("first"))
     )
-    return marked.drop("crowd", "fewest").unionByName(hot.withColumn("crowded", F.lit(can_split)))
-
-
-def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    content = F.substring("bytes", F.col("start") + 1, F.col("windows") + length - 1)
-    return with_facts(texts, segments, "inner").withColumn("bytes", content)
+    housed = sized.withColumns({"alone": crowd == 1, "home": home}).drop("crowd", "first")
+    return housed.union(hot.withColumns({"alone": F.lit(False), "home": if_crowded})).drop("anchor")
+
+
+def _pieces(segments: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Join neighbouring segments with one home, and cut their ``bytes`` from their stretch."""
+    nearby = ["key", "origin", "home", F.floor(F.col("start") / _PIECE)]
+    so_far = F.sum("windows").over(Window.partitionBy(*nearby).orderBy("start"))
+    # Segments without a gap between them have skipped equally many windows.
+    marked = segments.withColumn("skipped", F.col("start") + F.col("windows") - so_far)
+    joined = marked.groupBy(*nearby, "skipped").agg(
+        F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows")
+    )
+    content = F.substring(
+        "bytes", F.col("start") - F.col("origin") + 1, F.col("windows") + length - 1
+    )
+    placed = with_facts(stretches, joined, "inner", "origin")
+    return placed.select("key", "start", "windows", "home", content.alias("bytes"))
 
 
-def _unmatched(segments: DataFrame, length: int) -> DataFrame:
-    """Index the segments in shards of whole anchors, and find the windows without a long match."""
+def _unmatched(pieces: DataFrame, length: int) -> DataFrame:
+    """Index the pieces in shards of whole homes, and find the windows without a long match."""
 
     def search(shard: pa.Table) -> pa.Table:
         data, bounds = flat_bytes(shard["bytes"].combine_chunks())
-        singles = np.flatnonzero(shard["copies"].to_numpy() == 1)
-        sizes = np.diff(bounds)[singles]
-        segment, offset = singles[owners(sizes)], ranges(0, sizes)
-        is_window = offset < shard["windows"].to_numpy()[segment]
-        is_short = RunIndex(data, bounds).matching_statistics(singles) < length
+        sizes = np.diff(bounds)
+        piece, offset = owners(sizes), ranges(0, sizes)
+        is_window = offset < shard["windows"].to_numpy()[piece]
+        is_short = RunIndex(data, bounds).matching_statistics(np.arange(len(sizes))) < length
 
-        state = np.where(is_window & is_short, segment, -1)
+        state = np.where(is_window & is_short, piece, -1)
         changes = np.flatnonzero(opens_run(state))
         is_unique = state[changes] >= 0
         firsts, counts = changes[is_unique], np.diff(changes, append=len(state))[is_unique]
-        starts = shard["start"].to_numpy()[segment[firsts]] + offset[firsts]
-        keys = shard["key"].take(segment[firsts])
+        starts = shard["start"].to_numpy()[piece[firsts]] + offset[firsts]
+        keys = shard["key"].take(piece[firsts])
         return pa.table({"key": keys, "start": starts.astype("i4"), "windows": counts.astype("i4")})
 
-    total = segments.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
-    sharded = segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), total // INDEX_BYTES + 1))
+    total = pieces.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("home"), total // INDEX_BYTES + 1))
     return sharded.groupBy("shard").applyInArrow(search, _RUNS)
 
 
