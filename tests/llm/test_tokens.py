@@ -19,7 +19,7 @@ VOCABULARIES = ["byte_bpe_50k.json", WORDS]
 
 AWKWARD = [
     *"aZéÉİßΣж你🙂19 '.,!<|>\n\t\r\v\x00\x1c\x7f\x85\xa0́  　×²",
-    *["'s", "'ll", "  ", " the", "<|endoftext|>", "<|startoftext|>"],
+    *["'s", "'ll", "  ", " the", "ab\x00", "<|endoftext|>", "<|startoftext|>"],
 ]
 
 

@@ -2,15 +2,14 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from turnout.llm.arrays import binary_array, bounds_of, flat_bytes, portions, small_batches
 from turnout.llm.words import is_space, within
@@ -24,6 +23,9 @@ ID_BYTES = ID_TYPE.itemsize
 TEXT_PER_BATCH = 6 << 20
 _REMEMBERED_BYTES = 8 << 20
 
+# Ends each word when many are encoded as one text. No word can hold it, as it would be cut there.
+_WORD_END = "ab\x00"
+
 # Tokenizer steps that never look across the places at which ``_word_starts`` cuts a text.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
@@ -62,7 +64,9 @@ def tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return texts.mapInArrow(encode, schema)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int):
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int
+) -> Callable[[], "Encoder"]:
     """A function that gives a task its worker's ``Encoder``. Executors need not see the file."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     return per_worker(spark, definition, lambda text: Encoder(text, end_id))
@@ -82,24 +86,29 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._by_word = _treats_words_independently(json.loads(definition))
+        self._may_cut = _treats_words_independently(json.loads(definition))
+        if self._may_cut:
+            self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
         self._end_id = end_id
         self._words = self._ids = pa.array([], pa.binary())
         self._is_letter = np.array([chr(point).lower().isalpha() for point in range(0x800)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text's ids."""
+        ids, bounds = self._by_words(texts) if self._may_cut else self._uncut(texts)
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _uncut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [self._library_ids(text) for text in texts.cast(pa.binary()).to_pylist()]
+        return np.concatenate(lists), bounds_of(list(map(len, lists)))
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._by_word:
-            is_cut[self._word_starts(data)] = True
+        is_cut[bounds] = is_cut[self._word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
-
         id_bytes, word_bounds = flat_bytes(self._look_up(binary_array(data, cuts)))
-        id_bounds = word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
-        ids = np.insert(id_bytes.view(ID_TYPE), id_bounds[1:], self._end_id)
-        return ids, id_bounds + np.arange(len(id_bounds))
+        return id_bytes.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """Where an ASCII non-letter follows a letter, or white space follows printable ASCII."""
@@ -129,12 +138,17 @@ class Encoder:
         return ids.take(slots).take(coded.indices)
 
     def _ask_library(self, words: pa.Array) -> Iterator[pa.Array]:
-        for some in portions(pc.binary_length(words).to_numpy(), 1 << 14):
-            texts = [word.decode(errors="replace") for word in words[some].to_numpy(False)]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            yield binary_array(ids, bounds_of(np.fromiter(map(len, lists), int)) * ID_BYTES)
+        end, end_id = _WORD_END.encode(), self._tokenizer.token_to_id(_WORD_END)
+        for some in portions(pc.binary_length(words).to_numpy(), 1 << 12):
+            ids = self._library_ids(end.join(words[some].to_numpy(False)) + end)
+            ends = np.flatnonzero(ids == end_id)
+            counts = np.diff(ends, prepend=-1) - 1
+            yield binary_array(np.delete(ids, ends), bounds_of(counts) * ID_BYTES)
+
+    def _library_ids(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def _treats_words_independently(definition: dict) -> bool:
