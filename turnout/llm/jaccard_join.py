@@ -107,7 +107,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
     own = F.col("size") - F.size("tokens")
     length = similarity.spare(F.col("size")) + 1 - own
     with stored_briefly(shared, "frequencies") as frequencies:
-        rated = skew_safe_join(uses, frequencies, ["shingle"]).select("key", token.alias("token"))
+        counted = skew_safe_join(uses, frequencies, ["shingle"], size="count")
+        rated = counted.select("key", token.alias("token"))
         tokens = F.sort_array(F.collect_list("token")).alias("tokens")
         ordered = rated.repartition("key").groupBy("key").agg(tokens).join(sets, "key")
         cut = ordered.where(length > 0).withColumn("prefix", F.slice("tokens", 1, length))
@@ -137,7 +138,7 @@ def _candidates(
             "token", "size", rest.alias("rest"), "members", "component", draw
         )
         buckets = store(_open_buckets(postings, tile), "buckets")
-        tiles = _tiles(skew_safe_join(postings, buckets, ["token"]), reach)
+        tiles = _tiles(skew_safe_join(postings, buckets, ["token"], size="sets"), reach)
 
         def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -158,6 +159,7 @@ def _open_buckets(postings: DataFrame, tile: int) -> DataFrame:
     shares = postings.groupBy("token", "component").agg(F.sum(F.size("members")).alias("sets"))
     together = F.when(F.isnotnull("component"), F.col("sets")).otherwise(0)
     sized = shares.groupBy("token").agg(
+        F.sum("sets").alias("sets"),
         F.max_by("component", together).alias("main"),
         F.ceil((F.sum("sets") - F.max(together)) / tile).alias("rows"),
         F.ceil(F.sum("sets") / tile).alias("columns"),
@@ -191,7 +193,9 @@ def _tiles(postings: DataFrame, reach: int) -> DataFrame:
         "members",
     )
     dealt = postings.withColumn("tile", F.explode(F.concat(as_column, as_row)))
-    gathered = dealt.groupBy("token", "tile").agg(
+    # Left to itself, Spark would keep all tiles of a token in the task that joined on the token.
+    spread = dealt.repartition("token", "tile")
+    gathered = spread.groupBy("token", "tile").agg(
         F.collect_list(group).alias("groups"), F.sum(F.size("members")).alias("sets")
     )
     return gathered.select("groups", "sets")

@@ -104,9 +104,11 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_leaders(summaries: DataFrame) -> DataFrame:
-    firsts = summaries.groupBy("digest").agg(F.min("key").alias("first"))
-    leader = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("key")).alias("leader")
-    return skew_safe_join(summaries, firsts, ["digest"]).select("key", "doc_id", "size", leader)
+    classes = summaries.where(F.col("size") > 0).groupBy("digest")
+    counted = classes.agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    copied = store(counted.where(F.col("copies") > 1), "copied-sets")
+    led = skew_safe_join(summaries, copied, ["digest"], "left", size="copies")
+    return led.select("key", "doc_id", "size", F.coalesce("first", "key").alias("leader"))
 
 
 def _not_isolated(leaders: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
