@@ -12,7 +12,7 @@ from tests.compare import in_order
 from tests.llm.texts import documents, odd_rows, prose
 from turnout.llm.arrays import flat_bytes
 from turnout.llm.run_index import RunIndex
-from turnout.llm.substring_dedup import remove_repeats
+from turnout.llm.substring_dedup import STRETCH, remove_repeats
 
 
 def brute_force(rows, length):
@@ -72,7 +72,9 @@ def test_copies_passages_and_odd_rows(spark, max_crowd):
     for n in range(60):
         rows.append((n, f"{prose(10 + n, 30)}{passage[n % 3 : 150 + 2 * n]}{prose(90 + n, n)}"))
     rows += [(100 + n, f"{base[: 90 * n]}#{base[90 * n + 1 :]}") for n in range(25)]
-    rows += [(200, prose(906, 40_000)[100_000:100_300] * 2)]
+    longest = prose(906, 40_000)
+    across_stretches = longest.encode()[STRETCH - 100 : STRETCH + 300].decode(errors="ignore")
+    rows += [(200, longest[100_000:100_300] * 2), (201, across_stretches)]
     assert removed(spark, rows, 200, max_crowd) == in_order(brute_force(rows, 200))
 
 
