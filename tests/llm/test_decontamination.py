@@ -81,7 +81,8 @@ def test_edited_items_leak_and_shared_words_do_not(spark, shard_bytes):
         "Do owls hunt? Nobody knows.": [],
         ANSWER: [],
         " ".join(sorted(words)): [],
-        long[:400]: [],
+        long[:400]: [9],
+        " ".join(long.split()[:12]): [],
     }
     items = [
         *[(7, QUESTION, ANSWER), (7, QUESTION, ANSWER), (8, QUESTION, ANSWER), (9, long, "yes")],
@@ -94,6 +95,33 @@ def test_edited_items_leak_and_shared_words_do_not(spark, shard_bytes):
     assert found == in_order(expected)
 
 
+def test_thirteen_words_from_any_place_of_an_item_are_a_leak_and_twelve_are_not(spark):
+    question, answer = prose(7, 140), prose(8, 10)
+    words = f"{question} {answer}".split()
+    quotes = [words[at : at + size] for size in (12, 13, 27) for at in range(len(words) - size + 1)]
+    rows = [
+        (n, f"{prose(1000 + n, n % 140)} said {' '.join(quote)} once {prose(2000 + n, n % 90)}")
+        for n, quote in enumerate(quotes)
+    ]
+    items = spark.createDataFrame([(7, question, answer), (8, QUESTION, ANSWER)], ITEMS)
+    found = rows_of(find_leaks(documents(spark, rows), items), "doc_id", "leaks.quoted_words")
+    assert found == [(n, [len(quote)] * (len(quote) > 12)) for n, quote in enumerate(quotes)]
+
+
+def test_scores_do_not_depend_on_how_the_items_are_sharded(spark):
+    chance = random.Random(0)
+    texts = [[f"w{word}" for word in chance.sample(range(90), 8 + n)] for n in range(30)]
+    items = [(n, " ".join(words), "") for n, words in enumerate(texts)]
+    edited = [["x" if at % 11 == 7 else word for at, word in enumerate(words)] for words in texts]
+    docs = documents(spark, list(enumerate(map(" ".join, edited))))
+    whole, sharded = (
+        sorted(find_leaks(docs, spark.createDataFrame(items, ITEMS), policy).collect())
+        for policy in (LeakPolicy(), LeakPolicy(shard_bytes=1000))
+    )
+    assert all(0.5 < row.leaks[0].score < 1 for row in whole)
+    assert sharded == whole
+
+
 def test_only_the_leaking_row_of_a_repeated_id_goes(spark):
     docs = documents(
         spark, [(1, f"{QUESTION} {ANSWER}"), (1, "clean"), (None, QUESTION), (2, None)]

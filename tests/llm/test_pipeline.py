@@ -38,6 +38,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir):
     assert [(doc_id, unpacked(ids)) for doc_id, ids in packed] == expected
 
 
+def test_a_leak_goes_even_if_line_dedup_has_cut_most_of_it(spark, data_dir):
+    first, *others = ITEM.split("\n")
+    rest = " ".join(others).split()
+    wrapped = f"{first} {rest[0]}\n{' '.join(rest[1:])}"
+    rows = [(n, f"{prose(10 + n, 70)} {wrapped}") for n in (1, 2)] + [(3, prose(13, 70))]
+    documents(spark, rows).write.parquet(table_path(data_dir, "documents"))
+    assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id") == [(3,)]
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(corpus_pipeline.STAGES, [8, 12, 12, 14])))
 def test_a_filtering_stage_takes_odd_rows_and_empty_tables(spark, data_dir, stage, kept):
     for rows, count in ((odd_rows(), kept), ([], 0)):

@@ -4,6 +4,8 @@ The blocks of all posting lists cover the same ranges of entries. One sum per bl
 of its scores, and the cursors of thousands of queries can move in step as array operations.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 
@@ -20,14 +22,24 @@ _MAXIMA_AT_ONCE = 1 << 18
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The number of ``entries``, their ``words`` in all, and by hash how many hold each word."""
+
+    entries: int
+    words: int
+    holders: pd.Series
+
+
 class Bm25Index:
     """Postings for entries that have a word each. A query is a set of terms.
 
     An entry's scores are divided by the one that its own words get, so they run from 0 to 1 and one
     threshold suits entries of any length. Blocks prune best if entries come in order of length.
+    If they are one shard of a ``collection``, they score as they would in an index of all of it.
     """
 
-    def __init__(self, entries: Words):
+    def __init__(self, entries: Words, collection: Collection | None = None):
         lengths = entries.counts
         self._size, self._blocks = len(lengths), -(-len(lengths) // BLOCK)
         self._vocabulary = pd.Index(distinct(entries.hashes))
@@ -36,9 +48,12 @@ class Bm25Index:
         uses = self.term_ids(entries.hashes) * self._size + owners(lengths)
         self._postings, frequency = np.unique(uses, return_counts=True)
         term, self._entry = np.divmod(self._postings, self._size)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[self._entry] / lengths.mean())
+        if collection is None:
+            own_holders = pd.Series(np.bincount(term), self._vocabulary)
+            collection = Collection(self._size, lengths.sum(), own_holders)
+        holders = collection.holders.loc[self._vocabulary].to_numpy()[term]
+        rarity = np.log1p((collection.entries - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[self._entry] * collection.entries / collection.words)
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
         self._impact = weight / np.bincount(self._entry, weight)[self._entry]
 

@@ -3,6 +3,9 @@
 The items are indexed, and every passage of every document is a BM25 query against them. What is
 retrieved shares words with an item; it is a leak only if it also has them in the item's order.
 The index travels to the documents, so no text is shuffled.
+
+A text that quotes only a line of an item scores too little against the whole of it. A second index
+therefore holds short excerpts, of which every long quotation contains one.
 """
 
 from collections.abc import Iterator
@@ -10,24 +13,30 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnout.llm.arrays import bounds_of, owners, ranges, small_batches
-from turnout.llm.bm25 import Bm25Index
+from turnout.llm.arrays import bounds_of, list_array, owners, ranges, small_batches
+from turnout.llm.bm25 import Bm25Index, Collection
 from turnout.llm.corpus import Corpus, or_empty
 from turnout.llm.words import Words, ngrams
 from turnout.llm.workspace import per_worker, store
+from turnout.operators.skew import skew_safe_join
 
 # Items are indexed in entries of at most this many words. A passage has twice as many and one
 # begins at each multiple, so wherever an entry stands in a text, some passage holds all of it.
 STRIDE = 64
 
+# An excerpt is indexed by this many of its words, the rarest, and is retrieved only by all of them.
+_EXCERPT_TERMS = 4
+
 _LEAK = pa.schema(
     [(name, pa.int64()) for name in ("key", "item_id")]
     + [(name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap")]
+    + [("quoted_words", pa.int64())]
 )
 
 
@@ -38,6 +47,7 @@ class LeakPolicy:
     An item is retrieved at ``min_score`` of its own BM25 score. The overlap of its question or
     answer is the share of that part's ``ngram``-word runs that stand around the passage. Both must
     reach ``min_overlap``; a question of ``telling_words`` is enough alone at ``lone_overlap``.
+    So is a quotation: ``quote_words`` consecutive words of the item (13 in Brown et al., 2020).
     Items are broadcast in shards of about ``shard_bytes``, each of which costs a pass.
     """
 
@@ -46,14 +56,20 @@ class LeakPolicy:
     min_overlap: float = 0.5
     lone_overlap: float = 0.8
     telling_words: int = 8
+    quote_words: int = 13
     shard_bytes: int = 16 << 20
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.ngram <= self.quote_words:
+            raise ValueError("an n-gram needs a word, and a quotation needs an n-gram")
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
     """Per document: ``doc_id``, ``contaminated``, ``n_items`` and ``leaks``, ordered by item.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. A leak has ``item_id``, ``score``,
-    ``question_overlap`` and ``answer_overlap``; a part without words has an overlap of 1.
+    ``items`` has ``item_id``, ``question`` and ``answer``. A leak has ``item_id``, ``score`` (null
+    if only an excerpt was retrieved), ``question_overlap``, ``answer_overlap`` (1 for a part
+    without words) and ``quoted_words``, the item's words in quotations. Sharding changes no figure.
 
     A null or empty text is clean, and a long one is searched to its end. Repeated rows get the same
     result. All items are reported, tied or not, and a repeated item once. An item with fewer words
@@ -93,10 +109,16 @@ def _leaks(corpus: Corpus, items: DataFrame, policy: LeakPolicy) -> DataFrame:
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     total = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0]
     shards = (total or 0) // policy.shard_bytes + 1
+    its_shard = F.pmod(F.xxhash64(*items.columns), shards)
+    text = F.concat_ws(" ", "question", "answer")
+    items = store(items.withColumns({"shard": its_shard, "text": text}), "items")
+    entries, words, holders = _statistics(items, policy.ngram)
 
     def search_shard(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard).toArrow().to_pydict()
-        finder = per_worker(items.sparkSession, own, lambda data: LeakFinder(data, policy))
+        own, counts = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, holders))
+        by_hash = pd.Series(counts["holders"].to_numpy(), counts["term"].to_numpy().view(np.uint64))
+        shipped = own.to_pydict(), Collection(entries, words, by_hash)
+        finder = per_worker(items.sparkSession, shipped, lambda data: LeakFinder(*data, policy))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
@@ -110,48 +132,65 @@ def _leaks(corpus: Corpus, items: DataFrame, policy: LeakPolicy) -> DataFrame:
     return reduce(DataFrame.unionByName, map(search_shard, range(shards)))
 
 
-class LeakFinder:
-    """One shard of items inside a task: their index, and their words for the check that follows."""
-
-    def __init__(self, items: dict[str, list], policy: LeakPolicy):
-        self._policy, self._item_ids = policy, items["item_id"]
-        self._questions = Words.terms(pa.array(items["question"], pa.string()))
-        self._answers = Words.terms(pa.array(items["answer"], pa.string()))
-
-        entries = []
-        for item in range(len(self._item_ids)):
-            words = np.concatenate([self._questions.of(item), self._answers.of(item)])
-            if len(words) >= policy.ngram:
-                count = -(-len(words) // STRIDE)
-                entries += [(item, part) for part in np.array_split(words, count)]
-        entries.sort(key=lambda entry: len(entry[1]))
-        self._item_of = [item for item, _ in entries]
-        if entries:
-            parts = [part for _, part in entries]
-            self._index = Bm25Index(Words(np.concatenate(parts), bounds_of(list(map(len, parts)))))
-
-    def leaks(self, texts: pa.Array) -> list[tuple]:
-        """For each text and leaked item: the text's position, the item's id, score and overlaps."""
-        if not self._item_of:
-            return []
-        words, best = Words.terms(texts), {}
-        for text, start, item, score in self._retrieve(words):
-            question, answer = self._questions.of(item), self._answers.of(item)
-            margin = len(question) + len(answer)
-            around = words.of(text)[max(start - margin, 0) : start + 2 * STRIDE + margin]
-            overlaps = self._overlap(question, around), self._overlap(answer, around)
-            if self._is_leak(len(question), *overlaps):
-                best[text, item] = max(best.get((text, item), ()), (round(score, 6), *overlaps))
-        return [(text, self._item_ids[item], *figures) for (text, item), figures in best.items()]
-
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """For each hit: the passage's text and first word, the item and the score."""
+def _statistics(items: DataFrame, least_words: int) -> tuple[int, int, DataFrame]:
+    """Over all shards: the entries, their words, and the ``holders`` of each shard's terms."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            item, entries = _even_parts(Words.terms(batch["text"]), least_words)
+            terms = list_array(entries.hashes.view(np.int64), entries.bounds)
+            yield pa.record_batch({"shard": batch["shard"].take(item), "terms": terms})
+
+    listed = items.select("shard", "text").mapInArrow(list_terms, "shard long, terms array<long>")
+    listed = store(listed, "entries")
+    entries, words = listed.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    uses = listed.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    per_shard = uses.groupBy("shard", "term").count()
+    overall = per_shard.groupBy("term").agg(F.sum("count").alias("holders"))
+    return entries, words, store(skew_safe_join(per_shard, overall, ["term"]), "holders")
+
+
+def _even_parts(items: Words, least_words: int) -> tuple[np.ndarray, Words]:
+    """The items in parts of at most ``STRIDE`` words, shortest first, and the item of each."""
+    parts = -(-items.counts // STRIDE) * (items.counts >= least_words)
+    item, place = owners(parts), ranges(0, parts)
+    starts, ends = (items.counts[item] * at // parts[item] for at in (place, place + 1))
+    order = np.argsort(ends - starts, kind="stable")
+    item, starts, lengths = item[order], starts[order], (ends - starts)[order]
+    hashes = items.hashes[ranges(items.bounds[item] + starts, lengths)]
+    return item, Words(hashes, bounds_of(lengths))
+
+
+def _excerpts(items: Words, quote_words: int, holders: pd.Series) -> tuple[np.ndarray, Words]:
+    """The rarest words of stretches so close that any quotation holds one, and the item of each."""
+    length = min(2 * quote_words // 3 + 1, STRIDE)
+    step = quote_words - length + 1
+    counts = ((items.counts - length) // step + 1) * (items.counts >= quote_words)
+    item = owners(counts)
+    starts = items.bounds[item] + ranges(0, counts) * step
+    words = items.hashes[starts[:, None] + np.arange(length)]
+    spread = holders.loc[words.ravel()].to_numpy().reshape(words.shape)
+    rarest = np.take_along_axis(words, np.argsort(spread, kind="stable")[:, :_EXCERPT_TERMS], 1)
+    return item, Words(rarest.ravel(), np.arange(len(item) + 1) * rarest.shape[1])
+
+
+class _Search:
+    """An index of entries, each cut from an item, that takes the passages of texts as queries."""
+
+    def __init__(self, item_of: np.ndarray, entries: Words, collection: Collection | None = None):
+        self._item_of = item_of.tolist()
+        self._index = Bm25Index(entries, collection) if self._item_of else None
+
+    def hits(self, words: Words, threshold: float) -> Iterator[tuple[tuple[int, int, int], float]]:
+        """For each hit: the passage's text and first word with the item, and the score."""
+        if self._index is None:
+            return
         strides = -(-words.counts // STRIDE)
         passages, first_stride = np.maximum(strides - 1, 1), bounds_of(strides)[:-1]
         terms = self._index.term_ids(words.hashes)
         known = np.flatnonzero(terms >= 0)
         terms, text = terms[known], owners(words.counts)[known]
-        stride = ranges(0, words.counts)[known] // STRIDE
+        stride = (known - words.bounds[text]) // STRIDE
 
         # A word is in the passage that begins with its stride, and in the one before.
         begins, continues = stride < passages[text], stride > 0
@@ -159,8 +198,47 @@ class LeakFinder:
         queries = np.concatenate([passage[begins], passage[continues] - 1])
         terms = np.concatenate([terms[begins], terms[continues]])
         text_of, start_of = owners(strides), ranges(0, strides) * STRIDE
-        for query, entry, score in self._index.search(queries, terms, self._policy.min_score):
-            yield int(text_of[query]), int(start_of[query]), self._item_of[entry], score
+        for query, entry, score in self._index.search(queries, terms, threshold):
+            yield (int(text_of[query]), int(start_of[query]), self._item_of[entry]), score
+
+
+class LeakFinder:
+    """One shard of items inside a task: their index, and their words for the check that follows."""
+
+    def __init__(self, items: dict[str, list], collection: Collection, policy: LeakPolicy):
+        self._policy, self._item_ids = policy, items["item_id"]
+        self._questions, self._answers, self._items = (
+            Words.terms(pa.array(items[part], pa.string()))
+            for part in ("question", "answer", "text")
+        )
+        self._parts = _Search(*_even_parts(self._items, policy.ngram), collection)
+        self._excerpts = _Search(*_excerpts(self._items, policy.quote_words, collection.holders))
+
+    def leaks(self, texts: pa.Array) -> list[tuple]:
+        """For each text and leaked item: the text's position, the item's id and its figures."""
+        words, best = Words.terms(texts), {}
+        scores = {hit: 0.0 for hit, _ in self._excerpts.hits(words, 1.0)}
+        for hit, score in self._parts.hits(words, self._policy.min_score):
+            scores[hit] = max(scores.get(hit, 0.0), round(score, 6))
+
+        for (text, start, item), score in scores.items():
+            question, answer = self._questions.of(item), self._answers.of(item)
+            margin = len(question) + len(answer)
+            around = words.of(text)[max(start - margin, 0) : start + 2 * STRIDE + margin]
+            overlaps = self._overlap(question, around), self._overlap(answer, around)
+            quoted = self._quoted(self._items.of(item), around)
+            if quoted or self._is_leak(len(question), *overlaps):
+                best[text, item] = max(best.get((text, item), ()), (score, *overlaps, quoted))
+        return [
+            (text, self._item_ids[item], score or None, *figures)
+            for (text, item), (score, *figures) in best.items()
+        ]
+
+    def _quoted(self, item: np.ndarray, around: np.ndarray) -> int:
+        size = self._policy.quote_words
+        present = set(ngrams(around, size).tolist())
+        starts = [at for at, run in enumerate(ngrams(item, size).tolist()) if run in present]
+        return len({at + step for at in starts for step in range(size)})
 
     def _overlap(self, part: np.ndarray, around: np.ndarray) -> float:
         if not len(part):
