@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import documents, odd_rows, prose
+from turnout.llm.corpus import load_table
 from turnout.llm.quality import assess_quality
-from turnout.llm.risk_control import Rule, binomial_cdf, certify_cutoffs, upper_bound
+from turnout.llm.risk_control import ErrorShares, Rule, binomial_cdf, certify_cutoffs, upper_bound
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -71,6 +72,32 @@ def test_the_guarantee_holds_in_all_of_many_strata_at_once(spark):
     assert all(row.false_rejection_bound <= 0.1 and row.good_rows == 1200 for row in strata)
 
 
+def test_the_shares_of_error_add_up_to_the_whole_and_let_every_test_pass():
+    chance = random.Random(0)
+    for _ in range(300):
+        limits = chance.choices([30, 100, 900], k=chance.randrange(9))
+        sizes = [chance.randint(1, limit) for limit in limits]
+        shares = ErrorShares.of(Counter(sizes), 0.05, 0.05, pool=True)
+        tested = [rows for rows in sizes if rows >= shares.least_rows]
+        tested += [sum(sizes) - sum(tested)] * shares.pooled
+        assert sum(map(shares.error, tested)) == pytest.approx(0.05 if sum(sizes) >= 59 else 0)
+        assert all(binomial_cdf(0, rows, 0.05) <= shares.error(rows) for rows in tested)
+
+
+@pytest.mark.parametrize("pool", [True, False])
+def test_small_strata_are_certified_together_and_unlabelled_ones_never(spark, any_size, pool):
+    sizes = {"pool": 200, "": 25, "b": 25, "c": 25, "only junk": 0}
+    rows = [(stratum, True, 0.0) for stratum, size in sizes.items() for _ in range(size)]
+    rows += [(stratum, False, 0.5) for stratum in sizes]
+    labelled = spark.createDataFrame(rows, "stratum string, good boolean, noise double")
+    rules = [Rule("noise", "noise", lenient=1.0, strict=0.01)]
+    strata = certify_cutoffs(labelled, labelled, rules, 0.05, 0.95, pool)
+    small = [(stratum, True, 75) for stratum in ("", "b", "c") if pool]
+    assert rows_of(strata, "stratum", "pooled", "good_rows") == [*small, ("pool", False, 200)]
+    for row in strata.collect():
+        assert 0 < row.cutoffs["noise"] < 0.5 and row.false_rejection_bound <= 0.05
+
+
 def test_unlabelled_junk_goes_and_each_language_has_its_own_cutoffs(spark, any_size):
     def text(doc_id: int) -> str:
         words = prose(doc_id, 80).split()
@@ -97,6 +124,15 @@ def test_unlabelled_junk_goes_and_each_language_has_its_own_cutoffs(spark, any_s
     assert assessment.report.where("doc_id = 701").first().broken_rules == ["flagged_words"]
 
 
+def test_verdicts_agree_with_labels_that_were_withheld(spark, samples):
+    docs, labels = (load_table(spark, samples / "sf0.1", name) for name in ("documents", "labels"))
+    report = assess_quality(docs, labels.where("doc_id % 4 > 0")).report
+    unseen = report.where("not base_failed").join(labels.where("doc_id % 4 = 0"), "doc_id")
+    kind = F.expr("case when quality = 0 then 'junk' when toxic = 1 then 'toxic' else 'clean' end")
+    kept = dict(unseen.groupBy(kind).agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept["clean"] > 0.99 and kept["junk"] < 0.05 and kept["toxic"] < 0.15
+
+
 def test_no_documents_give_no_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0)], LABELS)
     assert assess_quality(documents(spark, []), labels).report.collect() == []

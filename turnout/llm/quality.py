@@ -24,7 +24,8 @@ RULES = (
     Rule("short_words", "try_divide(word_chars, n_words)", lenient=1.5, strict=3.5),
     Rule("capitals", "try_divide(n_capitals, word_chars)", lenient=0.7, strict=0.1),
     Rule("digits", "try_divide(n_digits, word_chars)", lenient=0.7, strict=0.15),
-    Rule("flagged_words", "try_divide(n_flagged, n_words)", lenient=0.1, strict=0.005),
+    # A single flagged word may be chance, so it never counts.
+    Rule("flagged_words", "if(n_flagged > 1, n_flagged / n_words, 0)", lenient=0.1, strict=0.005),
 )
 
 SYMBOLS = b"#*$%&|<>"
@@ -33,7 +34,7 @@ _REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 _COUNTS = [*_REPORTED, "n_lines", "n_capitals", "n_digits", "n_flagged"]
 
 # A word is flagged if this many toxic texts have it, and they are this share of all that do.
-_LEAST_TOXIC_TEXTS = 5
+_LEAST_TOXIC_TEXTS = 3
 _LEAST_TOXIC_SHARE = 0.8
 
 
@@ -43,13 +44,15 @@ class QualityPolicy:
 
     A third of the labelled documents propose cutoffs, and the others are the holdout. The list of
     flagged words is fitted on at most ``lexicon_rows`` of that third, and has at most
-    ``lexicon_words`` entries.
+    ``lexicon_words`` entries. With ``pool_small_strata``, the strata that have too few labels for a
+    guarantee of their own share one; without it, only the fixed rules apply to them.
     """
 
     rules: Sequence[Rule] = RULES
     stratum: str | None = "lang"
     max_false_rejection: float = 0.05
     confidence: float = 0.95
+    pool_small_strata: bool = True
     lexicon_rows: int = 20_000
     lexicon_words: int = 20_000
 
@@ -104,7 +107,13 @@ def assess_quality(
 
     judged = skew_safe_join(measured.where(~F.col("base_failed")), labelled, ["doc_id"])
     folds = judged.where(in_design), judged.where(~in_design)
-    cutoffs = certify_cutoffs(*folds, policy.rules, policy.max_false_rejection, policy.confidence)
+    cutoffs = certify_cutoffs(
+        *folds,
+        policy.rules,
+        policy.max_false_rejection,
+        policy.confidence,
+        policy.pool_small_strata,
+    )
 
     broken = (F.when(rule.rejects(F.col("cutoffs")[rule.name]), rule.name) for rule in policy.rules)
     verdicts = (

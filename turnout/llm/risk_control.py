@@ -3,7 +3,8 @@
 This is "learn then test" with split fixed sequences (Angelopoulos et al., 2021). One part of the
 labels proposes how far each rule should tighten in each stratum. On the holdout, all rules then
 tighten together, each up to its proposal, and every step takes an exact binomial test until one
-fails. A fixed sequence needs no correction; the strata share the chance of error by Bonferroni.
+fails. A fixed sequence needs no correction; the strata share the chance of error by weighted
+Bonferroni. Strata with too few labels for a test of their own are pooled and tested as one.
 """
 
 import math
@@ -20,9 +21,7 @@ from turnout.operators.skew import skew_safe_join
 
 STEPS = 16
 
-_CUTOFFS = (
-    "stratum string, cutoffs map<string,double>, good_rows long, false_rejection_bound double"
-)
+_CUTOFFS = "test string, cutoffs map<string,double>, good_rows long, false_rejection_bound double"
 
 
 @dataclass(frozen=True)
@@ -48,39 +47,85 @@ class Rule:
         return (value > cutoff if self.lenient > self.strict else value < cutoff).eqNullSafe(True)
 
 
+@dataclass(frozen=True)
+class ErrorShares:
+    """Which strata are tested, and with what chance of error. Only their sizes decide that.
+
+    A stratum of ``least_rows`` has its own test; the smaller ones have one together if ``pooled``.
+    Each test gets the error that lets it pass without a single rejection, plus an equal ``spare``.
+    """
+
+    rate: float
+    least_rows: int
+    pooled: bool
+    spare: float
+
+    @classmethod
+    def of(cls, strata: dict[int, int], rate: float, error: float, pool: bool) -> "ErrorShares":
+        """Share out ``error``, largest strata first. ``strata`` counts them by their good rows."""
+        least_rows, tests = max(strata, default=0) + 1, 0
+        for rows, count in sorted(strata.items(), reverse=True):
+            needed = count * (1 - rate) ** rows
+            if needed > error:
+                break
+            least_rows, tests, error = rows, tests + count, error - needed
+        left = sum(rows * count for rows, count in strata.items() if rows < least_rows)
+        pooled = pool and (1 - rate) ** left <= error
+        if pooled:
+            tests, error = tests + 1, error - (1 - rate) ** left
+        return cls(rate, least_rows, pooled, error / max(tests, 1))
+
+    def error(self, rows: int) -> float:
+        """The share of a test on so many good rows."""
+        return (1 - self.rate) ** rows + self.spare
+
+
 def certify_cutoffs(
     design: DataFrame,
     holdout: DataFrame,
     rules: Sequence[Rule],
     max_false_rejection: float,
     confidence: float,
+    pool: bool = True,
 ) -> DataFrame:
-    """Per ``stratum``: ``cutoffs`` by rule name, ``good_rows`` and ``false_rejection_bound``.
+    """Per ``stratum``: ``pooled``, ``cutoffs`` by rule, ``good_rows``, ``false_rejection_bound``.
 
     ``design`` and ``holdout`` have ``stratum``, the label ``good`` and what the rules measure. With
     probability ``confidence``, the rules together reject at most ``max_false_rejection`` of the
-    good rows in every stratum at once. A stratum with too few labels to show that gets no cutoffs.
+    good rows in every stratum at once. For ``pooled`` strata, that and their figures hold for all
+    of them together, not for each. A stratum that cannot be tested has no row: one without a good
+    holdout row, or a small one if ``pool`` is off or even the pool is too small.
     """
-    stepped = _stepped(holdout.where("good"), rules)
+    good = holdout.where("good")
+    sizes = store(good.groupBy("stratum").agg(F.count("*").alias("rows")), "strata")
+    # n labels give fewer than sqrt(2n) different sizes.
+    by_size = dict(sizes.groupBy("rows").count().collect())
+    shares = ErrorShares.of(by_size, max_false_rejection, 1 - confidence, pool)
+    is_small = F.col("rows") < shares.least_rows
+    test = F.when(is_small, "pool").otherwise(F.concat(F.lit("own "), "stratum"))
+    tests = sizes.where(~is_small | shares.pooled).select(
+        "stratum", is_small.alias("pooled"), test.alias("test")
+    )
+
+    proposing, stepped = (
+        skew_safe_join(_stepped(rows, rules), tests, ["stratum"]) for rows in (design, good)
+    )
     reached = F.zip_with("steps", "stops", lambda step, stop: F.when(step <= stop, step))
     first = F.coalesce(F.array_min(reached), F.lit(STEPS)).alias("step")
-    tested = skew_safe_join(stepped, _proposals(design, rules), ["stratum"])
-    counts = store(tested.groupBy("stratum", "stops", first).count(), "rejections")
-
-    # A stratum that could not pass even without a single rejection takes no share of the error.
-    fewest = math.log(1 - confidence) / math.log(1 - max_false_rejection)
-    sizes = counts.groupBy("stratum").agg(F.sum("count").alias("rows"))
-    error = (1 - confidence) / max(sizes.where(F.col("rows") >= fewest).count(), 1)
+    tested = skew_safe_join(stepped, _proposals(proposing, len(rules)), ["test"])
+    counts = tested.groupBy("test", "stops", first).count()
 
     def certify(table: pd.DataFrame) -> pd.DataFrame:
         *rejected, total = map(int, np.bincount(table["step"], table["count"], STEPS + 1).cumsum())
+        error = shares.error(total)
         last = sum(binomial_cdf(k, total, max_false_rejection) <= error for k in rejected) - 1
         steps = np.minimum(table["stops"][0], last)
         cutoffs = {rule.name: rule.ladder[step] for rule, step in zip(rules, steps) if step >= 0}
         bound = upper_bound(rejected[last], total, error) if cutoffs else 0.0
-        return pd.DataFrame([(table["stratum"][0], cutoffs, total, bound)])
+        return pd.DataFrame([(table["test"][0], cutoffs, total, bound)])
 
-    return store(counts.groupBy("stratum").applyInPandas(certify, _CUTOFFS), "cutoffs")
+    certified = store(counts.groupBy("test").applyInPandas(certify, _CUTOFFS), "certified")
+    return store(skew_safe_join(tests, certified, ["test"]).drop("test"), "cutoffs")
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:
@@ -115,23 +160,23 @@ def _stepped(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.select("stratum", "good", F.array(*map(first_rejection, rules)).alias("steps"))
 
 
-def _proposals(design: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``stratum`` the ``stops``: the step at which each rule rejects most bad rows beyond good.
+def _proposals(design: DataFrame, n_rules: int) -> DataFrame:
+    """Per ``test`` the ``stops``: the step at which each rule rejects most bad rows beyond good.
 
     Among equally good steps the middle one leaves a margin on both sides. A rule that gains nothing
     stops at -1, so that one which does not suit a stratum cannot hold the others back.
     """
 
     def propose(table: pd.DataFrame) -> pd.DataFrame:
-        gains = np.zeros((len(rules), STEPS + 1), np.int64)
+        gains = np.zeros((n_rules, STEPS + 1), np.int64)
         gains[table["rule"], table["step"]] = table["gain"]
         stops = []
         for totals in gains[:, :STEPS].cumsum(axis=1):
             best = np.flatnonzero(totals == totals.max())
             stops.append(best[len(best) // 2] if totals.max() > 0 else -1)
-        return pd.DataFrame([(table["stratum"][0], stops)])
+        return pd.DataFrame([(table["test"][0], stops)])
 
-    entries = _stepped(design, rules).select("*", F.posexplode("steps").alias("rule", "step"))
+    entries = design.select("*", F.posexplode("steps").alias("rule", "step"))
     gain = F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("gain")
-    strata = entries.groupBy("stratum", "rule", "step").agg(gain).groupBy("stratum")
-    return store(strata.applyInPandas(propose, "stratum string, stops array<int>"), "proposals")
+    tests = entries.groupBy("test", "rule", "step").agg(gain).groupBy("test")
+    return store(tests.applyInPandas(propose, "test string, stops array<int>"), "proposals")
