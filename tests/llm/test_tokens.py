@@ -94,7 +94,8 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path, plane_bits):
         e.start for e in index[1:]
     ] + [len(stream)]
     assert all(a.n_ids == 500 for a, b in zip(index, index[1:]) if a.shard == b.shard)
-    assert token_files.read_token_range(spark, path, 1234, 2500).tolist() == stream[1234:2500]
+    for start, end in ((1234, 2500), (1, len(stream) + 9), (len(stream), len(stream) + 9)):
+        assert token_files.read_token_range(spark, path, start, end).tolist() == stream[start:end]
 
 
 def test_token_files_may_be_empty_and_are_never_overwritten(spark, tmp_path):

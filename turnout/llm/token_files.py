@@ -124,14 +124,22 @@ def chunk_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> np.ndarray:
-    """The ids from position ``start`` up to ``end``, such as one training batch."""
+    """The ids from position ``start`` up to ``end``, such as one training batch.
+
+    It takes one scan of the index and one of the blocks in the range, however many those are.
+    """
     overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)
-    found = [np.zeros(0, ID_TYPE)]
-    for entry in sorted(chunk_index(spark, path).where(overlaps).collect()):
-        is_entry = (F.col("shard") == entry.shard) & (F.col("block") == entry.block)
-        ids = from_planes(_chunks(spark, path).where(is_entry).first().planes, entry.n_ids)
-        found.append(ids[max(start - entry.start, 0) : end - entry.start])
-    return np.concatenate(found)
+    entries = chunk_index(spark, path).where(overlaps).groupBy("shard")
+    shards = sorted(entries.agg(F.min("block"), F.max("block"), F.min("start")).collect())
+    if not shards:
+        return np.zeros(0, ID_TYPE)
+    wanted = F.lit(False)
+    for shard, first, last, _ in shards:
+        wanted |= (F.col("shard") == shard) & F.col("block").between(first, last)
+    blocks = sorted(_chunks(spark, path).where(wanted).drop("parts").collect())
+    ids = np.concatenate([from_planes(block.planes, block.n_ids) for block in blocks])
+    *_, origin = shards[0]
+    return ids[max(start - origin, 0) : end - origin]
 
 
 def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
