@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import documents, odd_rows, prose
+from turnout.llm import quality
 from turnout.llm.corpus import load_table
 from turnout.llm.quality import assess_quality
 from turnout.llm.risk_control import ErrorShares, Rule, binomial_cdf, certify_cutoffs, upper_bound
@@ -133,6 +134,14 @@ def test_verdicts_agree_with_labels_that_were_withheld(spark, samples):
     assert kept["clean"] > 0.99 and kept["junk"] < 0.05 and kept["toxic"] < 0.15
 
 
+def test_labels_too_many_to_broadcast_give_the_same_verdicts(spark, sample, monkeypatch):
+    docs, labels = (load_table(spark, sample, name) for name in ("documents", "labels"))
+    expected = rows_of(assess_quality(docs, labels).report)
+    assert any(broken_rules for *_, broken_rules in expected)
+    monkeypatch.setattr(quality, "_BROADCAST_LABELS", 0)
+    assert rows_of(assess_quality(docs, labels).report) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0)], LABELS)
     assert assess_quality(documents(spark, []), labels).report.collect() == []

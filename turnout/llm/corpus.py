@@ -1,10 +1,13 @@
 """The corpus tables of a data folder, and documents under a key that is safe to join on."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.llm.arrays import small_batches
 from turnout.llm.workspace import store
 from turnout.operators.skew import skew_safe_join
 from turnout.sources.dataset import table_path
@@ -20,6 +23,19 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column with a value of type ``returns`` for each text, computed where its row lies.
+
+    ``compute`` gets a few texts at a time, with empty ones for nulls. Other columns stay in the JVM.
+    """
+
+    def in_portions(texts: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([compute(batch["text"]) for batch in batches])
+
+    return F.arrow_udf(in_portions, returns)(or_empty(text))
+
+
 def with_facts(texts: DataFrame, facts: DataFrame, how: str = "left", *more: str) -> DataFrame:
     """Join texts, by ``key`` and any ``more`` columns, to facts that take far less room.
 

@@ -1,6 +1,9 @@
-"""Rejecting junk by simple text statistics, with cutoffs that labels show to spare good text."""
+"""Rejecting junk by simple text statistics, with cutoffs that labels show to spare good text.
 
-from collections.abc import Iterator, Sequence
+The cutoffs are settled first and then travel to the documents, so filtering shuffles no text.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.arrays import opens_run, owners, small_batches
-from turnout.llm.corpus import Corpus, or_empty
+from turnout.functions.json_text import pin_column
+from turnout.llm.arrays import opens_run, owners
+from turnout.llm.corpus import or_empty, per_text
 from turnout.llm.risk_control import Rule, certify_cutoffs
 from turnout.llm.words import Words, hash_ranges, is_space, mix, ngrams, terminated_bytes, within
 from turnout.llm.workspace import store
@@ -37,6 +41,10 @@ _COUNTS = [*_REPORTED, "n_lines", "n_capitals", "n_digits", "n_flagged"]
 _LEAST_TOXIC_TEXTS = 3
 _LEAST_TOXIC_SHARE = 0.8
 
+# Up to so many labelled ids are broadcast, so that only their texts are measured for the cutoffs.
+# With more, all texts are measured and the labels are joined to the counts. The result is the same.
+_BROADCAST_LABELS = 1_000_000
+
 
 @dataclass(frozen=True)
 class QualityPolicy:
@@ -61,7 +69,6 @@ class QualityPolicy:
 class Assessment:
     """The verdicts on a corpus, and the ``cutoffs`` per stratum that led to them."""
 
-    corpus: Corpus
     verdicts: DataFrame
     cutoffs: DataFrame
 
@@ -73,7 +80,7 @@ class Assessment:
     @property
     def kept(self) -> DataFrame:
         """The documents that pass, with all their columns."""
-        return self.corpus.without(self.verdicts.where(~F.col("kept")))
+        return self.verdicts.where("kept").select("row.*")
 
 
 def assess_quality(
@@ -90,22 +97,22 @@ def assess_quality(
     verdict, of several labels for an id the worst counts, and a null label is no label. Without
     labels only the fixed rules apply. Other columns are ignored; an empty table gives no rows.
     """
-    corpus = Corpus.of(docs)
-    labelled = _one_label_each(labels)
+    stratum = or_empty(F.col("row")[policy.stratum].cast("string")) if policy.stratum else F.lit("")
+    rows = docs.select(F.struct("*").alias("row"))
+    texts = rows.select("row", "row.doc_id", stratum.alias("stratum"), "row.text")
+    labelled = store(_one_label_each(labels), "labels")
     draw = F.xxhash64(F.col("doc_id").cast("long"))
     in_design = F.pmod(draw, 3) == 0
     drawn = labelled.where(in_design).orderBy(draw).limit(policy.lexicon_rows)
     examples = F.broadcast(store(drawn, "examples"))
-    flagged = flagged_words(corpus.texts.join(examples, "doc_id"), policy.lexicon_words)
+    flagged = flagged_words(texts.join(examples, "doc_id"), policy.lexicon_words)
 
-    stratum = or_empty(F.col("row")[policy.stratum].cast("string")) if policy.stratum else F.lit("")
-    texts = corpus.rows.select(
-        "key", "row.doc_id", stratum.alias("stratum"), or_empty("row.text").alias("text")
-    )
     base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
-    measured = store(measure(texts, flagged), "measures").withColumn("base_failed", base_failed)
-
-    judged = skew_safe_join(measured.where(~F.col("base_failed")), labelled, ["doc_id"])
+    evidence = texts.drop("row")
+    if labelled.count() <= _BROADCAST_LABELS:
+        evidence = evidence.join(F.broadcast(labelled), "doc_id", "left_semi")
+    passing = store(measure(evidence, flagged).where(~base_failed), "measures")
+    judged = skew_safe_join(passing, labelled, ["doc_id"])
     folds = judged.where(in_design), judged.where(~in_design)
     cutoffs = certify_cutoffs(
         *folds,
@@ -116,12 +123,13 @@ def assess_quality(
     )
 
     broken = (F.when(rule.rejects(F.col("cutoffs")[rule.name]), rule.name) for rule in policy.rules)
+    measured = measure(texts, flagged).withColumn("base_failed", base_failed)
     verdicts = (
         skew_safe_join(measured, cutoffs.select("stratum", "cutoffs"), ["stratum"], "left")
         .withColumn("broken_rules", F.array_compact(F.array(*broken)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )
-    return Assessment(corpus, verdicts, cutoffs)
+    return Assessment(verdicts, cutoffs)
 
 
 def flagged_words(examples: DataFrame, most: int) -> list[str]:
@@ -137,17 +145,15 @@ def flagged_words(examples: DataFrame, most: int) -> list[str]:
 
 
 def measure(texts: DataFrame, flagged: Sequence[str] = ()) -> DataFrame:
-    """Replace ``text``, which must not be null, by the counts that rules are made of."""
+    """Replace ``text`` by the counts that rules are made of. A null text counts as empty."""
+    hashes = np.unique(Words.terms(pa.array([" ".join(flagged)])).hashes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = pd.Index(Words.terms(pa.array([" ".join(flagged)])).hashes).unique()
-        for batch in small_batches(batches, "text"):
-            counts, rest = _count(batch["text"], lexicon), batch.drop_columns("text")
-            columns = [*rest.columns, *(counts[name] for name in _COUNTS)]
-            yield pa.record_batch(columns, [*rest.schema.names, *_COUNTS])
+    def count(some: pa.Array) -> pa.Array:
+        counts = _count(some, pd.Index(hashes))
+        return pa.StructArray.from_arrays([counts[name] for name in _COUNTS], _COUNTS)
 
-    counted = texts.drop("text").withColumns(dict.fromkeys(_COUNTS, F.lit(None).cast("long")))
-    return texts.mapInArrow(count, counted.schema)
+    counts = per_text("text", count, ", ".join(f"{name} long" for name in _COUNTS))
+    return pin_column(texts, "counts", counts).select(*texts.drop("text").columns, "counts.*")
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:
