@@ -122,11 +122,13 @@ def test_scores_do_not_depend_on_how_the_items_are_sharded(spark):
     assert sharded == whole
 
 
-def test_only_the_leaking_row_of_a_repeated_id_goes(spark):
+@pytest.mark.parametrize("shard_bytes", [200, 1 << 20])
+def test_only_the_leaking_row_of_a_repeated_id_goes(spark, shard_bytes):
     docs = documents(
         spark, [(1, f"{QUESTION} {ANSWER}"), (1, "clean"), (None, QUESTION), (2, None)]
     )
-    kept = drop_contaminated(docs, spark.createDataFrame([(None, QUESTION, ANSWER)], ITEMS))
+    items = spark.createDataFrame([(None, QUESTION, ANSWER)], ITEMS)
+    kept = drop_contaminated(docs, items, LeakPolicy(shard_bytes=shard_bytes))
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text", "key") == [(1, "clean", "mine"), (2, None, "mine")]
 

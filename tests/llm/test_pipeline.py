@@ -47,6 +47,18 @@ def test_a_leak_goes_even_if_line_dedup_has_cut_most_of_it(spark, data_dir):
     assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id") == [(3,)]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.decontaminate])
+def test_a_verdict_on_one_text_takes_one_pass_and_no_shuffle(spark, data_dir, capsys, stage):
+    path = table_path(data_dir, "documents")
+    documents(spark, [(1, prose(2, 80)), (2, ITEM)]).write.parquet(path)
+    kept = stage(spark, spark.read.parquet(path), data_dir)
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert plan.count("ArrowEvalPython") == 1
+    assert rows_of(kept, "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(corpus_pipeline.STAGES, [8, 12, 12, 14])))
 def test_a_filtering_stage_takes_odd_rows_and_empty_tables(spark, data_dir, stage, kept):
     for rows, count in ((odd_rows(), kept), ([], 0)):

@@ -8,7 +8,7 @@ A text that quotes only a line of an item scores too little against the whole of
 therefore holds short excerpts, of which every long quotation contains one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnout.llm.arrays import bounds_of, list_array, owners, ranges, small_batches
 from turnout.llm.bm25 import Bm25Index, Collection
-from turnout.llm.corpus import Corpus, or_empty
+from turnout.llm.corpus import Corpus, or_empty, per_text
 from turnout.llm.words import Words, ngrams
 from turnout.llm.workspace import per_worker, store
 from turnout.operators.skew import skew_safe_join
@@ -78,7 +78,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolic
     """
     corpus = Corpus.of(docs)
     listed = F.sort_array(F.collect_list(F.struct(*_LEAK.names[1:]))).alias("leaks")
-    per_document = _leaks(corpus, items, policy).groupBy("key").agg(listed)
+    per_document = _ItemShards(items, policy).leaks(corpus).groupBy("key").agg(listed)
     leaks = F.coalesce("leaks", F.array())
     return corpus.texts.join(per_document, "key", "left").select(
         "doc_id",
@@ -91,9 +91,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolic
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolicy()
 ) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing, with all their columns."""
-    corpus = Corpus.of(docs)
-    return corpus.without(_leaks(corpus, items, policy))
+    """The documents in which ``find_leaks`` finds nothing, with all their columns.
+
+    If the items fit in one shard, this is a filter on a single scan. Otherwise the shards' findings
+    are joined to the documents.
+    """
+    shards = _ItemShards(items, policy)
+    if shards.count > 1:
+        corpus = Corpus.of(docs)
+        return corpus.without(shards.leaks(corpus))
+    finder = shards.finder(0)
+
+    def is_clean(texts: pa.Array) -> pa.Array:
+        leaking = [text for text, *_ in finder().leaks(texts)]
+        return pa.array(np.isin(np.arange(len(texts)), leaking, invert=True))
+
+    return docs.where(per_text("text", is_clean, "boolean"))
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -104,32 +117,43 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def _leaks(corpus: Corpus, items: DataFrame, policy: LeakPolicy) -> DataFrame:
-    parts = [or_empty(part).alias(part) for part in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    total = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 16)).first()[0]
-    shards = (total or 0) // policy.shard_bytes + 1
-    its_shard = F.pmod(F.xxhash64(*items.columns), shards)
-    text = F.concat_ws(" ", "question", "answer")
-    items = store(items.withColumns({"shard": its_shard, "text": text}), "items")
-    entries, words, holders = _statistics(items, policy.ngram)
-
-    def search_shard(shard: int) -> DataFrame:
-        own, counts = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, holders))
+class _ItemShards:
+    """The distinct items in ``count`` shards, each of which is small enough to broadcast."""
+
+    def __init__(self, items: DataFrame, policy: LeakPolicy):
+        parts = [or_empty(part).alias(part) for part in ("question", "answer")]
+        items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+        size = F.octet_length("question") + F.octet_length("answer") + 16
+        self.count = (items.agg(F.sum(size)).first()[0] or 0) // policy.shard_bytes + 1
+        shard = F.pmod(F.xxhash64(*items.columns), self.count)
+        text = F.concat_ws(" ", "question", "answer")
+        self._items = store(items.withColumns({"shard": shard, "text": text}), "items")
+        self._entries, self._words, self._holders = _statistics(self._items, policy.ngram)
+        self._policy = policy
+
+    def finder(self, shard: int) -> Callable[[], "LeakFinder"]:
+        """A function that gives a task its worker's index of one shard."""
+        in_shard, policy = F.col("shard") == shard, self._policy
+        own, counts = (rows.where(in_shard).toArrow() for rows in (self._items, self._holders))
         by_hash = pd.Series(counts["holders"].to_numpy(), counts["term"].to_numpy().view(np.uint64))
-        shipped = own.to_pydict(), Collection(entries, words, by_hash)
-        finder = per_worker(items.sparkSession, shipped, lambda data: LeakFinder(*data, policy))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, "text"):
-                keys = batch["key"].to_pylist()
-                leaks = [(keys[text], *leak) for text, *leak in finder().leaks(batch["text"])]
-                yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK)))
+        shipped = own.to_pydict(), Collection(self._entries, self._words, by_hash)
+        return per_worker(self._items.sparkSession, shipped, lambda data: LeakFinder(*data, policy))
 
+    def leaks(self, corpus: Corpus) -> DataFrame:
+        """A row per document and leaked item, from one pass over the texts for each shard."""
         texts = corpus.texts.select("key", "text")
-        return store(texts.mapInArrow(search, from_arrow_schema(_LEAK)), "leaks")
+        found = (_leaks(texts, self.finder(shard)) for shard in range(self.count))
+        return reduce(DataFrame.unionByName, found)
+
+
+def _leaks(texts: DataFrame, finder: Callable[[], "LeakFinder"]) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            keys = batch["key"].to_pylist()
+            leaks = [(keys[text], *leak) for text, *leak in finder().leaks(batch["text"])]
+            yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK)))
 
-    return reduce(DataFrame.unionByName, map(search_shard, range(shards)))
+    return store(texts.mapInArrow(search, from_arrow_schema(_LEAK)), "leaks")
 
 
 def _statistics(items: DataFrame, least_words: int) -> tuple[int, int, DataFrame]:
