@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import prose
+from turnout.llm import license_scan
 from turnout.llm.license_scan import scan_licenses
 from turnout.llm.license_templates import APACHE, LONG_FORMS, MIT, RESERVED, TEMPLATES
 
@@ -90,5 +91,19 @@ def test_own_templates_and_a_licence_file_at_the_root(spark):
     assert rows_of(found, "doc_id", "license") == [(0, "Harbour"), (1, "Harbour"), (2, None)]
 
 
+def test_a_notice_is_scored_once_whoever_holds_the_rights(spark, as_if_large, monkeypatch):
+    score, scored = license_scan._nearest_templates, []
+
+    def counting(wordings, *rest):
+        scored.append(wordings.count())
+        return score(wordings, *rest)
+
+    monkeypatch.setattr(license_scan, "_nearest_templates", counting)
+    notice = "Copyright 2031 Made Up Works {}. Released under the MIT License."
+    found = scanned(spark, [(f"{n}.py", notice.format(n)) for n in range(200)])
+    assert rows_of(found, "doc_id", "license") == [(n, "MIT") for n in range(200)]
+    assert scored == [1]
+
+
 def test_no_files_give_no_rows(spark):
     assert scanned(spark, []).collect() == []

@@ -97,12 +97,15 @@ def _with_notices(files: DataFrame) -> DataFrame:
     )
 
 
+def _without_holders(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.regexp_replace(F.lower("text"), _HOLDER, " "))
+
+
 def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row per ``term``, with the logarithmic frequency ``tf``."""
     owner = texts.drop("text").columns
-    bare = F.regexp_replace(F.lower("text"), _HOLDER, " ")
     terms = texts.select(
-        *owner, F.explode(F.regexp_extract_all(bare, F.lit(_TERM), 0)).alias("term")
+        *owner, F.explode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("term")
     )
     return terms.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -112,34 +115,51 @@ def _unit_length(weight: Column, *owner: str) -> Column:
 
 
 def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``file`` with a match, by a join on shared terms."""
-    wordings = templates.select("license", "text").dropna().distinct()
-    count, size = wordings.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    """The ``license`` and ``cosine`` of each ``file`` with a match.
+
+    Most files repeat one of a few notices under another holder's name, so each wording is scored
+    once, and its result is handed to its files by digest.
+    """
+    listed = scanned.select("file", F.posexplode("notices").alias("notice", "text"))
+    notices = _without_holders(listed).withColumn("wording", F.sha2("text", 256))
+    wordings = notices.select("wording", "text").dropDuplicates(["wording"])
+    nearest = store(_nearest_templates(wordings, templates, min_cosine), "wordings")
+    matched = skew_safe_join(notices.drop("text"), nearest, ["wording"])
+    return _best_of(matched, "file", F.col("notice") > 0)
+
+
+def _best_of(matches: DataFrame, owner: str, *before_cosine: Column) -> DataFrame:
+    rank = F.struct(F.col("license") == RESERVED, *before_cosine, -F.col("cosine"), "license")
+    best = F.min_by(F.struct("license", "cosine"), rank).alias("best")
+    return matches.groupBy(owner).agg(best).select(owner, "best.*")
+
+
+def _nearest_templates(wordings: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``license`` and ``cosine`` of each ``wording`` with a match, by a join on terms."""
+    templates = templates.select("license", "text").dropna().distinct()
+    count, size = templates.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     if (size or 0) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"the templates have {size} bytes, and may have {MAX_TEMPLATE_BYTES}")
 
     def rarity(holders: Column) -> Column:
         return 1 + F.log((1 + count) / (1 + holders))
 
-    terms = _term_weights(wordings.withColumn("template", F.xxhash64("license", "text")))
+    named = templates.withColumn("template", F.xxhash64("license", "text"))
+    terms = _term_weights(_without_holders(named))
     rated = terms.withColumn("idf", rarity(F.count("*").over(Window.partitionBy("term"))))
     theirs = _unit_length(F.col("tf") * F.col("idf"), "template").alias("theirs")
     postings = store(rated.select("term", "idf", "template", "license", theirs), "templates")
 
-    notices = scanned.select("file", F.posexplode("notices").alias("notice", "text"))
     idf = F.coalesce("idf", rarity(F.lit(0)))
     cosines = (
-        _term_weights(notices.repartition("file"))
+        _term_weights(wordings)
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-        .withColumn("ours", _unit_length(F.col("tf") * idf, "file", "notice"))
+        .withColumn("ours", _unit_length(F.col("tf") * idf, "wording"))
         .join(F.broadcast(postings.drop("idf")), "term")
-        .groupBy("file", "notice", "template", "license")
+        .groupBy("wording", "template", "license")
         .agg(F.round(F.sum(F.col("ours") * F.col("theirs")), 6).alias("cosine"))
     )
-    rank = F.struct(F.col("license") == RESERVED, F.col("notice") > 0, -F.col("cosine"), "license")
-    best = F.min_by(F.struct("license", "cosine"), rank).alias("best")
-    near = cosines.where(F.col("cosine") >= min_cosine)
-    return near.groupBy("file").agg(best).select("file", "best.*")
+    return _best_of(cosines.where(F.col("cosine") >= min_cosine), "wording")
 
 
 def _statement() -> Column:
