@@ -20,6 +20,7 @@ from turnout.plans.reports.definitions import ACTIVITY_REPORT, TOP_TOPIC_REPORT,
 from turnout.plans.serving.lookups import look_up
 from turnout.plans.serving.tables import EVENTS_BY_ID, ServingStore, load_stored_tables
 from turnout.schemas import ACTIVITY, ARRIVAL_ORDER, FEED_LINE, MESSAGE, PLACE_NAME, POSITION
+from turnout.session import setting
 from turnout.sources.activity import read_activity_csv, stream_activity_csv, write_activity_csv
 from turnout.sources.dataset import TABLES, load, load_stream, table_path
 from turnout.sources.feed import NumberedFeed, TextFeed
@@ -180,6 +181,17 @@ def test_a_batch_writes_only_its_new_keys(spark, tmp_path, path):
     assert rows_of(events.changes_since(1), "event_id") == [("new",)]
 
 
+@pytest.mark.parametrize(("adaptive", "n_files"), [("true", 1), ("false", 8)])
+def test_a_small_batch_is_written_as_the_callers_session_would(
+    spark, tmp_path, path, adaptive, n_files
+):
+    messages = [Rsvp("11:00", f"event {n}", partition=n).message() for n in range(100)]
+    log = FileLog(land(tmp_path / "log", messages, MESSAGE))
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        maintain_serving_tables(spark, log, path("tables"), path("checkpoint"))
+    assert len(list(tmp_path.glob(f"tables/{EVENTS_BY_ID.name}/*/part-*"))) == n_files
+
+
 def test_the_report_path_opens_no_activity_of_other_days(spark, tmp_path, path):
     feed = land(tmp_path / "feed", [Rsvp("2023-12-31 08:00").line(), Rsvp().line()], FEED_LINE)
     deployment = Deployment(spark, NumberedFeed(feed), path("root"))

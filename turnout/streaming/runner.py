@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 # tiny files. A query has its own copy of the session, so the caller's is not affected.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# A stateful query turns this off in its session, although only its own plan needs fixed partitions.
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -66,10 +69,12 @@ def parquet_writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def batch_writer(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A sink that hands over each batch. After a stop, ``handle`` may get the last one again."""
+    adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
     def handle_batch(batch: DataFrame, _: int) -> None:
         batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
-        handle(batch)
+        with setting(batch.sparkSession, _ADAPTIVE, adaptive):
+            handle(batch)
 
     return rows.writeStream.outputMode("update").foreachBatch(handle_batch)
 
