@@ -1,6 +1,7 @@
 """Licence matches against dense cosines, and inheritance in a made-up tree of files."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -40,9 +41,39 @@ def test_notices_are_recognised_wherever_they_stand(spark):
     assert rows_of(scanned(spark, files), "doc_id", "license") == list(enumerate(notices.values()))
 
 
-def test_sparse_cosines_equal_dense_ones(spark):
+def test_a_notice_needs_neither_a_cue_word_nor_a_line_of_its_own(spark):
+    # The credits and their holders are made up for the test.
+    notices = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Photo by Ann, licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Photo by Ann Madeup (CC BY-NC-SA 4.0), taken at dawn.": "CC-BY-NC-SA-4.0",
+        "Copyright 2031 Ann Madeup, CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Ruby on Rails is released under the MIT License.": "MIT",
+        "Madeup Parser comes to you under the\nMIT License, dear reader.": "MIT",
+        f"{prose(4, 90, 90)} {' '.join(APACHE.split())} {prose(5, 90, 90)}": "Apache-2.0",
+    }
+    files = [("a.txt", f"{prose(2, 300)}\n{notice}\n{prose(3, 30)}") for notice in notices]
+    found = scanned(spark, [*files, ("LICENSE", LONG_FORMS["ISC"])]).where("origin = 'header'")
+    assert rows_of(found, "doc_id", "license") == list(enumerate(notices.values()))
+
+
+def test_words_of_a_notice_in_ordinary_prose_state_nothing(spark):
+    texts = [
+        "Mit.",
+        "Tee mit Milch, mit Zucker oder mit Honig.",
+        "Welcome, this is the MIT campus tour.",
+        "Yesterday our club sold all the rights to its anthem.",
+        "Prices rose by 4.0 percent, wages stayed under the 2.1 percent mark.",
+    ]
+    assert rows_of(scanned(spark, [(None, text) for text in texts]), "origin") == [("none",)] * 5
+
+
+def dense_cosines(texts: list[str], least_shared: int = 1) -> list[float]:
     def terms(text: str) -> Counter:
-        return Counter(re.findall(r"[a-z]+|\d+(?:\.\d)?", text.lower()))
+        bare = re.sub(license_scan._HOLDER, " ", text.lower())
+        return Counter(re.findall(r"[a-z]+|\d+(?:\.\d)?", bare))
 
     holders = Counter(term for _, text in TEMPLATES for term in terms(text))
 
@@ -51,12 +82,30 @@ def test_sparse_cosines_equal_dense_ones(spark):
         weights = {t: (1 + math.log(n)) * rarity[t] for t, n in terms(text).items()}
         return {t: weight / math.hypot(*weights.values()) for t, weight in weights.items()}
 
+    def cosine(ours: dict[str, float], theirs: dict[str, float]) -> float:
+        shared = ours.keys() & theirs.keys()
+        return sum(ours[t] * theirs[t] for t in shared) * (len(shared) >= least_shared)
+
     templates = [vector(text) for _, text in TEMPLATES]
+    return [max(cosine(ours, theirs) for theirs in templates) for ours in map(vector, texts)]
+
+
+@pytest.mark.parametrize("min_cosine", [0.4, 0.6])
+def test_no_line_that_reaches_the_cutoff_is_skipped(spark, min_cosine):
+    chance, lines = random.Random(0), []
+    for _, text in chance.choices(TEMPLATES, k=300):
+        words = [*text.split()[:100], *prose(len(lines), 2).split()]
+        lines.append(" ".join(chance.choices(words, k=chance.randint(2, len(words)))))
+    files = [(None, f"{prose(1, 30)}\n{line}") for line in lines]
+    found = dict(rows_of(scanned(spark, files, min_cosine=min_cosine), "doc_id", "cosine"))
+    due = {n: c for n, c in enumerate(dense_cosines(lines, least_shared=2)) if c >= min_cosine}
+    assert len(due) > 30
+    assert [lines[n] for n, cosine in due.items() if (found[n] or 0) < cosine - 1e-5] == []
+
+
+def test_sparse_cosines_equal_dense_ones(spark):
     texts = [f"{text[20:-30]} {prose(1, 4)}" for text in LONG_FORMS.values()]
-    expected = [
-        max(sum(weight * theirs.get(t, 0) for t, weight in ours.items()) for theirs in templates)
-        for ours in map(vector, texts)
-    ]
+    expected = dense_cosines(texts)
     found = rows_of(scanned(spark, [("COPYING", text) for text in texts]), "doc_id", "cosine")
     assert [cosine for _, cosine in found] == pytest.approx(expected, abs=1e-5)
 

@@ -1,31 +1,20 @@
 """Which licence governs each file: the one it states, or that of the nearest folder above it."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.llm.columns import let
 from turnout.llm.corpus import or_empty
+from turnout.llm.license_passages import Passages, quoted_phrases, windows
 from turnout.llm.license_templates import RESERVED, default_templates
 from turnout.llm.workspace import store
-from turnout.operators.skew import skew_safe_join
+from turnout.operators.skew import skew_safe_join, spread
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*(\.\d)?)?(\.(txt|md|rst|lesser))?$"
 
-# A line that has one of these, in lower case, may be part of a licence header.
-CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "warrant",
-    "distribut",
-    "disclaim",
-    "endorse",
-    "public domain",
-    "creative commons",
-    "released under",
-)
-
 # Templates are broadcast, so there is a limit to them. The whole SPDX list has about 5 MB.
 MAX_TEMPLATE_BYTES = 32 << 20
 
@@ -34,25 +23,33 @@ _HOLDER = r"copyright *(\(c\)|©|\d{4})[^\n]*?(?=all rights|licen|released|\n|$)
 _TERM = r"[a-z]+|\d+(\.\d)?"
 
 
+class _Index(NamedTuple):
+    postings: DataFrame
+    unknown_idf: float
+    passages: Passages
+
+
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6
 ) -> DataFrame:
     """Per file: ``doc_id``, ``path``, ``license``, ``origin``, ``cosine`` and ``stated_in``.
 
-    ``files`` has ``doc_id``, ``path`` (with slashes) and ``text``. A file's header is all its lines
-    that speak of licensing, wherever they stand; of a licence file it is the whole text. The header
-    takes the template with the greatest TF-IDF cosine, or if none is near enough, its best line
-    does. "All rights reserved" counts only if nothing else matches. A file without a match inherits
-    from the licence file of the nearest folder at or above it, even if that one matched nothing, as
-    its unknown terms still govern. ``origin`` is header, license_file, inherited or none.
+    ``files`` has ``doc_id``, ``path`` (with slashes) and ``text``. A file takes the template with
+    the greatest TF-IDF cosine to any of its lines, or to a window around words that name a licence,
+    which may lie within a line or span many. Of a licence file the whole text counts first.
+    Elsewhere a single shared word, such as the German "mit", is no match. "All rights reserved"
+    counts only if nothing else matches. A file without a match inherits from the licence file of
+    the nearest folder at or above it, even if that one matched nothing, as its unknown terms still
+    govern. ``origin`` is header, license_file, inherited or none.
 
     Ties go to the identifier, and then the path, that sorts first. A null or empty text states
     nothing, and a long one is read whole. A file with a null path inherits nothing. Repeated rows
     each get their result, other columns are ignored, and an empty table gives no rows.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
-    scanned = store(_with_notices(files), "notices")
-    matches = _best_matches(scanned, templates, min_cosine)
+    index = _indexed(templates, min_cosine)
+    scanned = store(_with_notices(files, index.passages), "notices")
+    matches = _best_matches(scanned, index, min_cosine)
     stated = store(scanned.drop("notices").join(matches, "file", "left"), "stated")
 
     is_own = F.col("is_license_file") | F.col("license").isNotNull()
@@ -73,40 +70,87 @@ def scan_licenses(
     )
 
 
-def _with_notices(files: DataFrame) -> DataFrame:
-    """Reduce each file to its ``notices``: first the header as a whole, then each of its lines."""
+def _indexed(templates: DataFrame, min_cosine: float) -> _Index:
+    """Weigh the terms of the templates, for scoring by a join and for finding passages."""
+    templates = templates.select("license", "text").dropna().distinct()
+    count, size = templates.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    if (size or 0) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"the templates have {size} bytes, and may have {MAX_TEMPLATE_BYTES}")
+
+    named = templates.select(
+        F.xxhash64("license", "text").alias("template"),
+        "license",
+        _without_holders(F.lower("text")).alias("text"),
+    )
+    holders = F.count("*").over(Window.partitionBy("term"))
+    rated = _term_weights(named).withColumn("idf", 1 + F.log((1 + count) / (1 + holders)))
+    theirs = _unit_length(F.col("tf") * F.col("idf"), "template").alias("theirs")
+    n_terms = F.count("*").over(Window.partitionBy("template")).alias("n_terms")
+    weighted = rated.select("term", "idf", "template", "license", theirs, n_terms)
+    postings = store(weighted, "templates")
+
+    weights = F.collect_list(F.struct("term", "idf", "theirs")).alias("weights")
+    worded = named.select(
+        "template",
+        _terms(F.col("text")).alias("words"),
+        _terms(F.lower("license")).alias("identifier"),
+    )
+    rows = worded.join(postings.groupBy("template").agg(weights), "template").collect()
+    unknown_idf = 1 + math.log(1 + count)
+    return _Index(postings, unknown_idf, Passages(rows, unknown_idf, min_cosine))
+
+
+def _with_notices(files: DataFrame, passages: Passages) -> DataFrame:
+    """Reduce each file to its ``notices``: first its whole text, then each line that may match.
 
-    def has_cue(text: Column) -> Column:
-        return F.exists(F.array(*map(F.lit, CUES)), lambda cue: text.contains(cue))
+    The whole text is null, unless it is that of a licence file or has windows to score.
+    """
 
-    def notices(text: Column) -> Column:
-        def with_header(lines: Column) -> Column:
-            header = F.when(is_license_file, text).otherwise(F.array_join(lines, "\n"))
-            return F.array_distinct(F.array_prepend(lines, header))
+    def notices(lines: Column) -> Column:
+        def whole(bare: Column, quoted: Column) -> Column:
+            # A notice that follows a holder's name on its line must not vanish with that name.
+            vanished = F.size(F.array_except(quoted, quoted_phrases(bare))) > 0
+            is_needed = F.col("is_license_file") | (F.size(quoted) > 0)
+            return F.when(is_needed, F.array(bare, F.when(vanished, F.col("terms"))))
 
-        return F.when(has_cue(text), let(F.filter(F.split(text, "\n"), has_cue), with_header))
+        wholes = let(
+            quoted_phrases(F.col("terms")),
+            lambda quoted: let(F.flatten(lines), lambda bare: whole(bare, quoted)),
+        )
+        near = F.filter(lines, lambda line: passages.may_match(line))
+        found = F.concat(F.coalesce(wholes, F.array(F.lit(None))), near)
+        return F.array_distinct(F.transform(found, lambda terms: F.array_join(terms, " ")))
 
-    is_license_file = or_empty("path").rlike(LICENSE_FILE)
-    return files.select(
+    texts = files.select(
+        "doc_id",
+        "path",
+        "text",
+        or_empty("path").rlike(LICENSE_FILE).alias("is_license_file"),
+        _terms(F.lower(or_empty("text"))).alias("terms"),
+    )
+    lines = F.transform(F.split(_without_holders(F.lower("text")), "\n"), _terms)
+    return passages.with_reachable(texts).select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         "path",
         F.regexp_extract("path", "(?s)^.*/", 0).alias("folder"),
-        is_license_file.alias("is_license_file"),
-        let(F.lower("text"), notices).alias("notices"),
+        "is_license_file",
+        F.when(F.size("reachable") > 0, let(lines, notices)).alias("notices"),
     )
 
 
-def _without_holders(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("text", F.regexp_replace(F.lower("text"), _HOLDER, " "))
+def _without_holders(text: Column) -> Column:
+    return F.regexp_replace(text, _HOLDER, " ")
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row per ``term``, with the logarithmic frequency ``tf``."""
     owner = texts.drop("text").columns
-    terms = texts.select(
-        *owner, F.explode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("term")
-    )
+    terms = texts.select(*owner, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -114,52 +158,59 @@ def _unit_length(weight: Column, *owner: str) -> Column:
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*owner)))
 
 
-def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(scanned: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``file`` with a match.
 
     Most files repeat one of a few notices under another holder's name, so each wording is scored
     once, and its result is handed to its files by digest.
     """
-    listed = scanned.select("file", F.posexplode("notices").alias("notice", "text"))
-    notices = _without_holders(listed).withColumn("wording", F.sha2("text", 256))
-    wordings = notices.select("wording", "text").dropDuplicates(["wording"])
-    nearest = store(_nearest_templates(wordings, templates, min_cosine), "wordings")
+    listed = scanned.select(
+        "file", "is_license_file", F.posexplode("notices").alias("notice", "text")
+    )
+    notices = listed.dropna(subset="text").withColumn("wording", F.sha2("text", 256))
+    wordings = spread(notices.select("wording", "text").distinct(), "wording")
+    nearest = store(_nearest_templates(wordings, index, min_cosine), "wordings")
     matched = skew_safe_join(notices.drop("text"), nearest, ["wording"])
-    return _best_of(matched, "file", F.col("notice") > 0)
+    stating = matched.where(F.col("is_license_file") | ~F.col("is_lone_word"))
+    is_whole_file = F.col("is_license_file") & (F.col("notice") == 0) & ~F.col("is_window")
+    return _best_of(stating, ["file"], ~is_whole_file)
 
 
-def _best_of(matches: DataFrame, owner: str, *before_cosine: Column) -> DataFrame:
+def _best_of(matches: DataFrame, owner: list[str], *before_cosine: Column) -> DataFrame:
     rank = F.struct(F.col("license") == RESERVED, *before_cosine, -F.col("cosine"), "license")
     best = F.min_by(F.struct("license", "cosine"), rank).alias("best")
-    return matches.groupBy(owner).agg(best).select(owner, "best.*")
-
+    return matches.groupBy(*owner).agg(best).select(*owner, "best.*")
 
-def _nearest_templates(wordings: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``wording`` with a match, by a join on terms."""
-    templates = templates.select("license", "text").dropna().distinct()
-    count, size = templates.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    if (size or 0) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"the templates have {size} bytes, and may have {MAX_TEMPLATE_BYTES}")
 
-    def rarity(holders: Column) -> Column:
-        return 1 + F.log((1 + count) / (1 + holders))
+def _nearest_templates(wordings: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
+    """The best ``license`` and ``cosine`` per ``wording`` and kind of match, by a join on terms.
 
-    named = templates.withColumn("template", F.xxhash64("license", "text"))
-    terms = _term_weights(_without_holders(named))
-    rated = terms.withColumn("idf", rarity(F.count("*").over(Window.partitionBy("term"))))
-    theirs = _unit_length(F.col("tf") * F.col("idf"), "template").alias("theirs")
-    postings = store(rated.select("term", "idf", "template", "license", theirs), "templates")
+    A wording as a whole meets every template, and a window of it the template that it names.
+    """
+    whole = F.struct(F.lit(None).cast("long").alias("template"), "text")
+    cut = F.array_prepend(windows(F.col("terms")), whole)
+    texts = index.passages.with_reachable(wordings.withColumn("terms", F.split("text", " ")))
+    passages = (
+        texts.select("wording", F.posexplode_outer(cut).alias("passage", "cut"))
+        .select("wording", "passage", F.col("cut.template").alias("named"), "cut.text")
+    )
 
-    idf = F.coalesce("idf", rarity(F.lit(0)))
+    postings, idf = index.postings, F.coalesce("idf", F.lit(index.unknown_idf))
     cosines = (
-        _term_weights(wordings)
+        _term_weights(passages)
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
-        .withColumn("ours", _unit_length(F.col("tf") * idf, "wording"))
+        .withColumn("ours", _unit_length(F.col("tf") * idf, "wording", "passage"))
         .join(F.broadcast(postings.drop("idf")), "term")
-        .groupBy("wording", "template", "license")
-        .agg(F.round(F.sum(F.col("ours") * F.col("theirs")), 6).alias("cosine"))
+        .withColumn("is_window", F.isnotnull("named"))
+        .where(~F.col("is_window") | (F.col("named") == F.col("template")))
+        .groupBy("wording", "passage", "is_window", "template", "license")
+        .agg(
+            F.round(F.sum(F.col("ours") * F.col("theirs")), 6).alias("cosine"),
+            ((F.count("*") == 1) & (F.max("n_terms") > 1)).alias("is_lone_word"),
+        )
     )
-    return _best_of(cosines.where(F.col("cosine") >= min_cosine), "wording")
+    near = cosines.where(F.col("cosine") >= min_cosine)
+    return _best_of(near, ["wording", "is_window", "is_lone_word"])
 
 
 def _statement() -> Column:
