@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.texts import prose
 from turnout.llm import license_scan
 from turnout.llm.license_scan import scan_licenses
-from turnout.llm.license_templates import APACHE, LONG_FORMS, MIT, RESERVED, TEMPLATES
+from turnout.llm.license_templates import APACHE, FULL_TEXTS, LONG_FORMS, MIT, RESERVED, TEMPLATES
 
 
 def scanned(spark, files, **options):
@@ -59,6 +60,15 @@ def test_a_notice_needs_neither_a_cue_word_nor_a_line_of_its_own(spark):
     assert rows_of(found, "doc_id", "license") == list(enumerate(notices.values()))
 
 
+def test_a_window_takes_the_nearest_of_related_licences(spark):
+    texts = [
+        LONG_FORMS["LGPL-2.1"].replace("This program", "MADEUP1"),
+        "Madeup Parser, our little toy, is licensed under the GNU General Public License v2.",
+    ]
+    found = scanned(spark, [(None, f"{prose(2, 300)}\n{text}\n{prose(3, 30)}") for text in texts])
+    assert rows_of(found, "doc_id", "license") == [(0, "LGPL-2.1"), (1, "GPL-2.0")]
+
+
 def test_words_of_a_notice_in_ordinary_prose_state_nothing(spark):
     texts = [
         "Mit.",
@@ -131,6 +141,29 @@ def test_a_file_inherits_from_the_nearest_licence_file(spark, any_size):
     assert rows_of(found, "path", "license", "origin", "stated_in") == expected
 
 
+def test_a_whole_licence_text_governs_the_files_below_it(spark):
+    assert {"GPL-2.0", "LGPL-2.1", "CC0-1.0", "Apache-2.0", "MPL-2.0"} <= FULL_TEXTS.keys()
+    texts = [
+        *FULL_TEXTS.items(),
+        # Projects often wrap the text anew and leave out the advice at its end.
+        *((spdx, fill(text.split("END OF TERMS")[0], 50)) for spdx, text in FULL_TEXTS.items()),
+        # Made up for the test: the Affero licence's name on the text that it is derived from.
+        ("AGPL-3.0", FULL_TEXTS["GPL-3.0"].replace("GNU General", "GNU Affero General")),
+    ]
+    tree = [
+        file
+        for n, (spdx, text) in enumerate(texts)
+        for file in (
+            (f"{n}/COPYING", text, spdx, "license_file"),
+            (f"{n}/src/main.c", "return 0;", spdx, "inherited"),
+        )
+    ]
+    found = scanned(spark, [file[:2] for file in tree])
+    expected = in_order((path, *result) for path, _, *result in tree)
+    assert rows_of(found, "path", "license", "origin") == expected
+    assert min(rows_of(found, "cosine")) > (0.85,)
+
+
 def test_own_templates_and_a_licence_file_at_the_root(spark):
     terms = "Every use needs the written permission of the harbour master."
     templates = spark.createDataFrame(

@@ -144,7 +144,9 @@ def _without_holders(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TERM), 0)
+    # Unless "v2" reads as "version 2", a window ends before it and passes for another version.
+    spelled_out = F.regexp_replace(text, r"v(?=\d)(?<![a-z]v)", "version ")
+    return F.regexp_extract_all(spelled_out, F.lit(_TERM), 0)
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
@@ -185,7 +187,8 @@ def _best_of(matches: DataFrame, owner: list[str], *before_cosine: Column) -> Da
 def _nearest_templates(wordings: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
     """The best ``license`` and ``cosine`` per ``wording`` and kind of match, by a join on terms.
 
-    A wording as a whole meets every template, and a window of it the template that it names.
+    A window counts if it is near the template that it names. It then takes the nearest one, as
+    related licences share most of their words.
     """
     whole = F.struct(F.lit(None).cast("long").alias("template"), "text")
     cut = F.array_prepend(windows(F.col("terms")), whole)
@@ -201,15 +204,19 @@ def _nearest_templates(wordings: DataFrame, index: _Index, min_cosine: float) ->
         .join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
         .withColumn("ours", _unit_length(F.col("tf") * idf, "wording", "passage"))
         .join(F.broadcast(postings.drop("idf")), "term")
-        .withColumn("is_window", F.isnotnull("named"))
-        .where(~F.col("is_window") | (F.col("named") == F.col("template")))
-        .groupBy("wording", "passage", "is_window", "template", "license")
+        .groupBy("wording", "passage", "named", "template", "license")
         .agg(
             F.round(F.sum(F.col("ours") * F.col("theirs")), 6).alias("cosine"),
             ((F.count("*") == 1) & (F.max("n_terms") > 1)).alias("is_lone_word"),
         )
     )
-    near = cosines.where(F.col("cosine") >= min_cosine)
+    is_named = F.bool_or(F.col("named") == F.col("template"))
+    near = (
+        cosines.where(F.col("cosine") >= min_cosine)
+        .withColumn("is_window", F.isnotnull("named"))
+        .withColumn("is_near_named", is_named.over(Window.partitionBy("wording", "passage")))
+        .where(~F.col("is_window") | F.col("is_near_named"))
+    )
     return _best_of(near, ["wording", "is_window", "is_lone_word"])
 
 

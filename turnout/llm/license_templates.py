@@ -1,5 +1,8 @@
 """The usual wordings by which files state their licence, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +121,18 @@ LONG_FORMS = {
     "Unlicense": UNLICENSE,
 }
 
+# What a licence file holds. Older versions are here so that they do not pass for their successors.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files("turnout.llm") / "license_texts").iterdir(), key=str)
+}
+
+# The Affero licence is nearly the GPL word for word, and would pass for it but for its name.
+_AFFERO = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", FULL_TEXTS["GPL-3.0"])
+
 TEMPLATES = [
+    *FULL_TEXTS.items(),
+    ("AGPL-3.0", _AFFERO),
     *LONG_FORMS.items(),
     *((spdx, f"This work is licensed under the {name}.") for spdx, name in NAMES.items()),
     *((spdx, f"Released under the {spdx} license.") for spdx in NAMES),
@@ -128,6 +142,6 @@ TEMPLATES = [
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    """The wordings as ``license`` and ``text``. Add rows for further licences or full texts."""
+    """The wordings as ``license`` and ``text``. Add rows for further licences."""
     rows = (F.struct(F.lit(spdx), F.lit(text)) for spdx, text in TEMPLATES)
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("license", "text")
