@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ def brute_force(text: str) -> list[tuple]:
     for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
         found |= {(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least}
     for kind in CHARACTER_CLASSES:
-        runs = (m for m in re.finditer(kind.members + "+", text) if len(m[0]) >= kind.window)
-        random_runs = (m for m in runs if entropy(m[0], kind.window) + 1e-9 >= kind.min_bits)
-        found |= {("entropy", *m.span()) for m in random_runs}
+        for run in (m for m in re.finditer(kind.members + "+", text) if len(m[0]) >= 16):
+            width = min(len(run[0]), kind.window)
+            if entropy(run[0], width) + 1e-9 >= kind.min_bits * math.log(width, kind.window):
+                found.add(("entropy", *run.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -68,11 +70,27 @@ def test_spans_equal_a_plain_search(spark):
 
 def test_random_keys_are_found_even_inside_padding(spark):
     chance = random.Random(3)
-    keys = ["".join(chance.choices(c.alphabet, k=32)) for c in CHARACTER_CLASSES * 100]
+    keys = ["".join(chance.choices(c.alphabet, k=32)) for c in CHARACTER_CLASSES[:3] * 100]
     rows = list(enumerate(f"use {'A' * 100}{key}{'A' * 100} here" for key in keys))
     assert sum(("entropy", 4, 236) in spans for _, spans in scanned(spark, rows)) >= 290
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [
+        (ascii_lowercase + digits, [32]),
+        (ascii_lowercase + "234567", [32]),
+        (ascii_letters + digits, range(16, 24)),
+    ],
+)
+def test_lower_case_keys_and_keys_shorter_than_the_window_are_found(spark, alphabet, lengths):
+    chance = random.Random(4)
+    # Keys that are made up for the test.
+    keys = ["".join(chance.choices(alphabet, k=chance.choice(lengths))) for _ in range(400)]
+    found = scanned(spark, [(n, f"use {key} here") for n, key in enumerate(keys)])
+    assert sum(("entropy", 4, 4 + len(keys[n])) in spans for n, spans in found) >= 380
+
+
 def test_a_key_is_found_at_any_place_of_a_very_long_run(spark):
     runs = ["z" * at + KEY[:24] + "z" * rest for at in range(225, 265) for rest in (0, 300)]
     runs += ["z9" * 200_000 + KEY, KEY * 200_000]
@@ -86,6 +104,8 @@ def test_the_allow_list_spares_harmless_strings_but_no_known_shape(spark):
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
         "TheQuickBrownFoxJumpsOverTheLazyDog",
         "org/quick-brown/v2/fox_jumps/lazy_dog",
+        "SimpleXMLRPCServer",
+        "_WindowsConsoleIO",
         KEY + "EXAMPLE",
     ]
     rows = list(enumerate(harmless))

@@ -32,11 +32,16 @@ _STRETCH = 256
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``members`` is secret if ``window`` characters of it reach ``min_bits`` each."""
+    """A run of ``members`` is secret if ``window`` characters of it reach ``min_bits`` each.
+
+    A run that does not fill the window is judged whole. Below ``shortest`` characters, ordinary
+    names repeat as few of them as keys do, so entropy cannot tell the two apart.
+    """
 
     members: str
     window: int
     min_bits: float
+    shortest: int = 16
 
     @property
     def alphabet(self) -> str:
@@ -45,15 +50,25 @@ class CharacterClass:
 
     @property
     def runs(self) -> str:
-        """The pattern of the maximal runs that fill a window."""
-        return f"(?<!{self.members}){self.members}{{{self.window},}}"
+        """The pattern of the maximal runs that are long enough to be judged."""
+        return f"(?<!{self.members}){self.members}{{{min(self.shortest, self.window)},}}"
+
+    def width(self, run: Column) -> Column:
+        """How many characters of ``run`` are judged at once."""
+        return F.least(F.length(run), F.lit(self.window))
+
+    def threshold(self, run: Column) -> Column:
+        """``min_bits``, or for a short run the same share of the most bits that it could have."""
+        return self.min_bits * (F.log2(self.width(run)) / F.log2(F.lit(self.window)))
 
 
-# Hexadecimal, Base32 or Base36, and Base64. Nearly all random strings of 32 characters reach these.
+# Hexadecimal, upper-case Base32 or Base36, Base64, and lower-case Base32 or Base36. Nearly all
+# random strings of 32 characters reach these.
 CHARACTER_CLASSES = (
     CharacterClass("[a-f0-9A-F]", window=24, min_bits=3.0),
     CharacterClass("[A-Z0-9]", window=20, min_bits=3.6),
     CharacterClass("[a-zA-Z0-9+/_-]", window=24, min_bits=4.0),
+    CharacterClass("[a-z0-9]", window=20, min_bits=3.6),
 )
 
 # Candidates that look random by their character counts, and are not.
@@ -65,6 +80,8 @@ ALLOW_LIST = (
     # Words in one case, and names or paths that are made of words.
     r"^[A-Z_/-]+$",
     r"^(?:[A-Z]?[a-z]{2,}+|[a-z]?[0-9]{0,4}[_/-])++[0-9]{0,4}$",
+    # Names that are made of words and one acronym.
+    r"^_*+(?:[A-Z]?[a-z]{2,}+_?)*+[A-Z]{2,}+_?(?:[A-Z]?[a-z]{2,}+_?)*+$",
 )
 
 
@@ -166,7 +183,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     symbols = F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(characters.alphabet), c))
     empty = state(F.array_repeat(F.lit(0), size), F.lit(0.0), F.lit(math.inf))
     least_total = F.aggregate(let(symbols, moves), empty, step, lowest)
-    return F.round(math.log2(window) - least_total / window, 6)
+    width = characters.width(candidate)
+    return F.round(F.log2(width) - least_total / width, 6)
 
 
 def _looks_random(candidate: Column, characters: CharacterClass) -> Column:
@@ -175,9 +193,9 @@ def _looks_random(candidate: Column, characters: CharacterClass) -> Column:
     def any_stretch(data: Column) -> Column:
         def is_random(first: Column) -> Column:
             stretch = F.substring(data, first, _STRETCH + characters.window - 1).cast("string")
-            return peak_entropy(stretch, characters) >= characters.min_bits
+            return peak_entropy(stretch, characters) >= characters.threshold(stretch)
 
-        windows = F.length(data) - characters.window + 1
+        windows = F.length(data) - characters.width(data) + 1
         return F.exists(F.sequence(F.lit(1), windows, F.lit(_STRETCH)), is_random)
 
     return let(candidate.cast("binary"), any_stretch)
