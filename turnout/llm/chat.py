@@ -25,10 +25,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     ``part``, ``speaker``, ``n_turns``, ``text``, ``loss_spans`` and ``n_loss_chars``. The spans are
     the mask: in code points, end exclusive, each of the assistant's texts with its end marker.
 
-    A conversation is cut into parts of ``max_turns``, each rendered for those who speak in it; no
-    text is ever shortened. Turns are ordered by number, null last, then by speaker and text, and a
-    repeated row counts once. A null speaker is ``unknown``, a null text is empty, and null ids form
-    one conversation. A marker inside a text or name gets a space, so that it cannot forge a turn.
+    A conversation is cut into parts of ``max_turns``. Every participant gets every part, with no
+    spans where they are silent, so their parts in order are their whole dialogue; no text is ever
+    shortened. Turns are ordered by number, null last, then by speaker and text, and a repeated row
+    counts once. A null speaker is ``unknown``, a null text is empty, and null ids form one
+    conversation. A marker inside a text or name gets a space, so that it cannot forge a turn.
     Other columns are ignored, and an empty table gives no rows.
     """
     name = F.regexp_replace(F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)), r"\s", "_")
@@ -39,11 +40,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         _defused(name).alias("speaker"),
         _defused(or_empty("text")).alias("text"),
     )
-    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
-    dialogues = _in_parts(clean, max_turns).groupBy("conv_id", "part").agg(in_order)
-
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = dialogues.withColumn("speaker", F.explode(participants))
+    views = _views(clean, max_turns)
     rendered = views.withColumn("messages", F.transform("turns", _message))
     masked = rendered.withColumn("loss_spans", _loss_spans(F.col("messages")))
     learned = F.aggregate(
@@ -83,19 +80,33 @@ def _loss_spans(messages: Column) -> Column:
     return F.filter(spans, lambda found: found["start"] < found["end"])
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only conversations with too many turns pay for being put in order first."""
+def _views(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part``, once per ``speaker`` who takes part in the conversation.
+
+    Only conversations with too many turns pay for being put in order first, and for a join.
+    """
+
+    def in_parts(rows: DataFrame, part: Column) -> DataFrame:
+        in_order = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
+        return rows.withColumn("part", part).groupBy("conv_id", "part").agg(in_order)
+
+    def uncut(rows: DataFrame) -> DataFrame:
+        speakers = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+        return in_parts(rows, F.lit(0).cast("long")).withColumn("speaker", F.explode(speakers))
+
     tagged = turns.withColumn("tag", F.xxhash64("conv_id"))
     sizes = tagged.groupBy("tag").count()
     long = store(sizes.where(F.col("count") > max_turns).select("tag"), "long-conversations")
-    only_part = F.lit(0).cast("long")
     if long.isEmpty():
-        return turns.withColumn("part", only_part)
+        return uncut(turns)
 
     numbered = _numbered(skew_safe_join(tagged, long, ["tag"], "left_semi").distinct())
-    cut = numbered.select(*turns.columns, F.floor(F.col("position") / max_turns).alias("part"))
-    short = skew_safe_join(tagged, long, ["tag"], "left_anti")
-    return short.select(*turns.columns, only_part.alias("part")).unionByName(cut)
+    parts = in_parts(numbered, F.floor(F.col("position") / max_turns))
+    # Inside a struct, a null id joins like any other.
+    key = F.struct("conv_id").alias("key")
+    participants = numbered.where(F.col("speaker") != SYSTEM).select(key, "speaker").distinct()
+    cut = skew_safe_join(parts.select("*", key), store(participants, "participants"), ["key"])
+    return uncut(skew_safe_join(tagged, long, ["tag"], "left_anti")).unionByName(cut.drop("key"))
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
