@@ -1,6 +1,7 @@
 """Each model beats its baseline on held-out data, cannot see that data, and copes with odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, islice
@@ -24,7 +25,7 @@ from turnout.models.forecasts import (
 )
 from turnout.models.recommend import recommend, recommend_groups
 from turnout.models.segments import cluster_groups_by_topics, segment_groups
-from turnout.models.topic_suggestions import suggest_missing_topics, suggest_topics
+from turnout.models.topic_suggestions import deciding_votes, suggest_missing_topics, suggest_topics
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.topics import similar_groups
 from turnout.statements import statement
@@ -265,6 +266,58 @@ def test_a_topic_that_no_single_word_favours_can_win_by_all_of_them(spark):
     assert rows_of(suggest_topics(facts_of(spark, rsvps)), "topic") == [("Trees",)]
 
 
+def test_a_common_word_does_not_pair_every_group_with_every_topic(spark, monkeypatch):
+    rsvps, expected = [], []
+    for number in range(200):
+        names = {"group_name": f"Hobby{number} Club", "event_name": "Weekly meeting"}
+        rsvps.append(Rsvp(group_id=5 * number + 1, topics=[f"Topic{number}"], **names))
+        rsvps.append(Rsvp(group_id=5 * number + 2, topics=None, **names))
+        expected.append((5 * number + 2, f"Topic{number}"))
+    facts = facts_of(spark, rsvps)
+    join, joined = type(facts).join, []
+
+    def recorded_join(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(type(facts), "join", recorded_join)
+    assert rows_of(suggest_topics(facts), "group_id", "topic") == expected
+    assert max(rows.count() for rows in joined) < 10 * len(rsvps)
+
+
+def test_deciding_votes_give_the_same_leaders_as_all_votes(spark, any_size):
+    draw = random.Random(0)
+    # Low ceilings give ties and votes of zero; high ones give votes in many bands.
+    ceilings = [0, 1, 3, 8] * 5 + [10**3, 10**11, 10**12, 10**12] * 5
+    model = {}
+    for word, ceiling in enumerate(ceilings):
+        topics = draw.sample(range(30), draw.choice([1, 3, 12, 30]))
+        model[f"w{word}"] = {f"t{topic}": round(ceiling * draw.random() ** 2) for topic in topics}
+    pools = [["w0", "w4", "unknown"], list(model)[:20], [*model, "unknown"]]
+    words = [
+        (group, word)
+        for group, pool in enumerate(pools * 100)
+        for word in draw.sample(pool, draw.randint(1, len(pool)))
+    ]
+
+    def leaders(votes):
+        sums = defaultdict(Counter)
+        for group, topic, vote in votes:
+            sums[group][topic] += vote
+        return {
+            group: {topic: total for topic, total in own.items() if total == max(own.values())}
+            for group, own in sums.items()
+        }
+
+    learned = [(word, *vote) for word, votes in model.items() for vote in votes.items()]
+    found = deciding_votes(
+        frame(spark, words, "group_id long, word string"),
+        frame(spark, learned, "word string, topic string, vote long"),
+    )
+    all_votes = [(group, *vote) for group, word in words for vote in model.get(word, {}).items()]
+    assert leaders(rows_of(found, "group_id", "topic", "vote")) == leaders(all_votes)
+
+
 def test_suggestions_do_not_see_held_out_topics(spark, sample):
     facts = load_facts(spark, sample)
     disguised = F.transform("group_topics", lambda name: F.reverse(name))

@@ -4,11 +4,11 @@ Groups without topics vanish from the reports. Names echo topics, so the model i
 often each word comes with each topic, learned and applied by joins.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.keyed import last_by_key
-from turnout.operators.skew import skew_safe_join
+from turnout.operators.skew import HotKeys, skew_safe_join
 from turnout.plans.ingest.facts import load_facts
 from turnout.plans.insights.topics import current_topics, topic_sizes
 from turnout.sources.scratch import materialize
@@ -43,6 +43,32 @@ def learn_word_topics(words: DataFrame, training: DataFrame) -> DataFrame:
     return shared.select("word", "topic", share.alias("share"))
 
 
+def deciding_votes(words: DataFrame, model: DataFrame) -> DataFrame:
+    """Per ``group_id``, each ``vote`` of its words for a ``topic`` that may get the greatest sum.
+
+    ``model`` has one ``vote``, a whole number from zero up, per ``word`` and ``topic``. A common
+    word votes for nearly every topic, so it is asked only about a group's contenders. A word with
+    fewer topics than that is cheaper to read whole. Other topics may thus get some of their votes,
+    but they would lose even with all of them.
+    """
+    strongest = model.groupBy("word").agg(
+        F.max("vote").alias("top_vote"),
+        F.max_by("topic", F.struct("vote", "topic")).alias("favourite"),
+        F.count("*").alias("topic_count"),
+    )
+    voters = materialize(skew_safe_join(words, strongest, ["word"]), "voting-words")
+    contenders = materialize(_contenders(voters, model), "contending-topics")
+    counts = contenders.groupBy("group_id").agg(F.count("*").alias("contender_count"))
+    counted = skew_safe_join(voters.select("group_id", "word", "topic_count"), counts, ["group_id"])
+
+    is_common = F.col("topic_count") > F.col("contender_count")
+    common, rare = (counted.where(kind).select(*words.columns) for kind in (is_common, ~is_common))
+    # A merge join keeps a group's rows together, so that its votes can be added before a shuffle.
+    questions = HotKeys.of(voters, ["group_id"]).join(common, contenders, hint="merge")
+    answers = skew_safe_join(questions, model, ["word", "topic"])
+    return answers.unionByName(skew_safe_join(rare, model, ["word"])).drop("word")
+
+
 def suggest_topics(facts: DataFrame) -> DataFrame:
     """A ``topic`` for each group that has none or is held out; ``hit`` scores the latter."""
     groups = materialize(current_topics(facts), "group-topics")
@@ -51,12 +77,13 @@ def suggest_topics(facts: DataFrame) -> DataFrame:
     trains = has_topics & (F.col("group_id") % HOLD_OUT_EVERY != 0)
     training, asked = groups.where(trains), groups.where(~trains)
 
-    model = materialize(learn_word_topics(words, training), "word-topics")
-    # Squaring lets one telling word outvote many common ones. Decimals add up in any order.
-    vote = (F.col("share") ** 2).cast("decimal(20, 12)")
+    # Squaring lets one telling word outvote many common ones. Whole numbers add up in any order.
+    vote = ((F.col("share") ** 2).cast("decimal(20, 12)") * 10**12).cast("long")
+    learned = learn_word_topics(words, training).select("word", "topic", vote.alias("vote"))
+    model = materialize(learned, "word-topics")
     asked_words = skew_safe_join(words, asked.select("group_id"), ["group_id"], "left_semi")
-    votes = skew_safe_join(asked_words, model, ["word"]).groupBy("group_id", "topic")
-    best = last_by_key(votes.agg(F.sum(vote).alias("votes")), ["group_id"], ["votes", "topic"])
+    votes = deciding_votes(asked_words, model).groupBy("group_id", "topic")
+    best = last_by_key(votes.agg(F.sum("vote").alias("votes")), ["group_id"], ["votes", "topic"])
 
     sizes = topic_sizes(training)
     most_listed = sizes.agg(F.max_by("topic", F.struct("group_count", "topic"))).scalar()
@@ -72,6 +99,43 @@ def suggest_missing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_topics(load_facts(spark, data_dir))
 
 
+def _contenders(voters: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``group_id`` with every ``topic`` that has a vote as high as the group's bar."""
+    barred = skew_safe_join(voters.drop("favourite", "topic_count"), _bars(voters), ["group_id"])
+    bands = F.explode(F.sequence(_band("bar"), _band("top_vote")))
+    strong = barred.where(F.col("top_vote") >= F.col("bar")).withColumn("band", bands)
+    votes = skew_safe_join(strong, model.withColumn("band", _band("vote")), ["word", "band"])
+    return votes.where(F.col("vote") >= F.col("bar")).select("group_id", "topic").distinct()
+
+
+def _bars(voters: DataFrame) -> DataFrame:
+    """Per ``group_id`` a ``bar``: a topic whose votes all lie under it can neither win nor tie.
+
+    The words' top votes alone secure some topic a sum. To match that sum, any topic needs from
+    the k strongest words what the top votes of the weaker ones leave open, and so a k-th of it
+    from one of them. That holds for every k; the highest bar among whole bands of words is taken.
+    """
+    top_votes = F.sum("top_vote").alias("votes")
+    favourites = voters.groupBy("group_id", "favourite").agg(top_votes)
+    secured = favourites.groupBy("group_id").agg(F.max("votes").alias("secured"))
+    bands = voters.groupBy("group_id", _band("top_vote").alias("band"))
+    ladder = bands.agg(top_votes, F.count("*").alias("words")).join(secured, "group_id")
+
+    group = Window.partitionBy("group_id")
+    needs = ladder.select(
+        "group_id",
+        "secured",
+        (F.sum("votes").over(group.orderBy("band")) - F.col("votes")).alias("weaker"),
+        F.sum("words").over(group.orderBy(F.desc("band"))).alias("k"),
+    )
+    return needs.groupBy("group_id").agg(F.max(F.expr("(secured - weaker) div k")).alias("bar"))
+
+
+def _band(vote: str) -> Column:
+    """A vote's count of binary digits. Joining on it finds high votes without reading low ones."""
+    return F.length(F.bin(vote))
+
+
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
     return rows.withColumn("word", F.explode(words)).withColumn("word", F.lower("word"))
